@@ -1,0 +1,73 @@
+"""Spark settings that suit the library, and a way to run independent jobs side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from
+    # adaptive execution unless unusually large blocks are recorded on their own.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording a Python call site for every Column operation triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A join skips its sorts when every partition of the smaller side is measured below this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+MAX_CONCURRENT_JOBS = 8
+
+
+def create_session(
+    app_name: str = "phrasemill",
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> SparkSession:
+    """Start a session. SQL settings given to ``spark-submit`` win over the library's defaults."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _unset(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of ``defaults`` that the session leaves unset."""
+    added = _unset(spark, defaults)
+    for key, value in added.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent jobs at once, so that a small one fills the cores a large one leaves idle.
+
+    Results come back in the order of ``jobs``. All jobs end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

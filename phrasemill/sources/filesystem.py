@@ -1,0 +1,87 @@
+"""The few file operations that jobs need, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+# Writer option that leaves the marker behind even where a cluster has switched it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def safe_name(text: str) -> str:
+    """Spell any text so that it can be part of a folder name; different texts stay different."""
+    return re.sub(r"[^A-Za-z0-9-]", lambda match: f"_{ord(match.group()):x}_", text)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the job that wrote ``folder`` committed all of its files."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Refuse an output path before any work is spent on it."""
+    if exists(spark, path):
+        raise FileExistsError(f"output folder already exists: {path}")
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _resolve(spark, source)
+    if not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file; an existing one is an error."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file whole."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+class TemporaryFolder:
+    """A new folder with a random name, removed on ``close`` or when the application ends.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/phrasemill-temporary-{uuid.uuid4().hex}"
+        require_absent(spark, self.path)
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,68 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from phrasemill.sources.filesystem import TemporaryFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that every executor can read and that outlives any of them.
+
+    Only a session on a single machine may go without the setting.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="phrasemill-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/phrasemill-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a temporary Parquet table and return that table.
+
+    This cuts lineage in a way that survives lost executors. Unlike a checkpoint, the table also
+    has a measured size for choosing joins, and its columns can be read one at a time.
+    """
+    spark = rows.sparkSession
+    path = f"{(_block_folder.get() or _application_folder(spark)).path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized inside the block at its end, not at the application's."""
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    if key not in _application_folders:
+        _application_folders[key] = TemporaryFolder(spark, shared_folder(spark))
+    return _application_folders[key]
