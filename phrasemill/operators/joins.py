@@ -11,14 +11,16 @@ from phrasemill.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+_MAX_NAMED_PARTITIONS = 1000
 _MIN_SALT_SLOTS = 1024
 _MAX_SALT_SLOTS = 65_536
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold. Runs no job."""
+def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
+    """Whether ``times`` Spark's size estimate is within the broadcast threshold. Runs no job."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size * times <= threshold
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -48,6 +50,17 @@ def collect_at_most(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def matching_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Let the scan of ``table`` skip the folders of the ``column`` values that ``rows`` lacks.
+
+    This only saves reading. With too many values to name, the whole table is returned.
+    """
+    values = rows.select(column).distinct().limit(_MAX_NAMED_PARTITIONS + 1).collect()
+    if len(values) > _MAX_NAMED_PARTITIONS:
+        return table
+    return table.where(F.col(column).isin([row[column] for row in values]))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Iterator, Mapping
-from functools import partial, reduce
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from phrasemill.session import side_by_side
 from phrasemill.sources import filesystem
 from phrasemill.sources.sequence_files import write_ngram_records
 from phrasemill.sources.stage_files import STAGES, Stage
-from phrasemill.sources.tables import literal_table
+from phrasemill.sources.tables import union_all
+
+T = TypeVar("T")
 
 LINE_COUNT_SCHEMA = "corpus string, stage string, decade int, line_count bigint, run_folder string"
 
@@ -30,26 +33,48 @@ class LaunchFailed(RuntimeError):
         self.failures = dict(failures)
 
 
-def lay_out_corpora(records: DataFrame, out: str, codec: str | None = None) -> dict[str, RawCorpus]:
+def lay_out_corpora(
+    records: DataFrame,
+    out: str,
+    codec: str | None = None,
+    kinds: Sequence[str] = (UNIGRAM, BIGRAM),
+) -> dict[str, RawCorpus]:
     """Write a table of records as the input of staged runs: a folder per corpus and kind.
 
-    ``records`` has ``kind``, ``corpus``, ``record_key`` and ``value``. A corpus that lacks one
-    kind gets an empty folder for it.
+    ``records`` has ``kind``, ``corpus``, ``record_key`` and ``value``. A corpus that lacks one of
+    the ``kinds`` gets an empty folder for it.
     """
     spark = records.sparkSession
-    folders = {name: f"{out}/corpus-{filesystem.safe_name(name)}" for name in corpus_names(records)}
+    names = corpus_names(records.where(F.col("kind").isin(*kinds)))
+
+    def folder(name: str, kind: str) -> str:
+        return f"{_corpus_folder(out, name)}/{kind}"
 
     def write(name: str, kind: str) -> None:
         own = of_kind(records, kind).where(F.col("corpus") == name)
-        write_ngram_records(own, f"{folders[name]}/{kind}", codec)
+        write_ngram_records(own, folder(name, kind), codec)
 
-    side_by_side(
-        spark, [partial(write, name, kind) for name in folders for kind in (UNIGRAM, BIGRAM)]
-    )
-    return {
-        name: RawCorpus(spark, f"{folder}/{UNIGRAM}", f"{folder}/{BIGRAM}")
-        for name, folder in folders.items()
-    }
+    side_by_side(spark, [partial(write, name, kind) for name in names for kind in kinds])
+    return {name: RawCorpus(spark, folder(name, UNIGRAM), folder(name, BIGRAM)) for name in names}
+
+
+def for_each_corpus(
+    spark: SparkSession,
+    corpora: Mapping[str, T],
+    out: str,
+    job: Callable[[T, str], DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Run ``job(input, folder)`` for all corpora at once, each with its own folder under ``out``.
+
+    The results, which have ``schema``, come back as one table that begins with ``corpus``.
+    """
+
+    def run(name: str) -> DataFrame:
+        return job(corpora[name], _corpus_folder(out, name)).select(F.lit(name), "*")
+
+    results = side_by_side(spark, [partial(run, name) for name in corpora])
+    return union_all(spark, results, f"corpus string, {schema}")
 
 
 def launch_runs(
@@ -93,9 +118,8 @@ def count_stage_lines(spark: SparkSession, runs: Mapping[str, StagedRun]) -> Dat
     )
 
 
-def union_all(spark: SparkSession, tables: Iterable[DataFrame], schema: str) -> DataFrame:
-    """Any number of tables, none included, as one table of ``schema``, by column position."""
-    return reduce(lambda whole, part: whole.union(part), tables, literal_table(spark, [], schema))
+def _corpus_folder(out: str, name: str) -> str:
+    return f"{out}/corpus-{filesystem.safe_name(name)}"
 
 
 def _new_run_folders(spark: SparkSession, base: str) -> Iterator[str]:

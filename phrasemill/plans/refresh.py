@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions.arithmetic import checked_sum
 from phrasemill.functions.text import ascii_lower
 from phrasemill.operators.counts import DECADE, DECADE_PAIR, attach_margins, with_decade
-from phrasemill.operators.joins import broadcast_if_small
+from phrasemill.operators.joins import broadcast_if_small, matching_partitions
 from phrasemill.operators.records import BIGRAM, UNIGRAM, of_kind, parse_ngrams, split_bigrams
 from phrasemill.operators.scoring import REPORT_SIZE, score_llr, top_per_decade
 from phrasemill.operators.stopwords import drop_stop_bigrams
@@ -18,7 +18,6 @@ from phrasemill.session import side_by_side
 from phrasemill.sources.scratch import materialize
 from phrasemill.sources.versioned import CountTable, KeyedTable
 
-_MAX_LISTED_DECADES = 1000
 _REPORT_KEY = [*DECADE, "rank"]
 
 
@@ -68,14 +67,10 @@ class ReportStore:
         self._rescore(materialize(arrived.select(*DECADE).distinct()), delivery)
 
     def _rescore(self, touched: DataFrame, delivery: str) -> None:
-        decades = touched.select("decade").distinct().limit(_MAX_LISTED_DECADES + 1).collect()
         wanted = broadcast_if_small(touched)
 
         def touched_part(table: DataFrame) -> DataFrame:
-            if len(decades) <= _MAX_LISTED_DECADES:
-                # Named decades let the scan skip the folders of all the others.
-                table = table.where(F.col("decade").isin([row.decade for row in decades]))
-            return table.join(wanted, DECADE, "left_semi")
+            return matching_partitions(table, touched, "decade").join(wanted, DECADE, "left_semi")
 
         counts = attach_margins(touched_part(self.pairs.read()), touched_part(self.words.read()))
         top = materialize(top_per_decade(score_llr(counts), self.k))

@@ -111,7 +111,7 @@ class StagedRun:
         return self.corpus.spark
 
     def folder(self, stage: Stage) -> str:
-        return f"{self.out}/{stage.folder}"
+        return stage.under(self.out)
 
     def start(self, through: Stage = REPORT) -> None:
         """Run the stages up to ``through`` in a new folder."""

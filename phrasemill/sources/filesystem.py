@@ -44,6 +44,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it is there already."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new UTF-8 file; an existing one is an error."""
     system, location = _resolve(spark, path)

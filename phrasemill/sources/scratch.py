@@ -10,7 +10,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phrasemill.session import is_local
 from phrasemill.sources.filesystem import TemporaryFolder
+from phrasemill.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="phrasemill-"))
     return context.getCheckpointDir()
@@ -44,10 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives lost executors. Unlike a checkpoint, the table also
     has a measured size for choosing joins, and its columns can be read one at a time.
     """
-    spark = rows.sparkSession
-    path = f"{(_block_folder.get() or _application_folder(spark)).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _block_folder.get() or _application_folder(rows.sparkSession)
+    return write_table(rows, f"{folder.path}/{uuid.uuid4().hex}")
 
 
 @contextmanager

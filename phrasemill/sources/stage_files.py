@@ -28,6 +28,9 @@ class Stage:
     def schema(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.fields.items())
 
+    def under(self, run_folder: str) -> str:
+        return f"{run_folder}/{self.folder}"
+
 
 TOTALS = Stage("step1_N", {"decade": "int", "n": "bigint"}, allows_extra_fields=False)
 PAIRS = Stage(
@@ -38,6 +41,8 @@ SCORES = Stage("step3_joinC2", {"decade": "int", "w1": "string", "w2": "string",
 REPORT = Stage("step4_final", {"decade": "int", "collocation": "string", "llr": "double"})
 STAGES = (TOTALS, PAIRS, SCORES, REPORT)
 
+RANKED_REPORT_SCHEMA = "decade int, rank int, collocation string, llr double"
+
 
 def write_stage(rows: DataFrame, stage: Stage, path: str) -> None:
     """Write a stage's lines to a new folder. Scores keep every digit."""
