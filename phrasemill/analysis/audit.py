@@ -16,14 +16,15 @@ from phrasemill.operators.counts import (
     attach_second_count,
     attach_total,
     pair_counts,
+    stored_word_sums,
     totals_of,
     with_decade,
     word_sums,
 )
-from phrasemill.operators.joins import broadcast_if_small, for_repeated_use
+from phrasemill.operators.joins import broadcast_if_small
 from phrasemill.operators.records import inspect_records, with_bigram_words
-from phrasemill.operators.scoring import REPORT_SIZE, score_llr, top_per_decade
-from phrasemill.operators.stopwords import drop_stop_bigrams, flag_stop_words
+from phrasemill.operators.scoring import REPORT_SIZE, score_llr, top_of_stored
+from phrasemill.operators.stopwords import drop_stop_bigrams, flag_listed_words
 from phrasemill.sources.scratch import materialize
 
 
@@ -41,7 +42,7 @@ def record_outcomes(
                       WHEN first_listed OR second_listed THEN 'stop_word' END"""
     pair = [F.expr(f"if(dropped IS NULL, {name}, NULL) AS {name}") for name in DECADE_PAIR[1:]]
     tallies = (
-        flag_stop_words(inspected, stop, first_listed="w1", second_listed="w2")
+        flag_listed_words(inspected, stop, first_listed="w1", second_listed="w2")
         .withColumn("dropped", F.expr(dropped))
         .groupBy("corpus", "dropped", *pair)
         .agg(
@@ -49,10 +50,10 @@ def record_outcomes(
             sum_where(F.col("reason").isNull(), "match_count").alias("c12"),
         )
     )
-    sums = for_repeated_use(word_sums(words))
+    sums = stored_word_sums(words)
     with_words = attach_second_count(attach_first_count(tallies, sums, "left"), sums, "left")
     traced = materialize(score_llr(attach_total(with_words, totals_of(sums), "left")))
-    report = top_per_decade(traced.where("c1 > 0 AND c2 > 0"), k).select(*DECADE_PAIR, "rank")
+    report = top_of_stored(traced.where("c1 > 0 AND c2 > 0"), k).select(*DECADE_PAIR, "rank")
     outcome = """CASE WHEN dropped IS NOT NULL THEN dropped
                       WHEN c1 IS NULL THEN 'no_first_count'
                       WHEN c2 IS NULL THEN 'no_second_count'
@@ -134,7 +135,7 @@ def corpus_profile(words: DataFrame, stop: DataFrame) -> DataFrame:
         .union(word_sums(by_decade, ["corpus"]).selectExpr("corpus", "'all'", "0", "word", "c"))
     )
     return (
-        flag_stop_words(grains, stop, listed="word")
+        flag_listed_words(grains, stop, listed="word")
         .groupBy("corpus", "grain", "period")
         .agg(
             checked_sum("c").alias("tokens"),

@@ -153,7 +153,7 @@ def context_shifts(pairs: DataFrame, min_contexts: int = 5) -> DataFrame:
     """
     counts = pair_counts(pairs).where("c12 > 0")
     profiles = (
-        from_both_sides(counts.withColumn("earlier", _decade_before("c12", PAIR)))
+        from_both_sides(counts.withColumn("earlier", decade_before("c12", PAIR)))
         .groupBy(*DECADE, "word")
         .agg(
             F.count("*").alias("contexts"),
@@ -163,24 +163,24 @@ def context_shifts(pairs: DataFrame, min_contexts: int = 5) -> DataFrame:
         )
     )
     return (
-        profiles.withColumn("earlier_contexts", _decade_before("contexts", ["corpus", "word"]))
-        .withColumn("earlier_squares", _decade_before("squares", ["corpus", "word"]))
+        profiles.withColumn("earlier_contexts", decade_before("contexts", ["corpus", "word"]))
+        .withColumn("earlier_squares", decade_before("squares", ["corpus", "word"]))
         .where(f"contexts >= {min_contexts} AND earlier_contexts >= {min_contexts}")
         .selectExpr(*DECADE, "word", "shared", "dot / sqrt(squares * earlier_squares) AS cosine")
     )
 
 
-def _by_decade(item: list[str]) -> WindowSpec:
-    return Window.partitionBy(*reversed(item)).orderBy("decade")
-
-
-def _decade_before(column: str, item: list[str]) -> Column:
+def decade_before(column: str, item: list[str]) -> Column:
     """The item's value exactly one decade earlier; null across a gap."""
     history = _by_decade(item)
     adjacent = F.lag("decade").over(history).cast("bigint") + 10 == F.col("decade")
     return F.when(adjacent, F.lag(column).over(history))
 
 
+def _by_decade(item: list[str]) -> WindowSpec:
+    return Window.partitionBy(*reversed(item)).orderBy("decade")
+
+
 def _beside_decade_before(
     rows: DataFrame, item: list[str], value: str, now: str, before: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from phrasemill.analysis.measures import RANKING_MEASURES, ranking_measures
 from phrasemill.operators.counts import DECADE, PAIR
 from phrasemill.operators.joins import broadcast_if_small
-from phrasemill.operators.ordering import with_position, with_running_sums
+from phrasemill.operators.ordering import top_k, with_position, with_running_sums
 from phrasemill.operators.scoring import attracted_pairs
 from phrasemill.sources.scratch import materialize
 
@@ -54,6 +54,18 @@ def precision_at(
     )
 
 
+def judged_examples(report: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:
+    """Each corpus's ``k`` good and ``k`` bad pairs that are reported in the most decades."""
+    appearances = report.groupBy(*PAIR).agg(
+        F.count("*").cast("int").alias("decades"), F.min("rank").alias("best_rank")
+    )
+    judged = appearances.join(labels.where("label IS NOT NULL"), PAIR)
+    order = [F.desc("decades"), "best_rank", "w1", "w2"]
+    return top_k(judged, ["corpus", "label"], order, k).select(
+        "corpus", "label", "rank", "w1", "w2", "decades", "best_rank"
+    )
+
+
 def best_cutoffs(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """For each measure, the ``cutoff`` with the best ``f1`` for good pairs, and the exact ``auc``.
 

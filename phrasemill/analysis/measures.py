@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from phrasemill.functions import association
 from phrasemill.functions.arithmetic import cross_difference, six_decimals
 from phrasemill.functions.distributions import chi_square_tail, log_fisher_tail
-from phrasemill.operators.counts import DECADE, DECADE_PAIR, attach_total, totals_of, word_sums
-from phrasemill.operators.joins import for_repeated_use, lookup_join
+from phrasemill.operators.counts import (
+    DECADE,
+    DECADE_PAIR,
+    attach_total,
+    stored_word_sums,
+    totals_of,
+)
+from phrasemill.operators.joins import lookup_join
 from phrasemill.operators.ordering import (
+    contenders,
     top_k,
     with_position,
     with_remaining_minima,
@@ -25,7 +32,7 @@ RANKING_MEASURES = ("llr", "count", "dice", "pmi")
 
 def word_shares(words: DataFrame, stop: DataFrame) -> DataFrame:
     """A frequency list: each unlisted word's positive count, and its ``share`` of the decade."""
-    sums = for_repeated_use(word_sums(words))
+    sums = stored_word_sums(words)
     counts = attach_total(drop_stop_unigrams(sums.where("c > 0"), stop), totals_of(sums))
     return counts.selectExpr(*DECADE, "word", "c", "if(n > 0, c / n, NULL) AS share")
 
@@ -110,8 +117,10 @@ def _centred_ranks(ties: DataFrame, sizes: DataFrame, by: list[str], value: str)
 
 def _shared_tops(values: DataFrame, k: int) -> DataFrame:
     by_measure = values.unpivot(DECADE_PAIR, list(RANKING_MEASURES), "measure", "value")
+    lists, weakness = ["measure", *DECADE], -F.col("value")
+    hopeful = contenders(by_measure, lists, weakness, k, ["w1", "w2"])
     return (
-        top_k(by_measure, ["measure", *DECADE], [F.desc("value"), "w1", "w2"], k)
+        top_k(hopeful, lists, [weakness, "w1", "w2"], k)
         .groupBy(*DECADE_PAIR)
         .agg(F.collect_list("measure").alias("measures"))
         .where(F.array_contains("measures", "llr"))

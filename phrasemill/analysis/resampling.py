@@ -16,7 +16,7 @@ from phrasemill.functions.association import inconsistency
 from phrasemill.functions.distributions import binomial_draw
 from phrasemill.operators.counts import DECADE, DECADE_PAIR, decade_totals, pair_counts
 from phrasemill.operators.joins import broadcast_if_small
-from phrasemill.operators.scoring import REPORT_SIZE, top_per_decade
+from phrasemill.operators.scoring import REPORT_SIZE, top_of_stored, top_per_decade
 from phrasemill.sources.scratch import materialize
 
 # A Poisson draw strays further than this many times (1 + sqrt(mean)) from its mean less than
@@ -58,13 +58,16 @@ def rank_stability(
     dropped inside their task.
     """
     scores = materialize(scores.select(*DECADE_PAIR, "c12", "c1", "c2", "n", "llr"))
-    leaders = materialize(top_per_decade(scores, 2 * k))
+    leaders = materialize(top_of_stored(scores, 2 * k))
     by_redraw = [*DECADE, "redraw"]
 
-    leading_draws = _redraw(leaders.withColumn("bar", F.lit(float("nan"))), redraws, seed)
+    # A row is small but costs hundreds of draws, so these tasks are sized by cores and not bytes.
+    cores = scores.sparkSession.sparkContext.defaultParallelism
+    unbarred = leaders.repartition(cores, "w1", "w2").withColumn("bar", F.lit(float("nan")))
+    leading_draws = _redraw(unbarred, redraws, seed)
     leading_lists = materialize(top_per_decade(leading_draws, k, by_redraw).drop("rank"))
     bars = leading_lists.groupBy(*DECADE).agg((F.max("llr") + 1e-6).alias("bar"))
-    rivals = _within_reach(scores.join(broadcast_if_small(bars), DECADE)).join(
+    rivals = scores.join(broadcast_if_small(bars), DECADE).join(
         broadcast_if_small(leaders.select(*DECADE_PAIR)), DECADE_PAIR, "left_anti"
     )
     draws = leading_lists.unionByName(_redraw(rivals, redraws, seed))
@@ -76,67 +79,54 @@ def rank_stability(
     )
 
 
-def _within_reach(scores: DataFrame) -> DataFrame:
-    """The pairs whose redrawn score could be as strong as ``bar``, which NaN always is.
+def _redraw(scores: DataFrame, redraws: int, seed: int) -> DataFrame:
+    """One row per pair and ``redraw`` whose ``llr`` clears the pair's ``bar``; all clear NaN.
 
-    A redrawn table's -llr is at most its Poisson deviance from the present expected counts. That
-    is convex in each cell, and so greatest at one end of the range that the cell can be drawn in.
+    Inconsistent pairs have no cells to draw from and keep their score.
     """
-    cells = {
-        "c12": "double(c1) * c2 / n",
-        "(c1 - c12)": "double(c1) * (n - c2) / n",
-        "(c2 - c12)": "double(n - c1) * c2 / n",
-        "(n - c1 - (c2 - c12))": "double(n - c1) * (n - c2) / n",
-    }
-
-    def deviance(cell: str, expected: str, sign: str) -> str:
-        drawn = f"greatest({cell} {sign} sign({cell}) * {_POISSON_REACH}D * (1 + sqrt({cell})), 1E-300)"
-        return f"{drawn} * ln({drawn} / ({expected})) - {drawn} + {expected}"
-
-    reach = " + ".join(
-        f"greatest({deviance(*cell, '+')}, {deviance(*cell, '-')})" for cell in cells.items()
-    )
-    strongest = F.when(inconsistency().isNull(), -F.expr(reach)).otherwise(F.col("llr"))
-    return scores.where(strongest <= F.col("bar"))
 
+    def x_log_x(x: np.ndarray) -> np.ndarray:
+        return x * np.log(np.where(x > 0, x, 1))
 
-def _redraw(scores: DataFrame, redraws: int, seed: int) -> DataFrame:
-    """One row per pair and ``redraw`` whose ``llr`` clears the pair's ``bar``.
+    def score(cells: np.ndarray) -> np.ndarray:
+        c1, c2, n = cells[0] + cells[1], cells[0] + cells[2], cells.sum(axis=0)
+        margins = sum(map(x_log_x, (c1, n - c1, c2, n - c2)))
+        return np.where((0 < c1) & (c1 < n), margins - x_log_x(n) - x_log_x(cells).sum(0), np.nan)
 
-    Inconsistent pairs have no cells to draw from and keep their score.
-    """
+    def strongest_possible(cells: np.ndarray) -> np.ndarray:
+        """A redrawn -llr is at most the table's Poisson deviance from today's expected counts.
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def x_log_x(x: np.ndarray) -> np.ndarray:
-            return x * np.log(np.maximum(x, 1))
+        That is convex in each cell, and so greatest at an end of the range it can be drawn in.
+        """
+        c1, c2, n = cells[0] + cells[1], cells[0] + cells[2], cells.sum(axis=0)
+        expected = np.array([c1 * c2, c1 * (n - c2), (n - c1) * c2, (n - c1) * (n - c2)]) / n
+        reach = np.sign(cells) * _POISSON_REACH * (1 + np.sqrt(cells))
+        ends = np.array([cells + reach, np.maximum(cells - reach, 0)])
+        return -(x_log_x(ends) - ends * np.log(expected) - ends + expected).max(axis=0).sum(axis=0)
 
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            means = batch["cells"].flatten().to_numpy().reshape(-1, 4, 1)
             drawable = batch["drawable"].to_numpy(zero_copy_only=False)
-            seeds = batch["seed"].to_numpy().view(np.uint64)
-            cells = np.zeros((4, batch.num_rows, redraws))
-            for row in np.flatnonzero(drawable):
-                cells[:, row] = np.random.default_rng(seeds[row]).poisson(means[row], (4, redraws))
-            c1, c2, n = cells[0] + cells[1], cells[0] + cells[2], cells.sum(axis=0)
-            margins = sum(map(x_log_x, (c1, n - c1, c2, n - c2)))
-            llr = np.where((0 < c1) & (c1 < n), margins - x_log_x(n) - x_log_x(cells).sum(0), np.nan)
-            llr = np.where(drawable[:, None], llr, batch["llr"].to_numpy()[:, None])
-            bar = batch["bar"].to_numpy()[:, None]
-            rows, numbers = np.nonzero((llr <= bar) | np.isnan(bar))
-            kept = batch.select(DECADE_PAIR).take(rows)
-            yield kept.append_column("redraw", pa.array(numbers)).append_column(
-                "llr", pa.array(llr[rows, numbers])
+            cells = np.where(drawable, batch["cells"].flatten().to_numpy().reshape(-1, 4).T, 1.0)
+            llr, bar, seeds = (batch[name].to_numpy() for name in ("llr", "bar", "seed"))
+            hopeless = np.where(drawable, strongest_possible(cells), llr) > bar
+            rows = np.flatnonzero(~hopeless)
+            drawn = np.empty((4, len(rows), redraws))
+            for place, row in enumerate(rows):
+                generator = np.random.default_rng(seeds[row].view(np.uint64))
+                drawn[:, place] = generator.poisson(cells[:, row, None], (4, redraws))
+            redrawn = np.where(drawable[rows, None], score(drawn), llr[rows, None])
+            places, numbers = np.nonzero((redrawn <= bar[rows, None]) | np.isnan(bar[rows, None]))
+            pairs = batch.select(DECADE_PAIR).take(rows[places]).columns
+            yield pa.record_batch(
+                [*pairs, numbers, redrawn[places, numbers]], [*DECADE_PAIR, "redraw", "llr"]
             )
 
-    tables = scores.select(
+    return scores.select(
         *DECADE_PAIR,
-        *("llr", "bar"),
+        "llr",
+        "bar",
         inconsistency().isNull().alias("drawable"),
         F.expr("array(c12, c1 - c12, c2 - c12, n - c1 - (c2 - c12)) AS cells"),
         F.xxhash64(*DECADE_PAIR, F.lit(seed)).alias("seed"),
-    )
-    # A row is small but costs hundreds of draws, so tasks are sized by cores and not by bytes.
-    cores = scores.sparkSession.sparkContext.defaultParallelism
-    return tables.repartition(cores, "seed").mapInArrow(
-        draw, "corpus string, decade int, w1 string, w2 string, redraw bigint, llr double"
-    )
+    ).mapInArrow(draw, "corpus string, decade int, w1 string, w2 string, redraw bigint, llr double")

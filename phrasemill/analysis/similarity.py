@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.association import lift
 from phrasemill.operators.counts import PAIR, from_both_sides
-from phrasemill.operators.joins import lookup_join
+from phrasemill.operators.joins import lookup_join, salted_join
 from phrasemill.operators.ordering import with_ordered_id, with_position, with_running_sums
 from phrasemill.operators.scoring import attracted_pairs
+from phrasemill.session import shuffle_partitions
 from phrasemill.sources.scratch import materialize
 
 MIN_CONTEXTS = 10
-CHUNK_CONTEXTS = 1024
+CHUNK_CONTEXTS = 256
 _SIGNATURE_PARTS = 4
 _CONTEXT = ["collocate", "side", "corpus"]
 _ROUNDING_SLACK = 1e-9
@@ -45,10 +46,6 @@ def jaccard_neighbours(
     def reaches_threshold(overlap: str, sizes: str = "size_a + size_b") -> str:
         return f"({overlap}) * {p + q} >= ({sizes}) * {p}"
 
-    # Every bit in which two signatures differ stands for a context that only one word has.
-    differing = " + ".join(
-        f"bit_count(signature_a[{part}] ^ signature_b[{part}])" for part in range(_SIGNATURE_PARTS)
-    )
     tails = vectors.entries.selectExpr("context", "id", "size", "signature", "position AS tail")
     candidates = vectors.candidates(
         index=tails.where(reaches_threshold("tail", "2 * size")),
@@ -56,11 +53,11 @@ def jaccard_neighbours(
         viable=F.expr(
             f"""(size_a < size_b OR size_a = size_b AND id_a < id_b)
                 AND {reaches_threshold("least(tail_a, tail_b)")}
-                AND {reaches_threshold(f"(size_a + size_b - ({differing})) div 2")}"""
+                AND {reaches_threshold(_most_shared())}"""
         ),
     )
     return (
-        vectors.compare(candidates, F.size(F.array_intersect("contexts_a", "contexts_b")))
+        vectors.compare(candidates, F.lit(1))
         .where(reaches_threshold("overlap"))
         .selectExpr(
             *("corpus", "word_a", "word_b"),
@@ -79,24 +76,29 @@ def cosine_neighbours(
     """The words of a corpus whose contexts, weighted by log lift, have a cosine of ``min_cosine``.
 
     A tail is a share of a vector's squared length here, and the square of a cosine cannot exceed
-    the product of the two tails.
+    the product of the two tails. Nor can a shared context add more than the product of the two
+    words' ``peak`` weights.
     """
     vectors = _ContextVectors(scores, min_contexts, chunk_contexts)
     bound = min_cosine - _ROUNDING_SLACK
-    squares = vectors.entries.selectExpr("context", "id", "position", "weight * weight AS square")
-    tails = with_running_sums(squares, ["id"], {"tail": "square"}).select("context", "id", "tail")
-    probes = materialize(tails.where(F.col("tail") >= bound**2))
+    squares = vectors.entries.withColumn("square", F.expr("weight * weight"))
+    probes = materialize(
+        with_running_sums(squares, ["id"], {"tail": "square"})
+        .where(F.col("tail") >= bound**2)
+        .select("context", "id", "size", "signature", "peak", "tail")
+    )
     candidates = vectors.candidates(
         index=probes.where(F.col("tail") >= bound),
         probes=probes,
-        viable=F.expr(f"id_a <> id_b AND tail_a >= tail_b AND tail_a * tail_b >= {bound**2}D"),
+        viable=F.expr(
+            f"""id_a <> id_b AND tail_a >= tail_b AND tail_a * tail_b >= {bound**2}D
+                AND {_most_shared()} * peak_a * peak_b >= {bound}D"""
+        ),
     )
-    dot_product = """aggregate(
-        array_intersect(contexts_a, contexts_b), 0D,
-        (dot, context) -> dot + weights_a[array_position(contexts_a, context) - 1]
-                              * weights_b[array_position(contexts_b, context) - 1])"""
+    product = """element_at(weights_a, int(array_position(contexts_a, context)))
+                 * element_at(weights_b, int(array_position(contexts_b, context)))"""
     return (
-        vectors.compare(candidates, F.expr(dot_product))
+        vectors.compare(candidates, F.expr(product))
         .where(F.col("overlap") >= min_cosine)
         .selectExpr("corpus", "word_a", "word_b", "least(overlap, 1D) AS cosine")
     )
@@ -118,6 +120,7 @@ class _ContextVectors:
             .agg(
                 F.count("*").alias("size"),
                 F.expr("sqrt(sum(weight * weight)) AS length"),
+                F.expr("try_divide(max(weight), sqrt(sum(weight * weight))) AS peak"),
                 _signature().alias("signature"),
             )
             .where(F.col("size") >= min_contexts)
@@ -129,8 +132,10 @@ class _ContextVectors:
         shared = held.groupBy(*_CONTEXT).agg(F.count("*").alias("holders")).where("holders > 1")
         self.contexts = with_ordered_id(shared, ["holders", *_CONTEXT], "context")
         load = self.contexts.select(*_CONTEXT, "holders")
-        entries = lookup_join(held, self.contexts, _CONTEXT, ["id"], load).selectExpr(
-            "id", "size", "chunks", "signature", "context", "try_divide(weight, length) AS weight"
+        entries = (
+            lookup_join(held, self.contexts, _CONTEXT, ["id"], load)
+            .withColumn("weight", F.try_divide("weight", "length"))
+            .select("id", "size", "chunks", "peak", "signature", "context", "weight")
         )
         self.entries = with_position(entries, ["id"], [F.desc("context")])
 
@@ -139,17 +144,19 @@ class _ContextVectors:
 
         In ``viable``, the columns of ``index`` end in ``_a`` and those of ``probes`` in ``_b``.
         """
-        meetings = lookup_join(
+        meetings = salted_join(
             _suffixed(probes, "b", keep="context"),
             _suffixed(index, "a", keep="context"),
             ["context"],
             spread_by=["id_b"],
         )
         ordered = ("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
-        return materialize(meetings.where(viable).selectExpr(*ordered).distinct())
+        # Candidates are small rows that cost much to check, so they are not merged into few files.
+        spread = meetings.where(viable).selectExpr(*ordered).distinct()
+        return materialize(spread.repartition(shuffle_partitions(index.sparkSession), "id_a", "id_b"))
 
     def compare(self, candidates: DataFrame, overlap: Column) -> DataFrame:
-        """Sum ``overlap`` of two words' ``contexts_*`` and ``weights_*`` for every candidate.
+        """For every candidate, sum ``overlap`` over each ``context`` that both words have.
 
         No row holds a whole vector. A word's contexts are hashed into a power-of-two number of
         chunks, so each chunk of the larger word has exactly one chunk of the other to look in.
@@ -171,7 +178,8 @@ class _ContextVectors:
         for side, other in ("ab", "ba"):
             key = [f"id_{side}", f"chunk_{side}"]
             pieces = lookup_join(pieces, _suffixed(chunks, side), key, [f"id_{other}", "piece"], load)
-        return pieces.groupBy(
+        shared = pieces.withColumn("context", F.explode(F.array_intersect("contexts_a", "contexts_b")))
+        return shared.groupBy(
             F.col("corpus_a").alias("corpus"), "word_a", "word_b", "size_a", "size_b"
         ).agg(F.sum(overlap).alias("overlap"))
 
@@ -191,5 +199,13 @@ def _signature() -> Column:
     )
 
 
+def _most_shared() -> str:
+    """How many contexts two words can share: each differing bit is one that only one word has."""
+    differing = " + ".join(
+        f"bit_count(signature_a[{part}] ^ signature_b[{part}])" for part in range(_SIGNATURE_PARTS)
+    )
+    return f"least(size_a, size_b, (size_a + size_b - ({differing})) div 2)"
+
+
 def _suffixed(table: DataFrame, suffix: str, keep: str | None = None) -> DataFrame:
     return table.toDF(*(name if name == keep else f"{name}_{suffix}" for name in table.columns))

@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.arithmetic import checked_sum, sum_where
-from phrasemill.operators.counts import CORPUS, DECADE, DECADE_PAIR, corpus_names, pair_counts
+from phrasemill.operators.counts import (
+    CORPUS,
+    DECADE,
+    DECADE_PAIR,
+    YEAR,
+    corpus_names,
+    pair_counts,
+    with_decade,
+)
 from phrasemill.operators.joins import for_repeated_use
 from phrasemill.operators.ordering import top_k
-from phrasemill.operators.scoring import REPORT_SIZE, top_per_decade
-from phrasemill.operators.stopwords import drop_stop_unigrams, flag_stop_words
+from phrasemill.operators.records import of_both_kinds
+from phrasemill.operators.scoring import REPORT_SIZE, top_of_stored
+from phrasemill.operators.stopwords import drop_stop_unigrams, flag_listed_words
 from phrasemill.sources.scratch import materialize
 
 
@@ -22,7 +31,7 @@ def stop_word_losses(pairs: DataFrame, stop: DataFrame) -> DataFrame:
     """
     held = "array_distinct(array_compact(array(first_stop, second_stop)))"
     tallies = materialize(
-        flag_stop_words(pairs, stop, first_listed="w1", second_listed="w2")
+        flag_listed_words(pairs, stop, first_listed="w1", second_listed="w2")
         .groupBy(
             "corpus",
             F.expr("if(first_listed, w1, NULL) AS first_stop"),
@@ -73,6 +82,35 @@ def promiscuous_words(
     )
 
 
+def shuffle_volumes(words: DataFrame, pairs: DataFrame, stop: DataFrame) -> DataFrame:
+    """What each kind of input would send over the network, and what two early steps leave of it.
+
+    Rows and bytes are given as they come, after the stop filter, and after summing per decade.
+    A row weighs its words' bytes and twelve more for its decade and count.
+    """
+    items = of_both_kinds(
+        flag_listed_words(words, stop, stopped="word").selectExpr(
+            *YEAR, "word AS w1", "'' AS w2", "stopped"
+        ),
+        flag_listed_words(pairs, stop, first="w1", second="w2").selectExpr(
+            *YEAR, "w1", "w2", "first OR second AS stopped"
+        ),
+    )
+    rows_at = {"input": "count", "stop_free": "if(stopped, 0, count)", "summed": "int(NOT stopped)"}
+    row_bytes = "(octet_length(w1) + octet_length(w2) + 12)"
+    return (
+        with_decade(items)
+        .groupBy("kind", *DECADE_PAIR, "stopped")
+        .count()
+        .groupBy("corpus", "kind")
+        .agg(
+            *(F.expr(f"sum({rows}) AS {step}_rows") for step, rows in rows_at.items()),
+            *(F.expr(f"sum({rows} * {row_bytes}) AS {step}_bytes") for step, rows in rows_at.items()),
+        )
+        .withColumn("saved_share", F.expr("1 - summed_bytes / input_bytes"))
+    )
+
+
 def frequency_spectrum(scores: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     """For each pair count in a decade, the pairs and report rows that this minimum would keep.
 
@@ -80,7 +118,7 @@ def frequency_spectrum(scores: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     """
     scores = for_repeated_use(scores.select(*DECADE_PAIR, "c12", "llr"))
     marks = scores.selectExpr(*DECADE, "c12", "1 AS scored", "0 AS reported").union(
-        top_per_decade(scores, k).selectExpr(*DECADE, "c12", "0", "1")
+        top_of_stored(scores, k).selectExpr(*DECADE, "c12", "0", "1")
     )
     from_the_top = Window.partitionBy(*DECADE).orderBy(F.desc("c12"))
     return (

@@ -5,28 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasemill.functions.arithmetic import checked_sum, cross_difference, sum_where
+from phrasemill.functions.arithmetic import checked_sum, cross_difference
 from phrasemill.functions.association import excess, expected_count, log_likelihood_ratio
 from phrasemill.functions.text import fold_spelling
 from phrasemill.operators.counts import (
     CORPUS,
     DECADE,
     PAIR,
-    YEAR,
     attach_first_count,
-    attach_margins,
     attach_second_count,
     attach_total,
     decade_totals,
     pair_counts,
+    stored_word_sums,
     totals_of,
+    volume_sums,
     word_sums,
 )
 from phrasemill.operators.joins import broadcast_if_small, for_repeated_use
 from phrasemill.operators.records import with_columns_once
 from phrasemill.operators.scoring import REPORT_SIZE, consistent_pairs, score_llr, top_per_decade
-from phrasemill.operators.stopwords import drop_stop_bigrams, flag_stop_words
-from phrasemill.plans.collocations import score_pairs
+from phrasemill.operators.shortlist import strongest_of_shortlist, strongest_pairs
+from phrasemill.operators.stopwords import drop_stop_bigrams, flag_listed_words
+from phrasemill.plans.collocations import top_pairs
 from phrasemill.sources.scratch import materialize
 
 _ENTRY = ["rank", "w1", "w2", "c12", "llr"]
@@ -50,13 +51,10 @@ def folded_report(
     spelled_pairs = pair_counts(drop_stop_bigrams(pairs, stop)).withColumnRenamed(
         "c12", "match_count"
     )
-    scores = score_pairs(
-        materialize(folded(spelled_words, "word")),
-        folded(spelled_pairs, "w1", "w2"),
-        folded(stop, "word"),
-        spellings=F.count("*").cast("int"),
-    )
-    return top_per_decade(scores, k).select(*DECADE, *_ENTRY, "spellings")
+    stop_free = drop_stop_bigrams(folded(spelled_pairs, "w1", "w2"), folded(stop, "word"))
+    counts = pair_counts(stop_free, spellings=F.count("*").cast("int"))
+    sums = materialize(word_sums(folded(spelled_words, "word")))
+    return strongest_pairs(counts, sums, k).select(*DECADE, *_ENTRY, "spellings")
 
 
 def report_by_direction(scores: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
@@ -83,8 +81,8 @@ def own_language_report(
     lists would have hidden.
     """
     own_lists = listed.withColumnRenamed("list_name", "corpus")
-    top = top_per_decade(score_pairs(words, pairs, own_lists), k)
-    return flag_stop_words(top, listed, first_listed="w1", second_listed="w2").selectExpr(
+    top = top_pairs(words, pairs, own_lists, k)
+    return flag_listed_words(top, listed, first_listed="w1", second_listed="w2").selectExpr(
         *DECADE, *_ENTRY, "first_listed OR second_listed AS otherwise_stopped"
     )
 
@@ -97,31 +95,42 @@ def all_time_report(
     counts = by_decade.groupBy(*PAIR).agg(
         checked_sum("c12").alias("c12"), F.expr("int(count_if(c12 > 0)) AS decades")
     )
-    scores = score_llr(attach_margins(counts, word_sums(words, CORPUS)))
-    return top_per_decade(scores, k, by=CORPUS).select(*CORPUS, *_ENTRY, "decades")
+    return strongest_pairs(counts, stored_word_sums(words, CORPUS), k).select(
+        *CORPUS, *_ENTRY, "decades"
+    )
 
 
 def sliding_window_report(
     words: DataFrame, pairs: DataFrame, stop: DataFrame, years: int = 10, k: int = REPORT_SIZE
 ) -> DataFrame:
-    """A report for every run of ``years`` calendar years, wherever it starts."""
-    window = ["corpus", "start_year"]
+    """A report for every run of ``years`` calendar years, wherever it starts.
+
+    Windows are summed in blocks of ``years`` successive starts, one column each. A row lies in
+    windows of two blocks, so it is copied twice before the shuffle and not once per window.
+    """
+
+    def by_block(yearly: DataFrame, item: list[str]) -> DataFrame:
+        own_block = f"bigint(year) - pmod(year, {years})"
+        sums = (
+            f"sum(match_count) FILTER (WHERE year - block BETWEEN {start} AND {start + years - 1})"
+            for start in range(years)
+        )
+        return (
+            yearly.selectExpr("*", f"explode(array({own_block}, {own_block} - {years})) AS block")
+            .groupBy("corpus", "block", *item)
+            .agg(F.array(*map(F.expr, sums)).alias("sums"))
+        )
 
-    def per_window(yearly: DataFrame, item: list[str], count: str) -> DataFrame:
-        # An item's years are brought together first, so that the copies of a year, one for each
-        # window that covers it, are summed where they are made and never cross the network.
-        starts = F.expr(f"explode(sequence(bigint(year) - {years - 1}, bigint(year)))")
+    def by_window(blocks: DataFrame, count: str) -> DataFrame:
         return (
-            yearly.repartition("corpus", *item)
-            .withColumn("start_year", starts)
-            .groupBy(*window, *item)
-            .agg(checked_sum(count).alias(count))
+            blocks.selectExpr("* EXCEPT (sums)", f"posexplode(sums) AS (start, {count})")
+            .where(F.col(count).isNotNull())
+            .selectExpr("* EXCEPT (block, start)", "block + start AS start_year")
         )
 
-    sums = materialize(per_window(word_sums(words, YEAR), ["word"], "c"))
-    counts = per_window(pair_counts(drop_stop_bigrams(pairs, stop), YEAR), ["w1", "w2"], "c12")
-    scores = score_llr(attach_margins(counts, sums))
-    return top_per_decade(scores, k, by=window).select(*window, *_ENTRY)
+    sums = by_window(materialize(by_block(words, ["word"])), "c")
+    counts = by_window(by_block(drop_stop_bigrams(pairs, stop), ["w1", "w2"]), "c12")
+    return strongest_of_shortlist(counts, sums, k).select("corpus", "start_year", *_ENTRY)
 
 
 def widespread_report(
@@ -136,16 +145,12 @@ def widespread_report(
 
     Spread is judged on the rows that have a ``volume_count``; scores use all rows.
     """
-    scores = score_pairs(
-        words,
-        pairs,
-        stop,
-        volumes=F.sum("volume_count"),
-        in_volumes=sum_where(F.col("volume_count").isNotNull(), "match_count"),
-    )
+    counts = pair_counts(drop_stop_bigrams(pairs, stop), **volume_sums())
     crowding = cross_difference("in_volumes", F.lit(1), "volumes", F.lit(max_per_volume))
-    widespread = scores.where((F.col("volumes") >= min_volumes) & (crowding <= 0))
-    return top_per_decade(widespread, k).select(*DECADE, *_ENTRY, "volumes")
+    widespread = counts.where((F.col("volumes") >= min_volumes) & (crowding <= 0))
+    return strongest_pairs(widespread, stored_word_sums(words), k).select(
+        *DECADE, *_ENTRY, "volumes"
+    )
 
 
 def pairs_only_report(pairs: DataFrame, stop: DataFrame, k: int = REPORT_SIZE) -> DataFrame:

@@ -13,6 +13,7 @@ from phrasemill.functions.association import excess
 _ERFC_STEP = 0.5
 _ERFC_TERMS = 12
 _LARGEST_EXACT_FACTORIAL = 20
+_TAIL_PRECISION = 1e-9
 
 
 def erfc(x: ColumnOrName) -> Column:
@@ -39,7 +40,7 @@ def log_fisher_tail(max_expected: int) -> Column:
     """The log of Fisher's one-sided exact p-value for the columns c12, c1, c2 and n.
 
     For attracted pairs expected fewer than ``max_expected`` times. Their hypergeometric terms
-    shrink factorially from c12 on, so the sum reaches full precision within a number of terms
+    shrink factorially from c12 on, so the sum reaches nine digits within a number of terms
     that depends on ``max_expected`` alone. Terms are taken relative to the first one, which keeps
     the result finite however small the chance is.
     """
@@ -47,12 +48,15 @@ def log_fisher_tail(max_expected: int) -> Column:
     cells = (c12, c1 - c12, c2 - c12, n - c1 - (c2 - c12))
     both, first_only, second_only, neither = (cell.cast("double") for cell in cells)
 
-    def add_term(later_terms: Column, step: Column) -> Column:
-        shrink = (first_only - step) * (second_only - step)
-        return 1 + later_terms * shrink / ((both + step + 1) * (neither + step + 1))
+    def shrink(step: Column | int) -> Column:
+        return (first_only - step) * (second_only - step) / (both + step + 1) / (neither + step + 1)
 
-    last_step = F.least(cells[1], cells[2], F.lit(4 * max_expected + 30))
-    relative_tail = F.aggregate(F.sequence(last_step, F.lit(0)), F.lit(1.0), add_term)
+    # Each term shrinks by more than the one before, so the first step tells how few are needed.
+    needed = F.when(shrink(0) < 0.5, F.ceil(math.log(_TAIL_PRECISION) / F.log(shrink(0))))
+    last_step = F.least(cells[1], cells[2], needed, F.lit(4 * max_expected + 30))
+    relative_tail = F.aggregate(
+        F.sequence(last_step, F.lit(0)), F.lit(1.0), lambda later, step: 1 + later * shrink(step)
+    )
     return F.least(_log_table_chance(cells, c1, c2, n) + F.log(relative_tail), F.lit(0.0))
 
 

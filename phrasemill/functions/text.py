@@ -1,5 +1,7 @@
 """Splitting, strict number parsing and word normalisation."""
 
+from unicodedata import normalize
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +55,6 @@ def fold_spelling(word: ColumnOrName) -> Column:
 
     @F.pandas_udf("string")
     def folded(words: pd.Series) -> pd.Series:
-        return words.str.normalize("NFC").str.lower().str.normalize("NFC")
+        return words.map(lambda word: normalize("NFC", normalize("NFC", word).lower()), "ignore")
 
     return folded(word)

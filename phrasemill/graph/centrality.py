@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -11,18 +12,18 @@ from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE, attach_total
 from phrasemill.sources.scratch import materialize
 
-_STEPS_PER_JOB = 4
+_STEPS_PER_JOB = 5
 _MAX_JOBS = 100
 
 
-def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
     """Each word's ``centrality``, within a share ``tolerance`` of the exact solution.
 
     The graph is undirected, so its eigenvalues are real and Chebyshev acceleration applies (Golub
     and Varga, 1961): each step cuts the error to 56% where plain iteration leaves 85%. Ranks are
-    scaled to average 1 while iterating. Once no vertex's residual exceeds ``tolerance`` times the
-    teleport share, no rank can be off by more than ``tolerance`` of itself.
+    scaled to average 1 while iterating.
     """
+    allowed = tolerance / _error_growth(graph.vertices.count(), damping)
     walk = Graph(graph.vertices, _transitions(graph))
     ranks = graph.vertices.selectExpr("id", "1D AS rank", "1D AS previous")
     weights = _chebyshev_weights(damping)
@@ -30,7 +31,7 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) ->
         for _ in range(_STEPS_PER_JOB):
             ranks = _step(walk, ranks, damping, next(weights))
         ranks = materialize(ranks)
-        if ranks.where(F.abs("residual") > tolerance * (1 - damping)).isEmpty():
+        if ranks.where(F.abs("residual") > allowed * F.col("previous")).isEmpty():
             sizes = graph.vertices.groupBy(*DECADE).agg(F.count("*").alias("n"))
             return attach_total(graph.vertices.join(ranks, "id"), sizes).selectExpr(
                 *DECADE, "word", "(previous + residual) / n AS centrality"
@@ -38,6 +39,15 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.005) ->
     raise ArithmeticError(f"PageRank did not come within {tolerance} at a damping of {damping}")
 
 
+def _error_growth(vertices: int, damping: float) -> float:
+    """How many times the greatest relative residual a rank's relative error can be.
+
+    Each step of a walk carries at most the whole rank, and at most ``vertices * damping ** step``.
+    Judging residuals relative to the rank keeps the number of steps independent of a hub's size.
+    """
+    return math.log((1 - damping) / (vertices + 1), damping) + 1 + 1 / (1 - damping)
+
+
 def _transitions(graph: Graph) -> DataFrame:
     """Each link's ``share`` of its source's weight, and an idle loop at every vertex.
 

@@ -48,17 +48,18 @@ def core_numbers(graph: Graph) -> DataFrame:
 
     Starting from degrees, every vertex repeatedly takes the h-index of its neighbours' values.
     These fall to the core numbers of all shells at once (Montresor and others, 2013), which takes
-    far fewer steps than peeling one shell after another.
+    far fewer steps than peeling one shell after another. A vertex that has fallen to 1 is settled
+    and supports no higher shell, so the large fringe soon stops sending.
     """
-    bounds = graph.vertices.selectExpr("id", "degree AS bound")
+    bounds = graph.vertices.selectExpr("id", "degree AS bound").where("bound > 1")
     total, earlier_total = _sum_of(bounds), None
     while total != earlier_total:
         for _ in range(_STEPS_PER_JOB):
-            bounds = _neighbours_h_index(graph, bounds)
+            bounds = _neighbours_h_index(graph, bounds).where("bound > 1")
         bounds = materialize(bounds)
         total, earlier_total = _sum_of(bounds), total
-    return graph.vertices.join(bounds, "id").selectExpr(
-        *DECADE, "word", "degree", "int(bound) AS core_number"
+    return graph.vertices.join(bounds, "id", "left").selectExpr(
+        *DECADE, "word", "degree", "int(coalesce(bound, 1)) AS core_number"
     )
 
 

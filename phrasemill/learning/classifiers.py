@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.arithmetic import sum_where
-from phrasemill.operators.counts import CORPUS, PAIR
+from phrasemill.operators.counts import CORPUS, PAIR, volume_sums
 from phrasemill.operators.scoring import consistent_pairs, strong_pairs
 from phrasemill.plans.collocations import score_pairs
 from phrasemill.sources.scratch import materialize
@@ -44,14 +44,7 @@ def collocation_chances(
     ``labels`` is the result of ``pair_labels``. The pairs marked ``held_out`` are kept from the
     model, so that it can be judged on them.
     """
-    scores = score_pairs(
-        words,
-        pairs,
-        stop,
-        by=CORPUS,
-        volumes=F.sum("volume_count"),
-        in_volumes=sum_where(F.col("volume_count").isNotNull(), "match_count"),
-    )
+    scores = score_pairs(words, pairs, stop, by=CORPUS, **volume_sums())
     described = materialize(
         consistent_pairs(scores)
         .join(labels, PAIR, "left")

@@ -7,9 +7,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phrasemill.analysis.change import decade_before
 from phrasemill.operators.counts import (
     DECADE,
-    DECADE_PAIR,
+    PAIR,
     attach_first_count,
     attach_second_count,
     attach_total,
@@ -72,10 +73,13 @@ def _chances_of_later_pairs(words: DataFrame, pairs: DataFrame) -> DataFrame:
         .agg(F.expr("sum(double(c) + 1) + 1 AS n"))
         .join(starts.select(*DECADE).distinct(), DECADE)
     )
-    later = counts.selectExpr(
-        "corpus", "try_subtract(decade, 10) AS decade", "w1", "w2", "double(c12) AS later"
+    later = counts.select(
+        *PAIR,
+        F.try_subtract("decade", F.lit(10)).alias("decade"),
+        decade_before("c12", PAIR).alias("c12"),
+        F.col("c12").cast("double").alias("later"),
     )
-    both = attach_total(later, sizes).join(counts, DECADE_PAIR, "left")
+    both = attach_total(later, sizes)
     return (
         attach_second_count(attach_first_count(both, starts, "left"), known, "left")
         .withColumn("unigram", F.expr("(coalesce(c2, 0) + 1D) / n"))

@@ -74,7 +74,7 @@ def k_means(curves: DataFrame, k: int, seed: int = 0, max_misplaced: float = 0.0
     and there are ``k`` clusters, or as many as there are different curves.
     """
     vectors = curves.select(array_to_vector("curve").alias("features"))
-    model = KMeans(k=k, seed=seed, tol=1e-3).fit(vectors)
+    model = KMeans(k=k, seed=seed, tol=1e-3, maxIter=100).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     for _ in range(_MAX_PASSES):
         assigned = curves.withColumn("gaps", _squared_distances(centres)).withColumn(

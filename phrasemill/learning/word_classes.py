@@ -64,11 +64,11 @@ def word_classes(
     for _ in range(max_passes):
         profiles = materialize(_profiles(sides, members, vocabulary.drop("c"), classes))
         totals = _class_profiles(profiles, classes)
-        members = _best_classes(profiles, totals)
+        members = materialize(_best_classes(profiles, totals))
         earlier, information = information, sum(map(_mutual_information, totals.values()))
         if information <= earlier * (1 + min_gain):
             break
-    return _numbered(materialize(members.join(vocabulary, _WORD)))
+    return _numbered(members.join(vocabulary, _WORD))
 
 
 def with_patterns(report: DataFrame, classes: DataFrame) -> DataFrame:

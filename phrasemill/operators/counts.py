@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from phrasemill.functions.arithmetic import checked_sum, decade_of
+from phrasemill.functions.arithmetic import checked_sum, decade_of, sum_where
 from phrasemill.operators.joins import (
     broadcast_if_small,
     collect_at_most,
@@ -33,6 +34,11 @@ def decade_scope(rows: DataFrame) -> list[str]:
     return list(DECADE) if "corpus" in rows.columns else ["decade"]
 
 
+def scope_of(sums: DataFrame) -> list[str]:
+    """The columns by which a table of ``word`` and ``c`` keeps its counts apart."""
+    return [name for name in sums.columns if name not in ("word", "c")]
+
+
 def with_decade(yearly: DataFrame) -> DataFrame:
     """Add the ``decade`` of each row's ``year``."""
     return yearly.withColumn("decade", decade_of("year"))
@@ -48,6 +54,11 @@ def word_sums(words: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     return _sum_counts(words, by, ["word"], "c")
 
 
+def stored_word_sums(words: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+    """``word_sums`` that can be read for ``c1``, ``c2`` and ``n`` at the cost of one scan."""
+    return for_repeated_use(word_sums(words, by))
+
+
 def word_counts(words: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """The positive count ``c`` of each word in each scope."""
     return word_sums(words, by).where("c > 0")
@@ -58,9 +69,17 @@ def pair_counts(pairs: DataFrame, by: Sequence[str] | None = None, **more: Colum
     return _sum_counts(pairs, by, ["w1", "w2"], "c12", **more)
 
 
+def volume_sums() -> dict[str, Column]:
+    """Aggregates for ``pair_counts``: the ``volumes``, and the count ``in_volumes`` where known."""
+    return {
+        "volumes": F.sum("volume_count"),
+        "in_volumes": sum_where(F.col("volume_count").isNotNull(), "match_count"),
+    }
+
+
 def totals_of(sums: DataFrame) -> DataFrame:
     """The size ``n`` of each scope from ``word_sums``, which spares a second scan of the input."""
-    return sums.groupBy(*_scope_of(sums)).agg(checked_sum("c").alias("n"))
+    return sums.groupBy(*scope_of(sums)).agg(checked_sum("c").alias("n"))
 
 
 def attach_first_count(pairs: DataFrame, words: DataFrame, how: str = "inner") -> DataFrame:
@@ -80,8 +99,7 @@ def attach_total(rows: DataFrame, totals: DataFrame, how: str = "inner") -> Data
 
 
 def attach_margins(pairs: DataFrame, sums: DataFrame) -> DataFrame:
-    """Add ``c1``, ``c2`` and ``n`` to pair counts, all three from ``word_sums``."""
-    sums = for_repeated_use(sums)
+    """Add ``c1``, ``c2`` and ``n`` to pair counts, all three from ``stored_word_sums``."""
     with_words = attach_second_count(attach_first_count(pairs, sums), sums)
     return attach_total(with_words, totals_of(sums)).select(*pairs.columns, "c1", "c2", "n")
 
@@ -111,14 +129,10 @@ def _sum_counts(
     )
 
 
-def _scope_of(words: DataFrame) -> list[str]:
-    return [name for name in words.columns if name not in ("word", "c")]
-
-
 def _attach_word_count(
     pairs: DataFrame, words: DataFrame, word: str, count: str, other_word: str, how: str
 ) -> DataFrame:
-    key = [word, *_scope_of(words)]
+    key = [word, *scope_of(words)]
     counts = words.where("c > 0").withColumnsRenamed({"word": word, "c": count}).select(*key, count)
     # The words with the most partners are the most frequent ones, so the count is the load.
     return lookup_join(pairs, counts, key, spread_by=[other_word], load=counts, how=how)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.text import tokens
+from phrasemill.operators.joins import for_repeated_use
 from phrasemill.operators.records import with_columns_once
 from phrasemill.sources.scratch import materialize
 
@@ -27,16 +28,14 @@ def successive_tokens(documents: DataFrame) -> DataFrame:
 
 
 def count_ngrams(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Word and pair tables with ``match_count``, grouped by all columns other than ``text``.
+    """Each word's count ``c`` and each pair's ``c12``, by all columns other than ``text``.
 
     The texts are tokenised once: a word's count is the sum over whatever follows it, line ends
     included.
     """
     by = [name for name in documents.columns if name != "text"]
     steps = materialize(
-        successive_tokens(documents).groupBy(*by, "w1", "w2").agg(F.count("*").alias("match_count"))
+        successive_tokens(documents).groupBy(*by, "w1", "w2").agg(F.count("*").alias("c12"))
     )
-    words = steps.groupBy(*by, F.col("w1").alias("word")).agg(
-        F.sum("match_count").alias("match_count")
-    )
-    return words, steps.where("w2 IS NOT NULL")
+    words = steps.groupBy(*by, F.col("w1").alias("word")).agg(F.sum("c12").alias("c"))
+    return for_repeated_use(words), steps.where("w2 IS NOT NULL")

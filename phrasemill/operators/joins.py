@@ -4,37 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from phrasemill.session import shuffle_partitions
 from phrasemill.sources.scratch import materialize
 
-MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 32 * 2**20
+# Sizes are those of compressed files; a hash table takes some twenty times as much.
+MAX_SUMMARY_BYTES = 10 * 2**20
+_MAX_HASHED_BYTES_PER_TASK = 4 * 2**20
 _MAX_NAMED_PARTITIONS = 1000
 _MIN_SALT_SLOTS = 1024
 _MAX_SALT_SLOTS = 65_536
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, from the sizes of its files. Runs no job."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
-    """Whether ``times`` Spark's size estimate is within the broadcast threshold. Runs no job."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size * times <= threshold
+    """Whether ``times`` the table's size is within the session's broadcast threshold."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) * times <= settings.autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_SUMMARY_BYTES) -> DataFrame:
     """Mark ``table`` for broadcast after checking its size; a larger one is joined by shuffle.
 
     Spark takes a summary of a huge table, such as one total per decade, to be huge too, and would
-    shuffle the other side on those few keys. Such a table is computed here and measured.
+    shuffle the other side on those few keys. Such a table is stored here and measured.
     """
     if fits_broadcast(table):
         return F.broadcast(table)
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    stored = materialize(table)
+    return F.broadcast(stored) if estimated_bytes(stored) <= max_bytes else stored
 
 
 def for_repeated_use(table: DataFrame) -> DataFrame:
@@ -50,15 +54,15 @@ def collect_at_most(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def matching_partitions(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Let the scan of ``table`` skip the folders of the ``column`` values that ``rows`` lacks.
+def partition_filter(rows: DataFrame, column: str) -> Column:
+    """A condition that lets a scan skip the folders of the ``column`` values that ``rows`` lacks.
 
-    This only saves reading. With too many values to name, the whole table is returned.
+    It only saves reading. With too many values to name, it is true.
     """
     values = rows.select(column).distinct().limit(_MAX_NAMED_PARTITIONS + 1).collect()
     if len(values) > _MAX_NAMED_PARTITIONS:
-        return table
-    return table.where(F.col(column).isin([row[column] for row in values]))
+        return F.lit(True)
+    return F.col(column).isin([row[column] for row in values])
 
 
 def lookup_join(
@@ -69,26 +73,44 @@ def lookup_join(
     load: DataFrame | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Add the columns of ``lookup`` to ``rows``, where one key may hold any share of the rows.
+    """Add the columns of ``lookup``, which has one row per key, to ``rows`` of any skew.
+
+    A small lookup is broadcast, and a larger one goes through ``salted_join``. If it is small
+    enough for each task to hold its share, neither side is sorted.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    share = estimated_bytes(lookup) / shuffle_partitions(rows.sparkSession)
+    hint = "shuffle_hash" if share <= _MAX_HASHED_BYTES_PER_TASK else None
+    return salted_join(rows, lookup, on, spread_by, load, how, hint)
+
 
-    A small lookup is broadcast. Otherwise the busiest keys are salted: their rows are dealt to
-    several tasks by the hash of ``spread_by``, and their lookup row is copied to each. Both sides
-    then come straight from a shuffle, so adaptive execution can split whatever skew is left.
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    load: DataFrame | None = None,
+    how: str = "inner",
+    hint: str | None = None,
+) -> DataFrame:
+    """An inner or left join in which one key may hold any share of ``rows``.
 
-    ``spread_by`` must not hold computed doubles, which a retried task may not reproduce bit for
-    bit. ``load`` has the columns ``on`` and then one that is roughly proportional to the key's
-    number of rows; without it the rows are counted. ``how`` is ``inner`` or a left join.
+    The rows of the busiest keys are dealt to several tasks by the hash of ``spread_by``, and their
+    matches in ``other`` are copied to each. ``spread_by`` must not hold computed doubles, which a
+    retried task may not reproduce bit for bit. ``load`` has the columns ``on`` and then one that
+    is roughly proportional to the key's number of rows; without it the rows are counted.
     """
     on = list(on)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
     busy = F.broadcast(_busiest_keys(rows.groupBy(*on).count() if load is None else load, on))
     tasks = F.coalesce("_tasks", F.lit(1))
-    dealt = rows.join(busy, on, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), tasks))
-    copied = lookup.join(busy, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), tasks - 1))
-    )
-    return dealt.drop("_tasks").join(copied.drop("_tasks"), [*on, "_salt"], how).drop("_salt")
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(busy, on, "left").withColumn("_salt", salt).drop("_tasks")
+
+    dealt = salted(rows, F.pmod(F.hash(*spread_by), tasks))
+    copied = salted(other, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return dealt.join(copied.hint(hint) if hint else copied, [*on, "_salt"], how).drop("_salt")
 
 
 def _busiest_keys(load: DataFrame, on: list[str]) -> DataFrame:
@@ -97,8 +119,7 @@ def _busiest_keys(load: DataFrame, on: list[str]) -> DataFrame:
     The r-th heaviest key holds at most 1/r of the load. Giving it slots/r tasks leaves no task
     with more than 1/slots of the load from one key, and the keys beyond the list need only one.
     """
-    partitions = int(load.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = min(max(4 * partitions, _MIN_SALT_SLOTS), _MAX_SALT_SLOTS)
+    slots = min(max(4 * shuffle_partitions(load.sparkSession), _MIN_SALT_SLOTS), _MAX_SALT_SLOTS)
     heaviest = load.toDF(*on, "_load").orderBy(F.desc("_load"), *on).limit(slots)
     in_order = F.sort_array(F.collect_list(F.struct("_load", *on)), asc=False)
     return (

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions import ColumnOrName
-from phrasemill.operators.joins import broadcast_if_small
+from phrasemill.operators.joins import broadcast_if_small, fits_broadcast
+from phrasemill.session import shuffle_partitions
 from phrasemill.sources.scratch import materialize
 
 BLOCK_ROWS = 250_000
@@ -36,12 +37,28 @@ def top_k(
 
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         exact_columns = [column for column, kind in rows.dtypes if kind != "double"]
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*exact_columns), partitions))
         rows = cut(salted, [*by, "_salt"]).drop("_salt", name)
     return cut(rows, by)
 
 
+def contenders(
+    rows: DataFrame, by: Sequence[str], value: Column, k: int, spread_by: Sequence[str]
+) -> DataFrame:
+    """Thin a large stored table to the rows that can have one of a group's ``k`` lowest values.
+
+    Rows are dealt into ``k`` lots, and ``k`` rows are as low as the worst of the lots' best values.
+    About ``k log k`` rows pass that bar, so one more scan saves ``top_k`` nearly all its sorting.
+    """
+    if fits_broadcast(rows):
+        return rows
+    lots = rows.groupBy(*by, F.pmod(F.hash(*spread_by), k)).agg(F.min(value).alias("best"))
+    bars = lots.groupBy(*by).agg(F.when(F.count("*") == k, F.max("best")).alias("_bar"))
+    passing = F.col("_bar").isNull() | (value <= F.col("_bar"))
+    return rows.join(broadcast_if_small(bars), list(by)).where(passing).select(*rows.columns)
+
+
 def with_ordered_id(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "id") -> DataFrame:
     """Store the rows with ids that rise along ``order``, which must leave no ties.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions.arithmetic import six_decimals
 from phrasemill.functions.association import excess, inconsistency, log_likelihood_ratio
 from phrasemill.operators.counts import decade_scope
-from phrasemill.operators.ordering import top_k, with_position
+from phrasemill.operators.ordering import contenders, top_k, with_position
 
 REPORT_SIZE = 100
 STRONG_MIN_COUNT = 5
@@ -59,6 +59,12 @@ def top_per_decade(
     return top_k(scores, decade_scope(scores) if by is None else by, strength_order(), k)
 
 
+def top_of_stored(scores: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
+    """``top_per_decade`` for scores that are cheap to read twice, which spares sorting them."""
+    hopeful = contenders(scores, decade_scope(scores), six_decimals("llr"), k, ["w1", "w2"])
+    return top_per_decade(hopeful, k)
+
+
 def format_report(top: DataFrame) -> DataFrame:
     """The published shape: the scope, ``rank``, ``collocation`` and the unrounded ``llr``."""
     collocation = F.concat_ws(" ", "w1", "w2").alias("collocation")

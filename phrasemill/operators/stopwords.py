@@ -34,8 +34,8 @@ def drop_stop_bigrams(pairs: DataFrame, stop: DataFrame) -> DataFrame:
     return _drop_listed(pairs, stop, "w1", "w2")
 
 
-def flag_stop_words(rows: DataFrame, stop: DataFrame, **flags: str) -> DataFrame:
-    """Add, for each ``flag=column``, whether the column holds a stop word."""
+def flag_listed_words(rows: DataFrame, stop: DataFrame, **flags: str) -> DataFrame:
+    """Add, for each ``flag=column``, whether the column holds a word of the list ``stop``."""
     scope = _scope_of(stop)
     listed = broadcast_if_small(stop.select("word", *scope, F.lit(True).alias("listed")).distinct())
     for flag, column in flags.items():

@@ -17,12 +17,13 @@ from phrasemill.operators.counts import (
     attach_total,
     decade_scope,
     pair_counts,
+    stored_word_sums,
     with_decade,
-    word_sums,
 )
 from phrasemill.operators.documents import count_ngrams
 from phrasemill.operators.records import usable_rows
-from phrasemill.operators.scoring import REPORT_SIZE, format_report, score_llr, top_per_decade
+from phrasemill.operators.scoring import REPORT_SIZE, format_report, score_llr
+from phrasemill.operators.shortlist import strongest_pairs
 from phrasemill.operators.stopwords import drop_stop_bigrams, drop_stop_unigrams
 
 
@@ -39,22 +40,28 @@ def score_pairs(
     decade as the scope, and ``more`` names further aggregates over a pair's yearly rows.
     """
     counts = pair_counts(drop_stop_bigrams(usable_rows(pairs), stop), by, **more)
-    return score_llr(attach_margins(counts, word_sums(usable_rows(words), by)))
+    return score_llr(attach_margins(counts, stored_word_sums(usable_rows(words), by)))
+
+
+def top_pairs(words: DataFrame, pairs: DataFrame, stop: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
+    """Those of ``score_pairs`` that are among the ``k`` strongest of their decade, with ``rank``."""
+    counts = pair_counts(drop_stop_bigrams(usable_rows(pairs), stop))
+    return strongest_pairs(counts, stored_word_sums(usable_rows(words)), k)
 
 
 def extract_collocations(
     words: DataFrame, pairs: DataFrame, stop: DataFrame, k: int = REPORT_SIZE
 ) -> DataFrame:
-    """The ``k`` strongest collocations of each decade."""
-    return format_report(top_per_decade(score_pairs(words, pairs, stop), k))
+    """The report: the ``k`` strongest collocations of each decade."""
+    return format_report(top_pairs(words, pairs, stop, k))
 
 
 def collocations_in_documents(
     documents: DataFrame, stop: DataFrame, k: int = REPORT_SIZE
 ) -> DataFrame:
     """The same report from a table of ``year`` and ``text``, and optionally ``corpus``."""
-    words, pairs = count_ngrams(with_decade(documents).select(*decade_scope(documents), "text"))
-    return extract_collocations(words, pairs, stop, k)
+    sums, counts = count_ngrams(with_decade(documents).select(*decade_scope(documents), "text"))
+    return format_report(strongest_pairs(drop_stop_bigrams(counts, stop), sums, k))
 
 
 def candidate_pairs(sums: DataFrame, pairs: DataFrame, stop: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.operators.counts import corpus_names
 from phrasemill.operators.records import BIGRAM, UNIGRAM, of_kind
 from phrasemill.operators.scoring import REPORT_SIZE
 from phrasemill.plans.staged import RawCorpus, StagedRun
@@ -35,17 +34,17 @@ class LaunchFailed(RuntimeError):
 
 def lay_out_corpora(
     records: DataFrame,
+    names: Sequence[str],
     out: str,
     codec: str | None = None,
     kinds: Sequence[str] = (UNIGRAM, BIGRAM),
 ) -> dict[str, RawCorpus]:
-    """Write a table of records as the input of staged runs: a folder per corpus and kind.
+    """Write the corpora ``names`` as the input of staged runs: a folder per corpus and kind.
 
     ``records`` has ``kind``, ``corpus``, ``record_key`` and ``value``. A corpus that lacks one of
     the ``kinds`` gets an empty folder for it.
     """
     spark = records.sparkSession
-    names = corpus_names(records.where(F.col("kind").isin(*kinds)))
 
     def folder(name: str, kind: str) -> str:
         return f"{_corpus_folder(out, name)}/{kind}"

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.arithmetic import checked_sum
 from phrasemill.functions.text import ascii_lower
-from phrasemill.operators.counts import DECADE, DECADE_PAIR, attach_margins, with_decade
-from phrasemill.operators.joins import broadcast_if_small, matching_partitions
+from phrasemill.operators.counts import DECADE, DECADE_PAIR, with_decade
+from phrasemill.operators.joins import broadcast_if_small, for_repeated_use, partition_filter
 from phrasemill.operators.records import BIGRAM, UNIGRAM, of_kind, parse_ngrams, split_bigrams
-from phrasemill.operators.scoring import REPORT_SIZE, score_llr, top_per_decade
+from phrasemill.operators.scoring import REPORT_SIZE, top_of_stored
+from phrasemill.operators.shortlist import strongest_pairs
 from phrasemill.operators.stopwords import drop_stop_bigrams
 from phrasemill.session import side_by_side
 from phrasemill.sources.scratch import materialize
@@ -64,16 +65,17 @@ class ReportStore:
                 lambda: self.pairs.add(drop_stop_bigrams(pairs, self.stop), delivery),
             ],
         )
-        self._rescore(materialize(arrived.select(*DECADE).distinct()), delivery)
+        self._rescore(arrived, delivery)
 
-    def _rescore(self, touched: DataFrame, delivery: str) -> None:
-        wanted = broadcast_if_small(touched)
+    def _rescore(self, arrived: DataFrame, delivery: str) -> None:
+        in_their_folders = partition_filter(arrived, "decade")
+        touched = broadcast_if_small(arrived.select(*DECADE).distinct())
 
         def touched_part(table: DataFrame) -> DataFrame:
-            return matching_partitions(table, touched, "decade").join(wanted, DECADE, "left_semi")
+            return table.where(in_their_folders).join(touched, DECADE, "left_semi")
 
-        counts = attach_margins(touched_part(self.pairs.read()), touched_part(self.words.read()))
-        top = materialize(top_per_decade(score_llr(counts), self.k))
+        sums = for_repeated_use(touched_part(self.words.read()))
+        top = materialize(strongest_pairs(touched_part(self.pairs.read()), sums, self.k))
         vacated = touched_part(self.report.read()).join(top, _REPORT_KEY, "left_anti")
         self.report.upsert(top.withColumn("refreshed_by", F.lit(delivery)), delivery, vacated)
 
@@ -90,9 +92,9 @@ def report_with_more_stop_words(
         F.struct("*").alias("score"), ascii_lower("w1").alias("w1"), ascii_lower("w2").alias("w2")
     )
     remaining = drop_stop_bigrams(lowered, stop).select("score.*")
-    before = top_per_decade(scores, k).selectExpr(*DECADE_PAIR, "rank AS previous_rank")
+    before = top_of_stored(scores, k).selectExpr(*DECADE_PAIR, "rank AS previous_rank")
     return (
-        top_per_decade(remaining, k)
+        top_of_stored(remaining, k)
         .join(before, DECADE_PAIR, "left")
         .select(*DECADE, "rank", "w1", "w2", "llr", "previous_rank")
     )

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.functions.arithmetic import checked_sum
-from phrasemill.operators.counts import with_decade
+from phrasemill.operators.counts import YEAR, corpus_names, with_decade
 from phrasemill.operators.records import (
     format_records,
     inspect_records,
@@ -17,10 +16,8 @@ from phrasemill.plans.launch import lay_out_corpora
 from phrasemill.plans.staged import RawCorpus
 from phrasemill.session import side_by_side
 from phrasemill.sources import filesystem
-from phrasemill.sources.sequence_files import DEFLATE
-from phrasemill.sources.versioned import KeyedTable, VersionedTable
-
-EDITION_KEY = ["kind", "corpus", "year", "w2", "w1"]
+from phrasemill.sources.sequence_files import SNAPPY
+from phrasemill.sources.versioned import VersionedTable
 
 
 class RecordStore:
@@ -52,7 +49,7 @@ class RecordStore:
 
 
 def export_counts(
-    words: DataFrame, pairs: DataFrame, out: str, codec: str | None = DEFLATE
+    words: DataFrame, pairs: DataFrame, out: str, codec: str | None = SNAPPY
 ) -> dict[str, RawCorpus]:
     """Write typed yearly counts as the raw input of staged runs.
 
@@ -63,43 +60,49 @@ def export_counts(
         format_records(words).withColumnRenamed("word", "w1").withColumn("w2", F.lit("")),
         format_records(pairs),
     )
-    formatted.where("reason IS NOT NULL").drop("value").write.parquet(f"{out}/set_aside")
-    records = formatted.where("reason IS NULL").withColumn("record_key", F.xxhash64("value"))
-    return lay_out_corpora(records, out, codec)
+    set_aside = formatted.where("reason IS NOT NULL").drop("value")
+    records = formatted.where("reason IS NULL").withColumn(
+        "record_key", F.monotonically_increasing_id()
+    )
+    corpora, _ = side_by_side(
+        words.sparkSession,
+        [
+            lambda: lay_out_corpora(records, corpus_names(formatted), out, codec),
+            lambda: set_aside.write.parquet(f"{out}/set_aside"),
+        ],
+    )
+    return corpora
 
 
 class EditionStore:
     """Yearly counts with one row per word or pair and year, kept current by newer editions.
 
-    A word stands in ``w1``, with an empty ``w2``. ``edition`` names the last edition to count the
-    row, and ``outcome`` what that edition did to it.
+    A word stands in ``w1``, with an empty ``w2``. ``outcome`` says what the latest edition did to
+    the row. An edition recounts much of the table, so a merge writes it anew and readers get
+    plain files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(
-            spark,
-            path,
-            "kind string, corpus string, w1 string, w2 string, year int, match_count bigint, "
-            "outcome string, edition string",
-            EDITION_KEY,
-        )
+        key = "kind string, corpus string, w1 string, w2 string, year int"
+        self.table = VersionedTable(spark, path, f"{key}, match_count bigint, outcome string")
 
     def merge(self, words: DataFrame, pairs: DataFrame, edition: str) -> None:
-        """Upsert an edition: its sums replace the stored ones, and nothing is deleted."""
-        yearly = of_both_kinds(
-            usable_rows(words).selectExpr("corpus", "word AS w1", "'' AS w2", "year", "match_count"),
-            usable_rows(pairs).select("corpus", "w1", "w2", "year", "match_count"),
+        """Upsert an edition: its sums replace the stored ones, and nothing is deleted.
+
+        One aggregation both sums the edition's rows and matches them with the stored ones.
+        """
+        *key, _, _ = self.table.columns
+        arrived = of_both_kinds(
+            usable_rows(words).selectExpr(*YEAR, "word AS w1", "'' AS w2", "match_count AS new"),
+            usable_rows(pairs).selectExpr(*YEAR, "w1", "w2", "match_count AS new"),
         )
-        sums = yearly.groupBy(*EDITION_KEY).agg(checked_sum("match_count").alias("match_count"))
-        stored = self.table.read().selectExpr(*EDITION_KEY, "match_count AS stored_count")
-        outcome = """CASE WHEN stored_count IS NULL THEN 'inserted'
-                          WHEN stored_count = match_count THEN 'unchanged' ELSE 'updated' END"""
-        changes = sums.join(stored, EDITION_KEY, "left").withColumns(
-            {"outcome": F.expr(outcome), "edition": F.lit(edition)}
+        stored = self.table.read().selectExpr(*key, "match_count AS stored")
+        outcome = """CASE WHEN stored IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
+                          WHEN stored = new THEN 'unchanged' ELSE 'updated' END AS outcome"""
+        merged = (
+            arrived.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(F.sum("new").alias("new"), F.max("stored").alias("stored"))
+            .selectExpr(*key, "coalesce(new, stored) AS match_count", outcome)
         )
-        self.table.upsert(changes, edition)
-
-    def outcomes(self, edition: str) -> DataFrame:
-        """The whole table, with ``kept`` as the outcome of rows last counted by another edition."""
-        outcome = F.when(F.col("edition") == edition, F.col("outcome")).otherwise("kept")
-        return self.table.read().withColumn("outcome", outcome).drop("edition")
+        self.table.replace(merged, edition)

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from phrasemill.analysis.judgments import pair_labels
+from phrasemill.operators.counts import corpus_names
 from phrasemill.operators.records import (
     UNIGRAM,
     of_both_kinds,
@@ -16,9 +18,8 @@ from phrasemill.operators.records import (
     parse_words,
     usable_rows,
 )
-from phrasemill.operators.scoring import top_per_decade
 from phrasemill.operators.stopwords import drop_stop_bigrams, listed_words
-from phrasemill.plans.collocations import score_pairs
+from phrasemill.plans.collocations import score_pairs, top_pairs
 from phrasemill.plans.launch import lay_out_corpora
 from phrasemill.plans.staged import RawCorpus
 from phrasemill.session import side_by_side
@@ -43,7 +44,7 @@ class Edition:
         return score_pairs(self.words, self.pairs, self.stop, by)
 
     def report(self) -> DataFrame:
-        return top_per_decade(self.scores())
+        return top_pairs(self.words, self.pairs, self.stop)
 
 
 def stored_edition(spark: SparkSession, folder: str) -> Edition:
@@ -84,10 +85,11 @@ def input_files(spark: SparkSession, folder: str, out: str) -> tuple[dict[str, R
     """
     filesystem.require_absent(spark, out)
     lines, lists = read_table(spark, folder, "stopword_lines"), f"{out}/stop_lists"
+    records = raw_records(spark, folder)
     corpora, _ = side_by_side(
         spark,
         [
-            lambda: lay_out_corpora(raw_records(spark, folder), f"{out}/records"),
+            lambda: lay_out_corpora(records, corpus_names(records), f"{out}/records"),
             lambda: write_stop_lists(lines, lists),
         ],
     )
@@ -97,4 +99,5 @@ def input_files(spark: SparkSession, folder: str, out: str) -> tuple[dict[str, R
 def unigram_files(spark: SparkSession, folder: str, out: str) -> dict[str, RawCorpus]:
     """Like ``input_files``, for a job that reads nothing but the unigrams."""
     filesystem.require_absent(spark, out)
-    return lay_out_corpora(raw_records(spark, folder), f"{out}/records", kinds=[UNIGRAM])
+    records = read_table(spark, folder, "unigram_records").withColumn("kind", F.lit(UNIGRAM))
+    return lay_out_corpora(records, corpus_names(records), f"{out}/records", kinds=[UNIGRAM])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.analysis import audit, tuning
 from phrasemill.analysis.change import compare_reports
-from phrasemill.analysis.judgments import precision_at
+from phrasemill.analysis.judgments import judged_examples, precision_at
 from phrasemill.operators.records import faulty_records
 from phrasemill.queries.inputs import new_edition, raw_records, reader_labels, stored_edition
 from phrasemill.sources.tables import read_table
@@ -69,6 +69,17 @@ def pair_frequency_spectrum(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.frequency_spectrum(stored_edition(spark, folder).scores())
 
 
+def shuffle_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much network traffic the stop filter and summing per decade save on the raw input."""
+    edition = new_edition(spark, folder)
+    return tuning.shuffle_volumes(edition.words, edition.pairs, edition.stop)
+
+
+def report_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples for a write-up: the ten good and the ten bad pairs that are reported most often."""
+    return judged_examples(stored_edition(spark, folder).report(), reader_labels(spark, folder))
+
+
 def report_precision(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each decade's first 10, 50 and 100 collocations that readers call good."""
     return precision_at(stored_edition(spark, folder).report(), reader_labels(spark, folder))

@@ -19,10 +19,12 @@ folded_pairs AS (
     FROM pair_sums JOIN spellings a ON a.word = w1 JOIN spellings b ON b.word = w2
     GROUP BY corpus, decade, a.folded, b.folded
 ),
+with_first AS MATERIALIZED (
+    FROM folded_pairs JOIN folded_words firsts (corpus, decade, w1, c1) USING (corpus, decade, w1)
+),
 folded_scores AS (
     SELECT *, $llr AS llr
-    FROM folded_pairs
-    JOIN folded_words first_words (corpus, decade, w1, c1) USING (corpus, decade, w1)
+    FROM with_first
     JOIN folded_words second_words (corpus, decade, w2, c2) USING (corpus, decade, w2)
     JOIN totals USING (corpus, decade)
 )

@@ -1,0 +1,19 @@
+WITH items AS (
+    SELECT kind, corpus, decade, [word] AS item, strlen(word) + 12 AS size,
+           word NOT IN (FROM stop) AS kept
+    FROM new_words
+    UNION ALL
+    SELECT kind, corpus, decade, [w1, w2], strlen(w1 || w2) + 12,
+           w1 NOT IN (FROM stop) AND w2 NOT IN (FROM stop)
+    FROM new_pairs
+)
+SELECT corpus, kind,
+       count(*) AS input_rows,
+       count(*) FILTER (kept) AS stop_free_rows,
+       count(*) FILTER (kept AND copy = 1) AS summed_rows,
+       sum(size)::BIGINT AS input_bytes,
+       sum(if(kept, size, 0))::BIGINT AS stop_free_bytes,
+       sum(if(kept AND copy = 1, size, 0))::BIGINT AS summed_bytes,
+       1 - summed_bytes / input_bytes AS saved_share
+FROM (SELECT *, row_number() OVER (PARTITION BY kind, corpus, decade, item) AS copy FROM items)
+GROUP BY corpus, kind

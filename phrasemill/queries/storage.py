@@ -66,7 +66,7 @@ def merge_new_edition(spark: SparkSession, folder: str, out: str | None = None)
     stored, new = stored_edition(spark, folder), new_edition(spark, folder)
     store.merge(stored.words, stored.pairs, "stored")
     store.merge(new.words, new.pairs, "new")
-    return store.outcomes("new")
+    return store.table.read()
 
 
 def refresh_changed_decades(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from phrasemill.sources import filesystem
 
 DEFLATE = "org.apache.hadoop.io.compress.DefaultCodec"
+SNAPPY = "org.apache.hadoop.io.compress.SnappyCodec"
 
 
 def read_ngram_records(spark: SparkSession, path: str) -> DataFrame:

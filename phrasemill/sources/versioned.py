@@ -139,9 +139,13 @@ class KeyedTable(VersionedTable):
         self._compact_when_due()
 
     def read(self) -> DataFrame:
+        """The oldest version is usually most of the table, so only the later ones are sorted."""
         versions = self._current()
-        rows = self._scan(versions)
-        if len(versions) > 1:
+        rows, changes = self._scan(versions[:1]), self._scan(versions[1:])
+        if len(versions) > 2:
             newest_first = Window.partitionBy(*reversed(self.key)).orderBy(F.desc("version"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+            changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        if len(versions) > 1:
+            unchanged = rows.join(self._scan(versions[1:]), self.key, "left_anti")
+            rows = unchanged.unionByName(changes.drop("age"))
         return rows.where("removed IS NULL").select(*self.columns)

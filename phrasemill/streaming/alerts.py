@@ -12,7 +12,7 @@ from phrasemill.operators.records import parse_pairs, parse_words
 from phrasemill.operators.stopwords import drop_stop_bigrams
 from phrasemill.sources.scratch import materialize
 from phrasemill.sources.versioned import KeyedTable, VersionedTable
-from phrasemill.streaming.jobs import StreamingJob, for_each_batch
+from phrasemill.streaming.jobs import StreamingJob, aggregate_into, for_each_batch
 
 _WORD_YEAR = [*YEAR, "word"]
 
@@ -45,8 +45,7 @@ def count_alerts(unigram_records: DataFrame, bigram_records: DataFrame, out: str
             checked_sum("alone").alias("word_count"),
         )
     )
-    writer = for_each_batch(sums, out, "update", raise_and_withdraw)
-    return StreamingJob(spark, [writer], table.read)
+    return aggregate_into(table, sums, out, "update", raise_and_withdraw)
 
 
 def new_pairs(

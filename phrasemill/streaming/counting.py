@@ -12,7 +12,7 @@ from phrasemill.operators.scoring import REPORT_SIZE
 from phrasemill.operators.stopwords import drop_stop_bigrams
 from phrasemill.plans.refresh import ReportStore
 from phrasemill.sources.versioned import KeyedTable, VersionedTable
-from phrasemill.streaming.jobs import StreamingJob, for_each_batch
+from phrasemill.streaming.jobs import StreamingJob, aggregate_into, for_each_batch
 
 
 def running_totals(unigram_records: DataFrame, out: str) -> StreamingJob:
@@ -25,7 +25,7 @@ def running_totals(unigram_records: DataFrame, out: str) -> StreamingJob:
         .groupBy(*DECADE)
         .agg(checked_sum("match_count").alias("n"), F.count("*").alias("records"))
     )
-    return StreamingJob(spark, [for_each_batch(totals, out, "complete", table.replace)], table.read)
+    return aggregate_into(table, totals, out, "complete", table.replace)
 
 
 def running_pair_counts(bigram_records: DataFrame, stop: DataFrame, out: str) -> StreamingJob:
@@ -38,7 +38,7 @@ def running_pair_counts(bigram_records: DataFrame, stop: DataFrame, out: str) ->
     table = KeyedTable(spark, f"{out}/pair_counts", schema, DECADE_PAIR)
     pairs = drop_stop_bigrams(parse_pairs(bigram_records), stop)
     counts = pair_counts(pairs, last_delivery=F.max("delivery"))
-    return StreamingJob(spark, [for_each_batch(counts, out, "update", table.upsert)], table.read)
+    return aggregate_into(table, counts, out, "update", table.upsert)
 
 
 def running_report(

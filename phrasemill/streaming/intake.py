@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from phrasemill.functions.arithmetic import sum_where
-from phrasemill.operators.joins import matching_partitions
+from phrasemill.operators.joins import partition_filter
 from phrasemill.operators.records import inspect_records
 from phrasemill.sources import filesystem
 from phrasemill.sources.versioned import KeyedTable, VersionedTable
-from phrasemill.streaming.jobs import StreamingJob, for_each_batch
+from phrasemill.streaming.jobs import StreamingJob, aggregate_into, for_each_batch
 
 _ORIGIN = ["kind", "corpus", "delivery"]
 _IDENTITY = ["corpus", "record_key", "counted_at", "value"]
@@ -63,7 +63,7 @@ def drop_redeliveries(records: DataFrame, out: str) -> StreamingJob:
     table = VersionedTable(spark, f"{out}/records", schema, partition_by=["day"])
 
     def append_unseen(batch: DataFrame, label: str) -> None:
-        seen = matching_partitions(table.read(), batch, "day").alias("seen")
+        seen = table.read().where(partition_filter(batch, "day")).alias("seen")
         same = [F.col(f"batch.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in _IDENTITY]
         table.append(batch.distinct().alias("batch").join(seen, same, "left_anti"), label)
 
@@ -93,4 +93,4 @@ def feed_health(records: DataFrame, out: str) -> StreamingJob:
         )
         .withColumn("hour_start", F.col("window.start"))
     )
-    return StreamingJob(spark, [for_each_batch(hours, out, "update", table.upsert)], table.read)
+    return aggregate_into(table, hours, out, "update", table.upsert)

@@ -14,6 +14,7 @@ from phrasemill.session import default_settings, is_local, side_by_side
 from phrasemill.sources import filesystem
 from phrasemill.sources.scratch import temporary_tables
 from phrasemill.sources.tables import RECORD_SCHEMA, union_all
+from phrasemill.sources.versioned import VersionedTable
 
 # State that grows with the vocabulary must be able to leave the heap.
 _STATE_DEFAULTS = {
@@ -67,6 +68,25 @@ def for_each_batch(
     return writer.outputMode(mode).foreachBatch(write_batch)
 
 
+def aggregate_into(
+    table: VersionedTable,
+    sums: DataFrame,
+    out: str,
+    mode: str,
+    write: Callable[[DataFrame, str], None],
+) -> StreamingJob:
+    """A job that keeps ``table`` in step with the streaming aggregation ``sums``."""
+
+    def write_batch(rows: DataFrame, label: str) -> None:
+        if table.has(label):
+            # The job stopped between table and checkpoint. Only running the batch saves its state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            write(rows, label)
+
+    return StreamingJob(table.spark, [for_each_batch(sums, out, mode, write_batch)], table.read)
+
+
 @dataclass(frozen=True)
 class Inbox:
     """A folder in which deliveries land as Parquet files, in one subfolder per kind of record."""
