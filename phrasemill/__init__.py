@@ -24,7 +24,7 @@ from phrasemill.plans.collocations import (
     score_pairs,
 )
 from phrasemill.plans.staged import run_staged
-from phrasemill.session import create_session
+from phrasemill.runtime.session import create_session
 from phrasemill.sources.sequence_files import read_ngram_records, write_ngram_records
 from phrasemill.sources.stage_files import read_report, read_stage, write_report, write_stage
 from phrasemill.sources.stop_lists import default_stopwords, load_stopwords, stopwords_of

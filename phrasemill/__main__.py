@@ -1,4 +1,4 @@
-"""Run as ``python -m phrasemill``, or hand this file to ``spark-submit``."""
+"""Run the command line as ``python -m phrasemill``."""
 
 import sys
 

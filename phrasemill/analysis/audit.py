@@ -25,7 +25,7 @@ from phrasemill.operators.joins import broadcast_if_small
 from phrasemill.operators.records import inspect_records, with_bigram_words
 from phrasemill.operators.scoring import REPORT_SIZE, score_llr, top_of_stored
 from phrasemill.operators.stopwords import drop_stop_bigrams, flag_listed_words
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 
 def record_outcomes(

@@ -19,17 +19,17 @@ from phrasemill.operators.joins import broadcast_if_small
 from phrasemill.operators.ordering import top_k
 from phrasemill.operators.records import of_both_kinds
 from phrasemill.operators.scoring import REPORT_SIZE, strong_pairs
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 
 def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every pair of either report, with its rank and score in both and what became of it."""
     status = """CASE WHEN old_rank IS NULL THEN 'added' WHEN new_rank IS NULL THEN 'removed'
                      WHEN old_rank = new_rank THEN 'same' ELSE 'moved' END AS status"""
-    return (
-        old.selectExpr(*DECADE_PAIR, "rank AS old_rank", "llr AS old_llr")
-        .join(new.selectExpr(*DECADE_PAIR, "rank AS new_rank", "llr AS new_llr"), DECADE_PAIR, "full")
-        .selectExpr(*DECADE_PAIR, "old_rank", "new_rank", "old_llr", "new_llr", status)
+    before = old.selectExpr(*DECADE_PAIR, "rank AS old_rank", "llr AS old_llr")
+    after = new.selectExpr(*DECADE_PAIR, "rank AS new_rank", "llr AS new_llr")
+    return before.join(after, DECADE_PAIR, "full").selectExpr(
+        *DECADE_PAIR, "old_rank", "new_rank", "old_llr", "new_llr", status
     )
 
 
@@ -86,11 +86,13 @@ def shared_between_decades(scores: DataFrame) -> DataFrame:
         .groupBy("corpus", "decade_a", "decade_b")
         .agg(F.sum("count").alias("shared"))
     )
-    after = Window.partitionBy("corpus").orderBy("decade_a").rowsBetween(1, Window.unboundedFollowing)
+    after = _by_decade(["corpus"]).rowsBetween(1, Window.unboundedFollowing)
     return (
         together.where("decade_a = decade_b")
-        .withColumn("later", F.collect_list(F.struct("decade_b", "shared")).over(after))
-        .selectExpr("corpus", "decade_a", "shared AS pairs_a", "inline(later) AS (decade_b, pairs_b)")
+        .selectExpr("corpus", "decade_a AS decade", "shared AS pairs")
+        .withColumn("later", F.collect_list(F.struct("decade", "pairs")).over(after))
+        .select("corpus", "decade", "pairs", F.inline("later"))
+        .toDF("corpus", "decade_a", "pairs_a", "decade_b", "pairs_b")
         .join(together, ["corpus", "decade_a", "decade_b"], "left")
         .fillna(0, "shared")
         .withColumn("jaccard", F.expr("shared / (pairs_a + pairs_b - shared)"))

@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from phrasemill.functions.arithmetic import WIDE_INTEGER, checked_sum, cross_difference, six_decimals
+from phrasemill.functions.arithmetic import (
+    WIDE_INTEGER,
+    checked_sum,
+    cross_difference,
+    six_decimals,
+)
 from phrasemill.functions.association import log_likelihood_ratio
 from phrasemill.operators.counts import CORPUS, PAIR, YEAR, decade_totals, pair_counts
 from phrasemill.operators.joins import broadcast_if_small, for_repeated_use
@@ -163,6 +168,7 @@ def change_points(words: DataFrame, pairs: DataFrame, min_total: int = 50) -> Da
     )
     so_far = _by_year(_BY_PAIR)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first_use = F.row_number().over(so_far) == 1
     stretches = (
         _yearly(pairs)
         .join(calendar.select(*YEAR, "place", "all_years"), YEAR)
@@ -171,7 +177,7 @@ def change_points(words: DataFrame, pairs: DataFrame, min_total: int = 50) -> Da
             F.col("place").alias("used_at"),
             F.sum("matches").over(so_far).alias("reached"),
             F.sum("matches").over(whole).alias("total"),
-            F.when(F.row_number().over(so_far) == 1, 0).otherwise(F.col("place") + 1).alias("first"),
+            F.when(is_first_use, 0).otherwise(F.col("place") + 1).alias("first"),
             F.coalesce(F.lead("place").over(so_far), F.expr("int(all_years - 1)")).alias("last"),
         )
         .where(f"total >= {min_total} AND first <= last")

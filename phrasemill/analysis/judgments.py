@@ -12,7 +12,7 @@ from phrasemill.operators.counts import DECADE, PAIR
 from phrasemill.operators.joins import broadcast_if_small
 from phrasemill.operators.ordering import top_k, with_position, with_running_sums
 from phrasemill.operators.scoring import attracted_pairs
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 
 def pair_labels(judgments: DataFrame) -> DataFrame:

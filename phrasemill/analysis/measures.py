@@ -25,7 +25,7 @@ from phrasemill.operators.ordering import (
 )
 from phrasemill.operators.scoring import REPORT_SIZE, attracted_pairs, consistent_pairs
 from phrasemill.operators.stopwords import drop_stop_unigrams
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 RANKING_MEASURES = ("llr", "count", "dice", "pmi")
 

@@ -17,7 +17,7 @@ from phrasemill.functions.distributions import binomial_draw
 from phrasemill.operators.counts import DECADE, DECADE_PAIR, decade_totals, pair_counts
 from phrasemill.operators.joins import broadcast_if_small
 from phrasemill.operators.scoring import REPORT_SIZE, top_of_stored, top_per_decade
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 # A Poisson draw strays further than this many times (1 + sqrt(mean)) from its mean less than
 # once in ten million times.

@@ -10,6 +10,7 @@ they count in full when a candidate is checked. No similar pair is missed.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -18,14 +19,15 @@ from pyspark.sql import functions as F
 from phrasemill.functions.association import lift
 from phrasemill.operators.counts import PAIR, from_both_sides
 from phrasemill.operators.joins import lookup_join, salted_join
-from phrasemill.operators.ordering import with_ordered_id, with_position, with_running_sums
+from phrasemill.operators.ordering import with_position, with_running_sums
 from phrasemill.operators.scoring import attracted_pairs
-from phrasemill.session import shuffle_partitions
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
+from phrasemill.runtime.session import shuffle_partitions
 
 MIN_CONTEXTS = 10
 CHUNK_CONTEXTS = 256
 _SIGNATURE_PARTS = 4
+_WORD = ["word", "corpus"]
 _CONTEXT = ["collocate", "side", "corpus"]
 _ROUNDING_SLACK = 1e-9
 
@@ -40,30 +42,29 @@ def jaccard_neighbours(
 
     ``scores`` are all-time scores; the attracted pairs give the contexts.
     """
-    vectors = _ContextVectors(scores, min_contexts, chunk_contexts)
+    vectors = _ContextVectors.of(scores, min_contexts, chunk_contexts)
     p, q = min_jaccard.numerator, min_jaccard.denominator
 
     def reaches_threshold(overlap: str, sizes: str = "size_a + size_b") -> str:
         return f"({overlap}) * {p + q} >= ({sizes}) * {p}"
 
+    # Every bit in which two signatures differ stands for a context that only one word has.
+    differing = " + ".join(
+        f"bit_count(signature_a[{part}] ^ signature_b[{part}])" for part in range(_SIGNATURE_PARTS)
+    )
     tails = vectors.entries.selectExpr("context", "id", "size", "signature", "position AS tail")
-    candidates = vectors.candidates(
+    candidates = _candidates(
         index=tails.where(reaches_threshold("tail", "2 * size")),
         probes=tails.where(f"tail * {q} >= size * {p}"),
-        viable=F.expr(
-            f"""(size_a < size_b OR size_a = size_b AND id_a < id_b)
-                AND {reaches_threshold("least(tail_a, tail_b)")}
-                AND {reaches_threshold(_most_shared())}"""
-        ),
+        viable=f"""(size_a < size_b OR size_a = size_b AND id_a < id_b)
+                   AND {reaches_threshold("least(tail_a, tail_b)")}
+                   AND {reaches_threshold(f"(size_a + size_b - ({differing})) div 2")}""",
     )
     return (
-        vectors.compare(candidates, F.lit(1))
+        vectors.compare(candidates, per_context="1")
         .where(reaches_threshold("overlap"))
-        .selectExpr(
-            *("corpus", "word_a", "word_b"),
-            "overlap AS shared",
-            "overlap / (size_a + size_b - overlap) AS jaccard",
-        )
+        .withColumn("jaccard", F.expr("overlap / (size_a + size_b - overlap)"))
+        .selectExpr("corpus", "word_a", "word_b", "overlap AS shared", "jaccard")
     )
 
 
@@ -76,87 +77,70 @@ def cosine_neighbours(
     """The words of a corpus whose contexts, weighted by log lift, have a cosine of ``min_cosine``.
 
     A tail is a share of a vector's squared length here, and the square of a cosine cannot exceed
-    the product of the two tails. Nor can a shared context add more than the product of the two
-    words' ``peak`` weights.
+    the product of the two tails.
     """
-    vectors = _ContextVectors(scores, min_contexts, chunk_contexts)
+    vectors = _ContextVectors.of(scores, min_contexts, chunk_contexts)
     bound = min_cosine - _ROUNDING_SLACK
-    squares = vectors.entries.withColumn("square", F.expr("weight * weight"))
-    probes = materialize(
-        with_running_sums(squares, ["id"], {"tail": "square"})
-        .where(F.col("tail") >= bound**2)
-        .select("context", "id", "size", "signature", "peak", "tail")
-    )
-    candidates = vectors.candidates(
+    squares = vectors.entries.selectExpr("context", "id", "position", "weight * weight AS square")
+    tails = with_running_sums(squares, ["id"], {"tail": "square"}).select("context", "id", "tail")
+    probes = materialize(tails.where(F.col("tail") >= bound**2))
+    candidates = _candidates(
         index=probes.where(F.col("tail") >= bound),
         probes=probes,
-        viable=F.expr(
-            f"""id_a <> id_b AND tail_a >= tail_b AND tail_a * tail_b >= {bound**2}D
-                AND {_most_shared()} * peak_a * peak_b >= {bound}D"""
-        ),
+        viable=f"id_a <> id_b AND tail_a >= tail_b AND tail_a * tail_b >= {bound**2}D",
     )
     product = """element_at(weights_a, int(array_position(contexts_a, context)))
                  * element_at(weights_b, int(array_position(contexts_b, context)))"""
     return (
-        vectors.compare(candidates, F.expr(product))
+        vectors.compare(candidates, per_context=product)
         .where(F.col("overlap") >= min_cosine)
         .selectExpr("corpus", "word_a", "word_b", "least(overlap, 1D) AS cosine")
     )
 
 
+@dataclass(frozen=True)
 class _ContextVectors:
-    """The sparse unit vectors of the words that have enough contexts, under integer ids.
+    """The sparse unit vectors of the ``words`` that have enough contexts, under integer ids.
 
     ``entries`` leaves out the contexts that only one word has, since they can match nothing. Its
     ``position`` counts a word's contexts from the commonest.
     """
 
-    def __init__(self, scores: DataFrame, min_contexts: int, chunk_contexts: int):
+    words: DataFrame
+    entries: DataFrame
+
+    @classmethod
+    def of(cls, scores: DataFrame, min_contexts: int, chunk_contexts: int) -> _ContextVectors:
         weighted = attracted_pairs(scores).select(*PAIR, F.log(lift()).alias("weight"))
         seen = from_both_sides(materialize(weighted))
-        profiles = (
+        chunks = F.ceil(F.pow(2, F.ceil(F.log2(F.col("size") / chunk_contexts))))
+        words = materialize(
             seen.withColumn("hash", F.xxhash64("collocate", "side"))
-            .groupBy("corpus", "word")
+            .groupBy(*_WORD)
             .agg(
                 F.count("*").alias("size"),
                 F.expr("sqrt(sum(weight * weight)) AS length"),
-                F.expr("try_divide(max(weight), sqrt(sum(weight * weight))) AS peak"),
                 _signature().alias("signature"),
             )
             .where(F.col("size") >= min_contexts)
-            .withColumn("chunks", F.expr(f"bigint(ceil(pow(2, ceil(log2(size / {chunk_contexts})))))"))
+            .withColumns({"chunks": chunks, "id": F.monotonically_increasing_id()})
+        )
+        held = lookup_join(seen, words, _WORD, ["collocate"], words.select(*_WORD, "size"))
+        contexts = materialize(
+            held.groupBy(*_CONTEXT)
+            .agg(F.count("*").alias("holders"))
+            .where("holders > 1")
+            .withColumn("context", F.monotonically_increasing_id())
         )
-        self.words = with_ordered_id(profiles, ["corpus", "word"])
-        word = ["word", "corpus"]
-        held = lookup_join(seen, self.words, word, ["collocate"], self.words.select(*word, "size"))
-        shared = held.groupBy(*_CONTEXT).agg(F.count("*").alias("holders")).where("holders > 1")
-        self.contexts = with_ordered_id(shared, ["holders", *_CONTEXT], "context")
-        load = self.contexts.select(*_CONTEXT, "holders")
         entries = (
-            lookup_join(held, self.contexts, _CONTEXT, ["id"], load)
+            lookup_join(held, contexts, _CONTEXT, ["id"], contexts.drop("context"))
             .withColumn("weight", F.try_divide("weight", "length"))
-            .select("id", "size", "chunks", "peak", "signature", "context", "weight")
+            .select("id", "size", "chunks", "signature", "context", "holders", "weight")
         )
-        self.entries = with_position(entries, ["id"], [F.desc("context")])
+        return cls(words, with_position(entries, ["id"], [F.desc("holders"), "context"]))
 
-    def candidates(self, index: DataFrame, probes: DataFrame, viable: Column) -> DataFrame:
-        """The different ``id_a < id_b`` that meet under a context and pass ``viable`` there.
-
-        In ``viable``, the columns of ``index`` end in ``_a`` and those of ``probes`` in ``_b``.
-        """
-        meetings = salted_join(
-            _suffixed(probes, "b", keep="context"),
-            _suffixed(index, "a", keep="context"),
-            ["context"],
-            spread_by=["id_b"],
-        )
-        ordered = ("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
-        # Candidates are small rows that cost much to check, so they are not merged into few files.
-        spread = meetings.where(viable).selectExpr(*ordered).distinct()
-        return materialize(spread.repartition(shuffle_partitions(index.sparkSession), "id_a", "id_b"))
-
-    def compare(self, candidates: DataFrame, overlap: Column) -> DataFrame:
-        """For every candidate, sum ``overlap`` over each ``context`` that both words have.
+    def compare(self, candidates: DataFrame, per_context: str) -> DataFrame:
+        """Give every candidate its words in order, and a sum ``overlap`` over shared contexts.
 
         No row holds a whole vector. A word's contexts are hashed into a power-of-two number of
         chunks, so each chunk of the larger word has exactly one chunk of the other to look in.
@@ -167,25 +151,47 @@ class _ContextVectors:
             .selectExpr("id", "chunk", "held.context AS contexts", "held.weight AS weights")
         )
         words = self.words.select("id", "corpus", "word", "size", "chunks")
-        for side, other in ("ab", "ba"):
-            candidates = lookup_join(
-                candidates, _suffixed(words, side), [f"id_{side}"], [f"id_{other}"], self._load
+        pieces = (
+            _on_both_sides(candidates, words, ["id"], load=F.col("size"))
+            .selectExpr("*", "explode(sequence(0L, greatest(chunks_a, chunks_b) - 1)) AS piece")
+            .selectExpr("*", "piece % chunks_a AS chunk_a", "piece % chunks_b AS chunk_b")
+        )
+        return (
+            _on_both_sides(pieces, chunks, ["id", "chunk"], load=F.size("contexts"))
+            .withColumn("context", F.explode(F.array_intersect("contexts_a", "contexts_b")))
+            .groupBy(
+                F.col("corpus_a").alias("corpus"),
+                F.least("word_a", "word_b").alias("word_a"),
+                F.greatest("word_a", "word_b").alias("word_b"),
+                "size_a",
+                "size_b",
             )
-        pieces = candidates.selectExpr(
-            "*", "explode(sequence(0L, greatest(chunks_a, chunks_b) - 1)) AS piece"
-        ).selectExpr("*", "piece % chunks_a AS chunk_a", "piece % chunks_b AS chunk_b")
-        load = chunks.select("id", "chunk", F.size("contexts"))
-        for side, other in ("ab", "ba"):
-            key = [f"id_{side}", f"chunk_{side}"]
-            pieces = lookup_join(pieces, _suffixed(chunks, side), key, [f"id_{other}", "piece"], load)
-        shared = pieces.withColumn("context", F.explode(F.array_intersect("contexts_a", "contexts_b")))
-        return shared.groupBy(
-            F.col("corpus_a").alias("corpus"), "word_a", "word_b", "size_a", "size_b"
-        ).agg(F.sum(overlap).alias("overlap"))
-
-    @property
-    def _load(self) -> DataFrame:
-        return self.words.select("id", "size")
+            .agg(F.expr(f"sum({per_context}) AS overlap"))
+        )
+
+
+def _candidates(index: DataFrame, probes: DataFrame, viable: str) -> DataFrame:
+    """The different ``id_a < id_b`` that meet under a context and pass ``viable`` there.
+
+    In ``viable``, the columns of ``index`` end in ``_a`` and those of ``probes`` in ``_b``.
+    """
+    index, probes = _suffixed(index, "a", keep="context"), _suffixed(probes, "b", keep="context")
+    return materialize(
+        salted_join(probes, index, ["context"], spread_by=["id_b"])
+        .where(viable)
+        .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
+        .distinct()
+        # Candidates are small rows that cost much to check, so they are not merged into few tasks.
+        .repartition(shuffle_partitions(index.sparkSession), "id_a", "id_b")
+    )
+
+
+def _on_both_sides(rows: DataFrame, lookup: DataFrame, key: list[str], load: Column) -> DataFrame:
+    """Add the columns of ``lookup`` once for word ``_a`` and once for word ``_b``."""
+    for side, other in ("ab", "ba"):
+        own_key, own = [f"{name}_{side}" for name in key], _suffixed(lookup, side)
+        rows = lookup_join(rows, own, own_key, [f"id_{other}"], lookup.select(*key, load))
+    return rows
 
 
 def _signature() -> Column:
@@ -199,13 +205,5 @@ def _signature() -> Column:
     )
 
 
-def _most_shared() -> str:
-    """How many contexts two words can share: each differing bit is one that only one word has."""
-    differing = " + ".join(
-        f"bit_count(signature_a[{part}] ^ signature_b[{part}])" for part in range(_SIGNATURE_PARTS)
-    )
-    return f"least(size_a, size_b, (size_a + size_b - ({differing})) div 2)"
-
-
 def _suffixed(table: DataFrame, suffix: str, keep: str | None = None) -> DataFrame:
     return table.toDF(*(name if name == keep else f"{name}_{suffix}" for name in table.columns))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from phrasemill.functions.arithmetic import checked_sum, cross_difference
 from phrasemill.operators.counts import DECADE, PAIR, attach_total, with_decade
 from phrasemill.operators.records import of_both_kinds
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 PER_MILLE = (1, 10, 50, 250, 500, 900)
 
@@ -59,53 +59,54 @@ def score_quantiles(
 
 
 def frequent_pairs(pairs: DataFrame, one_in: int = 1000, buffer_rows: int = 500_000) -> DataFrame:
-    """Every pair with at least 1/``one_in`` of its corpus's positive counts, and none under half that.
+    """All pairs with 1/``one_in`` of their corpus's positive counts, and none under half of that.
 
     Each task keeps a Misra-Gries summary of ``4 * one_in`` counters per corpus, and the summaries
     are added up (Agarwal and others, 2012). An ``estimate`` is never too high, and too low by less
-    than ``total / (4 * one_in)``. What a summary forgets is kept under null words, so ``total`` is
-    exact after the same single pass.
+    than ``total / (4 * one_in)``. ``total`` is exact.
     """
-    counters = 4 * one_in
+    counted = pairs.where("match_count > 0").selectExpr(*PAIR, "match_count AS count")
+    summaries = _summarise_each_task(counted, 4 * one_in, buffer_rows)
+    sums = materialize(summaries.groupBy(*PAIR).agg(checked_sum("count").alias("estimate")))
+    totals = sums.groupBy("corpus").agg(checked_sum("estimate").alias("n"))
+    return (
+        attach_total(sums.where("w1 IS NOT NULL"), totals)
+        .where(cross_difference("estimate", F.lit(2 * one_in), "n", F.lit(1)) >= 0)
+        .withColumnRenamed("n", "total")
+    )
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def shrink(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(held)
-            if rows["count"].to_numpy().sum(dtype=np.float64) >= 2.0**63:
-                raise OverflowError("a count does not fit in 64 bits")
-            sums = rows.group_by(PAIR, use_threads=False).aggregate([("count", "sum")])
-            for corpus in pc.unique(sums["corpus"]):
-                own = sums.filter(pc.equal(sums["corpus"], corpus))
-                named = own.drop_null()
-                counts = named["count_sum"].to_numpy()
-                if len(counts) > counters:
-                    counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
-                kept = named.select(PAIR).append_column("count", pa.array(counts)).filter(counts > 0)
-                forgotten = own["count_sum"].to_numpy().sum() - counts[counts > 0].sum()
-                yield from kept.cast(rows.schema).to_batches()
-                yield pa.RecordBatch.from_pylist([{"corpus": corpus, "count": forgotten}], rows.schema)
 
+def _summarise_each_task(counted: DataFrame, counters: int, buffer_rows: int) -> DataFrame:
+    """At most ``counters`` pairs per task and corpus, and the forgotten counts under null words."""
+
+    def shrink(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held)
+        if rows["count"].to_numpy().sum(dtype=np.float64) >= 2.0**63:
+            raise OverflowError("a count does not fit in 64 bits")
+        sums = rows.group_by(PAIR, use_threads=False).aggregate([("count", "sum")])
+        for corpus in pc.unique(sums["corpus"]):
+            own = sums.filter(pc.equal(sums["corpus"], corpus))
+            named = own.drop_null()
+            counts = named["count_sum"].to_numpy()
+            if len(counts) > counters:
+                first_left_out = np.partition(counts, -counters - 1)[-counters - 1]
+                counts = np.maximum(counts - first_left_out, 0)
+            lowered = named.select(PAIR).append_column("count", pa.array(counts))
+            yield from lowered.filter(counts > 0).cast(rows.schema).to_batches()
+            rest = {"corpus": corpus, "count": own["count_sum"].to_numpy().sum() - counts.sum()}
+            yield pa.RecordBatch.from_pylist([rest], rows.schema)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, waiting = [], 0
         for batch in batches:
-            held.append(pa.RecordBatch.from_arrays(batch.columns, [*PAIR, "count"]))
+            held.append(pa.record_batch(batch.columns, [*PAIR, "count"]))
             waiting += batch.num_rows
             if waiting >= buffer_rows:
                 held, waiting = list(shrink(held)), 0
         if held:
             yield from shrink(held)
 
-    summaries = (
-        pairs.where("match_count > 0")
-        .select(*PAIR, "match_count")
-        .mapInArrow(summarise, "corpus string, w1 string, w2 string, count bigint")
-    )
-    sums = materialize(summaries.groupBy(*PAIR).agg(checked_sum("count").alias("estimate")))
-    totals = sums.groupBy("corpus").agg(checked_sum("estimate").alias("n"))
-    return (
-        attach_total(sums.where("w1 IS NOT NULL"), totals)
-        .where(cross_difference("estimate", F.lit(2 * one_in), "n", F.lit(1)) >= 0)
-        .withColumnRenamed("n", "total")
-    )
+    return counted.mapInArrow(summarise, "corpus string, w1 string, w2 string, count bigint")
 
 
 @dataclass(frozen=True)
@@ -130,7 +131,7 @@ class CountMinSketch:
         )
 
     def look_up(self, sketch: DataFrame, asked: DataFrame) -> DataFrame:
-        """An ``estimate`` for each different pair in ``asked``, and its corpus's exact ``total``."""
+        """An ``estimate`` for each different pair in ``asked``, and its corpus's ``total``."""
         first_row = sketch.where(F.col("cell") < self.width)
         totals = first_row.groupBy("corpus").agg(checked_sum("count").alias("n"))
         estimates = (

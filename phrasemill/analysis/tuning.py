@@ -20,7 +20,7 @@ from phrasemill.operators.ordering import top_k
 from phrasemill.operators.records import of_both_kinds
 from phrasemill.operators.scoring import REPORT_SIZE, top_of_stored
 from phrasemill.operators.stopwords import drop_stop_unigrams, flag_listed_words
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 
 def stop_word_losses(pairs: DataFrame, stop: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def shuffle_volumes(words: DataFrame, pairs: DataFrame, stop: DataFrame) -> Data
         ),
     )
     rows_at = {"input": "count", "stop_free": "if(stopped, 0, count)", "summed": "int(NOT stopped)"}
-    row_bytes = "(octet_length(w1) + octet_length(w2) + 12)"
+    size = "(octet_length(w1) + octet_length(w2) + 12)"
     return (
         with_decade(items)
         .groupBy("kind", *DECADE_PAIR, "stopped")
@@ -105,7 +105,7 @@ def shuffle_volumes(words: DataFrame, pairs: DataFrame, stop: DataFrame) -> Data
         .groupBy("corpus", "kind")
         .agg(
             *(F.expr(f"sum({rows}) AS {step}_rows") for step, rows in rows_at.items()),
-            *(F.expr(f"sum({rows} * {row_bytes}) AS {step}_bytes") for step, rows in rows_at.items()),
+            *(F.expr(f"sum({rows} * {size}) AS {step}_bytes") for step, rows in rows_at.items()),
         )
         .withColumn("saved_share", F.expr("1 - summed_bytes / input_bytes"))
     )

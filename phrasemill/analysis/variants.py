@@ -23,12 +23,12 @@ from phrasemill.operators.counts import (
     word_sums,
 )
 from phrasemill.operators.joins import broadcast_if_small, for_repeated_use
-from phrasemill.operators.records import with_columns_once
 from phrasemill.operators.scoring import REPORT_SIZE, consistent_pairs, score_llr, top_per_decade
 from phrasemill.operators.shortlist import strongest_of_shortlist, strongest_pairs
 from phrasemill.operators.stopwords import drop_stop_bigrams, flag_listed_words
 from phrasemill.plans.collocations import top_pairs
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.frames import with_columns_once
+from phrasemill.runtime.scratch import materialize
 
 _ENTRY = ["rank", "w1", "w2", "c12", "llr"]
 

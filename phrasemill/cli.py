@@ -16,8 +16,8 @@ from phrasemill.plans.collocations import collocations_in_documents
 from phrasemill.plans.launch import LaunchFailed, launch_runs
 from phrasemill.plans.staged import DifferentInputs, RawCorpus, StagedRun, StageFailed
 from phrasemill.queries import catalogue
-from phrasemill.session import create_session
-from phrasemill.sources import filesystem
+from phrasemill.runtime import filesystem
+from phrasemill.runtime.session import create_session
 from phrasemill.sources.stage_files import write_report
 from phrasemill.sources.stop_lists import default_stopwords, load_stopwords
 
@@ -60,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("phrasemill").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (FileExistsError, FileNotFoundError, DifferentInputs, StageFailed, LaunchFailed) as error:
+    except (OSError, DifferentInputs, StageFailed, LaunchFailed) as error:
         print(f"phrasemill: {error}", file=sys.stderr)
         return 1
     return 0

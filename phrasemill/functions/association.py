@@ -1,4 +1,4 @@
-"""Association measures over a pair's count ``c12``, its words' ``c1`` and ``c2``, and the total ``n``.
+"""Association measures over a pair's count ``c12``, its words' ``c1`` and ``c2``, and size ``n``.
 
 Functions without arguments read the columns of those four names.
 """

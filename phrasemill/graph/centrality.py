@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE, attach_total
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 _STEPS_PER_JOB = 5
 _MAX_JOBS = 100

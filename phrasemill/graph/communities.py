@@ -13,25 +13,33 @@ from phrasemill.graph.components import follow_merges, with_component
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE, attach_total
 from phrasemill.operators.joins import lookup_join
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
+_NEGLIGIBLE_SHARE = 0.02
 
-def word_themes(graph: Graph, resolution: float = 1.0, sweeps: int = 3, levels: int = 5) -> DataFrame:
+
+def word_themes(
+    graph: Graph, resolution: float = 1.0, sweeps: int = 3, levels: int = 5
+) -> DataFrame:
     """Each word's ``theme``, named after its most strongly linked word, and the ``theme_size``.
 
     A level moves vertices to the neighbouring community that raises modularity most, for
-    ``sweeps`` sweeps, and then merges each community into one vertex. It ends early when nothing
-    merges. A higher ``resolution`` gives smaller themes. Every theme is connected.
+    ``sweeps`` sweeps, and then merges each community into one vertex. The levels end early once
+    next to nothing merges. A higher ``resolution`` gives smaller themes. Every theme is connected.
     """
     totals = graph.vertices.groupBy(*DECADE).agg(F.sum("strength").alias("n"))
-    vertices = attach_total(graph.vertices, totals).select("id", "degree", "strength", "n")
+    # Labels come from the words, so that the result does not depend on how ids were handed out.
+    vertices = attach_total(graph.vertices, totals).select(
+        "id", "degree", "strength", "n", F.xxhash64(*DECADE, "word").alias("label")
+    )
     level, merges = Graph(materialize(vertices), graph.links), []
     for depth in range(levels):
-        state = level.vertices.withColumn("label", F.col("id"))
+        state = level.vertices
         for sweep in range(sweeps):
             state = materialize(_move_vertices(level, state, resolution, depth * sweeps + sweep))
         merges.append(state.select("id", "label"))
-        if depth + 1 == levels or state.where("id <> label").isEmpty():
+        before, after = state.agg(F.count("*"), F.count_distinct("label")).first()
+        if depth + 1 == levels or after >= (1 - _NEGLIGIBLE_SHARE) * before:
             break
         level = _merge_communities(level, state)
     return _name_themes(with_component(graph.vertices, _inside(graph, follow_merges(merges))))
@@ -53,7 +61,8 @@ def _move_vertices(graph: Graph, state: DataFrame, resolution: float, seed: int)
         .groupBy("id", "label")
         .agg(F.sum("weight").alias("tie"))
     )
-    priced = lookup_join(ties, communities.drop("load"), ["label"], ["id"], communities.drop("volume"))
+    volumes, load = communities.select("label", "volume"), communities.select("label", "load")
+    priced = lookup_join(ties, volumes, ["label"], ["id"], load)
     others = "volume - if(label = own, strength, 0)"
     choice = f"struct(tie - {resolution}D * strength * ({others}) / n, label = own, label)"
     return (
@@ -65,8 +74,11 @@ def _move_vertices(graph: Graph, state: DataFrame, resolution: float, seed: int)
 
 
 def _merge_communities(graph: Graph, state: DataFrame) -> Graph:
-    vertices = state.groupBy(F.col("label").alias("id"), "n").agg(
-        F.sum("degree").alias("degree"), F.sum("strength").alias("strength")
+    vertices = state.groupBy("label").agg(
+        F.col("label").alias("id"),
+        F.sum("degree").alias("degree"),
+        F.sum("strength").alias("strength"),
+        F.max("n").alias("n"),
     )
     between = graph.relabelled_links(state).where("src <> dst")
     links = between.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
@@ -77,7 +89,8 @@ def _inside(graph: Graph, labels: DataFrame) -> Graph:
     """The graph of the links within communities, whose components are their connected parts."""
     half = graph.attach(graph.links, labels.toDF("id", "src_label"), "src")
     both = graph.attach(half, labels.toDF("id", "dst_label"), "dst")
-    return Graph(graph.vertices, materialize(both.where("src_label = dst_label").select("src", "dst")))
+    inside = both.where("src_label = dst_label").select("src", "dst")
+    return Graph(graph.vertices, materialize(inside))
 
 
 def _name_themes(members: DataFrame) -> DataFrame:

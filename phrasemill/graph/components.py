@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE
 from phrasemill.operators.joins import lookup_join
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 
 def word_families(graph: Graph) -> DataFrame:
     """For each word, the smallest word that any path joins it to, and the size of that family."""
     members = with_component(graph.vertices, graph)
     families = materialize(
-        members.groupBy("label").agg(F.min("word").alias("family"), F.count("*").alias("family_size"))
+        members.groupBy("label").agg(
+            F.min("word").alias("family"), F.count("*").alias("family_size")
+        )
     )
     named = lookup_join(members, families, ["label"], ["id"], families.drop("family"))
     return named.select(*DECADE, "word", "family", "family_size")
@@ -42,7 +44,7 @@ def with_component(vertices: DataFrame, graph: Graph) -> DataFrame:
 
 
 def follow_merges(merges: list[DataFrame]) -> DataFrame:
-    """The last ``label`` of each ``id`` of the first table, when each table relabels the one before.
+    """The last ``label`` of each ``id`` of the first table, as each table relabels the one before.
 
     A label that the next table lacks stays. The tables are joined from the last and smallest back.
     """

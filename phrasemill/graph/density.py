@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE
 from phrasemill.operators.joins import lookup_join
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 _STEPS_PER_JOB = 3
 
@@ -32,8 +32,9 @@ def triangle_counts(graph: Graph) -> DataFrame:
         .selectExpr("src", "dst", "explode(array_intersect(targets, onward)) AS third")
         .selectExpr("explode(array(src, dst, third)) AS id")
     )
+    found = corners.groupBy("id").agg(F.count("*").alias("triangles"))
     return (
-        graph.vertices.join(corners.groupBy("id").agg(F.count("*").alias("triangles")), "id", "left")
+        graph.vertices.join(found, "id", "left")
         .fillna(0, "triangles")
         .selectExpr(
             *DECADE,

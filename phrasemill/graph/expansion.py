@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.frames import union_all
+from phrasemill.runtime.scratch import materialize
+
+_LAYER = "id bigint, origin_id bigint, hops int"
 
 
 def expand_from(graph: Graph, starting_words: DataFrame) -> DataFrame:
-    """Every word that a path joins to one of ``starting_words``, a table of ``corpus`` and ``word``.
+    """Every word that a path joins to one of ``starting_words``, by ``corpus`` and ``word``.
 
     ``hops`` is the length of the shortest such path and ``origin`` the smallest starting word at
     that distance. Only the newest layer sends messages. In an undirected graph they can reach back
     no further than the layer before it, so older layers are never read again.
     """
+    spark = starting_words.sparkSession
     starts = graph.vertices.join(starting_words.distinct(), ["word", "corpus"], "left_semi")
     layers = [materialize(starts.selectExpr("id", "id AS origin_id", "0 AS hops"))]
     while not layers[-1].isEmpty():
         reached = graph.send(layers[-1]).groupBy("id").agg(F.min("origin_id").alias("origin_id"))
-        fresh = reached.join(_union(layers[-2:]), "id", "left_anti")
+        fresh = reached.join(union_all(spark, layers[-2:], _LAYER), "id", "left_anti")
         layers.append(materialize(fresh.withColumn("hops", F.lit(len(layers)))))
-    found = graph.vertices.join(_union(layers), "id")
+    found = graph.vertices.join(union_all(spark, layers, _LAYER), "id")
     origins = graph.vertices.selectExpr("id", "word AS origin")
     return graph.attach(found, origins, "origin_id", "id").select(*DECADE, "word", "hops", "origin")
-
-
-def _union(layers: list[DataFrame]) -> DataFrame:
-    return reduce(lambda whole, layer: whole.union(layer), layers)

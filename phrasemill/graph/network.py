@@ -1,4 +1,4 @@
-"""The word graphs of all corpora and decades, held as one graph so that they are solved together."""
+"""The word graphs of all corpora and decades, held as one so that they are solved together."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from phrasemill.operators.counts import DECADE, from_both_sides
 from phrasemill.operators.joins import fits_broadcast, lookup_join
 from phrasemill.operators.ordering import with_ordered_id
 from phrasemill.operators.scoring import strong_pairs
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class Graph:
     def attach(
         self, rows: DataFrame, state: DataFrame, at: str = "src", spread_by: str | None = None
     ) -> DataFrame:
-        """Add to ``rows`` a few values per vertex, from the row of ``state`` whose ``id`` is ``at``.
+        """Add to ``rows`` a few values from the row of ``state`` whose ``id`` is their ``at``.
 
         The rows of a hub are dealt to many tasks, by their other end unless ``spread_by`` is given.
         """

@@ -13,7 +13,7 @@ from phrasemill.functions.arithmetic import sum_where
 from phrasemill.operators.counts import CORPUS, PAIR, volume_sums
 from phrasemill.operators.scoring import consistent_pairs, strong_pairs
 from phrasemill.plans.collocations import score_pairs
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 # Logarithms of the four counts span pointwise mutual information and its variants.
 _COUNT_FEATURES = {
@@ -60,7 +60,9 @@ def collocation_chances(
     return described.select(*PAIR, "label", "held_out", chance.alias("good_chance"))
 
 
-def survival_forecast(words: DataFrame, pairs: DataFrame, stop: DataFrame, decade: int) -> DataFrame:
+def survival_forecast(
+    words: DataFrame, pairs: DataFrame, stop: DataFrame, decade: int
+) -> DataFrame:
     """For each strong pair of ``decade``, the ``survival_chance`` that it is strong in the next.
 
     The model learns from earlier decades, and its features only look back. ``survived`` is what

@@ -23,8 +23,10 @@ _BUCKETS_PER_E_FOLD = 4096
 _BISECTIONS = 50
 
 
-def interpolation_weights(words: DataFrame, pairs: DataFrame, max_weight: float = 0.99) -> DataFrame:
-    """The best ``weight`` of a decade's bigram model against its unigram model, for the next decade.
+def interpolation_weights(
+    words: DataFrame, pairs: DataFrame, max_weight: float = 0.99
+) -> DataFrame:
+    """The ``weight`` of a decade's bigram against its unigram model that best predicts the next.
 
     ``cross_entropy`` is the mixture's cost in bits per pair of the next decade. The weight acts on
     a pair only through the ratio of the two models' chances, so one pass sums all pairs into

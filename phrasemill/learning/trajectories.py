@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from phrasemill.operators.counts import DECADE, PAIR, corpus_names, decade_totals, pair_counts
 from phrasemill.operators.joins import broadcast_if_small
-from phrasemill.session import side_by_side
-from phrasemill.sources.scratch import materialize
-from phrasemill.sources.tables import union_all
+from phrasemill.runtime.frames import union_all
+from phrasemill.runtime.scratch import materialize
+from phrasemill.runtime.session import side_by_side
 
 _SCHEMA = "corpus string, w1 string, w2 string, cluster int, distance double"
 _MAX_PASSES = 200
@@ -24,7 +24,10 @@ _SAME_CURVE = 1e-18
 def history_clusters(
     words: DataFrame, pairs: DataFrame, k: int = 6, min_total: int = 20, seed: int = 0
 ) -> DataFrame:
-    """Each frequent pair's ``cluster`` in its corpus, and its squared ``distance`` from the mean."""
+    """Each frequent pair's ``cluster`` in its corpus, and its squared ``distance`` to the mean.
+
+    Clusters are numbered from those whose use lies early, the fading ones, to the rising ones.
+    """
     spark = pairs.sparkSession
     curves = materialize(usage_curves(words, pairs, min_total))
 
@@ -75,7 +78,8 @@ def k_means(curves: DataFrame, k: int, seed: int = 0, max_misplaced: float = 0.0
     """
     vectors = curves.select(array_to_vector("curve").alias("features"))
     model = KMeans(k=k, seed=seed, tol=1e-3, maxIter=100).fit(vectors)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    early_first = sorted(model.clusterCenters(), key=lambda centre: -centre.cumsum().sum())
+    centres = [centre.tolist() for centre in early_first]
     for _ in range(_MAX_PASSES):
         assigned = curves.withColumn("gaps", _squared_distances(centres)).withColumn(
             "cluster", F.expr("int(array_position(gaps, array_min(gaps))) - 1")

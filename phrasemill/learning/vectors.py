@@ -20,7 +20,7 @@ from phrasemill.functions.association import lift
 from phrasemill.operators.counts import MAX_CORPORA, PAIR, from_both_sides
 from phrasemill.operators.joins import collect_at_most, fits_broadcast, lookup_join
 from phrasemill.operators.scoring import attracted_pairs
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 _WORD = ["word", "corpus"]
 _PRODUCTS_PER_JOB = 4
@@ -46,8 +46,9 @@ def factorised_vectors(scores: DataFrame, size: int = 16, tolerance: float = 0.0
         axes = {corpus: _principal_axes(gram) for corpus, gram in _gram_matrices(stretched, width)}
         basis = _rotated(stretched, {corpus: axis.whitening for corpus, axis in axes.items()})
         earlier, gains = gains, {corpus: axis.gain(size) for corpus, axis in axes.items()}
-        # At worst the shortfall shrinks as 1 / job^2, and is then below job / 2 times the last step.
-        if all((1 - earlier.get(name, 0) / gain) * job / 2 < tolerance for name, gain in gains.items()):
+        progress = [1 - earlier.get(corpus, 0) / gain for corpus, gain in gains.items()]
+        # If the shortfall shrinks no slower than 1 / job^2, it is below job / 2 times this step.
+        if max(progress, default=0) * job / 2 < tolerance:
             break
     second = materialize(basis.withColumn("vector", F.slice("vector", 1, size)))
     zeros = F.array_repeat(F.lit(0.0), size)

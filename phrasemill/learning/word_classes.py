@@ -31,14 +31,18 @@ from phrasemill.operators.joins import (
     lookup_join,
 )
 from phrasemill.operators.ordering import top_k
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 _WORD = ["word", "corpus"]
 _SMOOTHING = 0.1
 
 
 def word_classes(
-    words: DataFrame, pairs: DataFrame, classes: int = 16, max_passes: int = 8, min_gain: float = 0.02
+    words: DataFrame,
+    pairs: DataFrame,
+    classes: int = 16,
+    max_passes: int = 8,
+    min_gain: float = 0.02,
 ) -> DataFrame:
     """The ``word_class`` of every word that stands in a pair, stop words included.
 
@@ -74,7 +78,7 @@ def word_classes(
 def with_patterns(report: DataFrame, classes: DataFrame) -> DataFrame:
     """Give each row of a report its words' classes, and a ``pattern`` of their exemplars.
 
-    Pairs of one pattern, such as two names or a pronoun and a verb, can be kept or dropped together.
+    Pairs of one pattern, such as two names or a pronoun and a verb, can be filtered together.
     """
     classes = for_repeated_use(classes.select(*_WORD, "word_class", "exemplar"))
     for word, side in (("w1", "first"), ("w2", "second")):
@@ -88,7 +92,7 @@ def with_patterns(report: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _profiles(sides: DataFrame, members: DataFrame, load: DataFrame, classes: int) -> DataFrame:
-    """Each word's ``class`` and ``profile``: the weight of each class on its right, then its left."""
+    """Each word's ``class`` and ``profile``: the weight of each class on its right, then left."""
     neighbours = members.selectExpr("word AS collocate", "corpus", "class AS near")
     slots = ", ".join(f"sum(if(slot = {slot}, weight, 0))" for slot in range(2 * classes))
     return (
@@ -126,7 +130,8 @@ def _best_classes(profiles: DataFrame, totals: Mapping[str, np.ndarray]) -> Data
                 columns = [own["word"], own["corpus"], fit.argmax(axis=1), confidence]
                 yield pa.record_batch(columns, [*_WORD, "class", "confidence"])
 
-    return profiles.mapInArrow(choose, "word string, corpus string, class bigint, confidence double")
+    schema = "word string, corpus string, class bigint, confidence double"
+    return profiles.mapInArrow(choose, schema)
 
 
 def _mutual_information(total: np.ndarray) -> float:

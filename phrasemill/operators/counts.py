@@ -105,7 +105,7 @@ def attach_margins(pairs: DataFrame, sums: DataFrame) -> DataFrame:
 
 
 def from_both_sides(pairs: DataFrame) -> DataFrame:
-    """Each pair twice: as a ``word`` with a ``collocate`` on its right ``side``, and on its left."""
+    """Each pair twice: as a ``word`` with a ``collocate`` on its right ``side``, and its left."""
     return pairs.selectExpr(
         "*", "stack(2, w1, 'right', w2, w2, 'left', w1) AS (word, side, collocate)"
     )

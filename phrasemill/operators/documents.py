@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.text import tokens
 from phrasemill.operators.joins import for_repeated_use
-from phrasemill.operators.records import with_columns_once
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.frames import with_columns_once
+from phrasemill.runtime.scratch import materialize
 
 
 def successive_tokens(documents: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from phrasemill.session import shuffle_partitions
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
+from phrasemill.runtime.session import shuffle_partitions
 
 # Sizes are those of compressed files; a hash table takes some twenty times as much.
 MAX_SUMMARY_BYTES = 10 * 2**20

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions import ColumnOrName
 from phrasemill.operators.joins import broadcast_if_small, fits_broadcast
-from phrasemill.session import shuffle_partitions
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
+from phrasemill.runtime.session import shuffle_partitions
 
 BLOCK_ROWS = 250_000
 

@@ -9,21 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.text import split_fields, strict_integer
+from phrasemill.runtime.frames import with_columns_once
 
 UNIGRAM, BIGRAM = "unigram", "bigram"
 FATAL_REASONS = ("bad_year", "bad_count")
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, for expressions that are costly and used in several later filters.
-
-    Spark copies a projected expression into every filter that reads it, which would split one line
-    a dozen times. The output of a one-row generator is computed once and stays in generated code.
-    """
-    fields = (column.alias(name) for name, column in columns.items())
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
-
-
 def of_both_kinds(unigrams: DataFrame, bigrams: DataFrame) -> DataFrame:
     """Put two tables of the same shape together, marked by ``kind``."""
     return unigrams.withColumn("kind", F.lit(UNIGRAM)).unionByName(

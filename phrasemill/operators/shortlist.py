@@ -25,7 +25,7 @@ from phrasemill.operators.counts import (
 from phrasemill.operators.joins import broadcast_if_small, fits_broadcast
 from phrasemill.operators.scoring import REPORT_SIZE, score_llr, top_per_decade
 from phrasemill.operators.stopwords import flag_listed_words
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 
 # For a list of k, a pair is frequent above one in 3,000 k tokens and a word is common above one in
 # 100 k. These shares decide only how much work is saved, never the result.
@@ -49,7 +49,7 @@ def strongest_of_all(counts: DataFrame, sums: DataFrame, k: int) -> DataFrame:
 
 
 def strongest_of_shortlist(counts: DataFrame, sums: DataFrame, k: int) -> DataFrame:
-    """``strongest_pairs`` by scoring the shortlist, and every pair only where that proves nothing."""
+    """``strongest_pairs`` from the shortlist, and from all pairs only where it proves nothing."""
     scope, limits = scope_of(sums), materialize(_limits(sums, k))
     top = materialize(top_per_decade(_scored_shortlist(counts, sums, limits), k, scope))
     unproven = (

@@ -34,7 +34,7 @@ def score_pairs(
     by: Sequence[str] | None = None,
     **more: Column,
 ) -> DataFrame:
-    """Every stop-free pair whose words have counts, with ``c12``, ``c1``, ``c2``, ``n`` and ``llr``.
+    """Each stop-free pair whose words have counts, with ``c12``, ``c1``, ``c2``, ``n`` and ``llr``.
 
     Stop words leave the pairs before the first shuffle but stay in ``n``. ``by`` replaces the
     decade as the scope, and ``more`` names further aggregates over a pair's yearly rows.
@@ -43,8 +43,10 @@ def score_pairs(
     return score_llr(attach_margins(counts, stored_word_sums(usable_rows(words), by)))
 
 
-def top_pairs(words: DataFrame, pairs: DataFrame, stop: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
-    """Those of ``score_pairs`` that are among the ``k`` strongest of their decade, with ``rank``."""
+def top_pairs(
+    words: DataFrame, pairs: DataFrame, stop: DataFrame, k: int = REPORT_SIZE
+) -> DataFrame:
+    """The rows of ``score_pairs`` that are a decade's ``k`` strongest, with their ``rank``."""
     counts = pair_counts(drop_stop_bigrams(usable_rows(pairs), stop))
     return strongest_pairs(counts, stored_word_sums(usable_rows(words)), k)
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from phrasemill.operators.records import BIGRAM, UNIGRAM, of_kind
 from phrasemill.operators.scoring import REPORT_SIZE
 from phrasemill.plans.staged import RawCorpus, StagedRun
-from phrasemill.session import side_by_side
-from phrasemill.sources import filesystem
+from phrasemill.runtime import filesystem
+from phrasemill.runtime.frames import union_all
+from phrasemill.runtime.session import side_by_side
 from phrasemill.sources.sequence_files import write_ngram_records
 from phrasemill.sources.stage_files import STAGES, Stage
-from phrasemill.sources.tables import union_all
 
 T = TypeVar("T")
 

@@ -15,8 +15,8 @@ from phrasemill.operators.records import BIGRAM, UNIGRAM, of_kind, parse_ngrams,
 from phrasemill.operators.scoring import REPORT_SIZE, top_of_stored
 from phrasemill.operators.shortlist import strongest_pairs
 from phrasemill.operators.stopwords import drop_stop_bigrams
-from phrasemill.session import side_by_side
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
+from phrasemill.runtime.session import side_by_side
 from phrasemill.sources.versioned import CountTable, KeyedTable
 
 _REPORT_KEY = [*DECADE, "rank"]

@@ -19,8 +19,8 @@ from phrasemill.operators.counts import decade_totals, totals_of, word_sums
 from phrasemill.operators.records import parse_pairs, parse_words
 from phrasemill.operators.scoring import REPORT_SIZE, format_report, top_per_decade
 from phrasemill.plans.collocations import candidate_pairs, score_candidates
-from phrasemill.sources import filesystem
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime import filesystem
+from phrasemill.runtime.scratch import materialize
 from phrasemill.sources.sequence_files import read_ngram_records
 from phrasemill.sources.stage_files import (
     PAIRS,

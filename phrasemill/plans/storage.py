@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.operators.counts import YEAR, corpus_names, with_decade
-from phrasemill.operators.records import (
-    format_records,
-    inspect_records,
-    of_both_kinds,
-    usable_rows,
-)
+from phrasemill.operators.records import format_records, inspect_records, of_both_kinds, usable_rows
 from phrasemill.plans.launch import lay_out_corpora
 from phrasemill.plans.staged import RawCorpus
-from phrasemill.session import side_by_side
-from phrasemill.sources import filesystem
+from phrasemill.runtime import filesystem
+from phrasemill.runtime.session import side_by_side
 from phrasemill.sources.sequence_files import SNAPPY
 from phrasemill.sources.versioned import VersionedTable
 

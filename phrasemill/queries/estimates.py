@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.analysis import resampling, sketches
 from phrasemill.queries.inputs import new_edition, stored_edition
-from phrasemill.sources.scratch import new_folder
-from phrasemill.sources.tables import read_table, write_table
+from phrasemill.runtime.frames import write_table
+from phrasemill.runtime.scratch import new_folder
+from phrasemill.sources.tables import read_table
 
 
 def approx_vocabulary_sizes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from phrasemill.plans import collocations, staged
 from phrasemill.plans.launch import count_stage_lines, for_each_corpus, launch_runs
 from phrasemill.plans.staged import RawCorpus, StagedRun
 from phrasemill.queries.inputs import input_files, stored_edition, unigram_files
-from phrasemill.sources.scratch import new_folder
+from phrasemill.runtime.scratch import new_folder
 from phrasemill.sources.stage_files import (
     PAIRS,
     RANKED_REPORT_SCHEMA,

@@ -22,15 +22,15 @@ from phrasemill.operators.stopwords import drop_stop_bigrams, listed_words
 from phrasemill.plans.collocations import score_pairs, top_pairs
 from phrasemill.plans.launch import lay_out_corpora
 from phrasemill.plans.staged import RawCorpus
-from phrasemill.session import side_by_side
-from phrasemill.sources import filesystem
+from phrasemill.runtime import filesystem
+from phrasemill.runtime.session import side_by_side
 from phrasemill.sources.stop_lists import load_stopwords, write_stop_lists
 from phrasemill.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class Edition:
-    """One count of the corpora: yearly ``words`` and ``pairs`` without nulls, and the stop lists."""
+    """One count of the corpora: yearly ``words`` and ``pairs`` without nulls, and stop lists."""
 
     words: DataFrame
     pairs: DataFrame
@@ -78,7 +78,9 @@ def reader_labels(spark: SparkSession, folder: str) -> DataFrame:
     return pair_labels(read_table(spark, folder, "pair_judgments"))
 
 
-def input_files(spark: SparkSession, folder: str, out: str) -> tuple[dict[str, RawCorpus], DataFrame]:
+def input_files(
+    spark: SparkSession, folder: str, out: str
+) -> tuple[dict[str, RawCorpus], DataFrame]:
     """Lay out what the file-to-file jobs read in the new folder ``out``.
 
     Returns each corpus's SequenceFiles, and the stop words as loaded from their text files.

@@ -13,7 +13,7 @@ _STRENGTH = "round(llr, 6), w1, w2"
 _EXPRESSIONS = {
     "strength": _STRENGTH,
     "decade_rank": f"row_number() OVER (PARTITION BY corpus, decade ORDER BY {_STRENGTH})::INT",
-    "consistent": "(c12 BETWEEN 0 AND least(c1, c2) AND c2 - c12 <= n - c1 AND greatest(c1, c2) < n)",
+    "consistent": "(c12 BETWEEN 0 AND least(c1, c2) AND c2 - c12 <= n - c1 AND c1 < n AND c2 < n)",
     "excess": "(c12::HUGEINT * n - c1::HUGEINT * c2)",
 }
 

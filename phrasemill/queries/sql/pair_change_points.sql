@@ -9,7 +9,9 @@ splits AS (
            sum(coalesce(matches, 0)) OVER before AS c12,
            sum(n) OVER before AS c1,
            sum(n) OVER (PARTITION BY corpus, w1, w2) AS n
-    FROM frequent JOIN covered_years USING (corpus) LEFT JOIN free_years USING (corpus, w1, w2, year)
+    FROM frequent
+    JOIN covered_years USING (corpus)
+    LEFT JOIN free_years USING (corpus, w1, w2, year)
     WINDOW before AS (
         PARTITION BY corpus, w1, w2 ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )

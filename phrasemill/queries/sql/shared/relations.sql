@@ -1,6 +1,7 @@
 -- The relations that the statements have in common.
 WITH listed AS (
-    SELECT DISTINCT list_name, regexp_replace(line, '\A[\x00-\x20]+|[\x00-\x20]+\z', '', 'g') AS word
+    SELECT DISTINCT
+        list_name, regexp_replace(line, '\A[\x00-\x20]+|[\x00-\x20]+\z', '', 'g') AS word
     FROM stopword_lines
     WHERE word <> ''
 ),
@@ -75,7 +76,8 @@ records AS (
            string_split(rtrim(value, chr(9)), chr(9)) AS fields,
            fields[1] AS ngram,
            string_split(rtrim(ngram, ' '), ' ') AS pieces,
-           if(regexp_full_match(fields[2], '[+-]?[0-9]+'), try_cast(fields[2] AS INT), NULL) AS year,
+           if(regexp_full_match(fields[2], '[+-]?[0-9]+'), try_cast(fields[2] AS INT), NULL)
+               AS year,
            if(regexp_full_match(fields[3], '[+-]?[0-9]+'), try_cast(fields[3] AS BIGINT), NULL)
                AS match_count,
            year - year % 10 AS decade,

@@ -9,5 +9,6 @@ leaders AS (
     QUALIFY rank <= 100
 )
 SELECT corpus, rank, word, neighbours,
-       (SELECT count(*) FROM report WHERE corpus = leaders.corpus AND word IN (w1, w2)) AS report_rows
+       (SELECT count(*) FROM report WHERE corpus = leaders.corpus AND word IN (w1, w2))
+           AS report_rows
 FROM leaders

@@ -3,7 +3,9 @@ WITH items AS (
     UNION ALL
     SELECT corpus, 'bigram', decade, [w1, w2] FROM pair_sums WHERE c12 > 0
 ),
-spans AS (SELECT corpus, kind, item, min(decade) AS born, max(decade) AS gone FROM items GROUP BY ALL)
+spans AS (
+    SELECT corpus, kind, item, min(decade) AS born, max(decade) AS gone FROM items GROUP BY ALL
+)
 SELECT corpus, kind, decade,
        count(*) AS present,
        count(*) FILTER (decade = born) AS first_seen,

@@ -4,7 +4,9 @@ WITH seen AS (
     FROM free_sums
     WHERE c12 > 0
 ),
-earlier AS (SELECT corpus, decade::BIGINT + 10 AS decade, word, context, weight AS before FROM seen),
+earlier AS (
+    SELECT corpus, decade::BIGINT + 10 AS decade, word, context, weight AS before FROM seen
+),
 compared AS (
     SELECT corpus, decade, word,
            count(weight * before) AS shared,

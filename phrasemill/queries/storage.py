@@ -12,9 +12,10 @@ from phrasemill.operators.records import BIGRAM, UNIGRAM
 from phrasemill.plans.refresh import ReportStore, report_with_more_stop_words
 from phrasemill.plans.storage import EditionStore, RecordStore, export_counts
 from phrasemill.queries.inputs import new_edition, raw_records, stop_words, stored_edition
-from phrasemill.sources.scratch import new_folder
+from phrasemill.runtime.frames import union_all, write_table
+from phrasemill.runtime.scratch import new_folder
 from phrasemill.sources.sequence_files import read_ngram_records
-from phrasemill.sources.tables import read_table, union_all, write_table
+from phrasemill.sources.tables import read_table
 
 
 def ingest_ngram_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.operators.records import BIGRAM, UNIGRAM, of_both_kinds
 from phrasemill.queries.inputs import stop_words, stored_edition
-from phrasemill.sources.scratch import new_folder
+from phrasemill.runtime.scratch import new_folder
 from phrasemill.sources.tables import read_table
 from phrasemill.streaming import alerts, counting, intake
 from phrasemill.streaming.jobs import Inbox, StreamingJob, replay

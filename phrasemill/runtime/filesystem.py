@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -10,11 +11,13 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 # Writer option that leaves the marker behind even where a cluster has switched it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MAX_NAME_LENGTH = 120
 
 
 def safe_name(text: str) -> str:
     """Spell any text so that it can be part of a folder name; different texts stay different."""
-    return re.sub(r"[^A-Za-z0-9-]", lambda match: f"_{ord(match.group()):x}_", text)
+    name = re.sub(r"[^A-Za-z0-9-]", lambda match: f"_{ord(match.group()):x}_", text)
+    return name if len(name) <= _MAX_NAME_LENGTH else hashlib.sha256(text.encode()).hexdigest()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

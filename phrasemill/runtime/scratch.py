@@ -10,9 +10,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasemill.session import is_local
-from phrasemill.sources.filesystem import TemporaryFolder
-from phrasemill.sources.tables import write_table
+from phrasemill.runtime.filesystem import TemporaryFolder
+from phrasemill.runtime.frames import write_table
+from phrasemill.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -19,8 +19,11 @@ STARTUP_SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from
     # adaptive execution unless unusually large blocks are recorded on their own.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Recording a Python call site for every Column operation triples the time to build a plan.
+    # Recording a Python call site for every Column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations, corpora and stream batches repeat the same plans, and can share compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 SQL_DEFAULTS = {

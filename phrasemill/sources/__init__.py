@@ -1 +1 @@
-"""Readers and writers: tables, raw record files, stage folders, stop lists and scratch space."""
+"""Readers and writers: corpus tables, record files, stage folders, stop lists, updated tables."""

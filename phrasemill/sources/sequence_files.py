@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.sources import filesystem
+from phrasemill.runtime import filesystem
 
 DEFLATE = "org.apache.hadoop.io.compress.DefaultCodec"
 SNAPPY = "org.apache.hadoop.io.compress.SnappyCodec"

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.text import split_fields, strict_integer
-from phrasemill.operators.records import with_columns_once
-from phrasemill.sources.filesystem import MARK_SUCCESS
+from phrasemill.runtime.filesystem import MARK_SUCCESS
+from phrasemill.runtime.frames import with_columns_once
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.text import SENTENCE_MARKS
 from phrasemill.operators.stopwords import listed_words
-from phrasemill.sources.tables import literal_table
+from phrasemill.runtime.frames import literal_table
 
 # Common Hebrew function words: prepositions, conjunctions, pronouns and particles.
 HEBREW_FUNCTION_WORDS = (

@@ -2,13 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 RECORD_SCHEMA = (
     "record_key bigint, value string, corpus string, delivery int, counted_at timestamp_ntz"
@@ -28,21 +22,3 @@ SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``folder/name.parquet``, which may be one file or a folder of them."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder, and return the table that is now there."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of settings as a table whose size Spark knows and that needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def union_all(spark: SparkSession, tables: Iterable[DataFrame], schema: str) -> DataFrame:
-    """Any number of tables, none included, as one table of ``schema``, by column position."""
-    return reduce(lambda whole, part: whole.union(part), tables, literal_table(spark, [], schema))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phrasemill.functions.arithmetic import checked_sum
-from phrasemill.sources import filesystem
-from phrasemill.sources.tables import literal_table
+from phrasemill.runtime import filesystem
+from phrasemill.runtime.frames import literal_table
 
 COMPACT_AFTER = 16
 

@@ -10,7 +10,7 @@ from phrasemill.operators.counts import PAIR, YEAR
 from phrasemill.operators.joins import for_repeated_use
 from phrasemill.operators.records import parse_pairs, parse_words
 from phrasemill.operators.stopwords import drop_stop_bigrams
-from phrasemill.sources.scratch import materialize
+from phrasemill.runtime.scratch import materialize
 from phrasemill.sources.versioned import KeyedTable, VersionedTable
 from phrasemill.streaming.jobs import StreamingJob, aggregate_into, for_each_batch
 

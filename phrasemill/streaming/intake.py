@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from phrasemill.functions.arithmetic import sum_where
 from phrasemill.operators.joins import partition_filter
 from phrasemill.operators.records import inspect_records
-from phrasemill.sources import filesystem
+from phrasemill.runtime import filesystem
 from phrasemill.sources.versioned import KeyedTable, VersionedTable
 from phrasemill.streaming.jobs import StreamingJob, aggregate_into, for_each_batch
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from phrasemill.session import default_settings, is_local, side_by_side
-from phrasemill.sources import filesystem
-from phrasemill.sources.scratch import temporary_tables
-from phrasemill.sources.tables import RECORD_SCHEMA, union_all
+from phrasemill.runtime import filesystem
+from phrasemill.runtime.frames import union_all
+from phrasemill.runtime.scratch import temporary_tables
+from phrasemill.runtime.session import default_settings, is_local, side_by_side
+from phrasemill.sources.tables import RECORD_SCHEMA
 from phrasemill.sources.versioned import VersionedTable
 
 # State that grows with the vocabulary must be able to leave the heap.
@@ -96,12 +98,21 @@ class Inbox:
     max_files_per_batch: int = 10_000
 
     def stream(self, kind: str) -> DataFrame:
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.max_files_per_batch}
+        reader = self.spark.readStream.schema(RECORD_SCHEMA).options(**options)
+        return reader.parquet(self._folder(kind))
+
+    def deliver(self, kind: str, name: str, records: DataFrame) -> None:
+        """Land ``records`` all at once, unless a delivery of this ``name`` has landed already."""
+        target = f"{self._folder(kind)}/delivery-{filesystem.safe_name(name)}"
+        if not filesystem.exists(self.spark, target):
+            on_its_way = f"{self.path}/arriving-{uuid.uuid4().hex}"
+            records.write.parquet(on_its_way)
+            filesystem.rename(self.spark, on_its_way, target)
+
+    def _folder(self, kind: str) -> str:
         filesystem.create_folder(self.spark, f"{self.path}/{kind}")
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.schema(RECORD_SCHEMA).parquet(f"{self.path}/{kind}")
-
-    def deliver(self, kind: str, records: DataFrame) -> None:
-        records.write.mode("append").parquet(f"{self.path}/{kind}")
+        return f"{self.path}/{kind}"
 
 
 def replay(
@@ -110,7 +121,8 @@ def replay(
     """Backfill a job from stored records, by kind, and return what it has published at the end.
 
     The deliveries land in their order, in some ``instalments``. The job is started for each and
-    stops when it has caught up, as it would on a schedule.
+    stops when it has caught up, as it would on a schedule. Replaying the same tables again only
+    finishes what is missing.
     """
     spark = inbox.spark
     numbers = union_all(spark, (table.select("delivery") for table in tables.values()), "n int")
@@ -119,9 +131,12 @@ def replay(
         return job.published()
     step = (last - first) // instalments + 1
     for start in range(first, last + 1, step):
-        due = F.col("delivery").between(start, start + step - 1)
-        side_by_side(
-            spark, [partial(inbox.deliver, kind, rows.where(due)) for kind, rows in tables.items()]
-        )
+        end = min(start + step - 1, last)
+        due = F.col("delivery").between(start, end)
+        landings = [
+            partial(inbox.deliver, kind, f"{start}-{end}", rows.where(due))
+            for kind, rows in tables.items()
+        ]
+        side_by_side(spark, landings)
         job.catch_up()
     return job.published()

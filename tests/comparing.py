@@ -72,7 +72,8 @@ def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
 
 def _close(found: object, wanted: object, slack: float) -> bool:
     if isinstance(found, tuple | list) and isinstance(wanted, tuple | list):
-        return len(found) == len(wanted) and all(_close(*both, slack) for both in zip(found, wanted))
+        same_length = len(found) == len(wanted)
+        return same_length and all(_close(*both, slack) for both in zip(found, wanted))
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=slack)

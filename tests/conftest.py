@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasemill.session import create_session
+from phrasemill.runtime.frames import literal_table
+from phrasemill.runtime.session import create_session
 from phrasemill.sources.sequence_files import DEFLATE, write_ngram_records
 from phrasemill.sources.stop_lists import stopwords_of
-from phrasemill.sources.tables import literal_table
 from tests import corpora
 from tests.tiny_corpus import BIGRAMS, STOP_WORDS, UNIGRAMS
 
@@ -18,7 +18,11 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
+    }
     session = create_session("phrasemill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -32,7 +32,8 @@ COLUMNS = {
 }
 
 ODD_WORDS = [
-    *("", " ", "NaN", "null", '"', "\\", "\\N", "it's", "a b", "tab\tbed", "line\nfeed", "x" * 3000),
+    *("", " ", "NaN", "null", '"', "\\", "\\N", "it's"),
+    *("a b", "tab\tbed", "line\nfeed", "x" * 3000),
     *("The", "THE", "the\u00a0", "café", "cafe\u0301", "CAFÉ", "ΟΔΟΣ", "οδος", "İz"),
     # By code point the first sorts before the second, and by UTF-16 unit after it.
     *("\uff5e", "\U0001f600"),
@@ -42,7 +43,8 @@ DAMAGED_VALUES = [
     *(None, "", "\t\t", "ngram\tyear\tmatch_count", "{}\t1990", "{}\t1990\t\t", "{}\t1990\t\t7"),
     *("{}\t 1990\t5", "{}\t1990\t5 ", "{}\t1990\t5.0", "{}\t1990\t1e3", "{}\t١٩٩٠\t5", "{}\t-\t5"),
     *("{}\t2147483648\t5", "{}\t1990\t9223372036854775808", "{}\t+1990\t-0005", "{}\t1990\t3\t\t"),
-    *("{} \t1991\t2", " {}\t1991\t2", "{}  w3\t1991\t2", "\t1992\t4", "  \t1992\t4", " w2\t1992\t6"),
+    *("{} \t1991\t2", " {}\t1991\t2", "{}  w3\t1991\t2"),
+    *("\t1992\t4", "  \t1992\t4", " w2\t1992\t6"),
 ]
 VAST_PAIRS = {"ab": 2, "dc": 1, "dd": 85}
 STOP_LINES = {

@@ -46,7 +46,8 @@ def test_ties_go_by_the_words_and_do_not_extend_the_list(table):
 
 
 def test_impossible_counts_rank_last(table):
-    scores = table(SCORES, [(1990, "a", "x", math.nan), (1990, "b", "x", 0.0), (1990, "c", "x", -2.0)])
+    llrs = {"a": math.nan, "b": 0.0, "c": -2.0}
+    scores = table(SCORES, [(1990, word, "x", llr) for word, llr in llrs.items()])
     ranks = phrasemill.rank_by_strength(scores).select("w1", "rank", "top_share")
     assert_same_rows(ranks, [("c", 1, 1 / 3), ("b", 2, 2 / 3), ("a", 3, 1.0)])
 

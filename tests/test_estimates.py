@@ -145,7 +145,8 @@ def test_stay_chances_agree_with_redrawing_every_pair(spark, folder):
         cells = generator.poisson(np.maximum(means, 0), (500, 4, len(own))).astype(float)
         tables = cells.reshape(500, 2, 2, -1)
         with np.errstate(all="ignore"):
-            by_chance = tables.sum(1)[:, None] * tables.sum(2)[:, :, None] / cells.sum(1)[:, None, None]
+            margins = tables.sum(1, keepdims=True) * tables.sum(2, keepdims=True)
+            by_chance = margins / tables.sum((1, 2), keepdims=True)
             redrawn = -np.nansum(tables * np.log(tables / by_chance), axis=(1, 2))
         redrawn = np.where(consistent, np.where(tables.sum(2).min(1) > 0, redrawn, np.nan), llr)
         places = redrawn.round(6).argsort(kind="stable").argsort()

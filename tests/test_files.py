@@ -1,6 +1,7 @@
 """SequenceFiles, stage folders and stop lists. The damaged lines are made up."""
 
 import math
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -81,7 +82,8 @@ def test_a_bad_number_or_a_missing_folder_fails(spark, tmp_path, stage, line):
 def test_a_decade_stands_together_in_one_report_file_in_rank_order(spark, table, setting, tmp_path):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     setting("spark.sql.files.maxPartitionBytes", 300)
-    rows = [(decade, at, f"w{99 - at} x", -1.0) for decade in range(0, 200, 10) for at in range(1, 40)]
+    places = product(range(0, 200, 10), range(1, 40))
+    rows = [(decade, rank, f"w{99 - rank} x", -1.0) for decade, rank in places]
     write_report(table(RANKED_REPORT_SCHEMA, rows[::-1]), f"{tmp_path}/out")
     files = [f"\n{file.read_text()}" for file in tmp_path.glob("out/part-*")]
     for decade in range(0, 200, 10):

@@ -28,7 +28,10 @@ few_examples = settings(
 
 @pytest.fixture
 def evaluate(table):
-    return lambda column, schema, rows: [row[0] for row in table(schema, rows).select(column).collect()]
+    def values(column, schema, rows):
+        return [row[0] for row in table(schema, rows).select(column).collect()]
+
+    return values
 
 
 @pytest.mark.parametrize("ansi", [True, False])

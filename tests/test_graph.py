@@ -14,7 +14,7 @@ from phrasemill.graph.density import core_numbers, triangle_counts
 from phrasemill.graph.expansion import expand_from
 from phrasemill.graph.network import word_graph
 from phrasemill.queries.networks import word_centrality, word_core_numbers
-from phrasemill.sources.tables import literal_table
+from phrasemill.runtime.frames import literal_table
 from tests.brute_force import grouped
 from tests.comparing import assert_same_rows, select
 from tests.corpora import ODD_WORDS
@@ -31,7 +31,7 @@ def made_up_edges() -> list[tuple]:
     shapes = {
         RING: [pair for clique in CLIQUES for pair in combinations(clique, 2)]
         + [(CLIQUES[at - 1][0], CLIQUES[at][1]) for at in range(8)],
-        STAR: [("hub", f"leaf{number}") for number in range(1500)] + [("leaf0", "leaf1"), ("x", "y")],
+        STAR: [("hub", f"leaf{at}") for at in range(1500)] + [("leaf0", "leaf1"), ("x", "y")],
         CHAIN: list(pairwise(f"link{number:02}" for number in range(24))),
         RANDOM: chance.sample(list(combinations(words, 2)), 330),
     }
@@ -56,7 +56,8 @@ GRAPHS = neighbours_of(made_up_edges())
 def graph(spark):
     schema = "corpus string, decade int, w1 string, w2 string, c12 bigint"
     pairs = literal_table(spark, [*made_up_edges(), ("eng", RING, "alone", "alone", 9)], schema)
-    return word_graph(pairs.selectExpr("*", "c12 AS c1", "c12 AS c2", "999999L AS n", "-50D AS llr"))
+    scores = pairs.selectExpr("*", "c12 AS c1", "c12 AS c2", "999999L AS n", "-50D AS llr")
+    return word_graph(scores)
 
 
 def distances(graph: Neighbours, start: str) -> dict[str, int]:
@@ -96,7 +97,8 @@ def modularity(graph: Neighbours, theme: dict[str, str]) -> float:
     for word in graph:
         volumes[theme[word]] += sum(graph[word].values())
     inside = sum(weight for a in graph for b, weight in graph[a].items() if theme[a] == theme[b])
-    return inside / volumes.total() - sum((part / volumes.total()) ** 2 for part in volumes.values())
+    total = volumes.total()
+    return inside / total - sum((volume / total) ** 2 for volume in volumes.values())
 
 
 def greedy_themes(graph: Neighbours) -> dict[str, str]:
@@ -155,7 +157,8 @@ def test_expansion_finds_the_nearest_and_then_the_smallest_start(graph, table):
             for word, hops in distances(own, start).items():
                 nearest[*scope, word].append((hops, start))
     words = table("corpus string, word string", [("heb", "x"), *(("eng", word) for word in starts)])
-    assert_same_rows(expand_from(graph, words), [(*key, *min(ways)) for key, ways in nearest.items()])
+    expected = [(*key, *min(ways)) for key, ways in nearest.items()]
+    assert_same_rows(expand_from(graph, words), expected)
 
 
 def test_themes_find_cliques_are_connected_and_rival_greedy_merging(graph):

@@ -40,7 +40,8 @@ def test_the_classifier_beats_the_score_on_verdicts_that_it_never_saw(spark, sam
         "label", F.expr("if(first_judgment % 5 = 0, 'good', label)")
     )
     again = collocation_chances(edition.words, edition.pairs, edition.stop, spoilt)
-    assert_same_rows(again.drop("label", "held_out"), [(*row[:3], row.good_chance) for row in found])
+    chances = [(*row[:3], row.good_chance) for row in found]
+    assert_same_rows(again.drop("label", "held_out"), chances)
 
 
 def test_survival_is_forecast_for_every_strong_pair(spark, awkward):
@@ -54,8 +55,11 @@ def test_survival_is_forecast_for_every_strong_pair(spark, awkward):
 def test_the_forecast_beats_the_base_rate_without_seeing_the_future(spark, sample):
     [(base_rate,)] = select(
         sample,
-        """SELECT avg(((corpus, w1, w2, decade + 10) IN (SELECT (corpus, w1, w2, decade) FROM strong))::INT)
-           FROM strong WHERE decade < 1990""",
+        """SELECT count(later.decade) / count(*)
+           FROM strong now LEFT JOIN strong later
+               ON (now.corpus, now.w1, now.w2) = (later.corpus, later.w1, later.w2)
+               AND now.decade + 10 = later.decade
+           WHERE now.decade < 1990""",
     )
     found = models.collocation_survival_model(spark, sample).collect()
     survived, chance = np.array([row[3:] for row in found], dtype=float).T
@@ -90,7 +94,8 @@ def test_the_mixture_weight_minimises_the_exact_cross_entropy(spark, folder):
         size, chances = sum(counts.values()) + len(counts) + 1, []
         for w1, w2, later in pairs[corpus, decade + 10]:
             alone = (counts.get(w2, 0) + 1) / size
-            chances.append((seen.get((w1, w2), 0) / starts[w1] if starts[w1] else alone, alone, later))
+            after_first = seen.get((w1, w2), 0) / starts[w1] if starts[w1] else alone
+            chances.append((after_first, alone, later))
         bigram, unigram, later = np.array(chances).T
         weights = np.array([row.weight, *np.linspace(0, 0.99, 500)])[:, None]
         costs = np.average(-np.log2(weights * bigram + (1 - weights) * unigram), 1, later)
@@ -127,10 +132,11 @@ def test_pairs_lie_nearest_to_their_own_cluster(spark, folder):
            WHERE c12 > 0
            QUALIFY sum(c12) OVER (PARTITION BY corpus, w1, w2) >= 20""",
     )
-    found, histories = grouped(models.trajectory_clusters(spark, folder).collect(), 1), grouped(rates, 3)
-    assert sorted((*corpus, *row[:2]) for corpus in found for row in found[corpus]) == sorted(histories)
-    for corpus, own in found.items():
-        curves = pd.DataFrame([dict(histories[*corpus, *row[:2]]) for row in own]).fillna(0).to_numpy()
+    found, histories = models.trajectory_clusters(spark, folder).collect(), grouped(rates, 3)
+    assert sorted(row[:3] for row in found) == sorted(histories)
+    for corpus, own in grouped(found, 1).items():
+        by_decade = pd.DataFrame([dict(histories[*corpus, *row[:2]]) for row in own])
+        curves = by_decade.fillna(0).to_numpy(copy=True)
         curves /= curves.sum(axis=1, keepdims=True)
         cluster, distance = np.array([row[2] for row in own]), np.array([row[3] for row in own])
         count = min(6, len(np.unique(curves.round(12), axis=0)))

@@ -48,10 +48,8 @@ def test_strict_parsing_skips_short_records_and_names_one_with_a_bad_number(tabl
 
 
 def test_faults_are_listed_with_their_first_reason(table):
-    records = table(
-        "kind string, value string",
-        [*(("unigram", value) for value in MALFORMED), ("bigram", "a\t1\t1"), ("unigram", "a\t1\t1")],
-    )
+    marked = [("unigram", value) for value in [*MALFORMED, "a\t1\t1"]] + [("bigram", "a\t1\t1")]
+    records = table("kind string, value string", marked)
     expected = [("unigram", value, why, why.startswith("bad")) for value, why in MALFORMED.items()]
     expected.append(("bigram", "a\t1\t1", "not_two_words", False))
     assert_same_rows(faulty_records(records), expected)
@@ -60,7 +58,8 @@ def test_faults_are_listed_with_their_first_reason(table):
 
 
 def test_a_bigram_is_exactly_two_words_apart_from_trailing_spaces(table):
-    bigrams = table("ngram string", zip(["a b", "c d  ", " b", "a", "a ", "a  b", "a b c", "", " "]))
+    ngrams = ["a b", "c d  ", " b", "a", "a ", "a  b", "a b c", "", " "]
+    bigrams = table("ngram string", zip(ngrams))
     assert_same_rows(split_bigrams(bigrams), [("a", "b"), ("c", "d"), ("", "b")])
 
 

@@ -57,6 +57,5 @@ def test_random_decades_of_every_size(table, k):
             share = chance.choice([0, 0.001, 0.3, 1, 1, 2, -1])
             counts.append((decade, w1, w2, int(share * min(words[w1], words[w2]))))
     counts, sums = table(COUNTS, counts), table(SUMS, sums)
-    assert_same_rows(
-        shortlist.strongest_of_shortlist(counts, sums, k), shortlist.strongest_of_all(counts, sums, k)
-    )
+    expected = shortlist.strongest_of_all(counts, sums, k)
+    assert_same_rows(shortlist.strongest_of_shortlist(counts, sums, k), expected)

@@ -77,4 +77,5 @@ def test_positions_and_running_aggregates_carry_across_tasks(skewed, setting):
         minima = reversed(list(accumulate(reversed(ids), min)))
         running = zip(ids, accumulate(values), minima)
         expected += [(key, position, len(own), *row) for position, row in enumerate(running, 1)]
-    assert_same_rows(result.select("key", "position", "group_size", "id", "so_far", "least"), expected)
+    found = result.select("key", "position", "group_size", "id", "so_far", "least")
+    assert_same_rows(found, expected)

@@ -54,7 +54,7 @@ def test_a_failed_run_is_resumed_from_its_unfinished_stage(
     def new_process() -> StagedRun:
         return StagedRun(RawCorpus(spark, *tiny_files), f"{tmp_path}/run", tiny_stop)
 
-    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="step3_joinC2.*disk full"):
+    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="step3_.*disk full"):
         patch.setattr(staged, "scores_job", die_while_writing)
         new_process().start()
     assert not (tmp_path / "run" / "step4_final").exists()

@@ -42,7 +42,8 @@ def vectors() -> dict[str, dict[str, int]]:
     """Families of words with overlapping contexts of many sizes; all words share three contexts."""
     chance, words = random.Random(11), {}
     for family in range(40):
-        pool = {f"c{chance.randrange(4000)}": chance.randrange(2, 900) for _ in range(8 + family * 2)}
+        size = 8 + family * 2
+        pool = {f"c{chance.randrange(4000)}": chance.randrange(2, 900) for _ in range(size)}
         for member in range(5):
             own = {context: count for context, count in pool.items() if chance.random() < 0.6}
             words[f"w{family}-{member}"] = own | {"hub1": 2, "hub2": 3, "hub3": 500}
@@ -81,4 +82,5 @@ def test_no_pair_above_the_cosine_threshold_is_missed(scores, vectors):
         if (cosine := dot(x, y) / math.sqrt(dot(x, x) * dot(y, y))) >= 0.5
     ]
     assert len(expected) > 100
-    assert_same_rows(cosine_neighbours(scores, chunk_contexts=8).where("word_a LIKE 'w%'"), expected)
+    found = cosine_neighbours(scores, chunk_contexts=8).where("word_a LIKE 'w%'")
+    assert_same_rows(found, expected)

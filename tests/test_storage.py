@@ -9,7 +9,8 @@ from phrasemill.plans.refresh import ReportStore
 from phrasemill.plans.storage import EditionStore, RecordStore
 from phrasemill.queries.inputs import raw_records
 from phrasemill.queries.storage import export_ngram_files, ingest_ngram_records
-from phrasemill.sources import scratch, versioned
+from phrasemill.runtime import scratch
+from phrasemill.sources import versioned
 from phrasemill.sources.versioned import CountTable, KeyedTable
 from tests import tiny_corpus
 from tests.comparing import assert_same_rows, select
@@ -95,8 +96,8 @@ def test_a_delivery_rescores_only_its_decades_and_counts_once(spark, table, tiny
     for _ in range(2):
         store.apply(table(RECORDS, correction), "2")
     survivor = next(row for row in before if (row.decade, row.rank) == (2000, 2))
-    expected = [row for row in before if row.decade == 1990] + [("eng", 2000, 1, *survivor[3:-1], "2")]
-    assert_same_rows(store.report.read(), expected)
+    untouched = [row for row in before if row.decade == 1990]
+    assert_same_rows(store.report.read(), [*untouched, ("eng", 2000, 1, *survivor[3:-1], "2")])
     assert store.words.read().where("word = 'vice'").first().c == 0
     assert files == {path: path.stat().st_mtime_ns for path in files}
 
@@ -104,7 +105,8 @@ def test_a_delivery_rescores_only_its_decades_and_counts_once(spark, table, tiny
 def test_temporary_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     with scratch.temporary_tables(spark):
         file = Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
-        assert file.exists() and file.is_relative_to(scratch.shared_folder(spark).removeprefix("file:"))
+        shared = scratch.shared_folder(spark).removeprefix("file:")
+        assert file.exists() and file.is_relative_to(shared)
     assert not file.exists()
 
 

@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from phrasemill.operators.records import BIGRAM, UNIGRAM, of_both_kinds
+from phrasemill.queries.sql import statement_of
+from phrasemill.queries.streams import stream_decade_totals
 from phrasemill.sources.tables import RECORD_SCHEMA
 from phrasemill.sources.versioned import VersionedTable
 from phrasemill.streaming import alerts, counting, intake
 from phrasemill.streaming.jobs import Inbox
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 # New York's clocks skipped this hour.
 NIGHT = datetime(2024, 3, 10, 2, 30)
@@ -34,7 +36,7 @@ def inbox(spark, tmp_path, setting) -> Inbox:
 def deliver(inbox, table):
     def land(kind, delivery, *values, counted_at=NIGHT):
         rows = [(1, value, "eng", delivery, counted_at) for value in values]
-        inbox.deliver(kind, table(RECORD_SCHEMA, rows).coalesce(1))
+        inbox.deliver(kind, f"{delivery} {counted_at}", table(RECORD_SCHEMA, rows).coalesce(1))
 
     return land
 
@@ -71,6 +73,12 @@ def test_ingest_keeps_repeats_and_quarantines_damage_unchanged(spark, inbox, del
     assert_same_rows(quarantined, [(None, "too_few_fields"), ("a b\t1990\tfive\t", "bad_count")])
 
 
+def test_a_backfill_can_be_started_again_on_its_folder(spark, awkward, out):
+    for _ in range(2):
+        totals = stream_decade_totals(spark, awkward, out)
+    assert_matches_sql(totals, awkward, statement_of("stream_decade_totals"))
+
+
 def test_totals_are_published_after_every_batch(inbox, deliver, out, catch_up_with_a_crash):
     job = counting.running_totals(inbox.stream(UNIGRAM), out)
     deliver(UNIGRAM, 1, "a\t1990\t5", "b\t2001\t7")
@@ -89,7 +97,8 @@ def test_a_replayed_batch_adds_to_no_pair_twice(
     job.catch_up()
     deliver(BIGRAM, 2, "a b\t1995\t-5")
     catch_up_with_a_crash(job)
-    assert_same_rows(job.published(), [("eng", 1990, "a", "b", 0, 3), ("eng", 1990, "c", "d", 1, 3)])
+    expected = [("eng", 1990, "a", "b", 0, 3), ("eng", 1990, "c", "d", 1, 3)]
+    assert_same_rows(job.published(), expected)
 
 
 def test_a_pair_may_precede_its_words_leave_the_report_and_return(
@@ -105,7 +114,8 @@ def test_a_pair_may_precede_its_words_leave_the_report_and_return(
     assert_same_rows(job.published().select("w1", "w2"), [("b", "a")])
     deliver(BIGRAM, 3, "a b\t1999\t4")
     catch_up_with_a_crash(job)
-    assert_same_rows(job.published(), [("eng", 1990, 1, "a", "b", 9, brute_force.llr(9, 10, 10, 1000))])
+    score = brute_force.llr(9, 10, 10, 1000)
+    assert_same_rows(job.published(), [("eng", 1990, 1, "a", "b", 9, score)])
 
 
 def test_a_redelivery_is_recognised_after_a_restart_however_late(
