@@ -37,20 +37,7 @@ def factorised_vectors(scores: DataFrame, size: int = 16, tolerance: float = 0.0
     of squares that is still to be gained is estimated below ``tolerance``.
     """
     matrix = _Matrix.of(attracted_pairs(scores).select(*PAIR, F.log(lift()).alias("value")))
-    width = 2 * size
-    basis, gains = matrix.random_start(width), {}
-    for job in range(1, _MAX_JOBS + 1):
-        for _ in range(_PRODUCTS_PER_JOB // 2):
-            basis = matrix.times(matrix.times(basis, width, "w2", "w1"), width, "w1", "w2")
-        stretched = materialize(basis)
-        axes = {corpus: _principal_axes(gram) for corpus, gram in _gram_matrices(stretched, width)}
-        basis = _rotated(stretched, {corpus: axis.whitening for corpus, axis in axes.items()})
-        earlier, gains = gains, {corpus: axis.gain(size) for corpus, axis in axes.items()}
-        progress = [1 - earlier.get(corpus, 0) / gain for corpus, gain in gains.items()]
-        # If the shortfall shrinks no slower than 1 / job^2, it is below job / 2 times this step.
-        if max(progress, default=0) * job / 2 < tolerance:
-            break
-    second = materialize(basis.withColumn("vector", F.slice("vector", 1, size)))
+    second = materialize(_leading_directions(matrix, size, tolerance))
     zeros = F.array_repeat(F.lit(0.0), size)
     return (
         matrix.times(second, size, "w2", "w1")
@@ -65,6 +52,25 @@ def factorised_vectors(scores: DataFrame, size: int = 16, tolerance: float = 0.0
     )
 
 
+def _leading_directions(matrix: _Matrix, size: int, tolerance: float) -> DataFrame:
+    """The first ``size`` right singular vectors. Twice as many are iterated, to converge sooner."""
+    width = 2 * size
+    basis, axes = matrix.random_start(width), {}
+    for job in range(1, _MAX_JOBS + 1):
+        for _ in range(_PRODUCTS_PER_JOB // 2):
+            basis = matrix.times(matrix.times(basis, width, "w2", "w1"), width, "w1", "w2")
+        stretched, earlier = materialize(basis), axes
+        axes = {corpus: _principal_axes(gram) for corpus, gram in _gram_matrices(stretched, width)}
+        basis = _rotated(stretched, {corpus: own.whitening for corpus, own in axes.items()})
+        # The random start is not orthonormal, so the first job's gain says nothing.
+        if job > 2:
+            steps = [1 - earlier[corpus].gain(size) / axes[corpus].gain(size) for corpus in axes]
+            # On flat spectra, the slowest case, about job / 4 times the last step is still to come.
+            if max(steps, default=0) * job / 4 < tolerance:
+                return basis.withColumn("vector", F.slice("vector", 1, size))
+    raise ArithmeticError(f"the word vectors did not come within {tolerance} of the best")
+
+
 @dataclass(frozen=True)
 class _Matrix:
     """One sparse matrix per corpus: its ``cells``, and its ``words`` with their number of cells."""

@@ -46,6 +46,7 @@ DAMAGED_VALUES = [
     *("{} \t1991\t2", " {}\t1991\t2", "{}  w3\t1991\t2"),
     *("\t1992\t4", "  \t1992\t4", " w2\t1992\t6"),
 ]
+VAST_WORDS = {"a": 5, "b": 3, "c": 2, "d": 90}
 VAST_PAIRS = {"ab": 2, "dc": 1, "dd": 85}
 STOP_LINES = {
     "eng": ["the", " of\r", "", None, "\t", "the", "idle", "w7\u00a0", "both"],
@@ -108,10 +109,12 @@ def _edition(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
         ("only/pairs=%", "w1", "w2", 1990, 10),
         *(("", "a", w2, year, 2) for w2 in "ab" for year in (1960, 1970, 1990, 2000)),
     ]
-    for year, billions in ((1985, 3), (1995, 7), (2005, 2)):
-        unit = billions * 10**9
-        words += [("vast", word, year, unit * share) for word, share in zip("abcd", (5, 3, 2, 90))]
-        pairs += [("vast", *pair, year, unit * share + year) for pair, share in VAST_PAIRS.items()]
+    # Products of these counts exceed 64 bits. Rates change from year to year, because at this size
+    # a score of zero would be nothing but rounding noise.
+    for year, billions, percent in ((1985, 3, 100), (1995, 7, 95), (2005, 2, 30)):
+        word_unit, pair_unit = billions * 10**9, billions * percent * 10**7
+        words += [("vast", word, year, word_unit * share) for word, share in VAST_WORDS.items()]
+        pairs += [("vast", *pair, year, pair_unit * share) for pair, share in VAST_PAIRS.items()]
     return words, pairs
 
 
