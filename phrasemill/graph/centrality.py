@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.graph.network import Graph
@@ -23,7 +23,7 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.009) ->
     and Varga, 1961): each step cuts the error to 56% where plain iteration leaves 85%. Ranks are
     scaled to average 1 while iterating.
     """
-    allowed = tolerance / _error_growth(graph.vertices.count(), damping)
+    allowed = _allowed_residual(graph.vertices.count(), damping, tolerance)
     walk = Graph(graph.vertices, _transitions(graph))
     ranks = graph.vertices.selectExpr("id", "1D AS rank", "1D AS previous")
     weights = _chebyshev_weights(damping)
@@ -31,7 +31,7 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.009) ->
         for _ in range(_STEPS_PER_JOB):
             ranks = _step(walk, ranks, damping, next(weights))
         ranks = materialize(ranks)
-        if ranks.where(F.abs("residual") > allowed * F.col("previous")).isEmpty():
+        if ranks.where(F.abs("residual") > allowed).isEmpty():
             sizes = graph.vertices.groupBy(*DECADE).agg(F.count("*").alias("n"))
             return attach_total(graph.vertices.join(ranks, "id"), sizes).selectExpr(
                 *DECADE, "word", "(previous + residual) / n AS centrality"
@@ -39,13 +39,16 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.009) ->
     raise ArithmeticError(f"PageRank did not come within {tolerance} at a damping of {damping}")
 
 
-def _error_growth(vertices: int, damping: float) -> float:
-    """How many times the greatest relative residual a rank's relative error can be.
+def _allowed_residual(vertices: int, damping: float, tolerance: float) -> Column:
+    """Residuals within this bound leave no rank off by more than ``tolerance`` of itself.
 
-    Each step of a walk carries at most the whole rank, and at most ``vertices * damping ** step``.
-    Judging residuals relative to the rank keeps the number of steps independent of a hub's size.
+    It has two parts, each worth half of the tolerance. A residual that is a fraction of the
+    teleport share moves every rank by that fraction. One that is a fraction of the rank itself
+    moves it by that fraction for each step of a walk, until ``vertices * damping ** step`` has
+    faded. The second part keeps the number of steps independent of a hub's size.
     """
-    return math.log((1 - damping) / (vertices + 1), damping) + 1 + 1 / (1 - damping)
+    walk_length = math.log((1 - damping) / (vertices + 1), damping) + 1 + 1 / (1 - damping)
+    return tolerance / 2 * ((1 - damping) + F.col("previous") / walk_length)
 
 
 def _transitions(graph: Graph) -> DataFrame:

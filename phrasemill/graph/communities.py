@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.graph.components import follow_merges, with_component
+from phrasemill.graph.components import follow_merges, with_component, with_summary
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE, attach_total
 from phrasemill.operators.joins import lookup_join
@@ -19,10 +19,12 @@ _NEGLIGIBLE_SHARE = 0.02
 
 
 def word_themes(
-    graph: Graph, resolution: float = 1.0, sweeps: int = 3, levels: int = 5
+    graph: Graph, resolution: float = 1.0, sweeps: int = 3, levels: int = 3
 ) -> DataFrame:
     """Each word's ``theme``, named after its most strongly linked word, and the ``theme_size``.
 
+    ``cohesion`` is the share of the weight of the theme's links that stays within it.
+
     A level moves vertices to the neighbouring community that raises modularity most, for
     ``sweeps`` sweeps, and then merges each community into one vertex. The levels end early once
     next to nothing merges. A higher ``resolution`` gives smaller themes. Every theme is connected.
@@ -36,24 +38,25 @@ def word_themes(
     for depth in range(levels):
         state = level.vertices
         for sweep in range(sweeps):
-            state = materialize(_move_vertices(level, state, resolution, depth * sweeps + sweep))
+            state = materialize(_move_vertices(level, state, resolution, upward=sweep % 2 == 0))
         merges.append(state.select("id", "label"))
         before, after = state.agg(F.count("*"), F.count_distinct("label")).first()
         if depth + 1 == levels or after >= (1 - _NEGLIGIBLE_SHARE) * before:
             break
         level = _merge_communities(level, state)
-    return _name_themes(with_component(graph.vertices, _inside(graph, follow_merges(merges))))
+    return _describe_themes(_inside(graph, follow_merges(merges)))
 
 
-def _move_vertices(graph: Graph, state: DataFrame, resolution: float, seed: int) -> DataFrame:
-    """One sweep, in which all vertices choose at once.
+def _move_vertices(graph: Graph, state: DataFrame, resolution: float, upward: bool) -> DataFrame:
+    """One sweep, in which all vertices choose their ``label`` at once.
 
-    A vertex may only move to a community with a lower hash than its own, so that two neighbours
-    cannot swap places for ever. The hash changes from sweep to sweep.
+    In a sweep all moves lead to heavier communities, or else all to lighter ones, so that two
+    neighbours cannot swap places.
     """
     communities = state.groupBy("label").agg(
         F.sum("degree").alias("load"), F.sum("strength").alias("volume")
     )
+    # A vertex's own community is always on offer, even if no neighbour is in it.
     ties = (
         graph.send(state.select("id", "label"))
         .select("id", "label", "weight")
@@ -61,13 +64,17 @@ def _move_vertices(graph: Graph, state: DataFrame, resolution: float, seed: int)
         .groupBy("id", "label")
         .agg(F.sum("weight").alias("tie"))
     )
-    volumes, load = communities.select("label", "volume"), communities.select("label", "load")
-    priced = lookup_join(ties, volumes, ["label"], ["id"], load)
-    others = "volume - if(label = own, strength, 0)"
-    choice = f"struct(tie - {resolution}D * strength * ({others}) / n, label = own, label)"
+
+    def with_volume(rows: DataFrame) -> DataFrame:
+        volumes, load = communities.select("label", "volume"), communities.select("label", "load")
+        return lookup_join(rows, volumes, ["label"], ["id"], load)
+
+    own = with_volume(state).withColumnsRenamed({"label": "own", "volume": "own_volume"})
+    by_chance = "double(strength) * (volume - if(label = own, strength, 0)) / n"
+    choice = f"struct(tie - {resolution}D * {by_chance}, label = own, label)"
     return (
-        graph.attach(priced, state.withColumnRenamed("label", "own"), "id", "label")
-        .where(f"xxhash64(label, {seed}) <= xxhash64(own, {seed})")
+        graph.attach(with_volume(ties), own, "id", "label")
+        .where(f"(volume, label) {'>=' if upward else '<='} (own_volume AS volume, own AS label)")
         .groupBy("id", "degree", "strength", "n")
         .agg(F.expr(f"max({choice}).label AS label"))
     )
@@ -87,17 +94,16 @@ def _merge_communities(graph: Graph, state: DataFrame) -> Graph:
 
 def _inside(graph: Graph, labels: DataFrame) -> Graph:
     """The graph of the links within communities, whose components are their connected parts."""
-    half = graph.attach(graph.links, labels.toDF("id", "src_label"), "src")
-    both = graph.attach(half, labels.toDF("id", "dst_label"), "dst")
-    inside = both.where("src_label = dst_label").select("src", "dst")
-    return Graph(graph.vertices, materialize(inside))
-
-
-def _name_themes(members: DataFrame) -> DataFrame:
-    themes = materialize(
-        members.groupBy("label").agg(
-            F.expr("min(struct(-strength, word)).word AS theme"), F.count("*").alias("theme_size")
-        )
+    links = graph.with_ends(labels, "label").where("src_label = dst_label")
+    return Graph(graph.vertices, materialize(links.select(*graph.links.columns)))
+
+
+def _describe_themes(inside: Graph) -> DataFrame:
+    members = with_component(inside)
+    kept = inside.links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("kept"))
+    return with_summary(
+        members.join(kept, "id", "left"),
+        theme=F.expr("min(struct(-strength, word)).word"),
+        theme_size=F.count("*"),
+        cohesion=F.expr("coalesce(sum(kept), 0) / sum(strength)"),
     )
-    named = lookup_join(members, themes, ["label"], ["id"], themes.drop("theme"))
-    return named.select(*DECADE, "word", "theme", "theme_size")

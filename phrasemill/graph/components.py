@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.graph.network import Graph
@@ -13,24 +13,26 @@ from phrasemill.runtime.scratch import materialize
 
 def word_families(graph: Graph) -> DataFrame:
     """For each word, the smallest word that any path joins it to, and the size of that family."""
-    members = with_component(graph.vertices, graph)
-    families = materialize(
-        members.groupBy("label").agg(
-            F.min("word").alias("family"), F.count("*").alias("family_size")
-        )
-    )
-    named = lookup_join(members, families, ["label"], ["id"], families.drop("family"))
-    return named.select(*DECADE, "word", "family", "family_size")
+    return with_summary(with_component(graph), family=F.min("word"), family_size=F.count("*"))
 
 
-def with_component(vertices: DataFrame, graph: Graph) -> DataFrame:
-    """Store ``vertices`` with a ``label``: the id of one vertex of the same component of ``graph``.
+def with_summary(members: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each word beside ``aggregates`` over the words of its ``label``, which may be nearly all."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    groups = materialize(members.groupBy("label").agg(F.count("*").alias("load"), *named))
+    joined = lookup_join(members, groups, ["label"], ["id"], groups.select("label", "load"))
+    return joined.select(*DECADE, "word", *aggregates)
+
+
+def with_component(graph: Graph) -> DataFrame:
+    """Store the vertices with a ``label``: the id of one vertex of the same component.
 
     In each pass every vertex takes the label of the vertex with the lowest hash within two hops,
     and equal labels are merged. That shrinks any graph by a constant factor, even a long chain, so
     the number of passes is logarithmic and the whole costs little more than the first.
     """
-    merges = []
+    vertices, merges = graph.vertices, []
+    graph = Graph(vertices, graph.links.select("src", "dst"))
     while not graph.links.isEmpty():
         labels = materialize(_nearby_lowest(graph, seed=len(merges)))
         merges.append(labels.select("id", "label"))
@@ -57,7 +59,7 @@ def follow_merges(merges: list[DataFrame]) -> DataFrame:
 
 
 def _nearby_lowest(graph: Graph, seed: int) -> DataFrame:
-    def lowest(column: str):
+    def lowest(column: str) -> Column:
         return F.min_by(column, F.xxhash64(column, F.lit(seed))).alias("label")
 
     closed = graph.links.selectExpr("src AS id", "explode(array(src, dst)) AS near")

@@ -21,8 +21,7 @@ def triangle_counts(graph: Graph) -> DataFrame:
     common target of the ends of one edge. Open paths are never listed.
     """
     degrees = graph.vertices.select("id", "degree")
-    half = graph.attach(graph.links, degrees.toDF("id", "src_degree"), "src")
-    upward = graph.attach(half, degrees.toDF("id", "dst_degree"), "dst").where(
+    upward = graph.with_ends(degrees, "degree").where(
         "src_degree < dst_degree OR src_degree = dst_degree AND src < dst"
     )
     targets = materialize(upward.groupBy("src").agg(F.collect_list("dst").alias("targets")))

@@ -44,12 +44,17 @@ class Graph:
         """Deliver each vertex's row of ``state`` to its neighbours; ``id`` is then the receiver."""
         return self.attach(self.links, state).withColumnRenamed("dst", "id")
 
+    def with_ends(self, state: DataFrame, name: str) -> DataFrame:
+        """The links with the column ``name`` of ``state`` twice, after ``src_`` and ``dst_``."""
+        links = self.links
+        for end in ("src", "dst"):
+            links = self.attach(links, state.selectExpr("id", f"{name} AS {end}_{name}"), end)
+        return links
+
     def relabelled_links(self, labels: DataFrame) -> DataFrame:
         """The links with both ends replaced by the ``label`` that ``labels`` gives their ``id``."""
-        rest = [name for name in self.links.columns if name not in ("src", "dst")]
-        half = self.attach(self.links, labels.selectExpr("id", "label AS src_label"), "src")
-        both = self.attach(half, labels.selectExpr("id", "label AS dst_label"), "dst")
-        return both.selectExpr("src_label AS src", "dst_label AS dst", *rest)
+        labelled = self.with_ends(labels, "label").drop("src", "dst")
+        return labelled.withColumnsRenamed({"src_label": "src", "dst_label": "dst"})
 
     @cached_property
     def _is_small(self) -> bool:

@@ -168,10 +168,12 @@ def test_themes_find_cliques_are_connected_and_rival_greedy_merging(graph):
     assert [[word for (word,) in words] for words in in_ring.values()] == CLIQUES
     for (_, decade), own in GRAPHS.items():
         theme = themes[decade]
-        inside = {a: {b: 1 for b in own[a] if theme[a] == theme[b]} for a in own}
-        sizes = {name: size for _, name, size in members["eng", decade]}
-        assert sizes == Counter(theme.values())
-        assert sizes == {name: len(distances(inside, name)) for name in sizes}
+        inside = {a: {b: own[a][b] for b in own[a] if theme[a] == theme[b]} for a in own}
+        for name, size, cohesion in {row[1:] for row in members["eng", decade]}:
+            words = distances(inside, name)
+            kept, whole = (sum(sum(links[a].values()) for a in words) for links in (inside, own))
+            assert size == len(words) == Counter(theme.values())[name]
+            assert cohesion == pytest.approx(kept / whole)
     for decade in (CHAIN, RANDOM):
         own = GRAPHS["eng", decade]
         assert modularity(own, themes[decade]) > 0.95 * modularity(own, greedy_themes(own))
