@@ -122,7 +122,11 @@ def risers_and_faders(
     return top_k(moved, ["trend", *DECADE], [*steepest, "w1", "w2"], k).selectExpr(
         *DECADE,
         "if(trend > 0, 'rising', 'fading') AS direction",
-        *("rank", "w1", "w2", "count_before", "count_now"),
+        "rank",
+        "w1",
+        "w2",
+        "count_before",
+        "count_now",
         "((count_now + 1) / n) / ((count_before + 1) / n_before) AS growth",
     )
 

@@ -6,6 +6,8 @@ bounded by the calendar however many rows it came in.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from phrasemill.functions.arithmetic import (
     six_decimals,
 )
 from phrasemill.functions.association import log_likelihood_ratio
-from phrasemill.operators.counts import CORPUS, PAIR, YEAR, decade_totals, pair_counts
+from phrasemill.operators.counts import CORPUS, PAIR, YEAR, decade_totals
 from phrasemill.operators.joins import broadcast_if_small, for_repeated_use
 
 # Words come first, because sorts compare a prefix of the first column before all else.
@@ -57,7 +59,8 @@ def frequency_series(words: DataFrame, pairs: DataFrame, reach: int = 3) -> Data
         .withColumn("nearby", F.sum("matches").over(_by_year(_BY_PAIR).rangeBetween(-reach, reach)))
         .selectExpr(
             *PAIR,
-            *("year", "matches"),
+            "year",
+            "matches",
             "1E6 * matches / n AS per_million",
             "1E6 * nearby / nearby_n AS smoothed",
         )
@@ -97,13 +100,17 @@ def monotonic_trends(words: DataFrame, pairs: DataFrame, min_years: int = 10) ->
     Years without the pair are not filled in. They tie with one another and lose to every year with
     it, so such a year gains one for each empty year before it and loses one for each after it.
     """
-    against_empty_years = """aggregate(
-        transform(used, (year, i) -> 2 * bigint(year.place - i) - (all_years - size(used))),
-        0L, (s, term) -> s + term)"""
-    among_used_years = """aggregate(
-        transform(rates, (later, i) -> aggregate(
-            slice(rates, 1, i), 0D, (s, earlier) -> s + signum(later - earlier))),
-        0L, (s, term) -> s + bigint(term))"""
+
+    @F.pandas_udf("bigint")
+    def mann_kendall(places: pd.Series, rates: pd.Series, all_years: pd.Series) -> pd.Series:
+        def of_pair(place: np.ndarray, rate: np.ndarray, years: int) -> int:
+            empty_before = place - np.arange(len(place))
+            empty_after = years - len(place) - empty_before
+            among_used = np.tril(np.sign(rate[:, None] - rate))
+            return int(among_used.sum() + empty_before.sum() - empty_after.sum())
+
+        return pd.Series(map(of_pair, places, rates, all_years), dtype="int64")
+
     return (
         _yearly(pairs)
         .where("matches > 0")
@@ -111,8 +118,7 @@ def monotonic_trends(words: DataFrame, pairs: DataFrame, min_years: int = 10) ->
         .groupBy(*_BY_PAIR, "all_years")
         .agg(F.expr("sort_array(collect_list(struct(place, matches / n AS rate))) AS used"))
         .where(F.size("used") >= min_years)
-        .withColumn("rates", F.col("used.rate"))
-        .withColumn("s", F.expr(f"{against_empty_years} + {among_used_years}"))
+        .withColumn("s", mann_kendall("used.place", "used.rate", "all_years"))
         .selectExpr(
             *PAIR,
             "size(used) AS active_years",
@@ -148,7 +154,9 @@ def burst_years(
         .where(cross_difference("matches", "baseline_n", required, "n") >= 0)
         .selectExpr(
             *PAIR,
-            *("year", "matches", "baseline_matches"),
+            "year",
+            "matches",
+            "baseline_matches",
             "(matches / n) / ((baseline_matches + 1) / baseline_n) AS ratio",
         )
     )
@@ -201,7 +209,19 @@ def change_points(words: DataFrame, pairs: DataFrame, min_total: int = 50) -> Da
 
 
 def _yearly(pairs: DataFrame) -> DataFrame:
-    return pair_counts(pairs, YEAR).withColumnRenamed("c12", "matches")
+    """Each pair's ``matches`` by year, with all years of a pair in one task.
+
+    Ten years cross the network as one row, so that the words are not sent again for each of them.
+    """
+    sums = (f"sum(match_count) FILTER (WHERE pmod(year, 10) = {digit})" for digit in range(10))
+    return (
+        pairs.groupBy(*PAIR, F.expr("bigint(year) - pmod(year, 10) AS first_year"))
+        .agg(F.array(*map(F.expr, sums)).alias("sums"))
+        .repartition(*_BY_PAIR)
+        .selectExpr("*", "posexplode(sums) AS (digit, matches)")
+        .where("matches IS NOT NULL")
+        .selectExpr(*PAIR, "int(first_year + digit) AS year", "matches")
+    )
 
 
 def _by_year(group: list[str]) -> WindowSpec:

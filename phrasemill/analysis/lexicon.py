@@ -89,7 +89,9 @@ def successor_diversity(pairs: DataFrame) -> DataFrame:
         )
         .selectExpr(
             *DECADE,
-            *("word", "successors", "total"),
+            "word",
+            "successors",
+            "total",
             "if(successors = 1, 0D, log2(total) - weighted_bits / total) AS entropy",
             "top_successor",
         )

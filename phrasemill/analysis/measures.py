@@ -41,7 +41,10 @@ def contingency_tables(scores: DataFrame) -> DataFrame:
     """Each pair's four counts, the other cells of its two-by-two table and its expected count."""
     return scores.selectExpr(
         *DECADE_PAIR,
-        *("c12", "c1", "c2", "n"),
+        "c12",
+        "c1",
+        "c2",
+        "n",
         "c1 - c12 AS first_only",
         "c2 - c12 AS second_only",
         "(n - c1) - (c2 - c12) AS neither",

@@ -37,7 +37,9 @@ def vocabulary_estimates(sketches: DataFrame) -> DataFrame:
     """From ``vocabulary_sketches``, the different items in each decade and up to it."""
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("corpus", "kind").orderBy("decade"))
     return sketches.select(
-        *("corpus", "kind", "decade"),
+        "corpus",
+        "kind",
+        "decade",
         F.hll_sketch_estimate("sketch").alias("distinct_items"),
         F.hll_sketch_estimate(so_far).alias("distinct_so_far"),
     )
@@ -115,10 +117,10 @@ class CountMinSketch:
 
     Spark's own sketch cannot take weights. A corpus has at most ``depth * width`` cells. An
     estimate is never too low. It is too high by more than a share e of the corpus's total with a
-    chance below ``(1 / (e * width)) ** depth``: by default 0.03% for e = 1/100,000.
+    chance below ``(1 / (e * width)) ** depth``: by default 0.14% for e = 1/100,000.
     """
 
-    depth: int = 5
+    depth: int = 4
     width: int = 2**19
 
     def build(self, pairs: DataFrame) -> DataFrame:

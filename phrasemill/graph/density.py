@@ -37,7 +37,9 @@ def triangle_counts(graph: Graph) -> DataFrame:
         .fillna(0, "triangles")
         .selectExpr(
             *DECADE,
-            *("word", "degree", "triangles"),
+            "word",
+            "degree",
+            "triangles",
             "if(degree > 1, 2 * triangles / (degree * (degree - 1)), 0D) AS clustering",
         )
     )

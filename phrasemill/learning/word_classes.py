@@ -86,7 +86,12 @@ def with_patterns(report: DataFrame, classes: DataFrame) -> DataFrame:
         report = report.join(named, [word, "corpus"], "left")
     return report.selectExpr(
         *DECADE,
-        *("rank", "w1", "w2", "llr", "first_class", "second_class"),
+        "rank",
+        "w1",
+        "w2",
+        "llr",
+        "first_class",
+        "second_class",
         "concat(first, ' ', second) AS pattern",
     )
 

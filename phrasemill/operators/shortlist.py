@@ -27,8 +27,8 @@ from phrasemill.operators.scoring import REPORT_SIZE, score_llr, top_per_decade
 from phrasemill.operators.stopwords import flag_listed_words
 from phrasemill.runtime.scratch import materialize
 
-# For a list of k, a pair is frequent above one in 3,000 k tokens and a word is common above one in
-# 100 k. These shares decide only how much work is saved, never the result.
+# For a list of k, a pair is frequent above one in 3000 * k tokens, and a word is common above one
+# in 100 * k. These shares decide only how much work is saved, never the result.
 FREQUENT_PAIR_ONE_IN = 3000
 COMMON_WORD_ONE_IN = 100
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,8 @@ SQL_DEFAULTS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_changing_settings = RLock()
+
 
 def create_session(
     app_name: str = "phrasemill",
@@ -45,7 +48,7 @@ def create_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in _unset(spark, SQL_DEFAULTS).items():
+    for key, value in left_unset(spark, SQL_DEFAULTS).items():
         spark.conf.set(key, value)
     return spark
 
@@ -59,17 +62,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def left_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` on which the session has no word of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``defaults`` that the session leaves unset."""
-    added = _unset(spark, defaults)
-    for key, value in added.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block. Such blocks of two threads take turns."""
+    with _changing_settings:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
@@ -81,7 +93,3 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
     return [future.result() for future in futures]
-
-
-def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -12,7 +12,7 @@ from phrasemill.operators.records import parse_pairs, parse_words
 from phrasemill.operators.stopwords import drop_stop_bigrams
 from phrasemill.runtime.scratch import materialize
 from phrasemill.sources.versioned import KeyedTable, VersionedTable
-from phrasemill.streaming.jobs import StreamingJob, aggregate_into, for_each_batch
+from phrasemill.streaming.jobs import StreamingJob, aggregate_into, for_each_batch, state_per_word
 
 _WORD_YEAR = [*YEAR, "word"]
 
@@ -45,7 +45,7 @@ def count_alerts(unigram_records: DataFrame, bigram_records: DataFrame, out: str
             checked_sum("alone").alias("word_count"),
         )
     )
-    return aggregate_into(table, sums, out, "update", raise_and_withdraw)
+    return aggregate_into(table, sums, out, state_per_word(spark), raise_and_withdraw)
 
 
 def new_pairs(
@@ -64,5 +64,5 @@ def new_pairs(
         table.append(batch.distinct().join(known.union(table.read()), PAIR, "left_anti"), label)
 
     used = drop_stop_bigrams(parse_pairs(bigram_records), stop).where("match_count > 0")
-    writer = for_each_batch(used.select(*PAIR), out, "append", announce)
+    writer = for_each_batch(used.select(*PAIR), out, announce)
     return StreamingJob(spark, [writer], table.read)

@@ -11,21 +11,27 @@ from phrasemill.operators.records import parse_pairs, parse_words
 from phrasemill.operators.scoring import REPORT_SIZE
 from phrasemill.operators.stopwords import drop_stop_bigrams
 from phrasemill.plans.refresh import ReportStore
-from phrasemill.sources.versioned import KeyedTable, VersionedTable
-from phrasemill.streaming.jobs import StreamingJob, aggregate_into, for_each_batch
+from phrasemill.sources.versioned import KeyedTable
+from phrasemill.streaming.jobs import (
+    StreamingJob,
+    aggregate_into,
+    for_each_batch,
+    state_per_period,
+    state_per_word,
+)
 
 
 def running_totals(unigram_records: DataFrame, out: str) -> StreamingJob:
     """Publish the size of every decade in ``out/totals`` after each batch."""
     spark = unigram_records.sparkSession
     schema = "corpus string, decade int, n bigint, records bigint"
-    table = VersionedTable(spark, f"{out}/totals", schema)
+    table = KeyedTable(spark, f"{out}/totals", schema, DECADE)
     totals = (
         with_decade(parse_words(unigram_records))
         .groupBy(*DECADE)
         .agg(checked_sum("match_count").alias("n"), F.count("*").alias("records"))
     )
-    return aggregate_into(table, totals, out, "complete", table.replace)
+    return aggregate_into(table, totals, out, state_per_period())
 
 
 def running_pair_counts(bigram_records: DataFrame, stop: DataFrame, out: str) -> StreamingJob:
@@ -38,7 +44,7 @@ def running_pair_counts(bigram_records: DataFrame, stop: DataFrame, out: str) ->
     table = KeyedTable(spark, f"{out}/pair_counts", schema, DECADE_PAIR)
     pairs = drop_stop_bigrams(parse_pairs(bigram_records), stop)
     counts = pair_counts(pairs, last_delivery=F.max("delivery"))
-    return aggregate_into(table, counts, out, "update", table.upsert)
+    return aggregate_into(table, counts, out, state_per_word(spark))
 
 
 def running_report(
@@ -50,5 +56,5 @@ def running_report(
     its words, or leave the report and return.
     """
     store = ReportStore(records.sparkSession, out, stop, k)
-    writer = for_each_batch(records, out, "append", store.apply)
+    writer = for_each_batch(records, out, store.apply)
     return StreamingJob(store.spark, [writer], lambda: store.report.read().drop("refreshed_by"))

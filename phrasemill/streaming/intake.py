@@ -11,7 +11,7 @@ from phrasemill.operators.joins import partition_filter
 from phrasemill.operators.records import inspect_records
 from phrasemill.runtime import filesystem
 from phrasemill.sources.versioned import KeyedTable, VersionedTable
-from phrasemill.streaming.jobs import StreamingJob, aggregate_into, for_each_batch
+from phrasemill.streaming.jobs import StreamingJob, aggregate_into, for_each_batch, state_per_period
 
 _ORIGIN = ["kind", "corpus", "delivery"]
 _IDENTITY = ["corpus", "record_key", "counted_at", "value"]
@@ -68,7 +68,7 @@ def drop_redeliveries(records: DataFrame, out: str) -> StreamingJob:
         table.append(batch.distinct().alias("batch").join(seen, same, "left_anti"), label)
 
     dated = records.select(*_IDENTITY, F.col("counted_at").cast("date").alias("day"))
-    writer = for_each_batch(dated, out, "append", append_unseen)
+    writer = for_each_batch(dated, out, append_unseen)
     return StreamingJob(spark, [writer], lambda: table.read().select(*_IDENTITY))
 
 
@@ -93,4 +93,4 @@ def feed_health(records: DataFrame, out: str) -> StreamingJob:
         )
         .withColumn("hour_start", F.col("window.start"))
     )
-    return aggregate_into(table, hours, out, "update", table.upsert)
+    return aggregate_into(table, hours, out, state_per_period())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from phrasemill.runtime import filesystem
 from phrasemill.runtime.frames import union_all
 from phrasemill.runtime.scratch import temporary_tables
-from phrasemill.runtime.session import default_settings, is_local, side_by_side
+from phrasemill.runtime.session import (
+    changed_settings,
+    is_local,
+    left_unset,
+    shuffle_partitions,
+    side_by_side,
+)
 from phrasemill.sources.tables import RECORD_SCHEMA
-from phrasemill.sources.versioned import VersionedTable
+from phrasemill.sources.versioned import KeyedTable
 
-# State that grows with the vocabulary must be able to leave the heap.
-_STATE_DEFAULTS = {
+BatchWriter = Callable[[DataFrame, str], None]
+
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,6 +35,22 @@ _STATE_DEFAULTS = {
 }
 
 
+def state_per_period() -> dict[str, int]:
+    """Settings for state with one row per decade or hour.
+
+    Every partition of the state is a store with files of its own, used or not.
+    """
+    return {"spark.sql.shuffle.partitions": 2}
+
+
+def state_per_word(spark: SparkSession) -> dict[str, str | int]:
+    """Settings for state that grows with the vocabulary, and so must be able to leave the heap."""
+    partitions = shuffle_partitions(spark)
+    if is_local(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    return {**left_unset(spark, _STATE_ON_DISK), "spark.sql.shuffle.partitions": partitions}
+
+
 @dataclass(frozen=True)
 class StreamingJob:
     """Streams that belong together, and a way to read what they have ``published`` so far."""
@@ -35,15 +58,11 @@ class StreamingJob:
     spark: SparkSession
     writers: Sequence[DataStreamWriter]
     published: Callable[[], DataFrame]
+    settings: Mapping[str, str | int] = field(default_factory=dict)
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the streams with a trigger such as ``processingTime="10 minutes"``."""
-        defaults = dict(_STATE_DEFAULTS)
-        if is_local(self.spark):
-            # Every partition of the state is a store with files of its own, used or not.
-            cores = self.spark.sparkContext.defaultParallelism
-            defaults["spark.sql.shuffle.partitions"] = str(cores)
-        with default_settings(self.spark, defaults):
+        with changed_settings(self.spark, self.settings):
             return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def catch_up(self) -> None:
@@ -57,9 +76,7 @@ class StreamingJob:
                 query.stop()
 
 
-def for_each_batch(
-    stream: DataFrame, out: str, mode: str, write: Callable[[DataFrame, str], None]
-) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, out: str, write: BatchWriter) -> DataStreamWriter:
     """A writer that calls ``write(rows, label)``; a replayed batch comes with the same label."""
 
     def write_batch(rows: DataFrame, number: int) -> None:
@@ -67,26 +84,27 @@ def for_each_batch(
             write(rows, f"batch-{number}")
 
     writer = stream.writeStream.option("checkpointLocation", f"{out}/progress")
-    return writer.outputMode(mode).foreachBatch(write_batch)
+    return writer.foreachBatch(write_batch)
 
 
 def aggregate_into(
-    table: VersionedTable,
+    table: KeyedTable,
     sums: DataFrame,
     out: str,
-    mode: str,
-    write: Callable[[DataFrame, str], None],
+    state: Mapping[str, str | int],
+    write: BatchWriter | None = None,
 ) -> StreamingJob:
-    """A job that keeps ``table`` in step with the streaming aggregation ``sums``."""
+    """A job that upserts the changed rows of the aggregation ``sums``, or has ``write`` do so."""
 
-    def write_batch(rows: DataFrame, label: str) -> None:
+    def write_batch(changed: DataFrame, label: str) -> None:
         if table.has(label):
             # The job stopped between table and checkpoint. Only running the batch saves its state.
-            rows.write.format("noop").mode("append").save()
+            changed.write.format("noop").mode("append").save()
         else:
-            write(rows, label)
+            (write or table.upsert)(changed, label)
 
-    return StreamingJob(table.spark, [for_each_batch(sums, out, mode, write_batch)], table.read)
+    writer = for_each_batch(sums, out, write_batch).outputMode("update")
+    return StreamingJob(table.spark, [writer], table.read, state)
 
 
 @dataclass(frozen=True)

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.runtime.frames import literal_table
-from phrasemill.runtime.session import create_session
+from phrasemill.runtime.session import changed_settings, create_session
 from phrasemill.sources.sequence_files import DEFLATE, write_ngram_records
 from phrasemill.sources.stop_lists import stopwords_of
 from tests import corpora
@@ -32,18 +33,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def setting(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(changed_settings(spark, {key: value}))
 
 
 @pytest.fixture

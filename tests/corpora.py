@@ -106,7 +106,7 @@ def _edition(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
         *(("eng", "ghost", "w1", 1990, 3), ("eng", "ghost", "ghost", 1990, 3)),
         *(("eng", "w1", "undone", 1990, 3), ("eng", "w30", "w31", 1995, -40)),
         *(("eng", "scarce", "w1", 1990, 9), ("eng", "w1", "scarce", 1990, 9)),
-        ("only/pairs=%", "w1", "w2", 1990, 10),
+        ("only/pairs=%ב", "w1", "w2", 1990, 10),
         *(("", "a", w2, year, 2) for w2 in "ab" for year in (1960, 1970, 1990, 2000)),
     ]
     # Products of these counts exceed 64 bits. Rates change from year to year, because at this size
