@@ -13,7 +13,7 @@ SENTENCE_MARKS = (".", ",", "!", "?", ";", ":")
 
 _TOKEN = rf"[\p{{L}}\p{{N}}]+|[{''.join(SENTENCE_MARKS)}]"
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_BLANKS_AND_CONTROLS = "".join(map(chr, range(0x21)))
+_PADDING = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -33,7 +33,7 @@ def strict_integer(text: ColumnOrName, sql_type: str) -> Column:
 
 def trim_controls(text: ColumnOrName) -> Column:
     """Remove characters up to U+0020 from both ends; a no-break space stays."""
-    return F.btrim(text, F.lit(_BLANKS_AND_CONTROLS))
+    return F.regexp_replace(text, _PADDING, "")
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

@@ -35,10 +35,9 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_SUMMARY_BYTES) ->
     Spark takes a summary of a huge table, such as one total per decade, to be huge too, and would
     shuffle the other side on those few keys. Such a table is stored here and measured.
     """
-    if fits_broadcast(table):
-        return F.broadcast(table)
-    stored = materialize(table)
-    return F.broadcast(stored) if estimated_bytes(stored) <= max_bytes else stored
+    if estimated_bytes(table) > max_bytes:
+        table = materialize(table)
+    return F.broadcast(table) if estimated_bytes(table) <= max_bytes else table
 
 
 def for_repeated_use(table: DataFrame) -> DataFrame:
@@ -120,10 +119,13 @@ def _busiest_keys(load: DataFrame, on: list[str]) -> DataFrame:
     with more than 1/slots of the load from one key, and the keys beyond the list need only one.
     """
     slots = min(max(4 * shuffle_partitions(load.sparkSession), _MIN_SALT_SLOTS), _MAX_SALT_SLOTS)
-    heaviest = load.toDF(*on, "_load").orderBy(F.desc("_load"), *on).limit(slots)
-    in_order = F.sort_array(F.collect_list(F.struct("_load", *on)), asc=False)
+    # Neutral names let Spark see that a join on w1 and one on w2 can share their salted side.
+    key = [f"key{at}" for at in range(len(on))]
+    heaviest = load.toDF(*key, "load").orderBy(F.desc("load"), *key).limit(slots)
+    in_order = F.sort_array(F.collect_list(F.struct("load", *key)), asc=False)
     return (
-        heaviest.agg(in_order.alias("keys"))
-        .select(F.posexplode("keys").alias("place", "key"))
-        .selectExpr(*(f"key.{name}" for name in on), f"int({slots} / (place + 1)) AS _tasks")
+        heaviest.agg(in_order.alias("busy"))
+        .selectExpr("posexplode(busy) AS (place, entry)")
+        .selectExpr(*(f"entry.{name}" for name in key), f"int({slots} / (place + 1))")
+        .toDF(*on, "_tasks")
     )

@@ -42,7 +42,8 @@ def test_a_hot_key_is_dealt_evenly_and_no_row_is_lost(spark, skewed, setting, at
 
 def test_only_a_table_measured_as_small_is_broadcast(spark, skewed, at_scale, capsys):
     for keys, is_broadcast in ((10, True), (100_000, False)):
-        lookup = broadcast_if_small(spark.range(keys).toDF("key"), max_bytes=50_000)
+        summary = spark.range(100_000).selectExpr(f"id % {keys} AS key").distinct()
+        lookup = broadcast_if_small(summary, max_bytes=50_000)
         skewed.join(lookup, "key").explain()
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
         assert lookup.count() == keys
