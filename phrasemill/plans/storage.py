@@ -56,9 +56,8 @@ def export_counts(
         format_records(pairs),
     )
     set_aside = formatted.where("reason IS NOT NULL").drop("value")
-    records = formatted.where("reason IS NULL").withColumn(
-        "record_key", F.monotonically_increasing_id()
-    )
+    # Readers ignore keys. A running number would keep the choice of corpus from reaching the scan.
+    records = formatted.where("reason IS NULL").withColumn("record_key", F.col("year"))
     corpora, _ = side_by_side(
         words.sparkSession,
         [

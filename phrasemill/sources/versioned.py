@@ -12,11 +12,12 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phrasemill.functions.arithmetic import checked_sum
+from phrasemill.operators.ordering import top_k
 from phrasemill.runtime import filesystem
 from phrasemill.runtime.frames import literal_table
 
@@ -141,11 +142,10 @@ class KeyedTable(VersionedTable):
     def read(self) -> DataFrame:
         """The oldest version is usually most of the table, so only the later ones are sorted."""
         versions = self._current()
-        rows, changes = self._scan(versions[:1]), self._scan(versions[1:])
-        if len(versions) > 2:
-            newest_first = Window.partitionBy(*reversed(self.key)).orderBy(F.desc("version"))
-            changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        if len(versions) > 1:
-            unchanged = rows.join(self._scan(versions[1:]), self.key, "left_anti")
-            rows = unchanged.unionByName(changes.drop("age"))
+        rows = self._scan(versions[:1])
+        if later := versions[1:]:
+            changes = newest = self._scan(later)
+            if len(later) > 1:
+                newest = top_k(changes, self.key, [F.desc("version")], 1, "_age").drop("_age")
+            rows = rows.join(changes, self.key, "left_anti").unionByName(newest)
         return rows.where("removed IS NULL").select(*self.columns)

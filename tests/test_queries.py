@@ -1,5 +1,7 @@
 """Every ready-made query, against its SQL statement and on corpora without rows."""
 
+from pathlib import Path
+
 import pytest
 
 from phrasemill.queries import catalogue
@@ -37,4 +39,5 @@ def test_empty_tables_give_an_empty_result(spark, empty, name):
 
 def test_every_statement_belongs_to_a_query_and_every_query_is_described():
     assert set(stated_queries()) <= set(QUERIES)
-    assert all(query.__doc__ for query in QUERIES.values())
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert all(query.__doc__ and f"`{name}`" in guide for name, query in QUERIES.items())

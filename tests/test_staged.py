@@ -136,6 +136,23 @@ def test_the_four_commands_chain_into_the_report(spark, tiny_files, tmp_path):
     assert main(["report", scores, report]) == 1
 
 
+def test_whole_runs_from_the_command_line(spark, tiny_files, tmp_path, capsys):
+    assert main(["launch", str(tmp_path), "--corpus", "tiny", *tiny_files]) == 0
+    _, out = capsys.readouterr().out.split()
+    assert_is_tiny_report(read_report(spark, f"{out}/step4_final"))
+    assert main(["resume", *tiny_files, out]) == 0
+    assert main(["resume", *tiny_files, out, "--top", "5"]) == 1
+    assert main(["run", *tiny_files, out]) == 1
+    assert "already exists" in capsys.readouterr().err
+
+
+def test_running_text_from_the_command_line(spark, table, tmp_path):
+    texts = table("year int, text string", [(1995, "the red wine and the red wine, or red meat")])
+    texts.write.parquet(f"{tmp_path}/texts")
+    assert main(["documents", f"{tmp_path}/texts", f"{tmp_path}/out", "--top", "1"]) == 0
+    assert [line.split("\t")[:2] for line in lines_of(tmp_path / "out")] == [["1990", "red wine"]]
+
+
 def test_a_query_is_listed_and_run_by_name(spark, awkward, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "load_stop_words: Every word on a stop list" in capsys.readouterr().out

@@ -1,13 +1,15 @@
 """Tables that are updated: repeats change nothing, and a half-done change is never seen."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from phrasemill.plans import launch
 from phrasemill.plans.refresh import ReportStore
-from phrasemill.plans.storage import EditionStore, RecordStore
-from phrasemill.queries.inputs import raw_records
+from phrasemill.plans.storage import EditionStore, RecordStore, export_counts
+from phrasemill.queries.inputs import raw_records, stored_edition
 from phrasemill.queries.storage import export_ngram_files, ingest_ngram_records
 from phrasemill.runtime import scratch
 from phrasemill.sources import versioned
@@ -64,6 +66,16 @@ def test_exported_and_set_aside_rows_add_up_to_the_input(spark, awkward, tmp_pat
     assert set_aside > 0 and [(exported + set_aside,)] == select(awkward, all_rows)
 
 
+def test_each_exported_folder_scans_only_its_own_rows(spark, sample, tmp_path, monkeypatch, capsys):
+    written = []
+    monkeypatch.setattr(launch, "write_ngram_records", lambda records, *_: written.append(records))
+    edition = stored_edition(spark, sample)
+    export_counts(edition.words, edition.pairs, f"{tmp_path}/out")
+    written[0].explain("formatted")
+    [filters] = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert "EqualTo(corpus" in filters
+
+
 def test_a_merge_that_failed_can_be_run_again_and_a_repeat_changes_nothing(spark, table, tmp_path):
     def words(**counts):
         rows = [("eng", word, 1990, count) for word, count in counts.items()]
