@@ -77,17 +77,24 @@ def cosine_neighbours(
     """The words of a corpus whose contexts, weighted by log lift, have a cosine of ``min_cosine``.
 
     A tail is a share of a vector's squared length here, and the square of a cosine cannot exceed
-    the product of the two tails.
+    the product of the two tails. Nor can a word put more into the contexts that the other has left
+    than its ``peak`` share in each. That keeps a hub, the costliest word to check, from being
+    proposed to every small word that it meets.
     """
     vectors = _ContextVectors.of(scores, min_contexts, chunk_contexts)
     bound = min_cosine - _ROUNDING_SLACK
-    squares = vectors.entries.selectExpr("context", "id", "position", "weight * weight AS square")
-    tails = with_running_sums(squares, ["id"], {"tail": "square"}).select("context", "id", "tail")
-    probes = materialize(tails.where(F.col("tail") >= bound**2))
+    squares = vectors.entries.withColumn("square", F.expr("weight * weight"))
+    probes = materialize(
+        with_running_sums(squares, ["id"], {"tail": "square"})
+        .where(F.col("tail") >= bound**2)
+        .select("context", "id", "position", "peak", "tail")
+    )
     candidates = _candidates(
         index=probes.where(F.col("tail") >= bound),
         probes=probes,
-        viable=f"id_a <> id_b AND tail_a >= tail_b AND tail_a * tail_b >= {bound**2}D",
+        viable=f"""id_a <> id_b AND tail_a >= tail_b
+                   AND least(tail_a, peak_a * position_b)
+                       * least(tail_b, peak_b * position_a) >= {bound**2}D""",
     )
     product = """element_at(weights_a, int(array_position(contexts_a, context)))
                  * element_at(weights_b, int(array_position(contexts_b, context)))"""
@@ -120,6 +127,7 @@ class _ContextVectors:
             .agg(
                 F.count("*").alias("size"),
                 F.expr("sqrt(sum(weight * weight)) AS length"),
+                F.expr("try_divide(max(weight * weight), sum(weight * weight)) AS peak"),
                 _signature().alias("signature"),
             )
             .where(F.col("size") >= min_contexts)
@@ -135,7 +143,7 @@ class _ContextVectors:
         entries = (
             lookup_join(held, contexts, _CONTEXT, ["id"], contexts.drop("context"))
             .withColumn("weight", F.try_divide("weight", "length"))
-            .select("id", "size", "chunks", "signature", "context", "holders", "weight")
+            .select("id", "size", "chunks", "peak", "signature", "context", "holders", "weight")
         )
         return cls(words, with_position(entries, ["id"], [F.desc("holders"), "context"]))
 

@@ -7,6 +7,7 @@ from itertools import accumulate, combinations
 
 import pytest
 
+from phrasemill.analysis import similarity
 from phrasemill.analysis.similarity import cosine_neighbours, jaccard_neighbours
 from phrasemill.queries.measures import rare_pair_exact_test, significant_pairs
 from tests import brute_force
@@ -50,8 +51,7 @@ def vectors() -> dict[str, dict[str, int]]:
     return words
 
 
-@pytest.fixture
-def scores(table, vectors):
+def scores_of(table, vectors):
     rows = [("eng", word, *context) for word, own in vectors.items() for context in own.items()]
     pairs = table("corpus string, w1 string, w2 string, c12 bigint", rows)
     return pairs.selectExpr("*", "1000L AS c1", "1000L AS c2", "1000000L AS n")
@@ -61,18 +61,18 @@ def comparable_pairs(vectors):
     return combinations(sorted(item for item in vectors.items() if len(item[1]) >= 10), 2)
 
 
-def test_no_pair_above_the_jaccard_threshold_is_missed(scores, vectors):
+def test_no_pair_above_the_jaccard_threshold_is_missed(table, vectors):
     expected = [
         ("eng", a, b, shared, shared / len(x | y))
         for (a, x), (b, y) in comparable_pairs(vectors)
         if Fraction(shared := len(x.keys() & y.keys()), len(x | y)) >= Fraction(2, 5)
     ]
-    found = jaccard_neighbours(scores, chunk_contexts=8).where("word_a LIKE 'w%'")
+    found = jaccard_neighbours(scores_of(table, vectors), chunk_contexts=8)
     assert len(expected) > 100 and any(row[-1] == 0.4 for row in expected)
-    assert_same_rows(found, expected)
+    assert_same_rows(found.where("word_a LIKE 'w%'"), expected)
 
 
-def test_no_pair_above_the_cosine_threshold_is_missed(scores, vectors):
+def test_no_pair_above_the_cosine_threshold_is_missed(table, vectors):
     def dot(x, y):
         return sum(math.log(x[context]) * math.log(y[context]) for context in x.keys() & y.keys())
 
@@ -82,5 +82,21 @@ def test_no_pair_above_the_cosine_threshold_is_missed(scores, vectors):
         if (cosine := dot(x, y) / math.sqrt(dot(x, x) * dot(y, y))) >= 0.5
     ]
     assert len(expected) > 100
-    found = cosine_neighbours(scores, chunk_contexts=8).where("word_a LIKE 'w%'")
-    assert_same_rows(found, expected)
+    found = cosine_neighbours(scores_of(table, vectors), chunk_contexts=8)
+    assert_same_rows(found.where("word_a LIKE 'w%'"), expected)
+
+
+@pytest.mark.parametrize("neighbours", [jaccard_neighbours, cosine_neighbours])
+def test_hubs_propose_no_candidates(table, monkeypatch, neighbours):
+    proposed, propose = [], similarity._candidates
+
+    def watched(**sides):
+        proposed.append(propose(**sides))
+        return proposed[-1]
+
+    monkeypatch.setattr(similarity, "_candidates", watched)
+    small = {f"w{word}": {f"c{word}-{at}": 50 for at in range(12)} for word in range(200)}
+    with_common_context = {word: own | {"everywhere": 50} for word, own in small.items()}
+    hub = {"hub": {context: 50 for own in small.values() for context in own}}
+    neighbours(scores_of(table, with_common_context | hub))
+    assert proposed[0].isEmpty()
