@@ -15,6 +15,8 @@ from phrasemill.operators.scoring import consistent_pairs, strong_pairs
 from phrasemill.plans.collocations import score_pairs
 from phrasemill.runtime.scratch import materialize
 
+_NO_SPREAD = 1e-6
+
 # Logarithms of the four counts span pointwise mutual information and its variants.
 _COUNT_FEATURES = {
     "log_pair": "ln(c12 + 0.5D)",
@@ -102,12 +104,18 @@ def fit_chance(
     Reweighted least squares needs a handful of passes where gradient descent needs dozens.
     Examples that lack one of the two outcomes give their smoothed base rate.
     """
-    total, positive = examples.agg(F.count("*"), F.count_if(outcome)).first()
-    if positive in (0, total):
+    moments = (F.struct(F.avg(name), F.stddev_pop(name)) for name in features)
+    total, positive, *scales = examples.agg(F.count("*"), F.count_if(outcome), *moments).first()
+    # A constant feature, such as the size of an only corpus, would make the equations singular.
+    standardised = [
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in zip(features, scales)
+        if total and spread > _NO_SPREAD
+    ]
+    if positive in (0, total) or not standardised:
         return F.lit((positive + 0.5) / (total + 1))
-    training = examples.select(
-        array_to_vector(F.array(*features)).alias("features"), outcome.cast("double").alias("label")
-    )
-    model = GeneralizedLinearRegression(family="binomial", regParam=ridge, tol=1e-3).fit(training)
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
+    training = examples.select(array_to_vector(F.array(*standardised)), outcome.cast("double"))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=ridge, tol=1e-3)
+    model = regression.fit(training.toDF("features", "label"))
+    terms = (feature * float(weight) for feature, weight in zip(standardised, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

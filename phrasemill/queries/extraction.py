@@ -22,6 +22,7 @@ from phrasemill.sources.stage_files import (
     read_stage,
     write_stage,
 )
+from phrasemill.sources.stop_lists import read_stop_lines
 from phrasemill.sources.tables import read_table
 
 
@@ -36,9 +37,15 @@ def rank_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return rank_by_strength(stored_edition(spark, folder).scores().select(*DECADE_PAIR, "llr"))
 
 
-def load_stop_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Every word on a stop list, and how many lists hold it."""
-    return merge_stop_lists(read_table(spark, folder, "stopword_lines"))
+def load_stop_words(spark: SparkSession, folder: str, *text_files: str) -> DataFrame:
+    """Every word on a stop list, and how many lists hold it.
+
+    ``text_files`` are further lists, in UTF-8 with one word to a line.
+    """
+    lines = read_table(spark, folder, "stopword_lines").select("line", "list_name")
+    if text_files:
+        lines = lines.unionByName(read_stop_lines(spark, *text_files))
+    return merge_stop_lists(lines)
 
 
 def staged_collocation_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from phrasemill.queries.extraction import load_stop_words
 from phrasemill.sources.sequence_files import (
     DEFLATE,
     SNAPPY,
@@ -99,6 +100,12 @@ def test_stop_lists_are_trimmed_and_merged(spark, tmp_path: Path):
     assert_same_rows(words, zip(["the", '"', "both", "last", "של", "kept\N{NO-BREAK SPACE}"]))
 
 
+def test_a_text_file_counts_as_one_more_list(spark, awkward, tmp_path):
+    (tmp_path / "more.txt").write_text("both\nboth\nextra")
+    lists = dict(load_stop_words(spark, awkward, f"{tmp_path}/more.txt").collect())
+    assert (lists["both"], lists["extra"], lists["the"]) == (3, 1, 1)
+
+
 def test_a_stop_list_that_cannot_be_read_fails(spark, tmp_path):
     (tmp_path / "latin.txt").write_bytes("déjà".encode("latin-1"))
     with pytest.raises(Exception, match="INVALID_UTF8_STRING"):

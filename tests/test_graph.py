@@ -13,7 +13,7 @@ from phrasemill.graph.components import word_families
 from phrasemill.graph.density import core_numbers, triangle_counts
 from phrasemill.graph.expansion import expand_from
 from phrasemill.graph.network import word_graph
-from phrasemill.queries.networks import word_centrality, word_core_numbers
+from phrasemill.queries.networks import collocation_communities, word_centrality, word_core_numbers
 from phrasemill.runtime.frames import literal_table
 from tests.brute_force import grouped
 from tests.comparing import assert_same_rows, select
@@ -110,11 +110,12 @@ def greedy_themes(graph: Neighbours) -> dict[str, str]:
             for b, weight in graph[a].items():
                 ties[theme[a], theme[b]] += weight
                 volumes[theme[a]] += weight
-        gain, a, b = max(
+        merges = (
             (tie - volumes[a] * volumes[b] / volumes.total(), a, b)
             for (a, b), tie in ties.items()
             if a != b
         )
+        gain, a, b = max(merges, default=(0, None, None))
         if gain <= 0:
             return theme
         theme = {word: a if own == b else own for word, own in theme.items()}
@@ -184,3 +185,15 @@ def test_centrality_and_cores_of_a_corpus(spark, awkward):
     assert_same_rows(word_core_numbers(spark, awkward), peeled_cores(graphs))
     found = {row[:3]: row.centrality for row in word_centrality(spark, awkward).collect()}
     assert found == pytest.approx(exact_page_ranks(graphs), rel=0.01)
+
+
+def test_themes_of_a_corpus_rival_greedy_merging_under_any_partitioning(spark, awkward, setting):
+    graphs = neighbours_of(select(awkward, "FROM links"))
+    found = collocation_communities(spark, awkward).collect()
+    themes = {scope: dict(row[:2] for row in own) for scope, own in grouped(found, 2).items()}
+    assert len(found) == sum(map(len, graphs.values()))
+    reached = sum(modularity(own, themes[scope]) for scope, own in graphs.items())
+    assert reached > 0.95 * sum(modularity(own, greedy_themes(own)) for own in graphs.values())
+    setting("spark.sql.shuffle.partitions", 3)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert_same_rows(collocation_communities(spark, awkward), found)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from phrasemill.learning.classifiers import collocation_chances, fit_chance, survival_forecast
 from phrasemill.learning.trajectories import k_means
-from phrasemill.learning.word_classes import word_classes
 from phrasemill.queries import models
 from phrasemill.queries.inputs import reader_labels, stored_edition
 from tests.brute_force import area_under_curve, grouped
 from tests.comparing import assert_same_rows, select
+from tests.corpora import ODD_WORDS, write_folder
 
 
 def test_the_classifier_covers_every_consistent_pair(spark, awkward):
@@ -44,6 +44,20 @@ def test_the_classifier_beats_the_score_on_verdicts_that_it_never_saw(spark, sam
     assert_same_rows(again.drop("label", "held_out"), chances)
 
 
+def test_the_classifier_learns_a_taste_that_the_score_contradicts(spark, tmp_path):
+    # Made-up readers who approve of the pairs of rare words, however weak.
+    chance, words, pairs, verdicts = random.Random(4), [("eng", "rest", 1990, 10**7)], [], []
+    for number, word in enumerate([*ODD_WORDS, *map(str, range(300))]):
+        count = int(10 ** chance.uniform(1, 4))
+        words += [("eng", word, 1990, count), ("eng", word, None, 5)]
+        pairs.append(("eng", word, word, 1990, chance.randrange(count)))
+        verdicts.append((number, "eng", word, word, "good" if count < 300 else "bad"))
+    folder = write_folder(tmp_path, word_years=words, pair_years=pairs, pair_judgments=verdicts)
+    held_out = models.collocation_classifier(spark, folder).where("held_out").collect()
+    assert len(held_out) == len(verdicts[::5])
+    assert np.mean([(row.good_chance > 0.5) == (row.label == "good") for row in held_out]) > 0.95
+
+
 def test_survival_is_forecast_for_every_strong_pair(spark, awkward):
     expected = """SELECT corpus, w1, w2, bool_or(decade = 2000)
                   FROM strong GROUP BY ALL HAVING bool_or(decade = 1990)"""
@@ -78,7 +92,8 @@ def test_a_chance_is_fitted_to_missing_one_sided_or_separable_examples(table, ou
     chance = fit_chance(examples, ["x", "constant"], F.col("y"))
     ends = table(schema, [(0.0, 1.0, None), (3.0, 1.0, None)])
     (low,), (high,) = ends.select(chance).collect()
-    assert 0 <= low <= high <= 1 and high >= 0.5 and (low < 0.5) == (False in outcomes)
+    assert 0 <= low <= high <= 1
+    assert (low < 0.1, high > 0.8) == (False in outcomes, True in outcomes)
 
 
 def test_the_mixture_weight_minimises_the_exact_cross_entropy(spark, folder):
@@ -154,20 +169,19 @@ def test_a_mass_of_equal_curves_leaves_no_cluster_empty(table, different):
     assert_same_rows(clustered.select("cluster").distinct(), zip(range(different)))
 
 
-def test_word_classes_recover_a_planted_grammar(table):
+def test_word_classes_recover_a_planted_grammar(spark, tmp_path):
     chance, text, part = random.Random(2), [], "det"
     follows = {"det": ["adj", "noun"], "adj": ["noun"], "noun": ["verb"], "verb": ["det"]}
+    stems = [*ODD_WORDS, *map(str, range(60))]
     for _ in range(20_000):
-        text.append(f"{part}-{int(60 ** chance.random())}")
+        text.append(f"{part}-{stems[int(60 ** chance.random())]}")
         part = chance.choice(follows[part])
     words = [("eng", word, 1990, count) for word, count in Counter(text).items()]
     pairs = [("eng", *pair, 1990, count) for pair, count in Counter(zip(text, text[1:])).items()]
-    found = word_classes(
-        table("corpus string, word string, year int, match_count bigint", words),
-        table("corpus string, w1 string, w2 string, year int, match_count bigint", pairs),
-        classes=6,
-    ).collect()
-    assert len(found) == len(words)
+    pairs += [("eng", None, text[0], 1990, 5), ("eng", "undone", text[0], 1990, -5)]
+    folder = write_folder(tmp_path, word_years=words[:-3], pair_years=pairs)
+    found = models.induce_word_classes(spark, folder).collect()
+    assert sorted(row.word for row in found) == sorted(set(text))
     assert np.mean([row.word.split("-")[0] == row.exemplar.split("-")[0] for row in found]) > 0.98
 
 
