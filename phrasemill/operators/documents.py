@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.text import tokens
-from phrasemill.operators.joins import for_repeated_use
+from phrasemill.operators.joins import estimated_bytes, for_repeated_use
 from phrasemill.runtime.frames import with_columns_once
 from phrasemill.runtime.scratch import materialize
 
+_ROW_GROUP_BYTES = 64 * 2**20
+
 
 def successive_tokens(documents: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per token ``w1``, with the next token of its line as ``w2``.
@@ -19,8 +21,8 @@ def successive_tokens(documents: DataFrame) -> DataFrame:
     kept = [name for name in documents.columns if name != "text"]
     lines = documents.select(*kept, F.explode(F.split("text", "\n")).alias("line"))
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(documents.inputFiles()) < cores:
-        # A few large files would leave most cores idle. Copied lines are dealt evenly too.
+    if estimated_bytes(documents) < cores * _ROW_GROUP_BYTES:
+        # A row group cannot be split, so an input of only a few would leave most cores idle.
         lines = lines.repartition(cores)
     return with_columns_once(lines, words=tokens("line")).selectExpr(
         *kept, "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (w1, w2)"
