@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -78,8 +79,7 @@ def k_means(curves: DataFrame, k: int, seed: int = 0, max_misplaced: float = 0.0
     """
     vectors = curves.select(array_to_vector("curve").alias("features"))
     model = KMeans(k=k, seed=seed, tol=1e-3, maxIter=100).fit(vectors)
-    early_first = sorted(model.clusterCenters(), key=lambda centre: -centre.cumsum().sum())
-    centres = [centre.tolist() for centre in early_first]
+    centres = _different_and_early_first(model.clusterCenters())
     for _ in range(_MAX_PASSES):
         assigned = curves.withColumn("gaps", _squared_distances(centres)).withColumn(
             "cluster", F.expr("int(array_position(gaps, array_min(gaps))) - 1")
@@ -100,6 +100,14 @@ def k_means(curves: DataFrame, k: int, seed: int = 0, max_misplaced: float = 0.0
     raise ArithmeticError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
+def _different_and_early_first(centres: list[np.ndarray]) -> list[list[float]]:
+    kept = []
+    for centre in sorted(centres, key=lambda curve: -curve.cumsum().sum()):
+        if all(np.sum((centre - other) ** 2) > _SAME_CURVE for other in kept):
+            kept.append(centre.tolist())
+    return kept
+
+
 def _squared_distances(centres: list[list[float]]) -> Column:
     def distance(centre: list[float]) -> str:
         return " + ".join(f"pow(curve[{i}] - {x!r}D, 2)" for i, x in enumerate(centre))
