@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -65,10 +66,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file whole."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file whole."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -86,6 +92,12 @@ class TemporaryFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def new_child(self) -> tuple[str, Callable[[], object]]:
+        """An unused path inside this folder, and a function that removes what is put there."""
+        name = uuid.uuid4().hex
+        child = self._location.suffix(f"/{name}")
+        return f"{self.path}/{name}", lambda: self._system.delete(child, True)
+
     def close(self) -> None:
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
+_local_folders: dict[str, str] = {}
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="phrasemill-"))
-    return context.getCheckpointDir()
+    if context.applicationId not in _local_folders:
+        _local_folders[context.applicationId] = f"file:{tempfile.mkdtemp(prefix='phrasemill-')}"
+    return _local_folders[context.applicationId]
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -46,8 +50,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives lost executors. Unlike a checkpoint, the table also
     has a measured size for choosing joins, and its columns can be read one at a time.
     """
-    folder = _block_folder.get() or _application_folder(rows.sparkSession)
-    return write_table(rows, f"{folder.path}/{uuid.uuid4().hex}")
+    return _store(rows, _current_folder(rows.sparkSession))
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so a loop may release its input without knowing its origin.
+    """
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and then release the one before."""
+    stored = materialize(rows)
+    release(old)
+    return stored
+
+
+def only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``job`` returns, and remove the tables that it stored on the way."""
+    folder = _current_folder(spark)
+    with temporary_tables(spark):
+        return _store(job(), folder)
 
 
 @contextmanager
@@ -61,7 +88,16 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path, remove = folder.new_child()
+    table = write_table(rows, path)
+    _removers[table] = remove
+    return table
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    if folder := _block_folder.get():
+        return folder
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     if key not in _application_folders:
         _application_folders[key] = TemporaryFolder(spark, shared_folder(spark))
