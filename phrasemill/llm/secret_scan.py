@@ -62,10 +62,12 @@ def pass_marks(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     """Per ``stratum`` of rows with a ``p_value``, the lowest cut-off that keeps to the rate.
 
     Random strings have uniform p-values, so those beyond the last cut-off tell how many there are
-    in all (Storey, 2002). What passes a cut-off beyond their share of it is a false discovery.
+    in all (Storey, 2002). What passes a cut-off beyond their share of it is a false discovery. The
+    estimate is raised by two standard errors, so that chance alone hides no keys in a small stratum.
     """
-    p_value = F.col("p_value")
-    random = (F.count_if(p_value >= _CUTOFFS[-1]) + 1) / (1 - _CUTOFFS[-1])
+    p_value, last = F.col("p_value"), _CUTOFFS[-1]
+    beyond = F.count_if(p_value >= last) + 1
+    random = (beyond + 2 * F.sqrt(beyond * last)) / (1 - last)
 
     def if_enough(cutoff: float) -> Column:
         passing = F.count_if(p_value >= cutoff)
