@@ -68,7 +68,7 @@ def parse_archive(content: memoryview | bytes) -> Iterator[dict]:
     """The records of a plain or gzipped archive. Damage ends it with one row that has ``error``."""
     stream: BinaryIO = io.BytesIO(content)
     if bytes(content[:2]) == _GZIP_MAGIC:
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         for line in stream:
             if line.startswith(b"WARC/"):
