@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.runtime.scratch import materialize
 from phrasemill.runtime.session import shuffle_partitions
 
 # Sizes are those of compressed files; a hash table takes some twenty times as much.
-MAX_SUMMARY_BYTES = 10 * 2**20
 _MAX_HASHED_BYTES_PER_TASK = 4 * 2**20
 _MAX_NAMED_PARTITIONS = 1000
 _MIN_SALT_SLOTS = 1024
@@ -23,21 +22,26 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
-    """Whether ``times`` the table's size is within the session's broadcast threshold."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) * times <= settings.autoBroadcastJoinThreshold()
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The size up to which the session allows broadcasts; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_SUMMARY_BYTES) -> DataFrame:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size is within the session's broadcast threshold."""
+    return estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark ``table`` for broadcast after checking its size; a larger one is joined by shuffle.
 
     Spark takes a summary of a huge table, such as one total per decade, to be huge too, and would
     shuffle the other side on those few keys. Such a table is stored here and measured.
     """
-    if estimated_bytes(table) > max_bytes:
-        table = materialize(table)
-    return F.broadcast(table) if estimated_bytes(table) <= max_bytes else table
+    if broadcast_threshold(table.sparkSession) < 0:
+        return table
+    table = for_repeated_use(table)
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def for_repeated_use(table: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def collect_at_most(table: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a short list that steers a job, and fail if it turns out not to be short."""
     rows = table.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"more than {max_rows} {what}; split the input into several runs")
+        raise ValueError(f"more than {max_rows} {what}")
     return rows
 
 
@@ -98,7 +102,7 @@ def salted_join(
     The rows of the busiest keys are dealt to several tasks by the hash of ``spread_by``, and their
     matches in ``other`` are copied to each. ``spread_by`` must not hold computed doubles, which a
     retried task may not reproduce bit for bit. ``load`` has the columns ``on`` and then one that
-    is roughly proportional to the key's number of rows; without it the rows are counted.
+    is about the key's number of rows, or a multiple of it; without it the rows are counted.
     """
     on = list(on)
     busy = F.broadcast(_busiest_keys(rows.groupBy(*on).count() if load is None else load, on))
@@ -117,15 +121,17 @@ def _busiest_keys(load: DataFrame, on: list[str]) -> DataFrame:
 
     The r-th heaviest key holds at most 1/r of the load. Giving it slots/r tasks leaves no task
     with more than 1/slots of the load from one key, and the keys beyond the list need only one.
+    No key gets more tasks than it has load, so copying its matches costs no more than joining them.
     """
     slots = min(max(4 * shuffle_partitions(load.sparkSession), _MIN_SALT_SLOTS), _MAX_SALT_SLOTS)
     # Neutral names let Spark see that a join on w1 and one on w2 can share their salted side.
     key = [f"key{at}" for at in range(len(on))]
     heaviest = load.toDF(*key, "load").orderBy(F.desc("load"), *key).limit(slots)
     in_order = F.sort_array(F.collect_list(F.struct("load", *key)), asc=False)
+    tasks = f"int(greatest(least({slots} / (place + 1), entry.load), 1))"
     return (
         heaviest.agg(in_order.alias("busy"))
         .selectExpr("posexplode(busy) AS (place, entry)")
-        .selectExpr(*(f"entry.{name}" for name in key), f"int({slots} / (place + 1))")
+        .selectExpr(*(f"entry.{name}" for name in key), tasks)
         .toDF(*on, "_tasks")
     )

@@ -40,13 +40,17 @@ def test_a_hot_key_is_dealt_evenly_and_no_row_is_lost(spark, skewed, setting, at
     assert len(sizes) == 8 and max(sizes) < 1.5 * 3000 / 8
 
 
-def test_only_a_table_measured_as_small_is_broadcast(spark, skewed, at_scale, capsys):
-    for keys, is_broadcast in ((10, True), (100_000, False)):
-        summary = spark.range(100_000).selectExpr(f"id % {keys} AS key").distinct()
-        lookup = broadcast_if_small(summary, max_bytes=50_000)
-        skewed.join(lookup, "key").explain()
-        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
-        assert lookup.count() == keys
+@pytest.mark.parametrize(
+    "threshold, keys, is_broadcast", [(50_000, 10, True), (50_000, 100_000, False), (-1, 10, False)]
+)
+def test_only_a_table_measured_as_within_the_threshold_is_broadcast(
+    spark, skewed, setting, capsys, threshold, keys, is_broadcast
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lookup = broadcast_if_small(spark.range(100_000).selectExpr(f"id % {keys} AS key").distinct())
+    skewed.join(lookup, "key").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert lookup.count() == keys
 
 
 def test_a_list_that_is_not_short_is_refused_and_not_cut(spark):
