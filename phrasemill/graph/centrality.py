@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE, attach_total
-from phrasemill.runtime.scratch import materialize
+from phrasemill.runtime.scratch import materialize, release, supersede
 
 _STEPS_PER_JOB = 5
 _MAX_JOBS = 100
@@ -23,15 +23,17 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 0.009) ->
     and Varga, 1961): each step cuts the error to 56% where plain iteration leaves 85%. Ranks are
     scaled to average 1 while iterating.
     """
-    allowed = _allowed_residual(graph.vertices.count(), damping, tolerance)
+    allowed = _allowed_residual(graph.vertex_count, damping, tolerance)
     walk = Graph(graph.vertices, _transitions(graph))
     ranks = graph.vertices.selectExpr("id", "1D AS rank", "1D AS previous")
     weights = _chebyshev_weights(damping)
     for _ in range(_MAX_JOBS):
+        stored = ranks
         for _ in range(_STEPS_PER_JOB):
             ranks = _step(walk, ranks, damping, next(weights))
-        ranks = materialize(ranks)
+        ranks = supersede(stored, ranks)
         if ranks.where(F.abs("residual") > allowed).isEmpty():
+            release(walk.links)
             sizes = graph.vertices.groupBy(*DECADE).agg(F.count("*").alias("n"))
             return attach_total(graph.vertices.join(ranks, "id"), sizes).selectExpr(
                 *DECADE, "word", "(previous + residual) / n AS centrality"

@@ -6,52 +6,83 @@ a community for its total weight, so hubs keep only the words that really lean o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.graph.components import follow_merges, with_component, with_summary
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE, attach_total
-from phrasemill.operators.joins import lookup_join
-from phrasemill.runtime.scratch import materialize
+from phrasemill.operators.joins import broadcast_if_small, lookup_join
+from phrasemill.runtime.scratch import materialize, only_result, release, supersede
 
-_NEGLIGIBLE_SHARE = 0.02
+_VERTEX = ["id", "graph", "degree", "strength", "n"]
 
 
-def word_themes(
-    graph: Graph, resolution: float = 1.0, sweeps: int = 3, levels: int = 3
-) -> DataFrame:
+def word_themes(graph: Graph, resolution: float = 1.0, min_gain: float = 0.002) -> DataFrame:
     """Each word's ``theme``, named after its most strongly linked word, and the ``theme_size``.
 
     ``cohesion`` is the share of the weight of the theme's links that stays within it.
 
-    A level moves vertices to the neighbouring community that raises modularity most, for
-    ``sweeps`` sweeps, and then merges each community into one vertex. The levels end early once
-    next to nothing merges. A higher ``resolution`` gives smaller themes. Every theme is connected.
+    A level moves vertices to the neighbouring community that raises modularity most, and then
+    merges each community into one vertex. Sweeps and levels go on while they raise the modularity
+    by ``min_gain``, which each corpus and decade measures for itself. A higher ``resolution`` gives
+    smaller themes. Every theme is connected.
     """
+
+    def themes() -> DataFrame:
+        merges = list(_levels(graph, resolution, min_gain))
+        return _describe_themes(_inside(graph, follow_merges(merges)))
+
+    return only_result(graph.links.sparkSession, themes)
+
+
+def _levels(graph: Graph, resolution: float, min_gain: float) -> Iterator[DataFrame]:
+    """The ``label`` that each level gives each ``id``. A graph that has settled drops out."""
     totals = graph.vertices.groupBy(*DECADE).agg(F.sum("strength").alias("n"))
     # Labels come from the words, so that the result does not depend on how ids were handed out.
-    vertices = attach_total(graph.vertices, totals).select(
-        "id", "degree", "strength", "n", F.xxhash64(*DECADE, "word").alias("label")
-    )
-    level, merges = Graph(materialize(vertices), graph.links), []
-    for depth in range(levels):
-        state = level.vertices
-        for sweep in range(sweeps):
-            state = materialize(_move_vertices(level, state, resolution, upward=sweep % 2 == 0))
-        merges.append(state.select("id", "label"))
-        before, after = state.agg(F.count("*"), F.count_distinct("label")).first()
-        if depth + 1 == levels or after >= (1 - _NEGLIGIBLE_SHARE) * before:
-            break
-        level = _merge_communities(level, state)
-    return _describe_themes(_inside(graph, follow_merges(merges)))
+    named = {"graph": F.xxhash64(*DECADE), "label": F.xxhash64(*DECADE, "word")}
+    vertices = attach_total(graph.vertices, totals).withColumns(named).select(*_VERTEX, "label")
+    level = Graph(materialize(vertices), graph.links.select("src", "dst", "weight"))
+    while True:
+        state = _settled(level, resolution, min_gain)
+        yield state.select("id", "label")
+        gaining = _gaining_graphs(state, F.element_at("fits", -1), min_gain)
+        if gaining.isEmpty():
+            return
+        merged = _merge_communities(level, state.join(broadcast_if_small(gaining), "graph"))
+        release(level.vertices, level.links, gaining)
+        level = merged
+
+
+def _settled(level: Graph, resolution: float, min_gain: float) -> DataFrame:
+    """Sweep each graph until a sweep in each direction has gained too little."""
+    state = level.vertices.withColumn("fits", F.array().cast("array<double>"))
+    for sweep in count():
+        moving, resting = state, state.limit(0)
+        if sweep > 2:
+            gaining = _gaining_graphs(state, F.get("fits", 2), min_gain)
+            if gaining.isEmpty():
+                return state
+            gaining = broadcast_if_small(gaining)
+            moving, resting = (state.join(gaining, "graph", how) for how in ("semi", "anti"))
+        moved = _move_vertices(level, moving, resolution, upward=sweep % 2 == 0)
+        state = supersede(state, moved.unionByName(resting))
+
+
+def _gaining_graphs(state: DataFrame, earlier_fit: Column, min_gain: float) -> DataFrame:
+    gains = state.groupBy("graph").agg(F.sum(F.get("fits", 0) - earlier_fit).alias("gain"))
+    return materialize(gains.where(F.col("gain") > min_gain).select("graph"))
 
 
 def _move_vertices(graph: Graph, state: DataFrame, resolution: float, upward: bool) -> DataFrame:
     """One sweep, in which all vertices choose their ``label`` at once.
 
     In a sweep all moves lead to heavier communities, or else all to lighter ones, so that two
-    neighbours cannot swap places.
+    neighbours cannot swap places. ``fits`` lists the vertex's part of the modularity before each
+    sweep, the latest first.
     """
     communities = state.groupBy("label").agg(
         F.sum("degree").alias("load"), F.sum("strength").alias("volume")
@@ -69,15 +100,22 @@ def _move_vertices(graph: Graph, state: DataFrame, resolution: float, upward: bo
         volumes, load = communities.select("label", "volume"), communities.select("label", "load")
         return lookup_join(rows, volumes, ["label"], ["id"], load)
 
-    own = with_volume(state).withColumnsRenamed({"label": "own", "volume": "own_volume"})
+    own = with_volume(state.select(*_VERTEX, "label"))
+    own = own.withColumnsRenamed({"label": "own", "volume": "own_volume"})
     by_chance = "double(strength) * (volume - if(label = own, strength, 0)) / n"
     choice = f"struct(tie - {resolution}D * {by_chance}, label = own, label)"
-    return (
+    fit = f"(tie - {resolution}D * double(strength) * volume / n) / n"
+    chosen = (
         graph.attach(with_volume(ties), own, "id", "label")
         .where(f"(volume, label) {'>=' if upward else '<='} (own_volume AS volume, own AS label)")
-        .groupBy("id", "degree", "strength", "n")
-        .agg(F.expr(f"max({choice}).label AS label"))
+        .groupBy("id")
+        .agg(
+            F.expr(f"max({choice}).label AS label"),
+            F.expr(f"max({fit}) FILTER (WHERE label = own) AS fit"),
+        )
     )
+    moved = state.drop("label").join(chosen, "id")
+    return moved.withColumn("fits", F.array_prepend("fits", F.col("fit"))).drop("fit")
 
 
 def _merge_communities(graph: Graph, state: DataFrame) -> Graph:
@@ -86,6 +124,7 @@ def _merge_communities(graph: Graph, state: DataFrame) -> Graph:
         F.sum("degree").alias("degree"),
         F.sum("strength").alias("strength"),
         F.max("n").alias("n"),
+        F.max("graph").alias("graph"),
     )
     between = graph.relabelled_links(state).where("src <> dst")
     links = between.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))

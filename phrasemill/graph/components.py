@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE
 from phrasemill.operators.joins import lookup_join
-from phrasemill.runtime.scratch import materialize
+from phrasemill.runtime.scratch import materialize, only_result, supersede
 
 
 def word_families(graph: Graph) -> DataFrame:
@@ -31,18 +31,23 @@ def with_component(graph: Graph) -> DataFrame:
     and equal labels are merged. That shrinks any graph by a constant factor, even a long chain, so
     the number of passes is logarithmic and the whole costs little more than the first.
     """
+    return only_result(graph.links.sparkSession, lambda: _contracted(graph))
+
+
+def _contracted(graph: Graph) -> DataFrame:
     vertices, merges = graph.vertices, []
     graph = Graph(vertices, graph.links.select("src", "dst"))
     while not graph.links.isEmpty():
         labels = materialize(_nearby_lowest(graph, seed=len(merges)))
         merges.append(labels.select("id", "label"))
-        links = materialize(graph.relabelled_links(labels).where("src <> dst").distinct())
+        between = graph.relabelled_links(labels).where("src <> dst").distinct()
+        links = supersede(graph.links, between)
         merged = labels.groupBy(F.col("label").alias("id")).agg(F.sum("degree").alias("degree"))
         graph = Graph(merged, links)
     if not merges:
         return vertices.withColumn("label", F.col("id"))
     labelled = vertices.join(follow_merges(merges), "id", "left")
-    return materialize(labelled.withColumn("label", F.coalesce("label", "id")))
+    return labelled.withColumn("label", F.coalesce("label", "id"))
 
 
 def follow_merges(merges: list[DataFrame]) -> DataFrame:
@@ -50,11 +55,11 @@ def follow_merges(merges: list[DataFrame]) -> DataFrame:
 
     A label that the next table lacks stays. The tables are joined from the last and smallest back.
     """
-    final = merges[-1]
+    final = merges[-1].select("id", "label")
     for earlier in reversed(merges[:-1]):
         later = final.selectExpr("id AS label", "label AS final")
         followed = lookup_join(earlier, later, ["label"], ["id"], how="left")
-        final = materialize(followed.selectExpr("id", "coalesce(final, label) AS label"))
+        final = supersede(final, followed.selectExpr("id", "coalesce(final, label) AS label"))
     return final
 
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE
-from phrasemill.operators.joins import lookup_join
-from phrasemill.runtime.scratch import materialize
+from phrasemill.operators.joins import estimated_bytes, fits_broadcast
+from phrasemill.runtime.scratch import materialize, supersede
+from phrasemill.runtime.session import changed_settings, shuffle_partitions
 
 _STEPS_PER_JOB = 3
+_CELL_BYTES = 8 * 2**20
+# Lets tables that are partitioned by cell be joined on the cell and a vertex where they lie.
+_JOIN_WITHIN_CELLS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def triangle_counts(graph: Graph) -> DataFrame:
@@ -24,14 +30,14 @@ def triangle_counts(graph: Graph) -> DataFrame:
     upward = graph.with_ends(degrees, "degree").where(
         "src_degree < dst_degree OR src_degree = dst_degree AND src < dst"
     )
-    targets = materialize(upward.groupBy("src").agg(F.collect_list("dst").alias("targets")))
-    edges = targets.withColumn("dst", F.explode("targets"))
+    edges = materialize(upward.select("src", "dst"))
     corners = (
-        lookup_join(edges, targets.toDF("dst", "onward"), ["dst"], ["src"], degrees)
-        .selectExpr("src", "dst", "explode(array_intersect(targets, onward)) AS third")
+        _with_target_lists(edges)
+        .selectExpr("src", "dst", "explode(array_intersect(src_targets, dst_targets)) AS third")
         .selectExpr("explode(array(src, dst, third)) AS id")
     )
-    found = corners.groupBy("id").agg(F.count("*").alias("triangles"))
+    with changed_settings(edges.sparkSession, _JOIN_WITHIN_CELLS):
+        found = supersede(edges, corners.groupBy("id").agg(F.count("*").alias("triangles")))
     return (
         graph.vertices.join(found, "id", "left")
         .fillna(0, "triangles")
@@ -56,15 +62,51 @@ def core_numbers(graph: Graph) -> DataFrame:
     bounds = graph.vertices.selectExpr("id", "degree AS bound").where("bound > 1")
     total, earlier_total = _sum_of(bounds), None
     while total != earlier_total:
+        stored = bounds
         for _ in range(_STEPS_PER_JOB):
             bounds = _neighbours_h_index(graph, bounds).where("bound > 1")
-        bounds = materialize(bounds)
+        bounds = supersede(stored, bounds)
         total, earlier_total = _sum_of(bounds), total
     return graph.vertices.join(bounds, "id", "left").selectExpr(
         *DECADE, "word", "degree", "int(coalesce(bound, 1)) AS core_number"
     )
 
 
+def _with_target_lists(edges: DataFrame) -> DataFrame:
+    """Each edge beside the targets of both its ends, without shuffling a list once per edge.
+
+    In a large graph, vertices get one of c colours, and a *cell* finds the triangles of one triple
+    of colours (Afrati and Ullman, 2010). Each edge is sent 3c times, whatever the degrees.
+    """
+
+    def targets(end: str, *by: Column) -> DataFrame:
+        grouped = edges.groupBy(F.col("src").alias(end), *by)
+        return grouped.agg(F.collect_list(edges.dst).alias(f"{end}_targets"))
+
+    if fits_broadcast(edges):
+        return edges.join(F.broadcast(targets("src")), "src").join(F.broadcast(targets("dst")), "dst")
+
+    tasks = shuffle_partitions(edges.sparkSession)
+    colours = math.ceil(max(math.cbrt(tasks), math.sqrt(estimated_bytes(edges) / _CELL_BYTES)))
+
+    def colour(vertex: str) -> Column:
+        return F.pmod(F.xxhash64(vertex), F.lit(colours))
+
+    def dealt(rows: DataFrame, first: Column, second: Column, third: Column) -> DataFrame:
+        copies = rows.withColumn("any", F.explode(F.sequence(F.lit(0), F.lit(colours - 1))))
+        cell = (first * colours + second) * colours + third
+        return copies.withColumn("cell", cell).drop("any", "third").repartition(tasks, "cell")
+
+    third, every = colour("dst").alias("third"), F.col("any")
+    own = dealt(targets("src", third), colour("src"), every, F.col("third"))
+    onward = dealt(targets("dst", third), every, colour("dst"), F.col("third"))
+    return (
+        dealt(edges, colour("src"), colour("dst"), every)
+        .join(own.hint("shuffle_hash"), ["cell", "src"])
+        .join(onward.hint("shuffle_hash"), ["cell", "dst"])
+    )
+
+
 def _neighbours_h_index(graph: Graph, bounds: DataFrame) -> DataFrame:
     """Neighbours are counted by value first, so a hub's window is a short histogram."""
     reaching = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("bound")))

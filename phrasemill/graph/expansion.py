@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE
+from phrasemill.operators.joins import lookup_join
 from phrasemill.runtime.frames import union_all
 from phrasemill.runtime.scratch import materialize
 
@@ -28,5 +29,6 @@ def expand_from(graph: Graph, starting_words: DataFrame) -> DataFrame:
         fresh = reached.join(union_all(spark, layers[-2:], _LAYER), "id", "left_anti")
         layers.append(materialize(fresh.withColumn("hops", F.lit(len(layers)))))
     found = graph.vertices.join(union_all(spark, layers, _LAYER), "id")
-    origins = graph.vertices.selectExpr("id", "word AS origin")
-    return graph.attach(found, origins, "origin_id", "id").select(*DECADE, "word", "hops", "origin")
+    origins = graph.vertices.selectExpr("id AS origin_id", "word AS origin")
+    named = lookup_join(found, origins, ["origin_id"], ["id"], graph.vertices.select("id", "degree"))
+    return named.select(*DECADE, "word", "hops", "origin")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.arithmetic import checked_sum
 from phrasemill.operators.counts import DECADE, from_both_sides
-from phrasemill.operators.joins import fits_broadcast, lookup_join
+from phrasemill.operators.joins import broadcast_threshold, lookup_join
 from phrasemill.operators.ordering import with_ordered_id
 from phrasemill.operators.scoring import strong_pairs
-from phrasemill.runtime.scratch import materialize
+from phrasemill.runtime.scratch import materialize, supersede
+
+_NUMBER_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,12 @@ class Graph:
     ) -> DataFrame:
         """Add to ``rows`` a few values from the row of ``state`` whose ``id`` is their ``at``.
 
-        The rows of a hub are dealt to many tasks, by their other end unless ``spread_by`` is given.
+        ``state`` holds numbers only and at most one row per vertex, which bounds its size. Unless
+        that is small, the rows of a hub are dealt to many tasks, by their other end or ``spread_by``.
         """
         state = state.withColumnRenamed("id", at)
-        if self._is_small:
+        state_bytes = self.vertex_count * _NUMBER_BYTES * len(state.columns)
+        if state_bytes <= broadcast_threshold(state.sparkSession):
             return rows.join(F.broadcast(state), at)
         spread_by = spread_by or ("dst" if at == "src" else "src")
         return lookup_join(rows, state, [at], [spread_by], self.vertices.select("id", "degree"))
@@ -57,8 +61,8 @@ class Graph:
         return labelled.withColumnsRenamed({"src_label": "src", "dst_label": "dst"})
 
     @cached_property
-    def _is_small(self) -> bool:
-        return fits_broadcast(self.vertices)
+    def vertex_count(self) -> int:
+        return self.vertices.count()
 
 
 def word_graph(scores: DataFrame) -> Graph:
@@ -83,4 +87,4 @@ def word_graph(scores: DataFrame) -> Graph:
     for word, other, end in (("word", "collocate", "src"), ("collocate", "src", "dst")):
         ids = vertices.selectExpr(f"word AS {word}", *DECADE, f"id AS {end}")
         links = lookup_join(links, ids, [word, *DECADE], [other], load)
-    return Graph(vertices, materialize(links.select("src", "dst", "weight")))
+    return Graph(vertices, supersede(sides, links.select("src", "dst", "weight")))

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.association import lift
-from phrasemill.operators.counts import MAX_CORPORA, PAIR, from_both_sides
-from phrasemill.operators.joins import collect_at_most, fits_broadcast, lookup_join
+from phrasemill.operators.counts import PAIR, collect_per_corpus, from_both_sides
+from phrasemill.operators.joins import broadcast_threshold, lookup_join
 from phrasemill.operators.scoring import attracted_pairs
-from phrasemill.runtime.scratch import materialize
+from phrasemill.runtime.scratch import materialize, supersede
 
 _WORD = ["word", "corpus"]
 _PRODUCTS_PER_JOB = 4
@@ -37,7 +37,7 @@ def factorised_vectors(scores: DataFrame, size: int = 16, tolerance: float = 0.0
     of squares that is still to be gained is estimated below ``tolerance``.
     """
     matrix = _Matrix.of(attracted_pairs(scores).select(*PAIR, F.log(lift()).alias("value")))
-    second = materialize(_leading_directions(matrix, size, tolerance))
+    second = _leading_directions(matrix, size, tolerance)
     zeros = F.array_repeat(F.lit(0.0), size)
     return (
         matrix.times(second, size, "w2", "w1")
@@ -55,11 +55,12 @@ def factorised_vectors(scores: DataFrame, size: int = 16, tolerance: float = 0.0
 def _leading_directions(matrix: _Matrix, size: int, tolerance: float) -> DataFrame:
     """The first ``size`` right singular vectors. Twice as many are iterated, to converge sooner."""
     width = 2 * size
-    basis, axes = matrix.random_start(width), {}
+    basis = stretched = matrix.random_start(width)
+    axes = {}
     for job in range(1, _MAX_JOBS + 1):
         for _ in range(_PRODUCTS_PER_JOB // 2):
             basis = matrix.times(matrix.times(basis, width, "w2", "w1"), width, "w1", "w2")
-        stretched, earlier = materialize(basis), axes
+        stretched, earlier = supersede(stretched, basis), axes
         axes = {corpus: _principal_axes(gram) for corpus, gram in _gram_matrices(stretched, width)}
         basis = _rotated(stretched, {corpus: own.whitening for corpus, own in axes.items()})
         # The random start is not orthonormal, so the first job's gain says nothing.
@@ -67,7 +68,7 @@ def _leading_directions(matrix: _Matrix, size: int, tolerance: float) -> DataFra
             steps = [1 - earlier[corpus].gain(size) / axes[corpus].gain(size) for corpus in axes]
             # On flat spectra, the slowest case, about job / 4 times the last step is still to come.
             if max(steps, default=0) * job / 4 < tolerance:
-                return basis.withColumn("vector", F.slice("vector", 1, size))
+                return supersede(stretched, basis.withColumn("vector", F.slice("vector", 1, size)))
     raise ArithmeticError(f"the word vectors did not come within {tolerance} of the best")
 
 
@@ -77,12 +78,16 @@ class _Matrix:
 
     cells: DataFrame
     words: DataFrame
+    word_count: int
+    key_bytes: int
 
     @classmethod
     def of(cls, cells: DataFrame) -> _Matrix:
         cells = materialize(cells)
         words = from_both_sides(cells).groupBy(*_WORD).agg(F.count("*").alias("cells"))
-        return cls(cells, materialize(words))
+        words = materialize(words)
+        key_bytes = F.sum(F.octet_length(F.concat(*_WORD)))
+        return cls(cells, words, *words.agg(F.count("*"), F.nvl(key_bytes, F.lit(0))).first())
 
     def random_start(self, width: int) -> DataFrame:
         draws = f"transform(sequence(1, {width}), i -> xxhash64(word, i) / 1E19) AS vector"
@@ -91,7 +96,8 @@ class _Matrix:
     def times(self, vectors: DataFrame, width: int, source: str, target: str) -> DataFrame:
         """For each ``target`` word, the weighted sum of the vectors of its ``source`` words."""
         vectors, key = vectors.withColumnRenamed("word", source), [source, "corpus"]
-        if fits_broadcast(self.words, times=width):
+        vector_bytes = self.key_bytes + self.word_count * width * np.dtype(float).itemsize
+        if vector_bytes <= broadcast_threshold(vectors.sparkSession):
             terms = self.cells.join(F.broadcast(vectors), key)
         else:
             terms = lookup_join(self.cells, vectors, key, [target], self.words)
@@ -141,7 +147,7 @@ def _gram_matrices(vectors: DataFrame, width: int) -> Iterator[tuple[str, np.nda
         .groupBy("corpus")
         .agg(F.expr("sort_array(collect_list(struct(cell, value))).value"))
     )
-    for corpus, cells in collect_at_most(grams, MAX_CORPORA, "corpora"):
+    for corpus, cells in collect_per_corpus(grams):
         yield corpus, np.reshape(cells, (width, width))
 
 

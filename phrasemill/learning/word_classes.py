@@ -19,40 +19,33 @@ from pyspark.sql import functions as F
 from phrasemill.operators.counts import (
     CORPUS,
     DECADE,
-    MAX_CORPORA,
+    collect_per_corpus,
     from_both_sides,
     pair_counts,
     word_sums,
 )
-from phrasemill.operators.joins import (
-    broadcast_if_small,
-    collect_at_most,
-    for_repeated_use,
-    lookup_join,
-)
+from phrasemill.operators.joins import broadcast_if_small, for_repeated_use, lookup_join
 from phrasemill.operators.ordering import top_k
-from phrasemill.runtime.scratch import materialize
+from phrasemill.runtime.scratch import materialize, release, supersede
 
 _WORD = ["word", "corpus"]
 _SMOOTHING = 0.1
 
 
 def word_classes(
-    words: DataFrame,
-    pairs: DataFrame,
-    classes: int = 16,
-    max_passes: int = 8,
-    min_gain: float = 0.02,
+    words: DataFrame, pairs: DataFrame, classes: int = 16, min_gain: float = 0.02
 ) -> DataFrame:
     """The ``word_class`` of every word that stands in a pair, stop words included.
 
     Classes are numbered from 0 in the order of their most frequent words, their ``exemplar``.
-    ``confidence`` is the word's chance of its class, given its neighbours. Passes end once they
-    raise the mutual information between successive classes by less than a share ``min_gain``.
+    ``confidence`` is the word's chance of its class, given its neighbours. A corpus is done once a
+    pass raises the mutual information between its successive classes by less than a share
+    ``min_gain``. That information is bounded, so every corpus gets there.
     """
     # Counts are damped, so that many different neighbours say more than one fixed expression.
     weighted = pair_counts(pairs, CORPUS).where("c12 > 0").withColumn("weight", F.log1p("c12"))
-    sides = from_both_sides(materialize(weighted.drop("c12")))
+    weighted = materialize(weighted.drop("c12"))
+    sides = from_both_sides(weighted)
     vocabulary = materialize(
         sides.groupBy(*_WORD)
         .agg(F.count("*").alias("contexts"))
@@ -64,14 +57,24 @@ def word_classes(
     members = vocabulary.join(founders.select(*_WORD, "rank"), _WORD, "left").selectExpr(
         *_WORD, "coalesce(rank, 0) AS class"
     )
-    members, information = materialize(members), 0.0
-    for _ in range(max_passes):
-        profiles = materialize(_profiles(sides, members, vocabulary.drop("c"), classes))
+    members, information, unsettled = materialize(members), {}, F.lit(True)
+    while True:
+        own_sides, own_members = sides.where(unsettled), members.where(unsettled)
+        profiles = materialize(_profiles(own_sides, own_members, vocabulary.drop("c"), classes))
         totals = _class_profiles(profiles, classes)
-        members = materialize(_best_classes(profiles, totals))
-        earlier, information = information, sum(map(_mutual_information, totals.values()))
-        if information <= earlier * (1 + min_gain):
+        moved, settled = _best_classes(profiles, totals), members.where(~unsettled)
+        members = supersede(members, moved.unionByName(settled, allowMissingColumns=True))
+        release(profiles)
+        reached = {corpus: _mutual_information(total) for corpus, total in totals.items()}
+        information = {
+            corpus: now
+            for corpus, now in reached.items()
+            if now > information.get(corpus, 0) * (1 + min_gain)
+        }
+        if not information:
             break
+        unsettled = F.col("corpus").isin(*information)
+    release(weighted)
     return _numbered(members.join(vocabulary, _WORD))
 
 
@@ -114,7 +117,7 @@ def _class_profiles(profiles: DataFrame, classes: int) -> dict[str, np.ndarray]:
     slots = ", ".join(f"sum(profile[{slot}])" for slot in range(2 * classes))
     sums = profiles.groupBy("corpus", "class").agg(F.expr(f"array({slots})"))
     totals = defaultdict(lambda: np.zeros((classes, 2 * classes)))
-    for corpus, number, profile in collect_at_most(sums, MAX_CORPORA * classes, "word classes"):
+    for corpus, number, profile in collect_per_corpus(sums, rows_each=classes):
         totals[corpus][number] = profile
     return dict(totals)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from phrasemill.functions.arithmetic import checked_sum, decade_of, sum_where
@@ -20,7 +20,7 @@ from phrasemill.operators.joins import (
     lookup_join,
 )
 
-MAX_CORPORA = 1000
+MAX_CORPORA_SETTING = "spark.phrasemill.maxCorpora"
 
 CORPUS = ["corpus"]
 DECADE = ["corpus", "decade"]
@@ -111,10 +111,19 @@ def from_both_sides(pairs: DataFrame) -> DataFrame:
     )
 
 
+def collect_per_corpus(summary: DataFrame, rows_each: int = 1) -> list[Row]:
+    """Fetch a few rows for each corpus, for a job that keeps a folder or a model per corpus.
+
+    More corpora than the session's setting allows, 1000 by default, are an error.
+    """
+    allowed = int(summary.sparkSession.conf.get(MAX_CORPORA_SETTING, "1000"))
+    what = f"rows, at {rows_each} per corpus; raise {MAX_CORPORA_SETTING}"
+    return collect_at_most(summary, allowed * rows_each, what)
+
+
 def corpus_names(rows: DataFrame) -> list[str]:
     """The corpora that occur in a table, in order."""
-    names = collect_at_most(rows.select("corpus").distinct(), MAX_CORPORA, "corpora")
-    return sorted(row.corpus for row in names)
+    return sorted(row.corpus for row in collect_per_corpus(rows.select("corpus").distinct()))
 
 
 def _sum_counts(
