@@ -6,8 +6,6 @@ bounded by the calendar however many rows it came in.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -100,17 +98,11 @@ def monotonic_trends(words: DataFrame, pairs: DataFrame, min_years: int = 10) ->
     Years without the pair are not filled in. They tie with one another and lose to every year with
     it, so such a year gains one for each empty year before it and loses one for each after it.
     """
-
-    @F.pandas_udf("bigint")
-    def mann_kendall(places: pd.Series, rates: pd.Series, all_years: pd.Series) -> pd.Series:
-        def of_pair(place: np.ndarray, rate: np.ndarray, years: int) -> int:
-            empty_before = place - np.arange(len(place))
-            empty_after = years - len(place) - empty_before
-            among_used = np.tril(np.sign(rate[:, None] - rate))
-            return int(among_used.sum() + empty_before.sum() - empty_after.sum())
-
-        return pd.Series(map(of_pair, places, rates, all_years), dtype="int64")
-
+    against_earlier = """aggregate(slice(used, 1, at), 0L,
+                                   (total, earlier) -> total + int(sign(own.rate - earlier.rate)))"""
+    against_empty = "2 * (own.place - at) - (all_years - size(used))"
+    mann_kendall = f"""aggregate(transform(used, (own, at) -> {against_earlier} + {against_empty}),
+                                 0L, (total, gain) -> total + gain)"""
     return (
         _yearly(pairs)
         .where("matches > 0")
@@ -118,7 +110,7 @@ def monotonic_trends(words: DataFrame, pairs: DataFrame, min_years: int = 10) ->
         .groupBy(*_BY_PAIR, "all_years")
         .agg(F.expr("sort_array(collect_list(struct(place, matches / n AS rate))) AS used"))
         .where(F.size("used") >= min_years)
-        .withColumn("s", mann_kendall("used.place", "used.rate", "all_years"))
+        .withColumn("s", F.expr(mann_kendall))
         .selectExpr(
             *PAIR,
             "size(used) AS active_years",

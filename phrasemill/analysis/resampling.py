@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.association import inconsistency
@@ -39,12 +39,10 @@ def thin_to_common_size(words: DataFrame, pairs: DataFrame, seed: int = 0) -> Da
         .selectExpr(*DECADE, "least(1D, median / n) AS rate")
     )
     kept = binomial_draw("c12", "rate", F.xxhash64(*DECADE_PAIR, F.lit(seed)))
-    return (
-        pair_counts(pairs)
-        .where("c12 > 0")
-        .join(broadcast_if_small(rates), DECADE)
-        .select(*DECADE_PAIR, "c12", "rate", kept.alias("kept"))
-    )
+    rated = pair_counts(pairs).where("c12 > 0").join(broadcast_if_small(rates), DECADE)
+    thinned = rated.where("rate < 1").withColumn("kept", kept)
+    untouched = rated.where("rate = 1").withColumn("kept", F.col("c12"))
+    return thinned.union(untouched).select(*DECADE_PAIR, "c12", "rate", "kept")
 
 
 def rank_stability(
@@ -70,7 +68,9 @@ def rank_stability(
     rivals = scores.join(broadcast_if_small(bars), DECADE).join(
         broadcast_if_small(leaders.select(*DECADE_PAIR)), DECADE_PAIR, "left_anti"
     )
-    draws = leading_lists.unionByName(_redraw(rivals, redraws, seed))
+    best_case = F.when(inconsistency().isNull(), _strongest_possible()).otherwise(F.col("llr"))
+    hopeful = rivals.where(best_case <= F.col("bar"))
+    draws = leading_lists.unionByName(_redraw(hopeful, redraws, seed))
     stays = top_per_decade(draws, k, by_redraw).groupBy(*DECADE_PAIR).count()
     return (
         leaders.where(F.col("rank") <= k)
@@ -79,6 +79,27 @@ def rank_stability(
     )
 
 
+def _strongest_possible() -> Column:
+    """A redrawn -llr is at most the table's Poisson deviance from today's expected counts.
+
+    That is convex in each cell, and so greatest at an end of the range it can be drawn in.
+    """
+    c12, c1, c2, n = (F.col(name).cast("double") for name in ("c12", "c1", "c2", "n"))
+
+    def deviance(cell: Column, expected: Column) -> Column:
+        reach = F.signum(cell) * _POISSON_REACH * (1 + F.sqrt(cell))
+        return F.greatest(
+            *(
+                F.when(end > 0, end * F.log(end / expected) - end).otherwise(0.0) + expected
+                for end in (cell + reach, cell - reach)
+            )
+        )
+
+    cells = (c12, c1 - c12, c2 - c12, n - c1 - (c2 - c12))
+    expected = (row * column / n for row in (c1, n - c1) for column in (c2, n - c2))
+    return -sum(map(deviance, cells, expected))
+
+
 def _redraw(scores: DataFrame, redraws: int, seed: int) -> DataFrame:
     """One row per pair and ``redraw`` whose ``llr`` clears the pair's ``bar``; all clear NaN.
 
@@ -93,31 +114,18 @@ def _redraw(scores: DataFrame, redraws: int, seed: int) -> DataFrame:
         margins = sum(map(x_log_x, (c1, n - c1, c2, n - c2)))
         return np.where((0 < c1) & (c1 < n), margins - x_log_x(n) - x_log_x(cells).sum(0), np.nan)
 
-    def strongest_possible(cells: np.ndarray) -> np.ndarray:
-        """A redrawn -llr is at most the table's Poisson deviance from today's expected counts.
-
-        That is convex in each cell, and so greatest at an end of the range it can be drawn in.
-        """
-        c1, c2, n = cells[0] + cells[1], cells[0] + cells[2], cells.sum(axis=0)
-        expected = np.array([c1 * c2, c1 * (n - c2), (n - c1) * c2, (n - c1) * (n - c2)]) / n
-        reach = np.sign(cells) * _POISSON_REACH * (1 + np.sqrt(cells))
-        ends = np.array([cells + reach, np.maximum(cells - reach, 0)])
-        return -(x_log_x(ends) - ends * np.log(expected) - ends + expected).max(axis=0).sum(axis=0)
-
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             drawable = batch["drawable"].to_numpy(zero_copy_only=False)
             cells = np.where(drawable, batch["cells"].flatten().to_numpy().reshape(-1, 4).T, 1.0)
             llr, bar, seeds = (batch[name].to_numpy() for name in ("llr", "bar", "seed"))
-            hopeless = np.where(drawable, strongest_possible(cells), llr) > bar
-            rows = np.flatnonzero(~hopeless)
-            drawn = np.empty((4, len(rows), redraws))
-            for place, row in enumerate(rows):
-                generator = np.random.default_rng(seeds[row].view(np.uint64))
-                drawn[:, place] = generator.poisson(cells[:, row, None], (4, redraws))
-            redrawn = np.where(drawable[rows, None], score(drawn), llr[rows, None])
-            places, numbers = np.nonzero((redrawn <= bar[rows, None]) | np.isnan(bar[rows, None]))
-            pairs = batch.select(DECADE_PAIR).take(rows[places]).columns
+            drawn = np.empty((4, len(batch), redraws))
+            for row, own_seed in enumerate(seeds.view(np.uint64)):
+                generator = np.random.default_rng(own_seed)
+                drawn[:, row] = generator.poisson(cells[:, row, None], (4, redraws))
+            redrawn = np.where(drawable[:, None], score(drawn), llr[:, None])
+            places, numbers = np.nonzero((redrawn <= bar[:, None]) | np.isnan(bar[:, None]))
+            pairs = batch.select(DECADE_PAIR).take(places).columns
             yield pa.record_batch(
                 [*pairs, numbers, redrawn[places, numbers]], [*DECADE_PAIR, "redraw", "llr"]
             )

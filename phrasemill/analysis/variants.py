@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.arithmetic import checked_sum, cross_difference
 from phrasemill.functions.association import excess, expected_count, log_likelihood_ratio
-from phrasemill.functions.text import fold_spelling
+from phrasemill.functions.text import fold_spelling, is_ascii
 from phrasemill.operators.counts import (
     CORPUS,
     DECADE,
@@ -22,7 +22,7 @@ from phrasemill.operators.counts import (
     volume_sums,
     word_sums,
 )
-from phrasemill.operators.joins import broadcast_if_small, for_repeated_use
+from phrasemill.operators.joins import broadcast_if_small, for_repeated_use, lookup_join
 from phrasemill.operators.scoring import REPORT_SIZE, consistent_pairs, score_llr, top_per_decade
 from phrasemill.operators.shortlist import strongest_of_shortlist, strongest_pairs
 from phrasemill.operators.stopwords import drop_stop_bigrams, flag_listed_words
@@ -38,25 +38,39 @@ def folded_report(
 ) -> DataFrame:
     """The report with case and Unicode variants counted together, stop words included.
 
-    ``spellings`` is the number of original pairs behind a folded one. Counts are summed per decade
-    first, so that a spelling is folded once a decade and not once a row.
+    ``spellings`` is the number of original pairs behind a folded one.
     """
+    spelled_words = stored_word_sums(words).withColumnRenamed("c", "match_count")
+    spelled_pairs = for_repeated_use(pair_counts(drop_stop_bigrams(pairs, stop)))
+    in_pairs = spelled_pairs.select(F.explode(F.array("w1", "w2")).alias("word"))
+    spellings = spelled_words.select("word").union(in_pairs).union(stop.select("word"))
+    irregular = materialize(irregular_folds(spellings))
 
     def folded(rows: DataFrame, *columns: str) -> DataFrame:
-        names = {f"folded_{column}": column for column in columns}
-        spellings = {name: fold_spelling(column) for name, column in names.items()}
-        return with_columns_once(rows, **spellings).drop(*columns).withColumnsRenamed(names)
-
-    spelled_words = word_sums(words).withColumnRenamed("c", "match_count")
-    spelled_pairs = pair_counts(drop_stop_bigrams(pairs, stop)).withColumnRenamed(
-        "c12", "match_count"
-    )
-    stop_free = drop_stop_bigrams(folded(spelled_pairs, "w1", "w2"), folded(stop, "word"))
+        for column in columns:
+            folds, load = irregular.select("word", "folded"), irregular.select("word", "uses")
+            spread_by = rows.columns
+            rows = lookup_join(rows, folds.toDF(column, "folded"), [column], spread_by, load, "left")
+            plain = F.when(is_ascii(column), F.lower(column)).otherwise(F.col(column))
+            rows = rows.withColumn(column, F.coalesce("folded", plain)).drop("folded")
+        return rows
+
+    folded_pairs = folded(spelled_pairs.withColumnRenamed("c12", "match_count"), "w1", "w2")
+    stop_free = drop_stop_bigrams(folded_pairs, folded(stop, "word"))
     counts = pair_counts(stop_free, spellings=F.count("*").cast("int"))
     sums = materialize(word_sums(folded(spelled_words, "word")))
     return strongest_pairs(counts, sums, k).select(*DECADE, *_ENTRY, "spellings")
 
 
+def irregular_folds(spellings: DataFrame) -> DataFrame:
+    """Each ``word`` beyond ASCII that folding changes, with its ``uses`` and its ``folded`` form.
+
+    Only such words need Python, and each goes there once.
+    """
+    distinct = spellings.where(~is_ascii("word")).groupBy("word").agg(F.count("*").alias("uses"))
+    return with_columns_once(distinct, folded=fold_spelling("word")).where("folded <> word")
+
+
 def report_by_direction(scores: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     """Separate lists of the pairs that seek each other and of those that avoid each other."""
     directed = (

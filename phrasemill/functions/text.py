@@ -41,16 +41,25 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, _CAPITALS, _CAPITALS.lower())
 
 
+def is_ascii(text: ColumnOrName) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
 def tokens(line: ColumnOrName) -> Column:
     """The runs of letters and numbers, and the sentence marks, of a line of running text."""
     return F.regexp_extract_all(line, F.lit(_TOKEN), 0)
 
 
+def tokens_and_line_ends(text: ColumnOrName) -> Column:
+    """The ``tokens`` of all lines of a text, with a line feed between those of two lines."""
+    return F.regexp_extract_all(text, F.lit(rf"{_TOKEN}|\n"), 0)
+
+
 def fold_spelling(word: ColumnOrName) -> Column:
     """Lower case in composed Unicode form, so that spellings of one word become equal.
 
     Lower-casing can undo composition, hence the second normalisation. Spark has no built-in
-    normaliser, so this goes through Arrow; apply it to aggregated rows.
+    normaliser, so this goes through Arrow; apply it to distinct words.
     """
 
     @F.pandas_udf("string")
