@@ -6,38 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.text import tokens
+from phrasemill.operators.counts import decade_scope, with_decade
 from phrasemill.operators.joins import estimated_bytes, for_repeated_use
+from phrasemill.operators.stopwords import flag_listed_words
 from phrasemill.runtime.frames import with_columns_once
 from phrasemill.runtime.scratch import materialize
 
 _ROW_GROUP_BYTES = 64 * 2**20
 
 
+def on_all_cores(texts: DataFrame) -> DataFrame:
+    """Spread a small table. A row group cannot be split, so a few would leave most cores idle."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores) if estimated_bytes(texts) < cores * _ROW_GROUP_BYTES else texts
+
+
 def successive_tokens(documents: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per token ``w1``, with the next token of its line as ``w2``.
 
-    ``w2`` is null at the end of a line. Case and Unicode form are kept.
+    ``w2`` is null at the end of a line. ``line_no`` and ``position`` count from 1, and ``words``
+    are all tokens of the line. Case and Unicode form are kept.
     """
     kept = [name for name in documents.columns if name != "text"]
-    lines = documents.select(*kept, F.explode(F.split("text", "\n")).alias("line"))
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(documents) < cores * _ROW_GROUP_BYTES:
-        # A row group cannot be split, so an input of only a few would leave most cores idle.
-        lines = lines.repartition(cores)
-    return with_columns_once(lines, words=tokens("line")).selectExpr(
-        *kept, "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (w1, w2)"
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = with_columns_once(on_all_cores(documents).select(*kept, numbered), words=tokens("line"))
+    return lines.selectExpr("*", "posexplode(words) AS (at, w1)").selectExpr(
+        *kept, "line_no + 1 AS line_no", "at + 1 AS position", "words", "w1", "get(words, at + 1) AS w2"
     )
 
 
-def count_ngrams(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each word's count ``c`` and each pair's ``c12``, by all columns other than ``text``.
+def count_ngrams(documents: DataFrame, stop: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each word's count ``c`` and each stop-free pair's ``c12``, in each decade of dated texts.
 
-    The texts are tokenised once: a word's count is the sum over whatever follows it, line ends
-    included.
+    The texts are tokenised once: a word's count is the sum over whatever follows it. A pair with a
+    stop word is counted like the end of a line, so it never reaches the shuffle as a pair.
     """
-    by = [name for name in documents.columns if name != "text"]
-    steps = materialize(
-        successive_tokens(documents).groupBy(*by, "w1", "w2").agg(F.count("*").alias("c12"))
-    )
+    by = decade_scope(documents)
+    dated = with_decade(documents.where("year IS NOT NULL")).select(*by, "text")
+    flagged = flag_listed_words(successive_tokens(dated), stop, first="w1", second="w2")
+    follower = F.expr("if(first OR second, NULL, w2) AS w2")
+    steps = materialize(flagged.groupBy(*by, "w1", follower).agg(F.count("*").alias("c12")))
     words = steps.groupBy(*by, F.col("w1").alias("word")).agg(F.sum("c12").alias("c"))
     return for_repeated_use(words), steps.where("w2 IS NOT NULL")

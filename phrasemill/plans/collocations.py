@@ -15,10 +15,8 @@ from phrasemill.operators.counts import (
     attach_margins,
     attach_second_count,
     attach_total,
-    decade_scope,
     pair_counts,
     stored_word_sums,
-    with_decade,
 )
 from phrasemill.operators.documents import count_ngrams
 from phrasemill.operators.records import usable_rows
@@ -62,8 +60,8 @@ def collocations_in_documents(
     documents: DataFrame, stop: DataFrame, k: int = REPORT_SIZE
 ) -> DataFrame:
     """The same report from a table of ``year`` and ``text``, and optionally ``corpus``."""
-    sums, counts = count_ngrams(with_decade(documents).select(*decade_scope(documents), "text"))
-    return format_report(strongest_pairs(drop_stop_bigrams(counts, stop), sums, k))
+    sums, counts = count_ngrams(documents, stop)
+    return format_report(strongest_pairs(counts, sums, k))
 
 
 def candidate_pairs(sums: DataFrame, pairs: DataFrame, stop: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from phrasemill.operators.scoring import REPORT_SIZE
 from phrasemill.plans.staged import RawCorpus, StagedRun
 from phrasemill.runtime import filesystem
 from phrasemill.runtime.frames import union_all
+from phrasemill.runtime.scratch import materialize, release
 from phrasemill.runtime.session import side_by_side
 from phrasemill.sources.sequence_files import write_ngram_records
 from phrasemill.sources.stage_files import STAGES, Stage
@@ -22,6 +23,7 @@ from phrasemill.sources.stage_files import STAGES, Stage
 T = TypeVar("T")
 
 LINE_COUNT_SCHEMA = "corpus string, stage string, decade int, line_count bigint, run_folder string"
+_SCANS_WORTH_A_SORT = 4
 
 
 class LaunchFailed(RuntimeError):
@@ -42,9 +44,14 @@ def lay_out_corpora(
     """Write the corpora ``names`` as the input of staged runs: a folder per corpus and kind.
 
     ``records`` has ``kind``, ``corpus``, ``record_key`` and ``value``. A corpus that lacks one of
-    the ``kinds`` gets an empty folder for it.
+    the ``kinds`` gets an empty folder for it. More than a few corpora are first stored in order, so
+    that the scan for each folder skips the files of all others.
     """
     spark = records.sparkSession
+    if len(names) > _SCANS_WORTH_A_SORT:
+        order = ("kind", "corpus", "value")
+        needed = records.select(*order, "record_key")
+        records = materialize(needed.repartitionByRange(*order).sortWithinPartitions(*order[:2]))
 
     def folder(name: str, kind: str) -> str:
         return f"{_corpus_folder(out, name)}/{kind}"
@@ -54,6 +61,8 @@ def lay_out_corpora(
         write_ngram_records(own, folder(name, kind), codec)
 
     side_by_side(spark, [partial(write, name, kind) for name in names for kind in kinds])
+    if len(names) > _SCANS_WORTH_A_SORT:
+        release(records)
     return {name: RawCorpus(spark, folder(name, UNIGRAM), folder(name, BIGRAM)) for name in names}
 
 
