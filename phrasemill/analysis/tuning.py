@@ -6,18 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.functions.arithmetic import checked_sum, sum_where
-from phrasemill.operators.counts import (
-    CORPUS,
-    DECADE,
-    DECADE_PAIR,
-    YEAR,
-    corpus_names,
-    pair_counts,
-    with_decade,
-)
+from phrasemill.operators.counts import CORPUS, DECADE, DECADE_PAIR, pair_counts, word_sums
 from phrasemill.operators.joins import for_repeated_use
 from phrasemill.operators.ordering import top_k
-from phrasemill.operators.records import of_both_kinds
 from phrasemill.operators.scoring import REPORT_SIZE, top_of_stored
 from phrasemill.operators.stopwords import drop_stop_unigrams, flag_listed_words
 from phrasemill.runtime.scratch import materialize
@@ -49,8 +40,9 @@ def stop_word_losses(pairs: DataFrame, stop: DataFrame) -> DataFrame:
             sum_where(F.size("held") == 1, "rows").alias("sole_rows"),
         )
     )
-    corpus = F.explode(F.lit(corpus_names(tallies)).cast("array<string>")).alias("corpus")
-    entries = stop.select("word").distinct().select(corpus, "word")
+    whole_list = stop.agg(F.collect_set("word")).scalar()
+    corpora = tallies.select("corpus").distinct().withColumn("listed", whole_list)
+    entries = corpora.select("corpus", F.explode("listed").alias("word"))
     return entries.join(losses, ["corpus", "word"], "left").fillna(0)
 
 
@@ -82,32 +74,27 @@ def promiscuous_words(
     )
 
 
-def shuffle_volumes(words: DataFrame, pairs: DataFrame, stop: DataFrame) -> DataFrame:
-    """What each kind of input would send over the network, and what two early steps leave of it.
+def mark_usage(words: DataFrame, pairs: DataFrame, marks: DataFrame, stop: DataFrame) -> DataFrame:
+    """How much each corpus uses each of ``marks``, alone and in pairs, and whether it is listed.
 
-    Rows and bytes are given as they come, after the stop filter, and after summing per decade.
-    A row weighs its words' bytes and twelve more for its decade and count.
+    Only the rows that hold a mark are shuffled.
     """
-    items = of_both_kinds(
-        flag_listed_words(words, stop, stopped="word").selectExpr(
-            *YEAR, "word AS w1", "'' AS w2", "stopped"
-        ),
-        flag_listed_words(pairs, stop, first="w1", second="w2").selectExpr(
-            *YEAR, "w1", "w2", "first OR second AS stopped"
-        ),
+    marked_words = flag_listed_words(words, marks, is_mark="word").where("is_mark")
+    alone = word_sums(marked_words, CORPUS).selectExpr("corpus", "word", "c AS word_count")
+    marked_pairs = flag_listed_words(pairs, marks, first="w1", second="w2").where("first OR second")
+    held = "array_distinct(array_compact(array(if(first, w1, NULL), if(second, w2, NULL))))"
+    paired = pair_counts(marked_pairs, [*CORPUS, "first", "second"]).selectExpr(
+        "corpus", f"explode({held}) AS word", "1L AS pairs", "c12 AS pair_matches"
     )
-    rows_at = {"input": "count", "stop_free": "if(stopped, 0, count)", "summed": "int(NOT stopped)"}
-    size = "(octet_length(w1) + octet_length(w2) + 12)"
-    return (
-        with_decade(items)
-        .groupBy("kind", *DECADE_PAIR, "stopped")
-        .count()
-        .groupBy("corpus", "kind")
-        .agg(
-            *(F.expr(f"sum({rows}) AS {step}_rows") for step, rows in rows_at.items()),
-            *(F.expr(f"sum({rows} * {size}) AS {step}_bytes") for step, rows in rows_at.items()),
-        )
-        .withColumn("saved_share", F.expr("1 - summed_bytes / input_bytes"))
+    figures = ("word_count", "pairs", "pair_matches")
+    usage = (
+        alone.unionByName(paired, allowMissingColumns=True)
+        .fillna(0)
+        .groupBy("corpus", "word")
+        .agg(*(checked_sum(name).alias(name) for name in figures))
+    )
+    return flag_listed_words(usage, stop, listed="word").selectExpr(
+        "corpus", "word AS mark", *figures, "listed"
     )
 
 

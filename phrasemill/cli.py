@@ -8,6 +8,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.operators.scoring import REPORT_SIZE
@@ -45,6 +46,11 @@ _ARGUMENTS = {
         "help": "a UTF-8 file of stop words, in place of the built-in list; may be repeated",
     },
     "--top": {"type": int, "default": REPORT_SIZE, "help": "collocations to keep per decade"},
+    "--state": {
+        "metavar": "FOLDER",
+        "help": "where the query keeps its tables; give the same folder again to continue them",
+    },
+    "--strict": {"action": "store_true", "help": "fail on a record with a bad number"},
     "--on-malformed": {
         "choices": ("drop", "fail"),
         "default": "drop",
@@ -53,6 +59,16 @@ _ARGUMENTS = {
 }
 
 
+class UnsupportedOption(ValueError):
+    """An option was given to a query that has no use for it."""
+
+
+_REPORTED_ERRORS = (
+    *(OSError, AnalysisException, SparkRuntimeException),
+    *(DifferentInputs, StageFailed, LaunchFailed, UnsupportedOption),
+)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. A missing argument prints the usage."""
     args = _parser().parse_args(argv)
@@ -60,7 +76,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("phrasemill").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (OSError, DifferentInputs, StageFailed, LaunchFailed) as error:
+    except _REPORTED_ERRORS as error:
         print(f"phrasemill: {error}", file=sys.stderr)
         return 1
     return 0
@@ -85,7 +101,7 @@ def _parser() -> ArgumentParser:
     add("scores", _scores, "pairs", "unigrams", "totals", "out", *filters)
     add("report", _report, "scores", "out", "--top")
     add("documents", _documents, "documents", "out", "--top", "--stop-list")
-    add("query", _query, "name", "folder", "out")
+    add("query", _query, "name", "folder", "out", "--state", "--strict")
     add("list", _list)
     return parser
 
@@ -140,9 +156,15 @@ def _documents(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query and write its result as Parquet."""
+    query, options = catalogue()[args.name], {}
+    for option, parameter in (("state", "out"), ("strict", "strict")):
+        if value := getattr(args, option):
+            if parameter not in inspect.signature(query).parameters:
+                raise UnsupportedOption(f"{args.name} does not take --{option}")
+            options[parameter] = value
     spark = create_session()
     filesystem.require_absent(spark, args.out)
-    catalogue()[args.name](spark, args.folder).write.parquet(args.out)
+    query(spark, args.folder, **options).write.parquet(args.out)
 
 
 def _list(_: Namespace) -> None:

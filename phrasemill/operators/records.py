@@ -5,14 +5,23 @@ Columns other than ``value``, such as ``corpus``, pass through every operator he
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.text import split_fields, strict_integer
+from phrasemill.operators.joins import collect_at_most
 from phrasemill.runtime.frames import with_columns_once
 
 UNIGRAM, BIGRAM = "unigram", "bigram"
 FATAL_REASONS = ("bad_year", "bad_count")
+TYPED, QUARANTINE = "typed", "quarantine"
+# More than a century of hourly deliveries; a table with more has something else in that column.
+_MAX_DELIVERIES = 1_000_000
+_MAX_RANGES = 50
 
 
 def of_both_kinds(unigrams: DataFrame, bigrams: DataFrame) -> DataFrame:
@@ -27,6 +36,22 @@ def of_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.where(F.col("kind") == kind).drop("kind")
 
 
+def delivery_numbers(records: DataFrame, besides: Collection[int] = ()) -> list[int]:
+    """The deliveries that have a record, in order, without reading those ``besides``."""
+    others = records.where(~in_deliveries(besides)).select("delivery").distinct()
+    return sorted(row.delivery for row in collect_at_most(others, _MAX_DELIVERIES, "deliveries"))
+
+
+def in_deliveries(numbers: Collection[int]) -> Column:
+    """Whether ``delivery`` is one of ``numbers``, stated as ranges so that scans can skip files."""
+    numbers = set(numbers)
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    if len(firsts) > _MAX_RANGES:
+        return F.col("delivery").isin(numbers)
+    return reduce(or_, map(F.col("delivery").between, firsts, lasts), F.lit(False))
+
+
 def inspect_records(records: DataFrame) -> DataFrame:
     """Add ``ngram``, ``year``, ``match_count`` and, for a malformed record, the ``reason``."""
     typed = with_columns_once(
@@ -41,6 +66,18 @@ def inspect_records(records: DataFrame) -> DataFrame:
     return typed.withColumn("reason", F.expr(reason)).drop("fields")
 
 
+def route_records(records: DataFrame) -> DataFrame:
+    """``inspect_records`` with each record's ``destination``, so that one pass can write both.
+
+    A ``typed`` record keeps only its parsed fields, and one for the ``quarantine`` only its value.
+    """
+    sound = F.col("reason").isNull()
+    parsed = {name: F.when(sound, F.col(name)) for name in ("ngram", "year", "match_count")}
+    destination = F.when(sound, TYPED).otherwise(QUARANTINE)
+    raw = F.when(~sound, F.col("value"))
+    return inspect_records(records).withColumns({**parsed, "value": raw, "destination": destination})
+
+
 def parse_ngrams(records: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """Replace ``value`` by ``ngram``, ``year`` and ``match_count``, for well-formed records.
 

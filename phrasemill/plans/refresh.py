@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,20 @@ from phrasemill.functions.arithmetic import checked_sum
 from phrasemill.functions.text import ascii_lower
 from phrasemill.operators.counts import DECADE, DECADE_PAIR, with_decade
 from phrasemill.operators.joins import broadcast_if_small, for_repeated_use, partition_filter
-from phrasemill.operators.records import BIGRAM, UNIGRAM, of_kind, parse_ngrams, split_bigrams
+from phrasemill.operators.records import (
+    BIGRAM,
+    UNIGRAM,
+    in_deliveries,
+    of_kind,
+    parse_ngrams,
+    split_bigrams,
+)
 from phrasemill.operators.scoring import REPORT_SIZE, top_of_stored
 from phrasemill.operators.shortlist import strongest_pairs
 from phrasemill.operators.stopwords import drop_stop_bigrams
-from phrasemill.runtime.scratch import materialize
+from phrasemill.runtime.scratch import materialize, release
 from phrasemill.runtime.session import side_by_side
-from phrasemill.sources.versioned import CountTable, KeyedTable
+from phrasemill.sources.versioned import CountTable, KeyedTable, deliveries_label
 
 _REPORT_KEY = [*DECADE, "rank"]
 
@@ -42,32 +50,45 @@ class ReportStore:
             _REPORT_KEY,
         )
 
-    def apply(self, records: DataFrame, delivery: str) -> None:
+    def add_deliveries(self, records: DataFrame, numbers: Collection[int]) -> None:
+        """``apply`` those of the deliveries with these ``numbers`` that the store lacks."""
+        if due := set(numbers) - set(self.report.deliveries()):
+            self.apply(records.where(in_deliveries(due)), deliveries_label(due), due)
+
+    def apply(self, records: DataFrame, label: str, numbers: Collection[int] = ()) -> None:
         """Add raw records marked by ``kind``, and rescore the decades that they touch.
 
         Any new word changes ``n`` and with it every score of its decade, so a decade is the
-        smallest unit that can be redone. The report is committed last: repeating a delivery
-        finishes it if it was cut short and does nothing otherwise.
+        smallest unit that can be redone. The report is committed last: repeating a label finishes
+        it if it was cut short and does nothing otherwise. Each table also notes the delivery
+        ``numbers`` that it has counted, and so skips them under any other label too.
         """
-        if self.report.has(delivery):
+        if self.report.has(label):
             return
+        in_words, in_pairs = (
+            in_deliveries(set(numbers) & set(table.deliveries())) for table in (self.words, self.pairs)
+        )
+        counted = F.when(F.col("kind") == UNIGRAM, in_words).otherwise(in_pairs)
         arrived = materialize(
             with_decade(parse_ngrams(records))
-            .groupBy("kind", *DECADE, "ngram")
+            .groupBy("kind", *DECADE, "ngram", counted.alias("counted"))
             .agg(checked_sum("match_count").alias("c"))
         )
-        words = of_kind(arrived, UNIGRAM).withColumnRenamed("ngram", "word")
-        pairs = split_bigrams(of_kind(arrived, BIGRAM)).withColumnRenamed("c", "c12")
+        new = arrived.where("NOT counted")
+        words = of_kind(new, UNIGRAM).withColumnRenamed("ngram", "word")
+        pairs = split_bigrams(of_kind(new, BIGRAM)).withColumnRenamed("c", "c12")
+        additions = {self.words: words, self.pairs: drop_stop_bigrams(pairs, self.stop)}
         side_by_side(
             self.spark,
             [
-                lambda: self.words.add(words, delivery),
-                lambda: self.pairs.add(drop_stop_bigrams(pairs, self.stop), delivery),
+                partial(table.append, rows, label, deliveries=table.deliveries(numbers))
+                for table, rows in additions.items()
             ],
         )
-        self._rescore(arrived, delivery)
+        self._rescore(arrived, label, numbers)
+        release(arrived)
 
-    def _rescore(self, arrived: DataFrame, delivery: str) -> None:
+    def _rescore(self, arrived: DataFrame, label: str, numbers: Collection[int]) -> None:
         in_their_folders = partition_filter(arrived, "decade")
         touched = broadcast_if_small(arrived.select(*DECADE).distinct())
 
@@ -77,7 +98,8 @@ class ReportStore:
         sums = for_repeated_use(touched_part(self.words.read()))
         top = materialize(strongest_pairs(touched_part(self.pairs.read()), sums, self.k))
         vacated = touched_part(self.report.read()).join(top, _REPORT_KEY, "left_anti")
-        self.report.upsert(top.withColumn("refreshed_by", F.lit(delivery)), delivery, vacated)
+        refreshed = top.withColumn("refreshed_by", F.lit(label))
+        self.report.upsert(refreshed, label, vacated, deliveries=self.report.deliveries(numbers))
 
 
 def report_with_more_stop_words(

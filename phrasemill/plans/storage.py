@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.operators.counts import YEAR, corpus_names, with_decade
-from phrasemill.operators.records import format_records, inspect_records, of_both_kinds, usable_rows
+from phrasemill.operators.records import (
+    BIGRAM,
+    QUARANTINE,
+    TYPED,
+    UNIGRAM,
+    delivery_numbers,
+    format_records,
+    in_deliveries,
+    of_both_kinds,
+    of_kind,
+    route_records,
+    usable_rows,
+)
 from phrasemill.plans.launch import lay_out_corpora
 from phrasemill.plans.staged import RawCorpus
 from phrasemill.runtime import filesystem
@@ -16,31 +31,38 @@ from phrasemill.sources.versioned import VersionedTable
 
 
 class RecordStore:
-    """Raw records parsed once: a typed table, and a quarantine for the malformed ones."""
+    """Raw records parsed once, into the partitions of a typed table and of a quarantine."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        origin = "kind string, corpus string, record_key bigint"
-        self.typed = VersionedTable(
-            spark,
-            f"{path}/typed",
-            f"{origin}, ngram string, year int, decade int, match_count bigint",
-            partition_by=["kind", "corpus", "decade"],
-        )
-        self.quarantine = VersionedTable(
-            spark, f"{path}/quarantine", f"{origin}, value string, reason string"
+        schema = (
+            "kind string, corpus string, record_key bigint, ngram string, year int, decade int, "
+            "match_count bigint, value string, reason string, destination string"
         )
+        self.table = VersionedTable(spark, path, schema, ["destination", "kind", "corpus", "decade"])
 
-    def ingest(self, records: DataFrame, load: str) -> None:
-        """Add records marked by ``kind``. Repeating a ``load`` only finishes what is missing."""
-        inspected = with_decade(inspect_records(records))
-        side_by_side(
-            self.spark,
-            [
-                lambda: self.typed.append(inspected.where("reason IS NULL"), load),
-                lambda: self.quarantine.append(inspected.where("reason IS NOT NULL"), load),
-            ],
-        )
+    def ingest(self, records: DataFrame) -> None:
+        """Add those deliveries of each ``kind`` of record that the store does not hold yet."""
+        notes = self.table.notes()
+        held = {kind: notes.get(kind, []) for kind in (UNIGRAM, BIGRAM)}
+        searches = (partial(delivery_numbers, of_kind(records, kind), held[kind]) for kind in held)
+        due = dict(zip(held, side_by_side(self.table.spark, searches)))
+        if any(due.values()):
+            new = (of_kind(records, kind).where(in_deliveries(due[kind])) for kind in held)
+            now_held = {kind: sorted(held[kind] + due[kind]) for kind in held}
+            routed = with_decade(route_records(of_both_kinds(*new)))
+            self.table.append(routed, f"load-{uuid.uuid4().hex}", **now_held)
+
+    def typed(self) -> DataFrame:
+        """The well-formed records. One kind, corpus and decade can be read alone."""
+        return self._part(TYPED, "ngram", "year", "decade", "match_count")
+
+    def quarantine(self) -> DataFrame:
+        """The malformed records as they came, with the ``reason``."""
+        return self._part(QUARANTINE, "value", "reason")
+
+    def _part(self, destination: str, *columns: str) -> DataFrame:
+        rows = self.table.read().where(F.col("destination") == destination)
+        return rows.select("kind", "corpus", "record_key", *columns)
 
 
 def export_counts(
@@ -72,31 +94,39 @@ class EditionStore:
     """Yearly counts with one row per word or pair and year, kept current by newer editions.
 
     A word stands in ``w1``, with an empty ``w2``. ``outcome`` says what the latest edition did to
-    the row. An edition recounts much of the table, so a merge writes it anew and readers get
-    plain files.
+    the row, and ``earlier_count`` what it found there. An edition recounts much of the table, so a
+    merge writes it anew and readers get plain files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         key = "kind string, corpus string, w1 string, w2 string, year int"
-        self.table = VersionedTable(spark, path, f"{key}, match_count bigint, outcome string")
+        values = "match_count bigint, outcome string, earlier_count bigint"
+        self.table = VersionedTable(spark, path, f"{key}, {values}")
 
     def merge(self, words: DataFrame, pairs: DataFrame, edition: str) -> None:
         """Upsert an edition: its sums replace the stored ones, and nothing is deleted.
 
-        One aggregation both sums the edition's rows and matches them with the stored ones.
+        The latest edition may be merged again as it grows, and then takes its own place. One that a
+        later edition has been merged over is closed, and is not read again. One aggregation both
+        sums the edition's rows and matches them with the stored ones.
         """
-        *key, _, _ = self.table.columns
+        *key, _, _, _ = self.table.columns
+        editions = self.table.notes().get("editions", [])
+        if edition in editions[:-1]:
+            return
         arrived = of_both_kinds(
             usable_rows(words).selectExpr(*YEAR, "word AS w1", "'' AS w2", "match_count AS new"),
             usable_rows(pairs).selectExpr(*YEAR, "w1", "w2", "match_count AS new"),
         )
-        stored = self.table.read().selectExpr(*key, "match_count AS stored")
+        before = "earlier_count" if edition in editions else "match_count"
+        stored = self.table.read().selectExpr(*key, f"{before} AS stored").dropna(subset="stored")
         outcome = """CASE WHEN stored IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
                           WHEN stored = new THEN 'unchanged' ELSE 'updated' END AS outcome"""
         merged = (
             arrived.unionByName(stored, allowMissingColumns=True)
             .groupBy(*key)
             .agg(F.sum("new").alias("new"), F.max("stored").alias("stored"))
-            .selectExpr(*key, "coalesce(new, stored) AS match_count", outcome)
+            .selectExpr("*", "nvl(new, stored) AS match_count", outcome, "stored AS earlier_count")
         )
-        self.table.replace(merged, edition)
+        label = f"{edition}-{uuid.uuid4().hex}"
+        self.table.replace(merged, label, editions=list(dict.fromkeys([*editions, edition])))

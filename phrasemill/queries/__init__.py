@@ -19,6 +19,7 @@ from phrasemill.queries import (
     measures,
     models,
     networks,
+    passages,
     quality,
     storage,
     streams,
@@ -34,6 +35,7 @@ TOPICS = (
     variants,
     measures,
     lexicon,
+    passages,
     history,
     streams,
     networks,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,11 +30,26 @@ from phrasemill.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Edition:
-    """One count of the corpora: yearly ``words`` and ``pairs`` without nulls, and stop lists."""
+    """One count of the corpora: yearly ``words`` and ``pairs`` without nulls, and stop lists.
 
-    words: DataFrame
-    pairs: DataFrame
-    stop: DataFrame
+    A table is opened on first use, so a folder needs only those that its queries read.
+    """
+
+    read_words: Callable[[], DataFrame]
+    read_pairs: Callable[[], DataFrame]
+    read_stop: Callable[[], DataFrame]
+
+    @cached_property
+    def words(self) -> DataFrame:
+        return self.read_words()
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return self.read_pairs()
+
+    @cached_property
+    def stop(self) -> DataFrame:
+        return self.read_stop()
 
     @cached_property
     def stop_free_pairs(self) -> DataFrame:
@@ -49,16 +64,20 @@ class Edition:
 
 def stored_edition(spark: SparkSession, folder: str) -> Edition:
     """The edition in the typed tables ``word_years`` and ``pair_years``."""
-    words = usable_rows(read_table(spark, folder, "word_years"))
-    pairs = usable_rows(read_table(spark, folder, "pair_years"))
-    return Edition(words, pairs, stop_words(spark, folder))
+    return Edition(
+        lambda: usable_rows(read_table(spark, folder, "word_years")),
+        lambda: usable_rows(read_table(spark, folder, "pair_years")),
+        lambda: stop_words(spark, folder),
+    )
 
 
 def new_edition(spark: SparkSession, folder: str) -> Edition:
     """The edition in the raw tables ``unigram_records`` and ``bigram_records``."""
-    words = parse_words(read_table(spark, folder, "unigram_records"))
-    pairs = parse_pairs(read_table(spark, folder, "bigram_records"))
-    return Edition(words, pairs, stop_words(spark, folder))
+    return Edition(
+        lambda: parse_words(read_table(spark, folder, "unigram_records")),
+        lambda: parse_pairs(read_table(spark, folder, "bigram_records")),
+        lambda: stop_words(spark, folder),
+    )
 
 
 def raw_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from phrasemill.analysis.change import compare_reports
 from phrasemill.analysis.judgments import judged_examples, precision_at
 from phrasemill.operators.records import faulty_records
 from phrasemill.queries.inputs import new_edition, raw_records, reader_labels, stored_edition
+from phrasemill.sources.stop_lists import all_marks, stopwords_of
 from phrasemill.sources.tables import read_table
 
 
@@ -69,10 +70,10 @@ def pair_frequency_spectrum(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.frequency_spectrum(stored_edition(spark, folder).scores())
 
 
-def shuffle_savings(spark: SparkSession, folder: str) -> DataFrame:
-    """How much network traffic the stop filter and summing per decade save on the raw input."""
-    edition = new_edition(spark, folder)
-    return tuning.shuffle_volumes(edition.words, edition.pairs, edition.stop)
+def builtin_stop_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """The built-in list's punctuation and symbols in each corpus, and which the given lists miss."""
+    edition, marks = stored_edition(spark, folder), stopwords_of(spark, all_marks())
+    return tuning.mark_usage(edition.words, edition.pairs, marks, edition.stop)
 
 
 def report_examples(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from phrasemill.analysis.history import packed_histories
 from phrasemill.analysis.measures import word_shares
-from phrasemill.operators.counts import DECADE, DECADE_PAIR, pair_counts
-from phrasemill.operators.records import BIGRAM, UNIGRAM
+from phrasemill.operators.counts import DECADE, DECADE_PAIR, pair_counts, with_decade
+from phrasemill.operators.records import (
+    BIGRAM,
+    UNIGRAM,
+    delivery_numbers,
+    in_deliveries,
+    parse_ngrams,
+)
 from phrasemill.plans.refresh import ReportStore, report_with_more_stop_words
+from phrasemill.plans.report_history import HistoryStore
 from phrasemill.plans.storage import EditionStore, RecordStore, export_counts
 from phrasemill.queries.inputs import new_edition, raw_records, stop_words, stored_edition
 from phrasemill.runtime.frames import union_all, write_table
@@ -21,11 +28,11 @@ from phrasemill.sources.tables import read_table
 def ingest_ngram_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse the raw records into a typed table and a quarantine, and return the typed table.
 
-    Ingesting the same ``folder`` into the same ``out`` again adds nothing.
+    Run again with the same ``out``, it adds only the deliveries that are not there yet.
     """
     store = RecordStore(spark, out or new_folder(spark, "records"))
-    store.ingest(raw_records(spark, folder), load=folder)
-    return store.typed.read()
+    store.ingest(raw_records(spark, folder))
+    return store.typed()
 
 
 def export_ngram_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -67,21 +74,36 @@ def merge_new_edition(spark: SparkSession, folder: str, out: str | None = None)
     stored, new = stored_edition(spark, folder), new_edition(spark, folder)
     store.merge(stored.words, stored.pairs, "stored")
     store.merge(new.words, new.pairs, "new")
-    return store.table.read()
+    return store.table.read().drop("earlier_count")
 
 
 def refresh_changed_decades(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store counts and a report up to the last delivery, then add it and rescore what it touches.
 
-    ``refreshed`` marks the rows of the decades that had to be rescored.
+    ``refreshed`` marks the rows of the decades that the last delivery touches. Run again with the
+    same ``out``, it counts only the deliveries that are not there yet.
     """
     records = raw_records(spark, folder)
-    latest = records.agg(F.max("delivery")).first()[0]
     store = ReportStore(spark, out or new_folder(spark, "report-store"), stop_words(spark, folder))
-    store.apply(records.where(F.col("delivery") < latest), f"before-{latest}")
-    store.apply(records.where(F.col("delivery") == latest), f"delivery-{latest}")
-    refreshed = (F.col("refreshed_by") == f"delivery-{latest}").alias("refreshed")
-    return store.report.read().select(*DECADE, "rank", "w1", "w2", "llr", refreshed)
+    held = store.report.deliveries()
+    numbers = sorted(held + delivery_numbers(records, besides=held))
+    earlier, latest = numbers[:-1], numbers[-1:]
+    store.add_deliveries(records, earlier)
+    store.add_deliveries(records, latest)
+    touched = with_decade(parse_ngrams(records.where(in_deliveries(latest)))).select(*DECADE)
+    marks = touched.distinct().withColumn("refreshed", F.lit(True))
+    report = store.report.read().select(*DECADE, "rank", "w1", "w2", "llr")
+    return report.join(marks, DECADE, "left").fillna(False, "refreshed")
+
+
+def report_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store which pair held each rank of the report from which delivery until which.
+
+    Run again with the same ``out``, it reads only the deliveries that are not there yet.
+    """
+    store = HistoryStore(spark, out or new_folder(spark, "history"), stop_words(spark, folder))
+    store.catch_up(raw_records(spark, folder))
+    return store.history.read()
 
 
 def refresh_after_stop_additions(

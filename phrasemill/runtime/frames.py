@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from phrasemill.runtime import filesystem
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings as a table whose size Spark knows and that needs no Python worker."""
@@ -30,6 +33,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_at_once(rows: DataFrame, path: str, via: str) -> None:
+    """Write a Parquet folder under ``via`` and then move it, so that ``path`` is whole or absent."""
+    on_its_way = f"{via}/arriving-{uuid.uuid4().hex}"
+    rows.write.parquet(on_its_way)
+    filesystem.rename(rows.sparkSession, on_its_way, path)
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for expressions that are costly and used in several later filters.
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.functions.text import SENTENCE_MARKS
 from phrasemill.operators.stopwords import listed_words
 from phrasemill.runtime.frames import literal_table
 
@@ -50,7 +52,14 @@ def stopwords_of(spark: SparkSession, words: Iterable[str]) -> DataFrame:
     return literal_table(spark, [(word,) for word in sorted(set(words))], "word string")
 
 
+@cache
+def all_marks() -> tuple[str, ...]:
+    """Every code point that Unicode counts as punctuation or as a symbol, in any script."""
+    characters = map(chr, range(sys.maxunicode + 1))
+    return tuple(char for char in characters if unicodedata.category(char)[0] in "PS")
+
+
 def default_stopwords(spark: SparkSession) -> DataFrame:
-    """Spark ML's English stop words, common Hebrew function words and the sentence marks."""
+    """Spark ML's English stop words, common Hebrew function words and ``all_marks``."""
     english = StopWordsRemover.loadDefaultStopWords("english")
-    return stopwords_of(spark, [*english, *HEBREW_FUNCTION_WORDS, *SENTENCE_MARKS])
+    return stopwords_of(spark, [*english, *HEBREW_FUNCTION_WORDS, *all_marks()])

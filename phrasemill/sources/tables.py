@@ -16,6 +16,7 @@ SCHEMAS = {
     "bigram_records": RECORD_SCHEMA,
     "stopword_lines": "line string, list_name string, line_no int",
     "pair_judgments": "judgment_id bigint, corpus string, w1 string, w2 string, verdict string",
+    "passages": "passage_id bigint, corpus string, year int, text string",
 }
 
 

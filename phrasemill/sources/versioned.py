@@ -8,8 +8,9 @@ is ignored, so a replayed job changes nothing. A table takes one writer at a tim
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +23,21 @@ from phrasemill.runtime import filesystem
 from phrasemill.runtime.frames import literal_table
 
 COMPACT_AFTER = 16
+_NOTES = "_notes.json"
 
 
 class _Version(NamedTuple):
+    """A folder that stands for all versions from ``first`` to its own ``number``."""
+
     number: int
-    is_whole: bool
-    label: str
+    first: int
     folder: str
 
 
+def deliveries_label(deliveries: Iterable[int]) -> str:
+    return "deliveries-" + "-".join(map(str, sorted(deliveries)))
+
+
 class VersionedTable:
     """A table that is appended to or replaced as a whole."""
 
@@ -43,21 +50,31 @@ class VersionedTable:
 
     def has(self, label: str) -> bool:
         """Whether the change with this label has been committed."""
-        return filesystem.safe_name(label) in {version.label for version in self._versions()}
+        attempts = self._listed(filesystem.safe_name(label))
+        return any(filesystem.is_finished(self.spark, attempt.folder) for attempt in attempts)
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        self._commit(rows.select(*self.columns), label, is_whole=False)
+    def notes(self) -> dict:
+        """The latest value of each note. Notes commit with their change, and say what it holds."""
+        return self._notes(self._current())
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        self._commit(rows.select(*self.columns), label, is_whole=True)
+    def deliveries(self, added: Iterable[int] = ()) -> list[int]:
+        """The numbers in the note ``deliveries`` and any ``added`` ones, in order."""
+        return sorted({*self.notes().get("deliveries", ()), *added})
+
+    def append(self, rows: DataFrame, label: str, **notes: object) -> None:
+        self._commit(rows.select(*self.columns), label, notes=notes)
+        self._compact_when_due()
+
+    def replace(self, rows: DataFrame, label: str, **notes: object) -> None:
+        self._commit(rows.select(*self.columns), label, first=0, notes=notes)
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes do not show in the result."""
-        return self._scan(self._current()).select(*self.columns)
+        return self._combined(self._current())
 
     def compact(self) -> None:
         """Write the table once more as a whole, so that readers no longer combine its changes."""
-        self.replace(self.read(), f"compacted-{uuid.uuid4().hex}")
+        self._rewrite(self._current())
 
     def superseded_folders(self) -> list[str]:
         """The folders whose data files a retention job may expire.
@@ -65,22 +82,34 @@ class VersionedTable:
         Their success markers must stay, since those record which labels have been applied.
         """
         current = self._current()
-        return [version.folder for version in self._versions() if version not in current]
+        others = (version.folder for version in self._listed() if version not in current)
+        return [folder for folder in others if filesystem.is_finished(self.spark, folder)]
+
+    def _combined(self, versions: list[_Version]) -> DataFrame:
+        return self._scan(versions).select(*self.columns)
 
-    def _versions(self) -> list[_Version]:
+    def _listed(self, label: str = "*") -> list[_Version]:
+        """The versions that were begun, oldest first, from one listing of the table's folder."""
         versions = []
-        markers = f"{self.path}/version=*/{filesystem.SUCCESS_MARKER}"
-        for marker in filesystem.glob(self.spark, markers):
-            folder = marker.rpartition("/")[0]
-            number, extent, label, _ = folder.rpartition("/version=")[2].split(".")
-            versions.append(_Version(int(number), extent == "whole", label, folder))
+        for folder in filesystem.glob(self.spark, f"{self.path}/version=*.*.{label}.*"):
+            number, extent, _, _ = folder.rpartition("/version=")[2].split(".")
+            first = {"whole": 0, "change": number}.get(extent, extent.removeprefix("since"))
+            versions.append(_Version(int(number), int(first), folder))
         return sorted(versions)
 
     def _current(self) -> list[_Version]:
-        """The last whole version and the changes since."""
-        versions = self._versions()
-        start = max((at for at, version in enumerate(versions) if version.is_whole), default=0)
-        return versions[start:]
+        """The finished versions that no later one stands for. No other's marker is looked up."""
+        current = []
+        for version in reversed(self._listed()):
+            needed = not current or version.number < current[0].first
+            if needed and filesystem.is_finished(self.spark, version.folder):
+                current.insert(0, version)
+        return current
+
+    def _notes(self, current: list[_Version]) -> dict:
+        if not current or not filesystem.exists(self.spark, path := f"{current[-1].folder}/{_NOTES}"):
+            return {}
+        return json.loads(filesystem.read_text(self.spark, path))
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
         schema = f"{self.schema}, removed boolean, version string"
@@ -91,33 +120,49 @@ class VersionedTable:
         # A partition folder cannot tell an empty name from null, and names are never null.
         return rows.fillna("", self.partition_by) if self.partition_by else rows
 
-    def _commit(self, rows: DataFrame, label: str, is_whole: bool) -> None:
+    def _commit(
+        self, rows: DataFrame, label: str, first: int | None = None, notes: Mapping | None = None
+    ) -> None:
         if self.has(label):
             return
-        number = max((version.number for version in self._versions()), default=0) + 1
-        extent = "whole" if is_whole else "change"
+        current = self._current()
+        number = current[-1].number + 1 if current else 1
+        extent = {None: "change", 0: "whole"}.get(first, f"since{first}")
         name = f"{number:010d}.{extent}.{filesystem.safe_name(label)}.{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/version={name}"
+        if all_notes := self._notes(current) | dict(notes or {}):
+            filesystem.create_text(self.spark, f"{folder}/{_NOTES}", json.dumps(all_notes))
         if self.partition_by:
             # Rebalancing gathers a small partition into one file and splits a large one.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.options(**filesystem.MARK_SUCCESS).partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/version={name}")
+        writer.parquet(folder, mode="append")
+
+    def _rewrite(self, versions: list[_Version]) -> None:
+        first = versions[0].first if versions else 0
+        self._commit(self._combined(versions), f"compacted-{uuid.uuid4().hex}", first)
 
     def _compact_when_due(self) -> None:
-        if len(self._current()) > COMPACT_AFTER:
-            self.compact()
+        if len(current := self._current()) > COMPACT_AFTER:
+            self._rewrite(self._worth_merging(current))
 
+    def _worth_merging(self, current: list[_Version]) -> list[_Version]:
+        """The latest versions, back to one that stands for more changes than all after it.
 
-class CountTable(VersionedTable):
-    """A table whose last column is a count, to which changes add."""
+        A row is thus rewritten a logarithmic number of times, however long the table lives.
+        """
+        start, last = len(current) - 2, current[-1].number
+        while start and (own := current[start - 1]).number - own.first < last - own.number:
+            start -= 1
+        return current[start:]
 
-    def add(self, counts: DataFrame, label: str) -> None:
-        self.append(counts, label)
-        self._compact_when_due()
 
-    def read(self) -> DataFrame:
+class CountTable(VersionedTable):
+    """A table whose last column is a count, to which appended rows add."""
+
+    def _combined(self, versions: list[_Version]) -> DataFrame:
         *key, count = self.columns
-        return super().read().groupBy(*key).agg(checked_sum(count).alias(count))
+        return self._scan(versions).groupBy(*key).agg(checked_sum(count).alias(count))
 
 
 class KeyedTable(VersionedTable):
@@ -130,18 +175,23 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, label: str, remove: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, label: str, remove: DataFrame | None = None, **notes: object
+    ) -> None:
         """Insert or replace ``rows`` and take out the other keys in ``remove``, all at once."""
         changes = rows.select(*self.columns)
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias("removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(changes, label, is_whole=False)
+        self._commit(changes, label, notes=notes)
         self._compact_when_due()
 
-    def read(self) -> DataFrame:
+    def _worth_merging(self, current: list[_Version]) -> list[_Version]:
+        """All of them: a removal can be forgotten only together with the row that it removes."""
+        return current
+
+    def _combined(self, versions: list[_Version]) -> DataFrame:
         """The oldest version is usually most of the table, so only the later ones are sorted."""
-        versions = self._current()
         rows = self._scan(versions[:1])
         if later := versions[1:]:
             changes = newest = self._scan(later)

@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.arithmetic import checked_sum
 from phrasemill.operators.counts import PAIR, YEAR
-from phrasemill.operators.joins import for_repeated_use
 from phrasemill.operators.records import parse_pairs, parse_words
 from phrasemill.operators.stopwords import drop_stop_bigrams
+from phrasemill.runtime import filesystem
+from phrasemill.runtime.frames import write_at_once
 from phrasemill.runtime.scratch import materialize
 from phrasemill.sources.versioned import KeyedTable, VersionedTable
-from phrasemill.streaming.jobs import StreamingJob, aggregate_into, for_each_batch, state_per_word
+from phrasemill.streaming.jobs import (
+    StreamingJob,
+    aggregate_into,
+    append_first_arrivals,
+    state_per_word,
+)
 
 _WORD_YEAR = [*YEAR, "word"]
 
@@ -53,16 +59,13 @@ def new_pairs(
 ) -> StreamingJob:
     """Append to ``out/new_pairs``, once each, the stop-free pairs that ``known_pairs`` lacks.
 
-    A pair is announced in the first batch that gives it a positive count. A batch is reduced to
-    its different pairs before it is joined, so a very frequent pair weighs no more than another.
+    A pair is announced in the first batch that gives it a positive count. The known pairs are put
+    into the stream's state once, when the job first runs, so a later batch does not read them.
     """
-    spark = bigram_records.sparkSession
+    spark, seed = bigram_records.sparkSession, f"{out}/known_pairs"
     table = VersionedTable(spark, f"{out}/new_pairs", "corpus string, w1 string, w2 string")
-    known = for_repeated_use(drop_stop_bigrams(known_pairs.select(*PAIR), stop).distinct())
-
-    def announce(batch: DataFrame, label: str) -> None:
-        table.append(batch.distinct().join(known.union(table.read()), PAIR, "left_anti"), label)
-
+    if not filesystem.exists(spark, seed):
+        known = drop_stop_bigrams(known_pairs.select(*PAIR), stop).distinct()
+        write_at_once(known, seed, via=out)
     used = drop_stop_bigrams(parse_pairs(bigram_records), stop).where("match_count > 0")
-    writer = for_each_batch(used.select(*PAIR), out, announce)
-    return StreamingJob(spark, [writer], table.read)
+    return append_first_arrivals(table, used, out, spark.readStream.schema(table.schema).parquet(seed))

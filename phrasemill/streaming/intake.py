@@ -4,72 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from phrasemill.functions.arithmetic import sum_where
-from phrasemill.operators.joins import partition_filter
-from phrasemill.operators.records import inspect_records
+from phrasemill.operators.records import inspect_records, route_records
 from phrasemill.runtime import filesystem
 from phrasemill.sources.versioned import KeyedTable, VersionedTable
-from phrasemill.streaming.jobs import StreamingJob, aggregate_into, for_each_batch, state_per_period
-
-_ORIGIN = ["kind", "corpus", "delivery"]
-_IDENTITY = ["corpus", "record_key", "counted_at", "value"]
+from phrasemill.streaming.jobs import (
+    StreamingJob,
+    aggregate_into,
+    append_first_arrivals,
+    state_per_period,
+)
 
 
 def ingest(records: DataFrame, out: str) -> StreamingJob:
-    """Append records marked by ``kind`` to ``out/typed``, or unchanged to ``out/quarantine``.
+    """Append records marked by ``kind`` to ``out/records``, parsing each once.
 
-    It publishes an account of the two tables: what was accepted and rejected of each delivery.
+    Its partition ``destination=typed`` gets the parsed fields, and ``destination=quarantine`` the
+    malformed records unchanged. The job publishes what it accepted and rejected of each delivery.
     """
-    spark = records.sparkSession
-    inspected = inspect_records(records)
-    tables = {
-        "typed": inspected.where("reason IS NULL").select(*_ORIGIN, "ngram", "year", "match_count"),
-        "quarantine": inspected.where("reason IS NOT NULL").select(*records.columns, "reason"),
-    }
-
-    def writer(name: str) -> DataStreamWriter:
-        filesystem.create_folder(spark, f"{out}/{name}")
-        options = {"path": f"{out}/{name}", "checkpointLocation": f"{out}/progress/{name}"}
-        return tables[name].writeStream.format("parquet").options(**options)
+    spark, routed, path = records.sparkSession, route_records(records), f"{out}/records"
+    filesystem.create_folder(spark, path)
+    writer = routed.writeStream.format("parquet").partitionBy("destination")
 
     def account() -> DataFrame:
-        typed, quarantine = (
-            spark.read.schema(rows.schema).parquet(f"{out}/{name}") for name, rows in tables.items()
-        )
-        return (
-            typed.unionByName(quarantine, allowMissingColumns=True)
-            .groupBy(*_ORIGIN)
-            .agg(
-                F.count("match_count").alias("accepted"),
-                F.count("reason").alias("rejected"),
-                sum_where(F.col("reason").isNull(), "match_count").alias("match_sum"),
-            )
+        written = spark.read.schema(routed.schema).parquet(path)
+        return written.groupBy("kind", "corpus", "delivery").agg(
+            F.count("match_count").alias("accepted"),
+            F.count("reason").alias("rejected"),
+            sum_where(F.col("reason").isNull(), "match_count").alias("match_sum"),
         )
 
-    return StreamingJob(spark, [writer(name) for name in tables], account)
+    options = {"path": path, "checkpointLocation": f"{out}/progress"}
+    return StreamingJob(spark, [writer.options(**options)], account)
 
 
 def drop_redeliveries(records: DataFrame, out: str) -> StreamingJob:
-    """Append each record to ``out/records`` once, however far apart its copies arrive.
-
-    The table is its own memory, so the state of the stream does not grow into a second copy of the
-    feed. Copies share their ``counted_at``, and a batch is checked only against the days that it
-    mentions. Copies within a batch are merged before the shuffle, however many there are.
-    """
-    spark = records.sparkSession
-    schema = "corpus string, record_key bigint, counted_at timestamp_ntz, value string, day date"
-    table = VersionedTable(spark, f"{out}/records", schema, partition_by=["day"])
-
-    def append_unseen(batch: DataFrame, label: str) -> None:
-        seen = table.read().where(partition_filter(batch, "day")).alias("seen")
-        same = [F.col(f"batch.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in _IDENTITY]
-        table.append(batch.distinct().alias("batch").join(seen, same, "left_anti"), label)
-
-    dated = records.select(*_IDENTITY, F.col("counted_at").cast("date").alias("day"))
-    writer = for_each_batch(dated, out, append_unseen)
-    return StreamingJob(spark, [writer], lambda: table.read().select(*_IDENTITY))
+    """Append each record to ``out/records`` once, however far apart its copies arrive."""
+    schema = "corpus string, record_key bigint, counted_at timestamp_ntz, value string"
+    table = VersionedTable(records.sparkSession, f"{out}/records", schema)
+    return append_first_arrivals(table, records, out)
 
 
 def feed_health(records: DataFrame, out: str) -> StreamingJob:

@@ -6,13 +6,16 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from phrasemill.operators.records import in_deliveries
 from phrasemill.runtime import filesystem
-from phrasemill.runtime.frames import union_all
+from phrasemill.runtime.frames import write_at_once
 from phrasemill.runtime.scratch import temporary_tables
 from phrasemill.runtime.session import (
     changed_settings,
@@ -22,7 +25,7 @@ from phrasemill.runtime.session import (
     side_by_side,
 )
 from phrasemill.sources.tables import RECORD_SCHEMA
-from phrasemill.sources.versioned import KeyedTable
+from phrasemill.sources.versioned import VersionedTable
 
 BatchWriter = Callable[[DataFrame, str], None]
 
@@ -88,7 +91,7 @@ def for_each_batch(stream: DataFrame, out: str, write: BatchWriter) -> DataStrea
 
 
 def aggregate_into(
-    table: KeyedTable,
+    table: VersionedTable,
     sums: DataFrame,
     out: str,
     state: Mapping[str, str | int],
@@ -107,6 +110,27 @@ def aggregate_into(
     return StreamingJob(table.spark, [writer], table.read, state)
 
 
+def append_first_arrivals(
+    table: VersionedTable, rows: DataFrame, out: str, known: DataFrame | None = None
+) -> StreamingJob:
+    """A job that appends each different row once, unless the stream ``known`` has had it by then.
+
+    Keyed state holds the times of the first and the last batch with a row, which are equal only
+    once. A batch thus looks up its own rows and reads nothing else. Unlike ``dropDuplicates``, the
+    aggregation also merges a batch's copies before the shuffle, however many there are.
+    """
+    arrivals = rows.select(*table.columns, F.current_timestamp().alias("batch_time"))
+    if known is not None:
+        arrivals = arrivals.union(known.select(*table.columns, F.timestamp_seconds(F.lit(0))))
+    is_new = (F.min("batch_time") == F.max("batch_time")) & (F.unix_micros(F.min("batch_time")) > 0)
+    seen = arrivals.groupBy(*table.columns).agg(is_new.alias("is_new"))
+
+    def append_new(changed: DataFrame, label: str) -> None:
+        table.append(changed.where("is_new"), label)
+
+    return aggregate_into(table, seen, out, state_per_word(table.spark), append_new)
+
+
 @dataclass(frozen=True)
 class Inbox:
     """A folder in which deliveries land as Parquet files, in one subfolder per kind of record."""
@@ -122,11 +146,28 @@ class Inbox:
 
     def deliver(self, kind: str, name: str, records: DataFrame) -> None:
         """Land ``records`` all at once, unless a delivery of this ``name`` has landed already."""
-        target = f"{self._folder(kind)}/delivery-{filesystem.safe_name(name)}"
-        if not filesystem.exists(self.spark, target):
-            on_its_way = f"{self.path}/arriving-{uuid.uuid4().hex}"
-            records.write.parquet(on_its_way)
-            filesystem.rename(self.spark, on_its_way, target)
+        if not filesystem.exists(self.spark, self._landing(kind, name)):
+            write_at_once(records, self._landing(kind, name), via=self.path)
+
+    def prepare(self, kind: str, records: DataFrame) -> dict[int, Callable[[], None]]:
+        """For each ``delivery`` of ``records`` that has not landed, a function that lands it.
+
+        They are written in one pass, and each lands under its number as ``deliver`` would land it.
+        """
+        prefix = self._landing(kind, "")
+        names = (path.rpartition("delivery-")[2] for path in filesystem.glob(self.spark, f"{prefix}*"))
+        landed = [int(name) for name in names if name.removeprefix("-").isdigit()]
+        due = records.where(~in_deliveries(landed)).withColumn("number", F.col("delivery"))
+        on_their_way = f"{self.path}/arriving-{uuid.uuid4().hex}"
+        due.hint("rebalance", "number").write.partitionBy("number").parquet(on_their_way)
+        landings = {}
+        for folder in filesystem.glob(self.spark, f"{on_their_way}/number=*"):
+            name = folder.rpartition("=")[2]
+            landings[int(name)] = partial(filesystem.rename, self.spark, folder, prefix + name)
+        return landings
+
+    def _landing(self, kind: str, name: str) -> str:
+        return f"{self._folder(kind)}/delivery-{filesystem.safe_name(name)}"
 
     def _folder(self, kind: str) -> str:
         filesystem.create_folder(self.spark, f"{self.path}/{kind}")
@@ -138,23 +179,14 @@ def replay(
 ) -> DataFrame:
     """Backfill a job from stored records, by kind, and return what it has published at the end.
 
-    The deliveries land in their order, in some ``instalments``. The job is started for each and
-    stops when it has caught up, as it would on a schedule. Replaying the same tables again only
-    finishes what is missing.
+    The deliveries that have not landed yet land in their order, in some ``instalments``. The job is
+    started for each and stops when it has caught up, as it would on a schedule.
     """
-    spark = inbox.spark
-    numbers = union_all(spark, (table.select("delivery") for table in tables.values()), "n int")
-    first, last = numbers.agg(F.min("n"), F.max("n")).first()
-    if first is None:
-        return job.published()
-    step = (last - first) // instalments + 1
-    for start in range(first, last + 1, step):
-        end = min(start + step - 1, last)
-        due = F.col("delivery").between(start, end)
-        landings = [
-            partial(inbox.deliver, kind, f"{start}-{end}", rows.where(due))
-            for kind, rows in tables.items()
-        ]
-        side_by_side(spark, landings)
+    prepared = side_by_side(inbox.spark, [partial(inbox.prepare, *own) for own in tables.items()])
+    numbers = sorted(set().union(*prepared))
+    for instalment in batched(numbers, ceil(len(numbers) / instalments)) if numbers else [()]:
+        for landings in prepared:
+            for number in sorted(landings.keys() & instalment):
+                landings[number]()
         job.catch_up()
     return job.published()

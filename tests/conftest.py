@@ -22,7 +22,10 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
+        # Plans over a few rows end before the optimising compiler could repay its time.
+        "spark.driver.extraJavaOptions": (
+            "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
     }
     session = create_session("phrasemill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -52,6 +55,8 @@ def table(spark) -> Callable[..., DataFrame]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The middle-sized sample corpus."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the corpus sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -29,6 +29,7 @@ COLUMNS = {
         "w2": _TEXT,
         "verdict": _TEXT,
     },
+    "passages": {"passage_id": _LONG, "corpus": _TEXT, "year": _INT, "text": _TEXT},
 }
 
 ODD_WORDS = [
@@ -82,9 +83,25 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (name, *line) for name, lines in STOP_LINES.items() for line in enumerate(lines, 1)
         ],
         "pair_judgments": [(at, *pair, chance.choice(verdicts)) for at, pair in enumerate(judged)],
+        "passages": [(at - 3, *passage) for at, passage in enumerate(_passages(chance))],
     }
 
 
+def _passages(chance: random.Random) -> list[tuple]:
+    """Noise with expressions that overlap, nest and loop, beside odd texts and a reprinted list."""
+    phrases = ["new york", "new york city", "york city hall", "a b c d e f", "b c d", "c d e g"]
+    phrases += ["p q r p q", "x y x y x", "ha ha ha", "vice, versa", "out of date", "𝒜 café ½"]
+    pieces = [*phrases, *(f"w{number}" for number in range(40)), "the", "The", ".", "?", '"']
+    gaps = [" "] * 12 + ["\n", "\r\n\n", "\t", " - ", "\u00a0"]
+    passages = [
+        (corpus, year, "".join(chance.choice(pieces) + chance.choice(gaps) for _ in range(40)))
+        for corpus, year in chance.choices([("eng", 1990), ("eng", 2001), ("heb", -5)], k=90)
+    ]
+    odd = [None, "", " \n- ", "york", "new\nyork", "ha " * 301, "x" * 3000]
+    passages += [("eng", year, text) for text in [*odd, "new york"] for year in (1999, None)]
+    return passages + [("eng", 1995, " ".join(f"item{at}" for at in range(40)))] * 6
+
+
 def _edition(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
     words, pairs = [], []
     eng_years = [year for year in range(1962, 2009) if year != 1984]

@@ -15,6 +15,7 @@ from phrasemill.sources.stage_files import PAIRS, REPORT, SCORES, read_report
 from phrasemill.sources.stop_lists import stopwords_of
 from tests import tiny_corpus
 from tests.comparing import assert_same_rows, select
+from tests.corpora import write_folder
 
 
 def lines_of(folder: Path) -> list[str]:
@@ -160,6 +161,43 @@ def test_a_query_is_listed_and_run_by_name(spark, awkward, tmp_path, capsys):
     assert ("both", 2) in spark.read.parquet(f"{tmp_path}/out").collect()
 
 
+def test_a_query_continues_its_state_folder(spark, tmp_path):
+    for run, deliveries in enumerate(([1], [2])):
+        records = [("eng", "a\t1990\t5", delivery, 7) for delivery in deliveries]
+        folder = write_folder(tmp_path / f"input{run}", unigram_records=records)
+        command = ["query", "ingest_ngram_records", folder, f"{tmp_path}/out{run}"]
+        assert main([*command, "--state", f"{tmp_path}/state"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out1").count() == 2
+
+
+@pytest.mark.parametrize(
+    "name, subfolder, options, complaint",
+    [
+        ("validate_ngram_records", "", ["--strict"], " in record "),
+        ("load_stop_words", "", ["--strict"], "does not take --strict"),
+        ("load_stop_words", "/missing", [], "does not exist"),
+    ],
+)
+def test_a_failing_query_says_why(spark, awkward, tmp_path, capsys, name, subfolder, options, complaint):
+    assert main(["query", name, awkward + subfolder, f"{tmp_path}/out", *options]) == 1
+    assert complaint in capsys.readouterr().err
+
+
+def test_a_run_without_a_stop_list_drops_every_mark_but_counts_it(spark, table, tmp_path):
+    marks = '"()-*^׳״־€😀'
+    values = {
+        "unigrams": [*marks, "red", "wine", "7", "--"],
+        "bigrams": ["red wine", "7 --", *(f"red {mark}" for mark in marks), "( wine"],
+    }
+    for name, ngrams in values.items():
+        rows = enumerate(f"{ngram}\t1990\t10" for ngram in ngrams)
+        write_ngram_records(table("record_key bigint, value string", rows), f"{tmp_path}/{name}")
+    assert main(["run", *(f"{tmp_path}/{name}" for name in (*values, "out"))]) == 0
+    report = read_report(spark, f"{tmp_path}/out/step4_final")
+    assert_same_rows(report.select("collocation"), [("red wine",), ("7 --",)])
+    assert lines_of(tmp_path / "out" / "step1_N") == [f"1990\t{10 * len(values['unigrams'])}"]
+
+
 def test_a_missing_argument_prints_the_usage(capsys):
     with pytest.raises(SystemExit) as ending:
         main(["run", "unigrams", "bigrams"])

@@ -12,8 +12,9 @@ from phrasemill.plans.storage import EditionStore, RecordStore, export_counts
 from phrasemill.queries.inputs import raw_records, stored_edition
 from phrasemill.queries.storage import export_ngram_files, ingest_ngram_records
 from phrasemill.runtime import scratch
+from phrasemill.runtime.frames import write_table
 from phrasemill.sources import versioned
-from phrasemill.sources.versioned import CountTable, KeyedTable
+from phrasemill.sources.versioned import CountTable, KeyedTable, VersionedTable
 from tests import tiny_corpus
 from tests.comparing import assert_same_rows, select
 
@@ -36,22 +37,38 @@ def test_upserts_replace_insert_and_remove_across_a_compaction(spark, table, tmp
     assert_same_rows(stored.read(), expected.items())
 
 
+def test_appends_are_compacted_without_rewriting_old_rows_each_time(
+    spark, table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 3)
+    stored, oldest = VersionedTable(spark, str(tmp_path), ROWS), []
+    for number in range(9):
+        stored.append(table(ROWS, [("a", number)]), f"change {number}", **{f"note{number}": number})
+        folders = sorted({Path(file).parent for file in stored.read().inputFiles()})
+        assert len(folders) <= 3
+        oldest.append(folders[0])
+    assert len(set(oldest[3:])) == 1
+    stored.append(table(ROWS, [("again", 0)]), "change 1")
+    assert_same_rows(stored.read(), [("a", number) for number in range(9)])
+    assert list(stored.notes().values()) == list(range(9))
+
+
 def test_a_change_without_its_success_marker_does_not_count(spark, table, tmp_path):
     counts = CountTable(spark, str(tmp_path), ROWS)
-    counts.add(table(ROWS, [("a", 1)]), "first")
+    counts.append(table(ROWS, [("a", 1)]), "first")
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     torn = f"{tmp_path}/version=0000000002.change.second.00000000"
     table(ROWS, [("a", 10)]).write.options(**unmarked).parquet(torn)
     assert_same_rows(counts.read(), [("a", 1)])
     for _ in range(2):
-        counts.add(table(ROWS, [("a", 10), ("b", 5)]), "second")
+        counts.append(table(ROWS, [("a", 10), ("b", 5)]), "second")
     assert_same_rows(counts.read(), [("a", 11), ("b", 5)])
 
 
 def test_ingesting_twice_keeps_every_record_once(spark, awkward, tmp_path, capsys):
     for _ in range(2):
         typed = ingest_ngram_records(spark, awkward, str(tmp_path))
-    quarantine = RecordStore(spark, str(tmp_path)).quarantine.read()
+    quarantine = RecordStore(spark, str(tmp_path)).quarantine()
     malformed = "SELECT kind, corpus, record_key, value FROM records WHERE NOT well_formed"
     assert_same_rows(quarantine.drop("reason"), select(awkward, malformed))
     assert typed.count() + quarantine.count() == raw_records(spark, awkward).count()
@@ -114,6 +131,33 @@ def test_a_delivery_rescores_only_its_decades_and_counts_once(spark, table, tiny
     assert files == {path: path.stat().st_mtime_ns for path in files}
 
 
+def test_deliveries_counted_before_a_crash_are_not_counted_again(
+    spark, table, tiny_stop, tmp_path, monkeypatch
+):
+    rows = [("unigram", "eng", "a\t1990\t5", delivery) for delivery in (1, 2, 3)]
+    records, store = table(f"{RECORDS}, delivery int", rows), ReportStore(spark, str(tmp_path), tiny_stop)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store, "_rescore", lambda *_: 1 / 0)
+        store.add_deliveries(records, [1, 2])
+    store.add_deliveries(records, [1, 2, 3])
+    assert_same_rows(store.words.read(), [("eng", 1990, "a", 15)])
+
+
+def test_only_tables_that_were_materialized_are_released(spark, tmp_path):
+    def files(rows):
+        return [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
+
+    def job():
+        steps.append(scratch.materialize(given))
+        return steps[-1]
+
+    given, steps = write_table(spark.range(3), f"{tmp_path}/given"), []
+    first = scratch.supersede(given, given)
+    second = scratch.supersede(first, scratch.only_result(spark, job))
+    assert all(file.exists() for file in files(given) + files(second))
+    assert not any(file.exists() for file in files(first) + files(steps[0]))
+
+
 def test_temporary_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     with scratch.temporary_tables(spark):
         file = Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))

@@ -69,8 +69,9 @@ def test_ingest_keeps_repeats_and_quarantines_damage_unchanged(spark, inbox, del
     for _ in range(2):
         job.catch_up()
     assert_same_rows(job.published(), [(UNIGRAM, "eng", 1, 2, 1, 10), (BIGRAM, "eng", 2, 0, 1, 0)])
-    quarantined = spark.read.parquet(f"{out}/quarantine").select("value", "reason")
-    assert_same_rows(quarantined, [(None, "too_few_fields"), ("a b\t1990\tfive\t", "bad_count")])
+    quarantined = spark.read.parquet(f"{out}/records").where("destination = 'quarantine'")
+    expected = [(None, "too_few_fields"), ("a b\t1990\tfive\t", "bad_count")]
+    assert_same_rows(quarantined.select("value", "reason"), expected)
 
 
 def test_a_backfill_can_be_started_again_on_its_folder(spark, awkward, out):
@@ -166,3 +167,18 @@ def test_a_new_pair_is_announced_once(table, inbox, deliver, out, tiny_stop, cat
     deliver(BIGRAM, 2, "b a\t2000\t1", "c d\t1990\t1")
     catch_up_with_a_crash(job)
     assert_same_rows(job.published(), [("eng", "b", "a"), ("eng", "c", "d")])
+
+
+def test_a_batch_reads_neither_the_known_pairs_nor_the_announced_ones(
+    spark, inbox, deliver, out, tiny_stop, monkeypatch
+):
+    known = spark.range(5000).selectExpr("'eng' AS corpus", "'a' AS w1", "string(id) AS w2")
+    alerts.new_pairs(inbox.stream(BIGRAM), known, tiny_stop, out).catch_up()
+    deliver(BIGRAM, 1, "a 7\t1990\t5", "a b\t1990\t5")
+    job = alerts.new_pairs(inbox.stream(BIGRAM), known, tiny_stop, out)
+    with monkeypatch.context() as patch:
+        patch.delattr(VersionedTable, "_scan")
+        [query] = job.start(availableNow=True)
+        query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2
+    assert_same_rows(job.published(), [("eng", "a", "b")])
