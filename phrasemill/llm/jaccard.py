@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasemill.graph.components import follow_merges, with_component
+from phrasemill.graph.components import with_component
 from phrasemill.graph.network import Graph
 from phrasemill.llm import arrays
 from phrasemill.llm.blocks import BLOCK_BYTES, TextBlocks, store_and_free
@@ -106,12 +106,12 @@ def _with_signatures(sets: pa.RecordBatch, scheme: PrefixScheme) -> pa.RecordBat
     return result
 
 
-def _merge_similar(sets: DataFrame, threshold: Fraction) -> list[DataFrame]:
-    """Tables of ``id`` and ``label``, each relabelling the one before, that unite similar sets."""
+def _merge_similar(sets: DataFrame, threshold: Fraction) -> DataFrame | None:
+    """The ``id`` of each set that has a link, and the ``label`` of its class; None without links."""
     signed = F.inline(F.arrays_zip("signature", "reach"))
     members = sets.select("set_id", "size", F.col("set_id").alias("label"), signed)
     signatures = sets.agg(F.sum(F.size("reach"))).first()[0] or 0
-    merges, open_before = [], float("inf")
+    merged, open_before = None, float("inf")
     for seed in count():
         buckets = store_and_free(_open_buckets(members, seed))
         pairs_in_bucket = F.col("outsiders").cast("double") * F.col("members")
@@ -130,13 +130,15 @@ def _merge_similar(sets: DataFrame, threshold: Fraction) -> list[DataFrame]:
         candidates = store_and_free(_within_reach(pairs, threshold))
         links = store_and_free(_verified_links(candidates, sets, threshold))
         release(buckets, candidates)
+        members = members.drop("main_label", "pivots")
         if not links.isEmpty():
-            merges.append(_components(links))
-            members = _relabelled(members, merges[-1], "set_id")
+            united = _components(links)
+            members = _relabelled(members, united, "set_id")
+            merged = united if merged is None else _followed_by(merged, united)
         if not by_pivots:
             break
         open_before = open_pairs
-    return merges
+    return merged
 
 
 def _open_buckets(members: DataFrame, seed: int) -> DataFrame:
@@ -209,11 +211,16 @@ def _relabelled(rows: DataFrame, merged: DataFrame, spread_by: str) -> DataFrame
     return joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
 
-def _named_classes(profiles: DataFrame, merges: list[DataFrame]) -> DataFrame:
+def _followed_by(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    newcomers = later.join(earlier, "id", "left_anti")
+    return materialize(_relabelled(earlier, later, "id").unionByName(newcomers))
+
+
+def _named_classes(profiles: DataFrame, merged: DataFrame | None) -> DataFrame:
     label = F.coalesce("set_id", "row_key").alias("label")
     rows = profiles.select("doc_id", "row_key", F.col("size").alias("n_shingles"), label)
-    if merges:
-        rows = materialize(_relabelled(rows, follow_merges(merges), "row_key"))
+    if merged is not None:
+        rows = materialize(_relabelled(rows, merged, "row_key"))
     classes = materialize(
         rows.groupBy("label").agg(
             F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
