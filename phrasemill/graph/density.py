@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE
-from phrasemill.operators.joins import estimated_bytes, fits_broadcast
+from phrasemill.operators.joins import fits_broadcast
+from phrasemill.runtime.frames import estimated_bytes
 from phrasemill.runtime.scratch import materialize, supersede
 from phrasemill.runtime.session import changed_settings, shuffle_partitions
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from phrasemill.functions.text import tokens
 from phrasemill.operators.counts import decade_scope, with_decade
-from phrasemill.operators.joins import estimated_bytes, for_repeated_use
+from phrasemill.operators.joins import for_repeated_use
 from phrasemill.operators.stopwords import flag_listed_words
-from phrasemill.runtime.frames import with_columns_once
+from phrasemill.runtime.frames import estimated_bytes, with_columns_once
 from phrasemill.runtime.scratch import materialize
 
 _ROW_GROUP_BYTES = 64 * 2**20

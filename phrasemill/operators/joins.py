@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from phrasemill.runtime.frames import estimated_bytes
 from phrasemill.runtime.scratch import materialize
 from phrasemill.runtime.session import shuffle_partitions
 
@@ -17,11 +18,6 @@ _MIN_SALT_SLOTS = 1024
 _MAX_SALT_SLOTS = 65_536
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's estimate of a table's size, from the sizes of its files. Runs no job."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def broadcast_threshold(spark: SparkSession) -> int:
     """The size up to which the session allows broadcasts; negative if it allows none."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -27,6 +27,23 @@ def union_all(spark: SparkSession, tables: Iterable[DataFrame], schema: str) ->
     return reduce(lambda whole, part: whole.union(part), tables, literal_table(spark, [], schema))
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, from the sizes of its files. Runs no job."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def unsplit_if_tiny(table: DataFrame) -> DataFrame:
+    """Read a stored table as one partition if it is below the session's least partition size.
+
+    Aggregations, windows and joins among such tables then need no shuffle, which in the last passes
+    of a shrinking loop would cost more than the work.
+    """
+    spark = table.sparkSession
+    least = spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    least_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(least)
+    return table.coalesce(1) if estimated_bytes(table) <= least_bytes else table
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder, and return the table that is now there."""
     rows.write.parquet(path)

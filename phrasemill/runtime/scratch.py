@@ -12,7 +12,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.runtime.filesystem import TemporaryFolder
-from phrasemill.runtime.frames import write_table
+from phrasemill.runtime.frames import unsplit_if_tiny, write_table
 from phrasemill.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -90,7 +90,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     path, remove = folder.new_child()
-    table = write_table(rows, path)
+    table = unsplit_if_tiny(write_table(rows, path))
     _removers[table] = remove
     return table
 

@@ -3,12 +3,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasemill.runtime.frames import literal_table
-from phrasemill.runtime.session import changed_settings, create_session
+from phrasemill.runtime.session import create_session, side_by_side
 from phrasemill.sources.sequence_files import DEFLATE, write_ngram_records
 from phrasemill.sources.stop_lists import stopwords_of
 from tests import corpora
@@ -16,6 +17,12 @@ from tests.tiny_corpus import BIGRAMS, STOP_WORDS, UNIGRAMS
 
 pytest.register_assert_rewrite("tests.comparing")
 
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+_FAILURE = pytest.StashKey[Exception | None]()
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -24,7 +31,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         # Plans over a few rows end before the optimising compiler could repay its time.
         "spark.driver.extraJavaOptions": (
-            "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+            "-Djdk.lang.Process.launchMechanism=VFORK"
         ),
     }
     session = create_session("phrasemill-tests", "local[*]", settings)
@@ -36,14 +44,46 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def setting(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    with ExitStack() as changes:
-        yield lambda key, value: changes.enter_context(changed_settings(spark, {key: value}))
+
+    def change(key: str, value: object) -> None:
+        before = spark.conf.get(key, None)
+        undo.callback(partial(spark.conf.set, value=before) if before else spark.conf.unset, key)
+        spark.conf.set(key, value)
+
+    with ExitStack() as undo:
+        yield change
+
+
+@pytest.fixture
+def for_all_cases(request, spark) -> Callable[[Callable[..., None]], None]:
+    """Run ``check(**parameters)`` for all selected cases of a test at once, and report this one's.
+
+    A query over a few rows mostly waits for planning, so running cases side by side saves minutes.
+    """
+
+    def failure_of(check: Callable[..., None], case: pytest.Item) -> Exception | None:
+        try:
+            return check(**case.callspec.params)
+        except Exception as failure:
+            return failure
+
+    def run(check: Callable[..., None]) -> None:
+        if _FAILURE not in request.node.stash:
+            cases = [case for case in request.session.items if case.function is request.function]
+            failures = side_by_side(spark, [partial(failure_of, check, case) for case in cases])
+            for case, failure in zip(cases, failures):
+                case.stash[_FAILURE] = failure
+        if failure := request.node.stash[_FAILURE]:
+            raise failure
+
+    return run
 
 
 @pytest.fixture
 def at_scale(setting) -> None:
     """Make every table count as large, so that small rows take the paths meant for a cluster."""
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    for key, value in AT_SCALE.items():
+        setting(key, value)
 
 
 @pytest.fixture

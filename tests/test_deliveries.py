@@ -25,13 +25,16 @@ def incomplete(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", STATEFUL)
 def test_a_rerun_on_the_same_folder_equals_a_fresh_run(
-    spark, incomplete, awkward, tmp_path, setting, name
+    spark, incomplete, awkward, tmp_path, setting, for_all_cases, name
 ):
+    def check(name):
+        query, out = catalogue()[name], f"{tmp_path}/{name}"
+        query(spark, incomplete, out)
+        query(spark, awkward, out)
+        assert_matches_sql(query(spark, f"{awkward}/", out), awkward, statement_of(name))
+
     setting("spark.sql.shuffle.partitions", 2)
-    query, out = catalogue()[name], f"{tmp_path}/state"
-    query(spark, incomplete, out)
-    query(spark, awkward, out)
-    assert_matches_sql(query(spark, f"{awkward}/", out), awkward, statement_of(name))
+    for_all_cases(check)
 
 
 def test_a_rank_can_be_lost_vacated_and_regained(spark, table, tiny_stop, tmp_path):

@@ -15,6 +15,7 @@ from phrasemill.graph.expansion import expand_from
 from phrasemill.graph.network import word_graph
 from phrasemill.queries.networks import collocation_communities, word_centrality, word_core_numbers
 from phrasemill.runtime.frames import literal_table
+from phrasemill.runtime.session import side_by_side
 from tests.brute_force import grouped
 from tests.comparing import assert_same_rows, select
 from tests.corpora import ODD_WORDS
@@ -52,12 +53,14 @@ def neighbours_of(edges: list[tuple]) -> dict[tuple, Neighbours]:
 GRAPHS = neighbours_of(made_up_edges())
 
 
+def graph_of(spark, edges: list[tuple]):
+    pairs = literal_table(spark, edges, "corpus string, decade int, w1 string, w2 string, c12 bigint")
+    return word_graph(pairs.selectExpr("*", "c12 AS c1", "c12 AS c2", "999999L AS n", "-50D AS llr"))
+
+
 @pytest.fixture(scope="module")
 def graph(spark):
-    schema = "corpus string, decade int, w1 string, w2 string, c12 bigint"
-    pairs = literal_table(spark, [*made_up_edges(), ("eng", RING, "alone", "alone", 9)], schema)
-    scores = pairs.selectExpr("*", "c12 AS c1", "c12 AS c2", "999999L AS n", "-50D AS llr")
-    return word_graph(scores)
+    return graph_of(spark, [*made_up_edges(), ("eng", RING, "alone", "alone", 9)])
 
 
 def distances(graph: Neighbours, start: str) -> dict[str, int]:
@@ -180,6 +183,19 @@ def test_themes_find_cliques_are_connected_and_rival_greedy_merging(graph):
         assert modularity(own, themes[decade]) > 0.95 * modularity(own, greedy_themes(own))
 
 
+def test_each_graph_takes_as_many_levels_as_it_needs_whatever_the_others_do(spark):
+    def themes(edges):
+        return word_themes(graph_of(spark, edges)).collect()
+
+    # Along a ruler's ever weaker links, a level can do no more than merge neighbours in twos.
+    weights = {at: 99 - (at & -at).bit_length() for at in range(1, 1024)}
+    ruler = [("deep", 1990, str(at - 1), str(at), weight) for at, weight in weights.items()]
+    shallow = [edge for edge in made_up_edges() if edge[1] == CHAIN]
+    alone, together = side_by_side(spark, [lambda: themes(shallow), lambda: themes(shallow + ruler)])
+    assert_same_rows([row for row in together if row.corpus == "eng"], alone)
+    assert min(row.theme_size for row in together if row.corpus == "deep") > 2**3
+
+
 def test_centrality_and_cores_of_a_corpus(spark, awkward):
     graphs = neighbours_of(select(awkward, "FROM links"))
     assert_same_rows(word_core_numbers(spark, awkward), peeled_cores(graphs))

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from phrasemill.learning import word_classes
 from phrasemill.learning.classifiers import collocation_chances, fit_chance, survival_forecast
 from phrasemill.learning.trajectories import k_means
 from phrasemill.queries import models
@@ -185,6 +186,28 @@ def test_word_classes_recover_a_planted_grammar(spark, tmp_path):
     assert np.mean([row.word.split("-")[0] == row.exemplar.split("-")[0] for row in found]) > 0.98
 
 
+def test_each_corpus_takes_as_many_passes_as_it_needs_whatever_the_others_do(
+    spark, sample, monkeypatch
+):
+    passes, measure = Counter(), word_classes._class_profiles
+
+    def counting(*arguments):
+        passes.update((totals := measure(*arguments)).keys())
+        return totals
+
+    def classes(corpora: str):
+        edition = stored_edition(spark, sample)
+        found = word_classes.word_classes(edition.words, edition.pairs.where(corpora), min_gain=1e-4)
+        return found.collect()
+
+    monkeypatch.setattr(word_classes, "_class_profiles", counting)
+    together = classes("true")
+    (_, most), (quicker, fewest) = passes.most_common()
+    assert most > max(8, fewest)
+    alone = classes(f"corpus = '{quicker}'")
+    assert_same_rows([row for row in together if row.corpus == quicker], alone)
+
+
 def test_every_reported_pair_gets_the_classes_of_its_words(spark, awkward):
     found = models.collocation_patterns(spark, awkward).collect()
     report = select(awkward, "SELECT corpus, decade, rank, w1, w2, llr FROM report")

@@ -1,43 +1,92 @@
-"""Every ready-made query, against its SQL statement and on corpora without rows."""
+"""Every ready-made query: against its SQL statement, as on a cluster, and without rows."""
 
+import re
 from pathlib import Path
 
 import pytest
 
-from phrasemill.queries import catalogue
+from phrasemill.analysis.variants import irregular_folds
+from phrasemill.operators.counts import MAX_CORPORA_SETTING, corpus_names
+from phrasemill.queries import catalogue, models, networks
 from phrasemill.queries.sql import stated_queries, statement_of
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.conftest import AT_SCALE
+from tests.corpora import write_folder
 
 QUERIES = catalogue()
+GUIDE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+ITERATIVE = [
+    name for name, query in QUERIES.items() if query.__module__ in (models.__name__, networks.__name__)
+]
+WITH_PLANS_BY_SIZE = [
+    *("extract_collocations", "pair_scores_job", "pair_drop_reasons", "measure_agreement"),
+    *("refresh_after_stop_additions", "sliding_window_collocations", "folded_collocations"),
+    *("similar_words", "approx_word_neighbours", "report_history", *ITERATIVE),
+]
 
 
+@pytest.mark.parametrize("corpus", ["sample", "awkward"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_returns_what_its_statement_says(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), folder, statement_of(name))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "extract_collocations",
-        "pair_scores_job",
-        "pair_drop_reasons",
-        "refresh_after_stop_additions",
-        "sliding_window_collocations",
-        "measure_agreement",
-        "collocation_triangles",
-    ],
-)
-def test_plans_for_large_tables_give_the_same_result(spark, awkward, at_scale, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, statement_of(name))
+def test_query_returns_what_its_statement_says(spark, sample, awkward, for_all_cases, name, corpus):
+    def check(name, corpus):
+        folder = {"sample": sample, "awkward": awkward}[corpus]
+        assert_matches_sql(QUERIES[name](spark, folder), folder, statement_of(name))
+
+    for_all_cases(check)
+
+
+@pytest.mark.parametrize("name", sorted(WITH_PLANS_BY_SIZE))
+def test_plans_for_large_tables_give_the_same_result(spark, awkward, for_all_cases, name):
+    def check(name):
+        cluster = spark.newSession()
+        for key, value in AT_SCALE.items():
+            cluster.conf.set(key, value)
+        found = QUERIES[name](cluster, awkward)
+        if name in stated_queries():
+            assert_matches_sql(found, awkward, statement_of(name))
+        else:
+            assert_same_rows(found, QUERIES[name](spark, awkward), slack=1e-4)
+
+    for_all_cases(check)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
+def test_only_the_listed_tables_are_needed_and_they_may_be_empty(
+    spark, empty, tmp_path, for_all_cases, name
+):
+    def check(name):
+        (tmp_path / name).mkdir()
+        for table in re.search(rf"`{name}` \|.*\| (.*) \|", GUIDE)[1].split(", "):
+            (tmp_path / name / f"{table}.parquet").symlink_to(f"{empty}/{table}.parquet")
+        assert QUERIES[name](spark, f"{tmp_path}/{name}").collect() == []
+
+    for_all_cases(check)
 
 
 def test_every_statement_belongs_to_a_query_and_every_query_is_described():
     assert set(stated_queries()) <= set(QUERIES)
-    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-    assert all(query.__doc__ and f"`{name}`" in guide for name, query in QUERIES.items())
+    assert all(query.__doc__ and f"`{name}`" in GUIDE for name, query in QUERIES.items())
+
+
+def test_only_jobs_that_list_their_corpora_have_a_limit_and_it_is_a_setting(spark, tmp_path, setting):
+    pairs = [(f"corpus{at}", "the", "end", 1990, 2) for at in range(1001)]
+    folder = write_folder(tmp_path, pair_years=pairs, stopword_lines=[("eng", 1, "the")])
+    impact = QUERIES["stop_word_impact"](spark, folder)
+    assert_same_rows(impact, [(pair[0], "the", 1, 2, 1) for pair in pairs])
+    with pytest.raises(ValueError, match=MAX_CORPORA_SETTING):
+        corpus_names(impact)
+    setting(MAX_CORPORA_SETTING, 1001)
+    assert len(corpus_names(impact)) == 1001
+
+
+def test_trends_need_no_python(spark, sample, capsys):
+    QUERIES["pair_trends"](spark, sample).explain()
+    assert "Python" not in capsys.readouterr().out
+
+
+def test_only_distinct_words_beyond_ascii_are_folded_in_python(spark, capsys):
+    spellings = spark.range(9).selectExpr("explode(array('The', 'CAFÉ', 'של')) AS word")
+    irregular_folds(spellings).explain()
+    _, below_python = capsys.readouterr().out.split("ArrowEvalPython")
+    assert "HashAggregate" in below_python and "octet_length" in below_python
+    assert_same_rows(irregular_folds(spellings), [("CAFÉ", 9, "café")])
