@@ -69,7 +69,7 @@ def fit_toxicity(
     labels: DataFrame,
     pairing: float = 1.0,
     identity_terms: Mapping[str, str] = IDENTITY_TERMS,
-    sparsity: float = 3.0,
+    sparsity: float = 1.5,
     max_rows: int = 20_000,
     max_cues: int = 1_000,
 ) -> ToxicityModel:
