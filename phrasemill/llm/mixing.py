@@ -90,9 +90,8 @@ def mixture(
         ).withColumns(levels)
         cells = materialize(profiles.groupBy(*levels).agg(F.sum("tokens").alias("tokens")))
         for level, name in zip(levels, dimensions):
-            compact = _compact(cells)
-            quotas = materialize(_quotas(compact, level, targets.get(name), exponent, token_share))
-            cells = supersede(cells, lookup_join(compact, quotas, [level], list(levels)))
+            quotas = materialize(_quotas(cells, level, targets.get(name), exponent, token_share))
+            cells = supersede(cells, lookup_join(cells, quotas, [level], list(levels)))
         raked = rake(cells, list(levels), tolerance)
         lookup, load = raked.select(*levels, "probability"), raked.select(*levels, "tokens")
         draw = F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 11) / 2.0**53
@@ -121,10 +120,10 @@ def rake(cells: DataFrame, levels: Sequence[str], tolerance: float) -> DataFrame
     Sweeps end when no marginal is off by more than ``tolerance`` of all tokens.
     """
     tokens, chance, now = F.col("tokens"), F.col("probability"), F.col("now")
-    cells = materialize(_compact(cells).withColumn("probability", F.lit(0.5)))
+    cells = materialize(cells.withColumn("probability", F.lit(0.5)))
     gap_before = float("inf")
     while True:
-        swept = _compact(cells)
+        swept = cells
         for level in levels:
             quota = F.col(f"{level}_quota")
             kept = chance * F.try_divide(quota, now)
@@ -136,7 +135,7 @@ def rake(cells: DataFrame, levels: Sequence[str], tolerance: float) -> DataFrame
             swept = _with_kept_share(swept, cells, level, levels).withColumns(step).drop("now")
         cells = supersede(cells, swept)
         gaps = (F.try_divide(F.sum(f"{level}_gap"), F.sum(tokens)) for level in levels)
-        gap = max(found or 0 for found in _compact(cells).agg(*gaps).first())
+        gap = max(found or 0 for found in cells.agg(*gaps).first())
         if gap <= tolerance:
             return cells
         if gap > (1 - _LEAST_PROGRESS) * gap_before:
@@ -149,15 +148,10 @@ def _default_dimensions() -> dict[str, ColumnOrName]:
     return {"source": "source", "lang": "lang", "topic": keyword_topic("text")}
 
 
-def _compact(cells: DataFrame) -> DataFrame:
-    """Cells measured to be few are raked in one partition, which needs no shuffle."""
-    return cells.coalesce(1) if fits_broadcast(cells) else cells
-
-
 def _with_kept_share(
     swept: DataFrame, stored: DataFrame, level: str, levels: Sequence[str]
 ) -> DataFrame:
-    """Add to the cells the share of their level's tokens that is kept ``now``."""
+    """Add the share of each level's tokens that is kept ``now``: by a window if cells are few."""
     sums = F.sum(F.col("tokens") * F.col("probability")), F.sum("tokens")
     if fits_broadcast(stored):
         own_level = Window.partitionBy(level)
