@@ -28,8 +28,12 @@ from phrasemill.llm.shingles import shingle_profiles
 from phrasemill.operators.joins import lookup_join, salted_join
 from phrasemill.runtime.scratch import materialize, only_result, release
 
-_SETS = "set_id bigint, size bigint, shared array<bigint>, signature array<bigint>, reach array<int>"
-_MEMBER = ("set_id", "size", "reach", "label")
+_SETS = (
+    "set_id bigint, size bigint, shared array<bigint>, typicality bigint, "
+    "signature array<bigint>, reach array<int>, spare array<int>"
+)
+_SIGNED = ("signature", "reach", "spare")
+_MEMBER = ("set_id", "size", "label", "reach", "spare")
 # Pivots are used while more pairs than this are open per signature, and a pass closes a quarter.
 _OPEN_PAIRS_PER_SIGNATURE = 2
 _LEAST_PROGRESS = 0.25
@@ -81,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 
 
 def _signed_sets(profiles: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Each distinct set that may have a partner, with its lists of ``signature`` and ``reach``."""
+    """Each distinct set that may have a partner, with its signatures and its mean band."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,22 +98,24 @@ def _signed_sets(profiles: DataFrame, scheme: PrefixScheme) -> DataFrame:
 
 def _with_signatures(sets: pa.RecordBatch, scheme: PrefixScheme) -> pa.RecordBatch:
     tokens, bands = arrays.flat(sets["shared"]).view(np.uint64), arrays.flat(sets["bands"])
-    spans = pairwise(arrays.offsets_of(arrays.list_lengths(sets["shared"])))
+    shared = arrays.list_lengths(sets["shared"])
+    spans = pairwise(arrays.offsets_of(shared))
     signed = [
         scheme.signatures(tokens[start:end], bands[start:end], size)
         for (start, end), size in zip(spans, sets["size"].to_pylist())
     ]
-    result = sets.drop_columns("bands")
-    for name, parts in zip(("signature", "reach"), zip(*signed)):
+    typicality = (arrays.run_sums(bands.astype(np.int64), shared) << 20) // sets["size"].to_numpy()
+    result = sets.drop_columns("bands").append_column("typicality", pa.array(typicality))
+    for name, parts in zip(_SIGNED, zip(*signed)):
         lengths = np.array([len(part) for part in parts])
         result = result.append_column(name, arrays.lists(np.concatenate(parts), lengths))
     return result
 
 
 def _merge_similar(sets: DataFrame, threshold: Fraction) -> DataFrame | None:
-    """The ``id`` of each set that has a link, and the ``label`` of its class; None without links."""
-    signed = F.inline(F.arrays_zip("signature", "reach"))
-    members = sets.select("set_id", "size", F.col("set_id").alias("label"), signed)
+    """The ``id`` of each linked set and the ``label`` of its class; None without any link."""
+    signed = F.inline(F.arrays_zip(*_SIGNED))
+    members = sets.select("set_id", "size", "typicality", F.col("set_id").alias("label"), signed)
     signatures = sets.agg(F.sum(F.size("reach"))).first()[0] or 0
     merged, open_before = None, float("inf")
     for seed in count():
@@ -119,8 +125,10 @@ def _merge_similar(sets: DataFrame, threshold: Fraction) -> DataFrame | None:
         if not open_pairs:
             break
         load = buckets.select("signature", "members")
-        lookup = buckets.select("signature", "main_label", "pivots")
-        members = store_and_free(lookup_join(members, lookup, ["signature"], ["set_id"], load))
+        lookup = buckets.select("signature", "least_size", "main_label", "pivots")
+        placed = lookup_join(members, lookup, ["signature"], ["set_id"], load)
+        hopeful = _similar(F.col("reach"), F.col("size") + F.col("least_size"), threshold)
+        members = store_and_free(placed.where(hopeful).drop("least_size"))
         by_pivots = (
             _OPEN_PAIRS_PER_SIGNATURE * signatures
             < open_pairs
@@ -144,21 +152,23 @@ def _merge_similar(sets: DataFrame, threshold: Fraction) -> DataFrame | None:
 def _open_buckets(members: DataFrame, seed: int) -> DataFrame:
     """The buckets with several classes: their largest class, the members outside it, and pivots.
 
-    One pivot is drawn by hash, and so most likely comes from the largest group. The other is the
-    smallest set, the best partner for documents that differ only in what they add to one passage.
+    One pivot is drawn by hash, and so most likely comes from the largest group. The other has
+    the most widespread shingles, like the original that a group's members are all variants of.
     Both rules are the same in all buckets, so that a member meets few different pivots.
     """
     draw, member = F.xxhash64("set_id", F.lit(seed)), F.struct(*_MEMBER).alias("member")
     classes = members.groupBy("signature", "label").agg(
         F.count("*").alias("members"),
         F.min(F.struct(draw, member)).alias("drawn"),
-        F.min(F.struct("size", draw, member)).alias("smallest"),
+        F.max(F.struct("typicality", draw, member)).alias("typical"),
+        F.min("size").alias("least_size"),
     )
     buckets = classes.groupBy("signature").agg(
         F.sum("members").alias("members"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
         F.max(F.struct("members", "label"))["label"].alias("main_label"),
-        F.array_distinct(F.array(F.min("drawn").member, F.min("smallest").member)).alias("pivots"),
+        F.array_distinct(F.array(F.min("drawn").member, F.max("typical").member)).alias("pivots"),
+        F.min("least_size").alias("least_size"),
     )
     return buckets.where("outsiders > 0")
 
@@ -175,15 +185,16 @@ def _remaining_pairs(members: DataFrame, load: DataFrame) -> DataFrame:
     return salted_join(everyone, outsiders, ["signature"], ["a.set_id"], load)
 
 
-def _similar(overlap: Column, threshold: Fraction) -> Column:
-    union = F.col("a.size") + F.col("b.size") - overlap
-    return overlap.cast("bigint") * threshold.denominator >= union * threshold.numerator
+def _similar(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:
+    share, whole = threshold.as_integer_ratio()
+    return overlap.cast("bigint") * (whole + share) >= both_sizes * share
 
 
 def _within_reach(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """Once each, the pairs of different classes that their sizes and reach do not rule out."""
-    reachable = _similar(F.least("a.reach", "b.reach"), threshold)
-    ends = [F.col(end).dropFields("reach") for end in "ab"]
+    most = F.expr("least(a.spare, b.spare) + least(a.reach - a.spare, b.reach - b.spare)")
+    reachable = _similar(most, F.expr("a.size + b.size"), threshold)
+    ends = [F.col(end).dropFields("reach", "spare") for end in "ab"]
     possible = pairs.where((F.col("a.label") != F.col("b.label")) & reachable)
     return possible.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
@@ -196,7 +207,8 @@ def _verified_links(candidates: DataFrame, sets: DataFrame, threshold: Fraction)
         load = candidates.groupBy(f"{end}.set_id").count()
         keyed = pairs.withColumn("set_id", F.col(f"{end}.set_id"))
         pairs = lookup_join(keyed, shingles, ["set_id"], [f"{other}.set_id"], load)
-    similar = pairs.where(_similar(F.size(F.array_intersect("a_shared", "b_shared")), threshold))
+    overlap = F.size(F.array_intersect("a_shared", "b_shared"))
+    similar = pairs.where(_similar(overlap, F.expr("a.size + b.size"), threshold))
     return similar.selectExpr("stack(2, a.label, b.label, b.label, a.label) AS (src, dst)")
 
 

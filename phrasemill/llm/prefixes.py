@@ -7,7 +7,8 @@ and a signature is a combination of k tokens of one group, which few unrelated s
 A partner that shares none of a set's signatures up to some token lacks all the rare tokens so far,
 and all but k - 1 tokens of each group: these are *lost*. The prefix extends until more are lost
 than a similar set could lack, so two similar sets always share a signature. A signature's *reach*
-is the largest overlap left for a partner that shares no earlier one.
+is the largest overlap left for a partner that shares no earlier one. Its *spare* tokens are the
+part of that reach in earlier bands, which only a partner's own spare tokens can match.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import numpy as np
 
 from phrasemill.llm.arrays import equal_runs, extend, mix, offsets_of, places
 
-Signatures = tuple[np.ndarray, np.ndarray]
+Signatures = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -31,22 +32,23 @@ class PrefixScheme:
     threshold: Fraction
     combine_from: tuple[int, ...]
 
-    def least_overlap(self, size: int) -> int:
-        return ceil(self.threshold * size)
-
     def signatures(self, tokens: np.ndarray, bands: np.ndarray, size: int) -> Signatures:
-        """The signatures of a set and their reach. ``size`` also counts tokens no other set has."""
+        """A set's signatures with reach and spare. ``size`` also counts the tokens only it has."""
         order = np.lexsort((tokens, bands))
-        hashes, reach = zip(*self._parts(tokens[order], bands[order], size))
-        return np.concatenate(hashes), np.concatenate(reach).astype(np.int32)
+        parts = self._parts(tokens[order], bands[order], size)
+        hashes, reach, spare = map(np.concatenate, zip(*parts))
+        return hashes, reach.astype(np.int32), spare.astype(np.int32)
 
     def _parts(self, tokens: np.ndarray, bands: np.ndarray, size: int) -> Iterator[Signatures]:
-        needed = self.least_overlap(size)
+        def singles(start: int, end: int) -> Signatures:
+            at = np.arange(start, end)
+            return tokens[at], len(tokens) - at, np.zeros_like(at)
+
+        needed = ceil(self.threshold * size)
         plain_prefix = len(tokens) - needed + 1
-        plain_reach = len(tokens) - np.arange(plain_prefix)
         arity = 1 + np.searchsorted(self.combine_from, bands, side="right")
         rare = min(np.count_nonzero(arity == 1), plain_prefix)
-        yield tokens[:rare], plain_reach[:rare]
+        yield singles(0, rare)
         if rare == plain_prefix:
             return
         # The number of groups follows the size, so a pair meets at the scale of its smaller set.
@@ -57,7 +59,7 @@ class PrefixScheme:
             yield combined
         # Two sets that both end before they have lost enough may share single tokens only.
         if exhausted:
-            yield tokens[rare:plain_prefix], plain_reach[rare:]
+            yield singles(rare, plain_prefix)
 
 
 def _combinations(
@@ -71,8 +73,10 @@ def _combinations(
     completes = earlier_in_group >= arity - 1
     reach = len(tokens) - offsets_of(completes)
     in_prefix = completes & (reach[:-1] >= needed)
+    band_starts, band_sizes = equal_runs(bands)
+    spare = np.repeat(offsets_of(~completes)[band_starts], band_sizes)
 
-    hashes, reaches = [], []
+    hashes, lasts = [], []
     for k in np.unique(arity):
         last = np.flatnonzero(in_prefix & (arity == k))
         first, combined = last, tokens[last] + np.uint64(scale)
@@ -82,5 +86,6 @@ def _combinations(
             last = np.repeat(last, choices)
             combined = extend(np.repeat(combined, choices), tokens[first])
         hashes.append(combined)
-        reaches.append(reach[last])
-    return (np.concatenate(hashes), np.concatenate(reaches)), reach[-1]
+        lasts.append(last)
+    last = np.concatenate(lasts)
+    return (np.concatenate(hashes), reach[last], spare[last]), reach[-1]

@@ -21,7 +21,8 @@ RESULT = ["doc_id", "n_shingles", "component_id"]
 
 def classes_by_brute_force(rows, threshold=0.75, width=5) -> list[tuple]:
     def shingles(words):
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1))
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     sets = [shingles(words_of(text, lower=True)) for _, text in rows]
     label = list(range(len(rows)))
@@ -70,17 +71,18 @@ def tangled_rows() -> list[tuple]:
 def test_similar_sets_share_a_signature_that_reaches_their_overlap(threshold, combine_from):
     chance, scheme = random.Random(5), PrefixScheme(threshold, combine_from)
 
-    def signatures(tokens: set[int]) -> dict[int, int]:
+    def signatures(tokens: set[int]) -> dict[int, tuple[int, int]]:
         values = np.array(list(tokens))
-        found = zip(*scheme.signatures(mix(values), values % 4 + 1, len(tokens)))
-        return dict(sorted(found))
+        hashes, reach, spare = scheme.signatures(mix(values), values % 4 + 1, len(tokens))
+        return dict(zip(hashes, zip(spare, reach - spare)))
 
     for _ in range(400):
         common = set(chance.sample(range(1000), chance.choice([1, 2, 3, 6, 7, 15, 30, 120])))
         spare = chance.sample(range(1000, 2000), int(len(common) / threshold) - len(common))
         cut = chance.randint(0, len(spare))
         a, b = signatures(common | set(spare[:cut])), signatures(common | set(spare[cut:]))
-        assert any(min(a[shared], b[shared]) >= len(common) for shared in a.keys() & b.keys())
+        bounds = [sum(map(min, a[shared], b[shared])) for shared in a.keys() & b.keys()]
+        assert max(bounds) >= len(common)
 
 
 def test_combinations_keep_apart_sets_that_share_frequent_tokens_by_chance():
@@ -120,8 +122,9 @@ def test_a_large_group_of_near_copies_is_not_paired_out(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_verified_links", counting)
     chance = random.Random(2)
     base = prose(chance, 120)
-    rows = [(at, edited(chance, base, 1)) for at in range(1500)]
-    assert_same_rows(jaccard_classes(documents(spark, rows)).select("component_id").distinct(), [[0]])
+    # Variants with three edits are near the original, but most are not near each other.
+    rows = [(at, edited(chance, base, at and chance.choice([1, 3]))) for at in range(1500)]
+    assert {row.component_id for row in jaccard_classes(documents(spark, rows)).collect()} == {0}
     assert sum(verified) < 15 * len(rows)
 
 
