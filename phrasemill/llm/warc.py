@@ -63,7 +63,8 @@ def write_archives(pages: DataFrame, out: str, captured_at: datetime | None = No
     with temporary_tables(spark):
         marked = payloads.join(_revisits(payloads), "page_id", "left")
         members = marked.mapInArrow(compress, "members binary")
-        members.select(F.col("members").cast("string")).write.text(out, "none", lineSep="\0")
+        writer = members.select(F.col("members").cast("string")).write
+        writer.option("maxRecordsPerFile", _SLICES_PER_FILE).text(out, "none", lineSep="\0")
     for part in filesystem.glob(spark, f"{out}/part-*.txt"):
         filesystem.rename(spark, part, f"{part.removesuffix('.txt')}.warc.gz")
 
