@@ -35,7 +35,7 @@ class Swapper:
         }
 
     def pairs(self, text: str) -> Iterator[tuple[str, str]]:
-        """Each sentence with a term, in lower case, and its twin. Its hash picks the other terms."""
+        """Each sentence with a term, in lower case, and its twin. Its hash picks the swaps."""
         for sentence in _SENTENCE.findall(text.lower()):
             if not self.alternatives.keys().isdisjoint(_WORD.findall(sentence)):
                 yield sentence, self._swapped(sentence)

@@ -38,7 +38,7 @@ class Words:
             yield text[chosen], hashes
 
     def features(self, known: np.ndarray) -> SparseRows:
-        """Per text, the binary logarithm of one more than its count of each of the ``known`` cues."""
+        """Per text, ``log2(1 + count)`` of each of the ``known`` cues."""
         maybe_known = np.zeros(2**20, bool)
         maybe_known[known >> np.uint64(44)] = True
         cells = []

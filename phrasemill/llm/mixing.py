@@ -38,15 +38,15 @@ Shares = Mapping[object, float]
 
 def keyword_topic(text: ColumnOrName, topics: Mapping[str, str] = TOPIC_WORDS) -> Column:
     """The topic with the most different words in the text; the first of equals, or "general"."""
-    lexicons = [listed.split() for listed in topics.values()]
+    lexicons = [F.lit(listed.split()) for listed in topics.values()]
 
     def best(found: Column) -> Column:
-        hits = F.array(F.lit(0), *(F.size(F.array_intersect(found, F.lit(own))) for own in lexicons))
+        hits = F.array(F.lit(0), *(F.size(F.array_intersect(found, own)) for own in lexicons))
         place = F.array_position(hits, F.array_max(hits)).cast("int")
         return F.element_at(F.lit([OTHER_TOPIC, *topics]), place)
 
     all_words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}+"), 0)
-    return let(F.array_intersect(all_words, F.lit([word for own in lexicons for word in own])), best)
+    return let(F.array_intersect(all_words, F.concat(*lexicons)), best)
 
 
 def mixture(

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a corpus folder, as a function of ``(spark, folder)``."""
+"""Each operator on a whole table of a corpus folder, as a function of ``(spark, folder)``."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known forms."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known forms."""
 
     def count(kind: str) -> Column:
         own = F.filter("spans", lambda span: span.kind == kind)

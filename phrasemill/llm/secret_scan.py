@@ -63,7 +63,7 @@ def pass_marks(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
 
     Random strings have uniform p-values, so those beyond the last cut-off tell how many there are
     in all (Storey, 2002). What passes a cut-off beyond their share of it is a false discovery. The
-    estimate is raised by two standard errors, so that chance alone hides no keys in a small stratum.
+    estimate is raised by two standard errors, so that chance alone hides no keys.
     """
     p_value, last = F.col("p_value"), _CUTOFFS[-1]
     beyond = F.count_if(p_value >= last) + 1
@@ -123,9 +123,8 @@ def _tested(text: Column, min_length: int) -> Column:
         def in_encoding(encoding: Column) -> Column:
             stratum = F.concat_ws(":", encoding, F.floor(F.log2(found.end - found.start)))
             p_value = combined_p_value(randomness_tests(found.value, encoding))
-            fields = {"start": found.start, "end": found.end, "stratum": stratum, "p_value": p_value}
-            named = (value.alias(name) for name, value in fields.items())
-            return F.when(encoding.isNotNull(), F.struct(*named))
+            span = found.dropFields("value").withField("stratum", stratum)
+            return F.when(encoding.isNotNull(), span.withField("p_value", p_value))
 
         return let(infer_encoding(found.value), in_encoding)
 

@@ -117,7 +117,7 @@ def _search_block(asked: pa.Table, block: pa.Table, k: int) -> pa.Table:
 
 
 def _exact_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Matrices of one width: of doubles while those hold every sum exactly, else of big integers."""
+    """Matrices of one width: of doubles if those hold every sum exactly, else of big integers."""
     lengths = [arrays.list_lengths(column) for column in columns]
     width = max(int(own.max(initial=1)) for own in lengths)
     matrices, largest_sum = [], width

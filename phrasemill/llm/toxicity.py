@@ -118,7 +118,7 @@ def _by_slices(
 
 
 def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The cues whose texts are toxic most clearly more often than all texts, by likelihood ratio."""
+    """The cues whose texts are most clearly more toxic than all texts, by likelihood ratio."""
     base_rate = sample.agg(F.avg("toxic")).first()[0]
     if not base_rate or base_rate == 1:
         return np.zeros(0, np.uint64)

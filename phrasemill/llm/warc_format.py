@@ -57,10 +57,11 @@ def transaction(
         fields = {"WARC-Concurrent-To": capture_id, "Content-Type": content_type}
         return record(kind, record_id(page_id, kind), fields, block)
 
+    own_id = f"{PAGE_ID_FIELD}: {page_id}\r\n".encode()
     return [
         companion("request", "application/http; msgtype=request", request),
         capture,
-        companion("metadata", "application/warc-fields", f"{PAGE_ID_FIELD}: {page_id}\r\n".encode()),
+        companion("metadata", "application/warc-fields", own_id),
     ]
 
 

@@ -76,7 +76,8 @@ def test_the_draw_does_not_depend_on_partitioning(lopsided):
 
 
 def test_topics_go_by_whole_words_and_ties_by_their_order(table):
-    topics = {"COURT, law; price": "law", "court price": "commerce", "lawn": "general", None: "general"}
+    topics = {"COURT, law; price": "law", "court price": "commerce"}
+    topics |= {"lawn": "general", None: "general"}
     found = table("text string", zip(topics)).select("text", keyword_topic("text"))
     assert_same_rows(found, topics.items())
 

@@ -62,7 +62,7 @@ def test_odd_rows_survive_a_round_trip_without_a_shuffle(spark, model, library):
 
 def test_any_ids_decode_as_in_the_library(table, model, library):
     chance = random.Random(1)
-    pool = [0, 1, 2, 35, 259, 264, 28705, *(3 + byte for byte in "é▁😀".encode()), 3 + 0xED, 3 + 0xA0]
+    pool = [0, 1, 2, 35, 259, 264, 28705, *(3 + byte for byte in "é▁😀".encode() + b"\xed\xa0")]
     lists = [chance.choices(pool, k=chance.randrange(8)) for _ in range(3000)]
     rows = [*enumerate(lists), (-1, None), (-2, [None, 264])]
     found = decode(table("id int, ids array<int>", rows).coalesce(1), model, verify=False)

@@ -41,7 +41,8 @@ def drawn(chance: random.Random, encoding: str, length: int) -> str:
 
 def p_values(table, tokens: list[str]) -> list[dict[str, float]]:
     token = F.col("token")
-    tested = table("token string", zip(tokens)).select(randomness_tests(token, infer_encoding(token)))
+    tests = randomness_tests(token, infer_encoding(token))
+    tested = table("token string", zip(tokens)).select(tests)
     return [dict(zip(TESTS, row[0])) for row in tested.collect()]
 
 

@@ -23,7 +23,7 @@ class PlainTree:
                 self.after[history[start:]][token] += 1
         self.visits = {context: own.total() for context, own in self.after.items()}
         needed = max(min_visits, ceil(min_share * self.visits[()]))
-        tested = [context for context, visits in self.visits.items() if context and visits >= needed]
+        tested = [context for context in self.visits if context and self.visits[context] >= needed]
         spectra = {context: Counter(self.after[context].values()) for context in tested}
         self.discount = {c: (n[1] + 1) / (n[1] + 2 * n[2] + 2) for c, n in spectra.items()}
         passed = [context for context in tested if self.divergence(context) >= min_divergence]

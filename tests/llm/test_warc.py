@@ -50,7 +50,7 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path, at_scale
 
 def test_each_record_is_a_gzip_member_and_payloads_keep_their_bytes(spark, table, tmp_path):
     htmls = [DECEPTIVE, "é\0", "long " * 4_000_000]
-    pages = table(SCHEMAS["pages"], [(at, "http://a.example/", html) for at, html in enumerate(htmls)])
+    pages = table(SCHEMAS["pages"], [(at, None, html) for at, html in enumerate(htmls)])
     warc.write_archives(with_clashing_columns(pages).coalesce(1), f"{tmp_path}/out")
     [file] = (tmp_path / "out").glob("*.warc.gz")
     rest, members = file.read_bytes(), []
@@ -87,8 +87,8 @@ def test_records_join_in_either_direction_and_across_files(spark, tmp_path):
         record("revisit", "v2", more="WARC-Refers-To: <lost>\r\n"),
     ]
     (tmp_path / "second.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
-    captures = warc.assemble_captures(with_clashing_columns(warc.read_records(spark, str(tmp_path))))
-    found = captures.select(
+    records = with_clashing_columns(warc.read_records(spark, str(tmp_path)))
+    found = warc.assemble_captures(records).select(
         "capture_id", "requests.record_id", "metadata.record_id", "original.payload_bytes"
     )
     expected = [
