@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training set.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder and ``docs`` is all
-that the stage before kept. All but the last return the columns of ``documents`` and no others. Every
-stage accepts nulls in any column, texts of any length, repeated rows and an empty table.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder and ``docs`` is
+all that the stage before kept. All but the last return the columns of ``documents`` and no others.
+Every stage accepts nulls in any column, texts of any length, repeated rows and an empty table.
 """
 
 from __future__ import annotations
