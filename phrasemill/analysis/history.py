@@ -98,8 +98,8 @@ def monotonic_trends(words: DataFrame, pairs: DataFrame, min_years: int = 10) ->
     Years without the pair are not filled in. They tie with one another and lose to every year with
     it, so such a year gains one for each empty year before it and loses one for each after it.
     """
-    against_earlier = """aggregate(slice(used, 1, at), 0L,
-                                   (total, earlier) -> total + int(sign(own.rate - earlier.rate)))"""
+    rise = "int(sign(own.rate - earlier.rate))"
+    against_earlier = f"aggregate(slice(used, 1, at), 0L, (total, earlier) -> total + {rise})"
     against_empty = "2 * (own.place - at) - (all_years - size(used))"
     mann_kendall = f"""aggregate(transform(used, (own, at) -> {against_earlier} + {against_empty}),
                                  0L, (total, gain) -> total + gain)"""

@@ -41,8 +41,9 @@ def joined_units(passages: DataFrame, stop: DataFrame) -> DataFrame:
         return (at - F.last(F.when(~gives_way, at), ignorenulls=True).over(towards)) % 2 == 0
 
     places = _strong_places(passages, stop).withColumn("strength", F.struct(*strength_order(), at))
-    chosen = places.withColumn("chosen", even_chain(_along(at)) & even_chain(_along(at.desc())))
-    seconds = chosen.where("chosen").groupBy("passage_id").agg(F.collect_list(at + 1).alias("seconds"))
+    judged = places.withColumn("chosen", even_chain(_along(at)) & even_chain(_along(at.desc())))
+    chosen = judged.where("chosen").groupBy("passage_id")
+    seconds = chosen.agg(F.collect_list(at + 1).alias("seconds"))
     tokenised = with_columns_once(
         on_all_cores(passages).join(seconds, "passage_id", "left"),
         words=tokens_and_line_ends(F.expr(r"nvl(text, '') || '\n'")),
@@ -57,7 +58,9 @@ def joined_units(passages: DataFrame, stop: DataFrame) -> DataFrame:
     )
 
 
-def repeated_expressions(passages: DataFrame, stop: DataFrame, min_occurrences: int = 5) -> DataFrame:
+def repeated_expressions(
+    passages: DataFrame, stop: DataFrame, min_occurrences: int = 5
+) -> DataFrame:
     """The sequences of three or more different tokens, linked by strong pairs, that recur.
 
     One that only occurs inside a longer one is left out. Different tokens in a row are determined

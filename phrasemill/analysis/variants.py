@@ -47,10 +47,10 @@ def folded_report(
     irregular = materialize(irregular_folds(spellings))
 
     def folded(rows: DataFrame, *columns: str) -> DataFrame:
+        load = irregular.select("word", "uses")
         for column in columns:
-            folds, load = irregular.select("word", "folded"), irregular.select("word", "uses")
-            spread_by = rows.columns
-            rows = lookup_join(rows, folds.toDF(column, "folded"), [column], spread_by, load, "left")
+            folds = irregular.select(F.col("word").alias(column), "folded")
+            rows = lookup_join(rows, folds, [column], rows.columns, load, "left")
             plain = F.when(is_ascii(column), F.lower(column)).otherwise(F.col(column))
             rows = rows.withColumn(column, F.coalesce("folded", plain)).drop("folded")
         return rows

@@ -85,7 +85,8 @@ def _with_target_lists(edges: DataFrame) -> DataFrame:
         return grouped.agg(F.collect_list(edges.dst).alias(f"{end}_targets"))
 
     if fits_broadcast(edges):
-        return edges.join(F.broadcast(targets("src")), "src").join(F.broadcast(targets("dst")), "dst")
+        with_own = edges.join(F.broadcast(targets("src")), "src")
+        return with_own.join(F.broadcast(targets("dst")), "dst")
 
     tasks = shuffle_partitions(edges.sparkSession)
     colours = math.ceil(max(math.cbrt(tasks), math.sqrt(estimated_bytes(edges) / _CELL_BYTES)))

@@ -30,5 +30,5 @@ def expand_from(graph: Graph, starting_words: DataFrame) -> DataFrame:
         layers.append(materialize(fresh.withColumn("hops", F.lit(len(layers)))))
     found = graph.vertices.join(union_all(spark, layers, _LAYER), "id")
     origins = graph.vertices.selectExpr("id AS origin_id", "word AS origin")
-    named = lookup_join(found, origins, ["origin_id"], ["id"], graph.vertices.select("id", "degree"))
+    named = lookup_join(found, origins, ["origin_id"], ["id"])
     return named.select(*DECADE, "word", "hops", "origin")

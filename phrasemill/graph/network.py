@@ -35,7 +35,7 @@ class Graph:
         """Add to ``rows`` a few values from the row of ``state`` whose ``id`` is their ``at``.
 
         ``state`` holds numbers only and at most one row per vertex, which bounds its size. Unless
-        that is small, the rows of a hub are dealt to many tasks, by their other end or ``spread_by``.
+        that is small, a hub's rows are dealt to many tasks, by their other end or ``spread_by``.
         """
         state = state.withColumnRenamed("id", at)
         state_bytes = self.vertex_count * _NUMBER_BYTES * len(state.columns)

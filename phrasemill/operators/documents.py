@@ -31,7 +31,9 @@ def successive_tokens(documents: DataFrame) -> DataFrame:
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = with_columns_once(on_all_cores(documents).select(*kept, numbered), words=tokens("line"))
     return lines.selectExpr("*", "posexplode(words) AS (at, w1)").selectExpr(
-        *kept, "line_no + 1 AS line_no", "at + 1 AS position", "words", "w1", "get(words, at + 1) AS w2"
+        *kept,
+        *("line_no + 1 AS line_no", "at + 1 AS position"),
+        *("words", "w1", "get(words, at + 1) AS w2"),
     )
 
 

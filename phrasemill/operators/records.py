@@ -73,9 +73,9 @@ def route_records(records: DataFrame) -> DataFrame:
     """
     sound = F.col("reason").isNull()
     parsed = {name: F.when(sound, F.col(name)) for name in ("ngram", "year", "match_count")}
-    destination = F.when(sound, TYPED).otherwise(QUARANTINE)
     raw = F.when(~sound, F.col("value"))
-    return inspect_records(records).withColumns({**parsed, "value": raw, "destination": destination})
+    routed = inspect_records(records).withColumns({**parsed, "value": raw})
+    return routed.withColumn("destination", F.when(sound, TYPED).otherwise(QUARANTINE))
 
 
 def parse_ngrams(records: DataFrame, on_malformed: str = "drop") -> DataFrame:

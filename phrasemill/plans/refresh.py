@@ -65,9 +65,8 @@ class ReportStore:
         """
         if self.report.has(label):
             return
-        in_words, in_pairs = (
-            in_deliveries(set(numbers) & set(table.deliveries())) for table in (self.words, self.pairs)
-        )
+        in_words = in_deliveries(set(numbers).intersection(self.words.deliveries()))
+        in_pairs = in_deliveries(set(numbers).intersection(self.pairs.deliveries()))
         counted = F.when(F.col("kind") == UNIGRAM, in_words).otherwise(in_pairs)
         arrived = materialize(
             with_decade(parse_ngrams(records))

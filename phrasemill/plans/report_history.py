@@ -59,7 +59,8 @@ class HistoryStore:
             self.counts.append(sums, deliveries_label(due), deliveries=held)
         if due := set(held) - set(self.reports.deliveries()):
             with temporary_tables(self.spark):
-                self.reports.upsert(self._reports_since(due), deliveries_label(due), deliveries=held)
+                reports = self._reports_since(due)
+                self.reports.upsert(reports, deliveries_label(due), deliveries=held)
         self.history.replace(_runs(self.reports.read()), deliveries_label(held), deliveries=held)
 
     def report_as_of(self, delivery: int) -> DataFrame:
@@ -110,8 +111,5 @@ def _runs(reports: DataFrame) -> DataFrame:
         "*", F.row_number().over(in_time).alias("step"), F.lead("as_of").over(in_time).alias("next")
     ).select(*_MOMENT, "step", "next", F.inline("top"))
     run = F.col("step") - F.row_number().over(Window.partitionBy(*holder).orderBy("as_of"))
-    return (
-        ranks.withColumn("run", run)
-        .groupBy(*holder, "run")
-        .agg(F.min("as_of").alias("from_delivery"), F.max_by("next", "step").alias("until_delivery"))
-    )
+    ends = F.min("as_of").alias("from_delivery"), F.max_by("next", "step").alias("until_delivery")
+    return ranks.withColumn("run", run).groupBy(*holder, "run").agg(*ends)

@@ -38,7 +38,8 @@ class RecordStore:
             "kind string, corpus string, record_key bigint, ngram string, year int, decade int, "
             "match_count bigint, value string, reason string, destination string"
         )
-        self.table = VersionedTable(spark, path, schema, ["destination", "kind", "corpus", "decade"])
+        folders = ["destination", "kind", "corpus", "decade"]
+        self.table = VersionedTable(spark, path, schema, partition_by=folders)
 
     def ingest(self, records: DataFrame) -> None:
         """Add those deliveries of each ``kind`` of record that the store does not hold yet."""

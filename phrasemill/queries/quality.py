@@ -71,7 +71,7 @@ def pair_frequency_spectrum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def builtin_stop_marks(spark: SparkSession, folder: str) -> DataFrame:
-    """The built-in list's punctuation and symbols in each corpus, and which the given lists miss."""
+    """The punctuation and symbols that each corpus holds, and which of them its stop lists miss."""
     edition, marks = stored_edition(spark, folder), stopwords_of(spark, all_marks())
     return tuning.mark_usage(edition.words, edition.pairs, marks, edition.stop)
 

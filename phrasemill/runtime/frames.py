@@ -51,7 +51,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_at_once(rows: DataFrame, path: str, via: str) -> None:
-    """Write a Parquet folder under ``via`` and then move it, so that ``path`` is whole or absent."""
+    """Write Parquet under ``via`` and then move it, so that ``path`` is whole or absent."""
     on_its_way = f"{via}/arriving-{uuid.uuid4().hex}"
     rows.write.parquet(on_its_way)
     filesystem.rename(rows.sparkSession, on_its_way, path)

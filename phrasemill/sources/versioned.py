@@ -107,7 +107,8 @@ class VersionedTable:
         return current
 
     def _notes(self, current: list[_Version]) -> dict:
-        if not current or not filesystem.exists(self.spark, path := f"{current[-1].folder}/{_NOTES}"):
+        path = f"{current[-1].folder}/{_NOTES}" if current else None
+        if not path or not filesystem.exists(self.spark, path):
             return {}
         return json.loads(filesystem.read_text(self.spark, path))
 

@@ -68,4 +68,5 @@ def new_pairs(
         known = drop_stop_bigrams(known_pairs.select(*PAIR), stop).distinct()
         write_at_once(known, seed, via=out)
     used = drop_stop_bigrams(parse_pairs(bigram_records), stop).where("match_count > 0")
-    return append_first_arrivals(table, used, out, spark.readStream.schema(table.schema).parquet(seed))
+    seeded = spark.readStream.schema(table.schema).parquet(seed)
+    return append_first_arrivals(table, used, out, known=seeded)

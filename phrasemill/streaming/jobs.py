@@ -155,7 +155,8 @@ class Inbox:
         They are written in one pass, and each lands under its number as ``deliver`` would land it.
         """
         prefix = self._landing(kind, "")
-        names = (path.rpartition("delivery-")[2] for path in filesystem.glob(self.spark, f"{prefix}*"))
+        folders = filesystem.glob(self.spark, f"{prefix}*")
+        names = (folder.rpartition("delivery-")[2] for folder in folders)
         landed = [int(name) for name in names if name.removeprefix("-").isdigit()]
         due = records.where(~in_deliveries(landed)).withColumn("number", F.col("delivery"))
         on_their_way = f"{self.path}/arriving-{uuid.uuid4().hex}"

@@ -54,8 +54,9 @@ GRAPHS = neighbours_of(made_up_edges())
 
 
 def graph_of(spark, edges: list[tuple]):
-    pairs = literal_table(spark, edges, "corpus string, decade int, w1 string, w2 string, c12 bigint")
-    return word_graph(pairs.selectExpr("*", "c12 AS c1", "c12 AS c2", "999999L AS n", "-50D AS llr"))
+    schema = "corpus string, decade int, w1 string, w2 string, c12 bigint"
+    margins = "c12 AS c1", "c12 AS c2", "999999L AS n", "-50D AS llr"
+    return word_graph(literal_table(spark, edges, schema).selectExpr("*", *margins))
 
 
 @pytest.fixture(scope="module")
@@ -191,7 +192,8 @@ def test_each_graph_takes_as_many_levels_as_it_needs_whatever_the_others_do(spar
     weights = {at: 99 - (at & -at).bit_length() for at in range(1, 1024)}
     ruler = [("deep", 1990, str(at - 1), str(at), weight) for at, weight in weights.items()]
     shallow = [edge for edge in made_up_edges() if edge[1] == CHAIN]
-    alone, together = side_by_side(spark, [lambda: themes(shallow), lambda: themes(shallow + ruler)])
+    runs = [lambda: themes(shallow), lambda: themes(shallow + ruler)]
+    alone, together = side_by_side(spark, runs)
     assert_same_rows([row for row in together if row.corpus == "eng"], alone)
     assert min(row.theme_size for row in together if row.corpus == "deep") > 2**3
 

@@ -197,8 +197,8 @@ def test_each_corpus_takes_as_many_passes_as_it_needs_whatever_the_others_do(
 
     def classes(corpora: str):
         edition = stored_edition(spark, sample)
-        found = word_classes.word_classes(edition.words, edition.pairs.where(corpora), min_gain=1e-4)
-        return found.collect()
+        pairs = edition.pairs.where(corpora)
+        return word_classes.word_classes(edition.words, pairs, min_gain=1e-4).collect()
 
     monkeypatch.setattr(word_classes, "_class_profiles", counting)
     together = classes("true")

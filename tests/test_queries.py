@@ -1,6 +1,7 @@
 """Every ready-made query: against its SQL statement, as on a cluster, and without rows."""
 
 import re
+from inspect import getmodule
 from pathlib import Path
 
 import pytest
@@ -15,9 +16,7 @@ from tests.corpora import write_folder
 
 QUERIES = catalogue()
 GUIDE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-ITERATIVE = [
-    name for name, query in QUERIES.items() if query.__module__ in (models.__name__, networks.__name__)
-]
+ITERATIVE = [name for name, query in QUERIES.items() if getmodule(query) in (models, networks)]
 WITH_PLANS_BY_SIZE = [
     *("extract_collocations", "pair_scores_job", "pair_drop_reasons", "measure_agreement"),
     *("refresh_after_stop_additions", "sliding_window_collocations", "folded_collocations"),
@@ -68,7 +67,7 @@ def test_every_statement_belongs_to_a_query_and_every_query_is_described():
     assert all(query.__doc__ and f"`{name}`" in GUIDE for name, query in QUERIES.items())
 
 
-def test_only_jobs_that_list_their_corpora_have_a_limit_and_it_is_a_setting(spark, tmp_path, setting):
+def test_only_jobs_that_list_their_corpora_have_a_settable_limit(spark, tmp_path, setting):
     pairs = [(f"corpus{at}", "the", "end", 1990, 2) for at in range(1001)]
     folder = write_folder(tmp_path, pair_years=pairs, stopword_lines=[("eng", 1, "the")])
     impact = QUERIES["stop_word_impact"](spark, folder)

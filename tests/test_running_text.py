@@ -14,10 +14,11 @@ from tests.comparing import assert_same_rows, select
 from tests.corpora import write_folder
 
 MARKS = ".,!?;:"
+TOKEN = regex.compile(rf"[\p{{L}}\p{{N}}]+|[{MARKS}]")
 
 
 def lines_of(text: str | None) -> list[list[str]]:
-    return [regex.findall(rf"[\p{{L}}\p{{N}}]+|[{MARKS}]", line) for line in (text or "").split("\n")]
+    return [TOKEN.findall(line) for line in (text or "").split("\n")]
 
 
 def passages_of(folder: str) -> list[tuple]:
@@ -73,8 +74,11 @@ def test_expressions_are_the_closed_frequent_sequences(spark, folder, tmp_path,
     frequent = {key: ids for key, ids in found.items() if len(key[1]) > 2 and len(ids) >= 5}
 
     def is_covered(scope, words, count) -> bool:
-        rivals = (longer for (own, longer), ids in frequent.items() if (own, len(ids)) == (scope, count))
-        return any(rival != words and f" {' '.join(words)} " in f" {' '.join(rival)} " for rival in rivals)
+        return any(
+            longer != words and f" {' '.join(words)} " in f" {' '.join(longer)} "
+            for (own, longer), ids in frequent.items()
+            if (own, len(ids)) == (scope, count)
+        )
 
     expected = [
         (*scope, " ".join(words), len(words), len(ids), len(set(ids)))

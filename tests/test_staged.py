@@ -178,7 +178,9 @@ def test_a_query_continues_its_state_folder(spark, tmp_path):
         ("load_stop_words", "/missing", [], "does not exist"),
     ],
 )
-def test_a_failing_query_says_why(spark, awkward, tmp_path, capsys, name, subfolder, options, complaint):
+def test_a_failing_query_says_why(
+    spark, awkward, tmp_path, capsys, name, subfolder, options, complaint
+):
     assert main(["query", name, awkward + subfolder, f"{tmp_path}/out", *options]) == 1
     assert complaint in capsys.readouterr().err
 

@@ -135,7 +135,8 @@ def test_deliveries_counted_before_a_crash_are_not_counted_again(
     spark, table, tiny_stop, tmp_path, monkeypatch
 ):
     rows = [("unigram", "eng", "a\t1990\t5", delivery) for delivery in (1, 2, 3)]
-    records, store = table(f"{RECORDS}, delivery int", rows), ReportStore(spark, str(tmp_path), tiny_stop)
+    records = table(f"{RECORDS}, delivery int", rows)
+    store = ReportStore(spark, str(tmp_path), tiny_stop)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(store, "_rescore", lambda *_: 1 / 0)
         store.add_deliveries(records, [1, 2])
