@@ -26,6 +26,7 @@ from phrasemill.llm.columns import row_key
 from phrasemill.llm.prefixes import PrefixScheme
 from phrasemill.llm.shingles import shingle_profiles
 from phrasemill.operators.joins import lookup_join, salted_join
+from phrasemill.runtime.frames import with_columns_once
 from phrasemill.runtime.scratch import materialize, only_result, release
 
 _SETS = (
@@ -58,15 +59,41 @@ def jaccard_classes(
     A null id links like any other but never names a class. Other columns are ignored, texts of any
     length are read whole, and an empty table gives no rows.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("the threshold must be in (0, 1] and the width positive")
-    scheme = PrefixScheme(Fraction(threshold).limit_denominator(10**6), combine_from)
 
     def join() -> DataFrame:
-        blocks = TextBlocks.of(docs, block_bytes)
-        profiles = store_and_free(shingle_profiles(blocks, width, scheme.threshold))
-        sets = store_and_free(_signed_sets(profiles, scheme))
-        return _named_classes(profiles, _merge_similar(sets, scheme.threshold))
+        profiles, sets = _indexed(docs, threshold, width, combine_from, block_bytes)
+        return _named_classes(profiles, _merge_similar(sets, _exact(threshold)))
+
+    return only_result(docs.sparkSession, join)
+
+
+def jaccard_pairs(
+    docs: DataFrame,
+    threshold: float = 0.75,
+    width: int = 5,
+    combine_from: tuple[int, ...] = (4, 10),
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Every link of ``jaccard_classes``, as ``doc_id``, a larger ``other_id`` and ``similarity``.
+
+    Of documents with equal sets the smallest id stands for all, and the others link to it alone.
+    Null ids are left out. A group of near copies has as many links as pairs, so to remove copies
+    use the classes, which cost far less.
+    """
+
+    def join() -> DataFrame:
+        profiles, sets = _indexed(docs, threshold, width, combine_from, block_bytes)
+        named = profiles.select("doc_id", "set_id").dropna().distinct()
+        firsts = materialize(named.groupBy("set_id").agg(F.min("doc_id").alias("first")))
+        copies = lookup_join(named, firsts, ["set_id"], ["doc_id"]).where("first < doc_id")
+        members, least = _members(sets), _exact(threshold)
+        candidates = store_and_free(_within_reach(_bucket_pairs(members, members), least))
+        links = store_and_free(_verified_links(candidates, sets, least))
+        for end, other in ("ab", "ba"):
+            links = lookup_join(links, firsts.toDF(end, f"{end}_id"), [end], [other])
+        ends = "least(a_id, b_id) AS doc_id", "greatest(a_id, b_id) AS other_id"
+        between_sets = links.selectExpr(*ends, "similarity")
+        return between_sets.union(copies.selectExpr("first", "doc_id", "1D"))
 
     return only_result(docs.sparkSession, join)
 
@@ -84,6 +111,21 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     return kept.where("copy = 1").select("row.*")
 
 
+def _exact(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _indexed(
+    docs: DataFrame, threshold: float, width: int, combine_from: tuple[int, ...], block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored ``shingle_profiles`` of the documents, and their stored ``_signed_sets``."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("the threshold must be in (0, 1] and the width positive")
+    scheme, blocks = PrefixScheme(_exact(threshold), combine_from), TextBlocks.of(docs, block_bytes)
+    profiles = store_and_free(shingle_profiles(blocks, width, scheme.threshold))
+    return profiles, store_and_free(_signed_sets(profiles, scheme))
+
+
 def _signed_sets(profiles: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """Each distinct set that may have a partner, with its signatures and its mean band."""
 
@@ -112,10 +154,15 @@ def _with_signatures(sets: pa.RecordBatch, scheme: PrefixScheme) -> pa.RecordBat
     return result
 
 
+def _members(sets: DataFrame) -> DataFrame:
+    """One row per set and signature, with each set in a class of its own."""
+    signed = F.inline(F.arrays_zip(*_SIGNED))
+    return sets.select("set_id", "size", "typicality", F.col("set_id").alias("label"), signed)
+
+
 def _merge_similar(sets: DataFrame, threshold: Fraction) -> DataFrame | None:
     """The ``id`` of each linked set and the ``label`` of its class; None without any link."""
-    signed = F.inline(F.arrays_zip(*_SIGNED))
-    members = sets.select("set_id", "size", "typicality", F.col("set_id").alias("label"), signed)
+    members = _members(sets)
     signatures = sets.agg(F.sum(F.size("reach"))).first()[0] or 0
     merged, open_before = None, float("inf")
     for seed in count():
@@ -134,7 +181,8 @@ def _merge_similar(sets: DataFrame, threshold: Fraction) -> DataFrame | None:
             < open_pairs
             <= (1 - _LEAST_PROGRESS) * open_before
         )
-        pairs = _pivot_pairs(members) if by_pivots else _remaining_pairs(members, load)
+        outsiders = members.where("label <> main_label")
+        pairs = _pivot_pairs(members) if by_pivots else _bucket_pairs(members, outsiders, load)
         candidates = store_and_free(_within_reach(pairs, threshold))
         links = store_and_free(_verified_links(candidates, sets, threshold))
         release(buckets, candidates)
@@ -177,12 +225,14 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     return members.select(F.struct(*_MEMBER).alias("a"), F.explode("pivots").alias("b"))
 
 
-def _remaining_pairs(members: DataFrame, load: DataFrame) -> DataFrame:
-    """Each member beside the members of its bucket that are outside the bucket's largest class."""
+def _bucket_pairs(
+    members: DataFrame, others: DataFrame, load: DataFrame | None = None
+) -> DataFrame:
+    """Each member beside those of ``others`` in its bucket. A large bucket goes to many tasks."""
     member = F.struct(*_MEMBER)
     everyone = members.select("signature", member.alias("a"))
-    outsiders = members.where("label <> main_label").select("signature", member.alias("b"))
-    return salted_join(everyone, outsiders, ["signature"], ["a.set_id"], load)
+    partners = others.select("signature", member.alias("b"))
+    return salted_join(everyone, partners, ["signature"], ["a.set_id"], load)
 
 
 def _similar(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:
@@ -200,21 +250,23 @@ def _within_reach(pairs: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified_links(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``src`` and ``dst``: the labels of the candidates that are similar, in both directions."""
+    """The labels ``a`` and ``b`` of the candidates that are similar, and their ``similarity``."""
     pairs = candidates
     for end, other in ("ab", "ba"):
         shingles = sets.select("set_id", F.col("shared").alias(f"{end}_shared"))
         load = candidates.groupBy(f"{end}.set_id").count()
         keyed = pairs.withColumn("set_id", F.col(f"{end}.set_id"))
         pairs = lookup_join(keyed, shingles, ["set_id"], [f"{other}.set_id"], load)
-    overlap = F.size(F.array_intersect("a_shared", "b_shared"))
-    similar = pairs.where(_similar(overlap, F.expr("a.size + b.size"), threshold))
-    return similar.selectExpr("stack(2, a.label, b.label, b.label, a.label) AS (src, dst)")
+    measured = with_columns_once(pairs, overlap=F.size(F.array_intersect("a_shared", "b_shared")))
+    similar = measured.where(_similar(F.col("overlap"), F.expr("a.size + b.size"), threshold))
+    similarity = "overlap / (a.size + b.size - overlap) AS similarity"
+    return similar.selectExpr("a.label AS a", "b.label AS b", similarity)
 
 
 def _components(links: DataFrame) -> DataFrame:
-    vertices = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
-    return with_component(Graph(materialize(vertices), links)).select("id", "label")
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (src, dst)")
+    vertices = both_ways.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
+    return with_component(Graph(materialize(vertices), both_ways)).select("id", "label")
 
 
 def _relabelled(rows: DataFrame, merged: DataFrame, spread_by: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from phrasemill.llm import jaccard
 from phrasemill.llm.arrays import mix
-from phrasemill.llm.jaccard import drop_near_duplicates, jaccard_classes
+from phrasemill.llm.jaccard import drop_near_duplicates, jaccard_classes, jaccard_pairs
 from phrasemill.llm.prefixes import PrefixScheme
 from phrasemill.llm.queries import near_duplicate_classes, read_table
 from tests.comparing import assert_same_rows
@@ -19,12 +19,14 @@ from tests.llm.documents import ODD_TEXTS, documents, prose, with_clashing_colum
 RESULT = ["doc_id", "n_shingles", "component_id"]
 
 
-def classes_by_brute_force(rows, threshold=0.75, width=5) -> list[tuple]:
-    def shingles(words):
-        starts = range(max(len(words) - width + 1, 1))
-        return {tuple(words[at : at + width]) for at in starts} - {()}
+def shingles(text: str | None, width: int = 5) -> frozenset:
+    words = words_of(text, lower=True)
+    starts = range(max(len(words) - width + 1, 1))
+    return frozenset(tuple(words[at : at + width]) for at in starts) - {()}
+
 
-    sets = [shingles(words_of(text, lower=True)) for _, text in rows]
+def classes_by_brute_force(rows, threshold=0.75, width=5) -> list[tuple]:
+    sets = [shingles(text, width) for _, text in rows]
     label = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
@@ -112,6 +114,16 @@ def test_other_thresholds_and_widths(spark):
     assert_same_rows(found.select(RESULT), classes_by_brute_force(rows, 0.5, 2))
 
 
+def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark):
+    rows, first, expected = tangled_rows()[:-7], {}, []
+    for doc_id, text in sorted(rows):
+        if (own := shingles(text)) and first.setdefault(own, doc_id) != doc_id:
+            expected.append((first[own], doc_id, 1.0))
+    pairs = ((first[a], first[b], len(a & b) / len(a | b)) for a, b in combinations(first, 2))
+    expected += [link for link in pairs if link[2] >= 0.75]
+    assert_same_rows(jaccard_pairs(documents(spark, [*rows, rows[30], (None, "one")])), expected)
+
+
 def test_a_large_group_of_near_copies_is_not_paired_out(spark, monkeypatch):
     verified, verify = [], jaccard._verified_links
 
