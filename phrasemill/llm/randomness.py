@@ -18,6 +18,7 @@ ENCODINGS = {
     "base16": (string.digits + "ABCDEF", "(?=.*[0-9])(?=.*[A-F])[0-9A-F]+"),
     "base32": (string.ascii_uppercase + "234567", "(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+"),
     "base36": (string.digits + string.ascii_lowercase, "(?=.*[0-9])(?=.*[a-z])[0-9a-z]+"),
+    "base36upper": (string.digits + string.ascii_uppercase, "(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+"),
     "base62": (_LETTERS_AND_DIGITS, "(?=.*[a-z])(?=.+[A-Z])[A-Za-z0-9]+"),
     "base64": (_LETTERS_AND_DIGITS + "+/", "(?=.*[a-z])(?=.+[A-Z])[A-Za-z0-9+/]+"),
     "base64url": (_LETTERS_AND_DIGITS + "-_", "(?=.*[a-z])(?=.+[A-Z])[A-Za-z0-9_-]+"),

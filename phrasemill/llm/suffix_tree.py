@@ -2,7 +2,7 @@
 
 Tokens are the words between ASCII white space with A-Z lowered, and one end token per text. Words
 are told apart by 64-bit hashes. Every count covers all training texts. Only the contexts, whose
-number the settings bound, reach the driver; the vocabulary and the next-word counts never do.
+number the settings bound, are collected; the vocabulary and the next-word counts stay tables.
 """
 
 from __future__ import annotations

@@ -76,8 +76,8 @@ def fit_toxicity(
     """Learn from the whole texts of ``docs`` that ``labels`` marks, by ``doc_id``, as ``toxic``.
 
     At most ``max_rows`` labelled texts are used, drawn by the hash of their id, and as many kinds
-    of swap. Spark counts all their cues and picks the ``max_cues`` most telling, so the driver fits
-    a matrix of bounded size. ``pairing`` weighs the squared change of each swapped sentence's logit
+    of swap. Spark counts all their cues and picks the ``max_cues`` most telling, so the matrix that
+    is fitted is bounded. ``pairing`` weighs the squared change of each swapped sentence's logit
     against the log loss; 0 gives a plain classifier.
 
     Labels other than 0 and 1, and those without a document, are ignored. Repeated rows count again,
