@@ -8,6 +8,7 @@ Short segments take their steps together, one agenda in each row of a matrix; a
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,8 @@ _CODE_POINTS = 0x110000
 _NEVER = np.iinfo(np.int32).max
 _ROW_WIDTHS = (4, 8, 12, 16, 32)
 
+Inspector = Callable[[pa.Array, pa.ListArray], None]
+
 
 class Encoder:
     """A symbol is a piece id, or beyond all ids the code point of a character without a piece."""
@@ -51,25 +54,30 @@ class Encoder:
             {(symbols[left], symbols[right]) for piece in ids for left, right in pairwise(piece)}
         )
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        """The ids of each text."""
+    def encode(self, texts: list[str], inspect: Inspector | None = None) -> pa.ListArray:
+        """The ids of each text. ``inspect`` is shown every distinct segment with its ids."""
         escaped = [self._prefix + text.replace(" ", SPACE) if text else "" for text in texts]
         text_starts = arrays.offsets_of(np.array([len(text) for text in escaped]))
-        symbols = self._symbol_of[np.frombuffer("".join(escaped).encode("utf-32-le"), "<u4")]
+        joined = "".join(escaped)
+        symbols = self._symbols(joined)
         cut = np.ones(len(symbols) + 1, bool)
         cut[1:-1] = self._neighbours.get_indexer(self._pair_keys(symbols[:-1], symbols[1:])) < 0
         cut[text_starts] = True
         starts = np.flatnonzero(cut)
 
-        buffers = [None, pa.py_buffer(starts * symbols.itemsize), pa.py_buffer(symbols)]
-        segments = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
-        distinct = pc.dictionary_encode(segments)
-        data, offsets = arrays.text_bytes(distinct.dictionary)
-        merged = self._merge(data.view(np.int32), np.diff(offsets) // symbols.itemsize)
-        pieces = self._spell_unknown(*merged).take(distinct.indices)
+        distinct = pc.dictionary_encode(_substrings(joined, starts))
+        segments, lengths = distinct.dictionary, pc.utf8_length(distinct.dictionary).to_numpy()
+        spelt = arrays.text_bytes(segments)[0].tobytes().decode()
+        ids = self._spell_unknown(*self._merge(self._symbols(spelt), lengths))
+        if inspect:
+            inspect(segments, ids)
+        pieces = ids.take(distinct.indices)
         text_offsets = pieces.offsets.take(np.searchsorted(starts, text_starts))
         return pa.ListArray.from_arrays(text_offsets, pieces.values)
 
+    def _symbols(self, text: str) -> np.ndarray:
+        return self._symbol_of[np.frombuffer(text.encode("utf-32-le"), "<u4")]
+
     def _pair_keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left * np.int64(self._gap + 1) + right
 
@@ -153,3 +161,11 @@ class Encoder:
         ids = np.repeat(symbols, widths)
         ids[np.repeat(unknown, widths)] = self._byte_ids[spelt]
         return arrays.lists(ids, arrays.run_sums(widths, lengths))
+
+
+def _substrings(text: str, starts: np.ndarray) -> pa.Array:
+    """The parts of ``text`` between successive ``starts``, which count code points."""
+    data = text.encode()
+    begins_character = np.append(np.frombuffer(data, np.uint8) & 0xC0 != 0x80, True)
+    offsets = pa.py_buffer(np.flatnonzero(begins_character)[starts])
+    return pa.LargeStringArray.from_buffers(len(starts) - 1, offsets, pa.py_buffer(data))

@@ -22,6 +22,11 @@ class PieceModel:
     adds_prefix: bool
     unknown_surface: str
 
+    @property
+    def serialized_without_prefix(self) -> bytes:
+        """The same model for parts of a text: a later field turns ``add_dummy_prefix`` off."""
+        return self.serialized + bytes([3 << 3 | 2, 2, 3 << 3, False])
+
     @classmethod
     def parse(cls, serialized: bytes) -> PieceModel:
         """Read a merge-type model with byte fallback that leaves text as it is; refuse others."""
@@ -59,7 +64,8 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         if wire_type == 0:
             value, at = _varint(message, at)
         else:
-            length, at = _varint(message, at) if wire_type == 2 else (8 if wire_type == 1 else 4, at)
+            fixed_length = {1: 8, 5: 4}.get(wire_type)
+            length, at = (fixed_length, at) if fixed_length else _varint(message, at)
             value, at = message[at : at + length], at + length
         yield number, value
 

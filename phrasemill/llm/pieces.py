@@ -1,7 +1,8 @@
 """Encode and decode text columns with a merge-type SentencePiece vocabulary, in Arrow batches.
 
-Nothing is shuffled. By default each batch is also run through the sentencepiece library, and any
-difference fails the job; ``verify=False`` saves that time, and executors then need no such library.
+Nothing is shuffled. By default the sentencepiece library also encodes every distinct segment of
+each batch and decodes every list of ids, and any difference fails the job. ``verify=False`` saves
+that time, and executors then need no such library.
 """
 
 from __future__ import annotations
@@ -109,14 +110,17 @@ class _Codec:
         if verify:
             import sentencepiece
 
-            self._library = sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
+            load = sentencepiece.SentencePieceProcessor
+            self._library = load(model_proto=model.serialized)
+            self._segment_library = load(model_proto=model.serialized_without_prefix)
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         texts = [_valid_text(raw) for raw in column.cast(pa.binary()).fill_null(b"").to_pylist()]
-        ids = self._encoder.encode(texts)
-        if self._library:
-            _require_equal(ids, self._library.encode(texts, num_threads=1), "encodes")
-        return ids
+        return self._encoder.encode(texts, self._verify_segments if self._library else None)
+
+    def _verify_segments(self, segments: pa.Array, ids: pa.ListArray) -> None:
+        texts = segments.to_numpy(zero_copy_only=False).tolist()
+        _require_equal(ids, self._segment_library.encode(texts, num_threads=1), "encodes")
 
     def decode(self, column: pa.ListArray) -> pa.StringArray:
         listed = pc.list_flatten(column)
