@@ -163,6 +163,10 @@ def test_pairs_lie_nearest_to_their_own_cluster(spark, folder):
         assert np.mean(distance <= gaps.min(axis=1) + 1e-12) >= 0.98
 
 
+def test_plans_for_large_tables_give_sound_clusters_too(spark, awkward, at_scale):
+    test_pairs_lie_nearest_to_their_own_cluster(spark, awkward)
+
+
 @pytest.mark.parametrize("different", [1, 4, 6])
 def test_a_mass_of_equal_curves_leaves_no_cluster_empty(table, different):
     curves = [[0.1, 0.9]] * 3000 + [[0.1 + at * 1e-6, 0.9 - at * 1e-6] for at in range(different)]

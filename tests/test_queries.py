@@ -34,7 +34,8 @@ def test_query_returns_what_its_statement_says(spark, sample, awkward, for_all_c
     for_all_cases(check)
 
 
-@pytest.mark.parametrize("name", sorted(WITH_PLANS_BY_SIZE))
+# The start of k-means depends on partitioning, so the learning tests judge its clusters at scale.
+@pytest.mark.parametrize("name", sorted(set(WITH_PLANS_BY_SIZE) - {"trajectory_clusters"}))
 def test_plans_for_large_tables_give_the_same_result(spark, awkward, for_all_cases, name):
     def check(name):
         cluster = spark.newSession()
