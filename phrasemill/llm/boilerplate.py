@@ -6,16 +6,20 @@ content. Lines are compared by a 64-bit hash, without the white space at their e
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions import ColumnOrName, as_column
+from phrasemill.llm import arrays
 from phrasemill.llm.columns import WHITESPACE, let, row_key
-from phrasemill.operators.joins import lookup_join
-from phrasemill.runtime.scratch import materialize, only_result
+from phrasemill.operators.joins import broadcast_threshold, lookup_join
+from phrasemill.runtime.scratch import materialize, only_result, release
 
 # Estimates within so many standard errors of the threshold are replaced by exact counts.
 _DOUBT = 6
+_HASH_BYTES = 8
 
 
 def remove_boilerplate(
@@ -27,33 +31,38 @@ def remove_boilerplate(
     Blank lines always stay. A text that is all boilerplate becomes empty, and a null text stays
     null. A null site adds to no line's spread, but its documents are cleaned too. Every row comes
     back, repeated ones included, with its other columns; one named ``removed_lines`` is replaced.
-    """
-
-    def places_to_cut() -> DataFrame:
-        lines = materialize(site_lines(docs, site))
-        spread = materialize(widespread_lines(lines, min_sites, sketch_bits))
-        load = spread.select("line_hash", "occurrences")
-        found = lookup_join(lines, spread.select("line_hash"), ["line_hash"], ["row_key"], load)
-        return found.groupBy("row_key").agg(F.collect_set("line_no").alias("cut"))
 
-    cuts = only_result(docs.sparkSession, places_to_cut)
+    If the hashes of those lines are measured to fit a broadcast, the texts are cleaned where they
+    lie. Otherwise the places to cut are found by a join, and the texts are shuffled once.
+    """
+    spark = docs.sparkSession
     rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
     text, cut = F.col("row.text"), F.col("cut")
-    cleaned = (
-        F.col("row")
-        .withField("text", F.when(cut.isNull(), text).otherwise(_without_lines(text, cut)))
-        .withField("removed_lines", F.nvl(F.array_size(cut), F.lit(0)).cast("bigint"))
-    )
-    return rows.join(cuts, "row_key", "left").select(cleaned.alias("row")).select("row.*")
+    lines = materialize(site_lines(docs, site))
+    spread = only_result(spark, lambda: widespread_lines(lines, min_sites, sketch_bits))
+    hashes = spread.select("line_hash")
+    if spread.count() * _HASH_BYTES <= broadcast_threshold(spark):
+        rows = rows.withColumn("cut", _places_of(hashes.toArrow()["line_hash"].to_numpy(), text))
+    else:
+        load = spread.select("line_hash", "occurrences")
+        found = lookup_join(lines, hashes, ["line_hash"], ["row_key"], load)
+        cuts = materialize(found.groupBy("row_key").agg(F.collect_set("line_no").alias("cut")))
+        rows = rows.join(cuts, "row_key", "left")
+    release(lines, spread)
+
+    removed = F.nvl(F.array_size(cut), F.lit(0)).cast("bigint")
+    rest = F.when(removed > 0, _without_lines(text, cut)).otherwise(text)
+    cleaned = F.col("row").withField("text", rest).withField("removed_lines", removed)
+    return rows.select(cleaned.alias("row")).select("row.*")
 
 
 def site_lines(docs: DataFrame, site: ColumnOrName) -> DataFrame:
-    """``row_key``, ``site`` (hashed), ``line_no`` and ``line_hash`` of each line that has a word."""
+    """``row_key``, ``site`` (hashed), ``line_no`` and ``line_hash`` of each line with a word."""
     site = as_column(site)
     lines = docs.select(
         row_key().alias("row_key"), F.when(site.isNotNull(), F.xxhash64(site)).alias("site"), "text"
     ).select("row_key", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    content = F.btrim("line", F.lit(WHITESPACE))
+    content = _content(F.col("line"))
     return lines.where(content != "").withColumn("line_hash", F.xxhash64(content)).drop("line")
 
 
@@ -84,6 +93,23 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) ->
     return certain.unionByName(counted.where(sites >= min_sites))
 
 
+def _content(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITESPACE))
+
+
+def _places_of(hashes: np.ndarray, text: Column) -> Column:
+    """The numbers of the text's lines that have one of ``hashes``. Only hashes reach Python."""
+
+    @F.arrow_udf("array<int>")
+    def places(per_text: pa.Array) -> pa.Array:
+        lengths = arrays.list_lengths(per_text)
+        found = arrays.index_in(arrays.flat(per_text), hashes) >= 0
+        line_numbers = arrays.places(lengths)[found].astype(np.int32)
+        return arrays.lists(line_numbers, arrays.run_sums(found.astype(np.int64), lengths))
+
+    return places(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(_content(line))))
+
+
 def _without_lines(text: Column, cut: Column) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)

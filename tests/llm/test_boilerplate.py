@@ -1,13 +1,17 @@
 """Removal of lines that many sites share."""
 
+import pytest
+
 from phrasemill.llm.boilerplate import remove_boilerplate, widespread_lines
 from phrasemill.llm.queries import texts_without_boilerplate
 from phrasemill.llm.statements import TEXTS_WITHOUT_BOILERPLATE_SQL
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.llm.documents import CLASHING, ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.documents import CLASHING, ODD_TEXTS, documents, plan_of, with_clashing_columns
 
 
-def test_only_lines_of_enough_different_sites_go(spark, at_scale):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_only_lines_of_enough_different_sites_go(spark, setting, broadcast_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     long = "\n".join(f"line {at}\nbanner" for at in range(20_000))
     cases = [
         (1, "banner\nown\n\npair", "a", 1, "own\n\npair"),
@@ -25,6 +29,7 @@ def test_only_lines_of_enough_different_sites_go(spark, at_scale):
     cleaned = remove_boilerplate(docs, min_sites=3)
     found = cleaned.collect()
     assert cleaned.columns == docs.columns
+    assert ("Exchange" in plan_of(cleaned)) == (broadcast_bytes < 0)
     results = [(row.doc_id, row.removed_lines, row.text) for row in found]
     assert_same_rows(results, [(case[0], *case[3:]) for case in cases])
     others = set(CLASHING) - {"removed_lines"}
