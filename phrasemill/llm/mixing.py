@@ -76,8 +76,7 @@ def mixture(
     if not 0 < token_share <= 1 or targets.keys() - dimensions.keys():
         raise ValueError("token_share must be in (0, 1], and each target must name a dimension")
     size = F.size(words("text")) if tokens is None else F.nvl(as_column(tokens), F.lit(0))
-    # A struct is never null, so that a null level joins like any other.
-    levels = {f"level{at}": F.struct(name) for at, name in enumerate(dimensions)}
+    levels = _levels({name: name for name in dimensions})
 
     def calibrate() -> DataFrame:
         profiles = materialize(
@@ -94,24 +93,30 @@ def mixture(
             cells = supersede(cells, lookup_join(cells, quotas, [level], list(levels)))
         raked = rake(cells, list(levels), tolerance)
         lookup, load = raked.select(*levels, "probability"), raked.select(*levels, "tokens")
-        draw = F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 11) / 2.0**53
-        return lookup_join(profiles, lookup, list(levels), ["row_key"], load).select(
-            "doc_id",
-            *dimensions,
-            "tokens",
-            "probability",
-            (draw < F.col("probability")).alias("sampled"),
-            "row_key",
-        )
+        joined = lookup_join(profiles, lookup, list(levels), ["row_key"], load)
+        sampled = _is_drawn(seed).alias("sampled")
+        return joined.select("doc_id", *dimensions, "tokens", "probability", sampled, "row_key")
 
     return only_result(docs.sparkSession, calibrate)
 
 
-def sample_mixture(docs: DataFrame, **settings) -> DataFrame:
-    """The rows that ``mixture`` samples, with all their columns."""
-    sampled = mixture(docs, **settings).where("sampled").select("row_key")
-    rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    return rows.join(sampled, "row_key", "left_semi").select("row.*")
+def sample_mixture(
+    docs: DataFrame, dimensions: Mapping[str, ColumnOrName] | None = None, seed: int = 0, **settings
+) -> DataFrame:
+    """The rows that ``mixture`` samples, with all their columns.
+
+    Each row looks up its cell and draws again, so no text is shuffled unless the cells are many.
+    """
+    dimensions = dimensions or _default_dimensions()
+    levels, decisions = _levels(dimensions), mixture(docs, dimensions, seed=seed, **settings)
+    by_cell = decisions.withColumns(_levels({name: name for name in dimensions})).groupBy(*levels)
+    summary = F.count("*").alias("rows"), F.max("probability").alias("probability")
+    cells = supersede(decisions, by_cell.agg(*summary))
+    keys = (level.alias(name) for name, level in levels.items())
+    rows = docs.select(*keys, row_key().alias("row_key"), F.struct("*").alias("row"))
+    lookup, load = cells.select(*levels, "probability"), cells.drop("probability")
+    joined = lookup_join(rows, lookup, list(levels), ["row_key"], load)
+    return joined.where(_is_drawn(seed)).select("row.*")
 
 
 def rake(cells: DataFrame, levels: Sequence[str], tolerance: float) -> DataFrame:
@@ -148,6 +153,19 @@ def _default_dimensions() -> dict[str, ColumnOrName]:
     return {"source": "source", "lang": "lang", "topic": keyword_topic("text")}
 
 
+def _levels(dimensions: Mapping[str, ColumnOrName]) -> dict[str, Column]:
+    """A join key for each dimension. A struct is never null, so null joins like any other level."""
+    return {
+        f"level{at}": F.struct(as_column(column).alias("value"))
+        for at, column in enumerate(dimensions.values())
+    }
+
+
+def _is_drawn(seed: int) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 11) / 2.0**53
+    return draw < F.col("probability")
+
+
 def _with_kept_share(
     swept: DataFrame, stored: DataFrame, level: str, levels: Sequence[str]
 ) -> DataFrame:
@@ -167,7 +185,7 @@ def _quotas(
     tokens = F.col("tokens")
     weight = F.pow(tokens, exponent)
     if shares is not None:
-        value = F.col(level)[cells.schema[level].dataType.names[0]]
+        value = F.col(f"{level}.value")
         named = (F.when(value.eqNullSafe(name), float(share)) for name, share in shares.items())
         weight = F.coalesce(*named, F.lit(0.0))
     totals = cells.groupBy(level).agg(F.sum(tokens).alias("tokens"))

@@ -8,7 +8,7 @@ import pytest
 from phrasemill.llm.mixing import keyword_topic, mixture, sample_mixture
 from phrasemill.llm.queries import raked_mixture
 from tests.comparing import assert_same_rows
-from tests.llm.documents import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.documents import ODD_TEXTS, documents, plan_of, with_clashing_columns
 
 SOURCE_AND_LANGUAGE = {"source": "source", "lang": "lang"}
 
@@ -68,11 +68,11 @@ def test_a_full_share_keeps_every_odd_row_as_it_is(spark):
     assert_same_rows(sample_mixture(docs, token_share=1), docs)
 
 
-def test_the_draw_does_not_depend_on_partitioning(lopsided):
-    first, second = (
-        sample_mixture(lopsided.repartition(parts), dimensions={"lang": "lang"}) for parts in (1, 5)
-    )
-    assert_same_rows(first, second)
+def test_the_sample_is_the_drawn_rows_under_any_partitioning_and_needs_no_shuffle(lopsided):
+    drawn = mixture(lopsided.repartition(5), {"lang": "lang"}, seed=3).where("sampled")
+    sample = sample_mixture(lopsided, {"lang": "lang"}, seed=3)
+    assert_same_rows(sample.select("doc_id"), drawn.select("doc_id"))
+    assert "hashpartitioning" not in plan_of(sample)
 
 
 def test_topics_go_by_whole_words_and_ties_by_their_order(table):
