@@ -1,10 +1,10 @@
 """Exact near-duplicate classes by a Jaccard self-join on word shingles.
 
 Equal sets are joined as one. Sets that share a signature of ``prefixes`` form a *bucket*, and only
-pairs within a bucket are verified. A large group of near copies is never paired out: while the
-buckets hold many more pairs than members, each member is compared with two pivots only, and pairs
-already in one class are struck off. The pairs that then remain are all verified, so the classes
-are those of the complete join.
+pairs within a bucket are verified. A large group of near copies is never paired out: each member is
+first compared with two pivots of its buckets, and pairs already in one class are struck off. The
+pairs that remain are verified unless a bound rules them out, so the classes are those of the
+complete join.
 """
 
 from __future__ import annotations
@@ -30,14 +30,17 @@ from phrasemill.runtime.frames import with_columns_once
 from phrasemill.runtime.scratch import materialize, only_result, release
 
 _SETS = (
-    "set_id bigint, size bigint, shared array<bigint>, typicality bigint, "
-    "signature array<bigint>, reach array<int>, spare array<int>"
+    "set_id bigint, size bigint, shared array<bigint>, typicality bigint, alone bigint, "
+    "parity array<bigint>, signature array<bigint>, reach array<int>, spare array<int>"
 )
 _SIGNED = ("signature", "reach", "spare")
 _MEMBER = ("set_id", "size", "label", "reach", "spare")
-# Pivots are used while more pairs than this are open per signature, and a pass closes a quarter.
+# Pivots are drawn again while more pairs are open per signature, and a pass closes a quarter.
 _OPEN_PAIRS_PER_SIGNATURE = 2
 _LEAST_PROGRESS = 0.25
+_PARITY_WORDS = 8
+# A bucket, or the candidates of one set, is dealt to one more task for so many rows.
+_ROWS_PER_TASK = 256
 
 
 def jaccard_classes(
@@ -87,7 +90,9 @@ def jaccard_pairs(
         firsts = materialize(named.groupBy("set_id").agg(F.min("doc_id").alias("first")))
         copies = lookup_join(named, firsts, ["set_id"], ["doc_id"]).where("first < doc_id")
         members, least = _members(sets), _exact(threshold)
-        candidates = store_and_free(_within_reach(_bucket_pairs(members, members), least))
+        load = members.groupBy("signature").agg(_tasks_for(F.count("*")))
+        pairs = _bucket_pairs(members, F.lit(True), sets, load, least)
+        candidates = store_and_free(_within_reach(pairs, least))
         links = store_and_free(_verified_links(candidates, sets, least))
         for end, other in ("ab", "ba"):
             links = lookup_join(links, firsts.toDF(end, f"{end}_id"), [end], [other])
@@ -127,7 +132,11 @@ def _indexed(
 
 
 def _signed_sets(profiles: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Each distinct set that may have a partner, with its signatures and its mean band."""
+    """Each distinct set that may have a partner, with its signatures and three summaries.
+
+    ``typicality`` is its shingles' mean band, ``alone`` the number that no other set has, and
+    ``parity`` a bitmap in which each of the rest flips one bit.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,18 +149,24 @@ def _signed_sets(profiles: DataFrame, scheme: PrefixScheme) -> DataFrame:
 
 def _with_signatures(sets: pa.RecordBatch, scheme: PrefixScheme) -> pa.RecordBatch:
     tokens, bands = arrays.flat(sets["shared"]).view(np.uint64), arrays.flat(sets["bands"])
-    shared = arrays.list_lengths(sets["shared"])
+    sizes, shared = sets["size"].to_numpy(), arrays.list_lengths(sets["shared"])
     spans = pairwise(arrays.offsets_of(shared))
     signed = [
         scheme.signatures(tokens[start:end], bands[start:end], size)
-        for (start, end), size in zip(spans, sets["size"].to_pylist())
+        for (start, end), size in zip(spans, sizes.tolist())
     ]
-    typicality = (arrays.run_sums(bands.astype(np.int64), shared) << 20) // sets["size"].to_numpy()
-    result = sets.drop_columns("bands").append_column("typicality", pa.array(typicality))
+    parity = np.zeros(len(sets) * _PARITY_WORDS, np.uint64)
+    word = arrays.owners(shared) * _PARITY_WORDS + (tokens // 64 % _PARITY_WORDS).astype(np.int64)
+    np.bitwise_xor.at(parity, word, np.uint64(1) << tokens % 64)
+    summaries = {
+        "typicality": (arrays.run_sums(bands.astype(np.int64), shared) << 20) // sizes,
+        "alone": sizes - shared,
+        "parity": arrays.lists(parity, np.full(len(sets), _PARITY_WORDS)),
+    }
     for name, parts in zip(_SIGNED, zip(*signed)):
         lengths = np.array([len(part) for part in parts])
-        result = result.append_column(name, arrays.lists(np.concatenate(parts), lengths))
-    return result
+        summaries[name] = arrays.lists(np.concatenate(parts), lengths)
+    return pa.record_batch({name: sets[name] for name in ("set_id", "size", "shared")} | summaries)
 
 
 def _members(sets: DataFrame) -> DataFrame:
@@ -171,32 +186,35 @@ def _merge_similar(sets: DataFrame, threshold: Fraction) -> DataFrame | None:
         open_pairs = buckets.agg(F.sum(pairs_in_bucket)).first()[0]
         if not open_pairs:
             break
-        load = buckets.select("signature", "members")
+        load = buckets.select("signature", _tasks_for(F.col("members")))
         lookup = buckets.select("signature", "least_size", "main_label", "pivots")
         placed = lookup_join(members, lookup, ["signature"], ["set_id"], load)
         hopeful = _similar(F.col("reach"), F.col("size") + F.col("least_size"), threshold)
         members = store_and_free(placed.where(hopeful).drop("least_size"))
-        by_pivots = (
-            _OPEN_PAIRS_PER_SIGNATURE * signatures
-            < open_pairs
-            <= (1 - _LEAST_PROGRESS) * open_before
-        )
-        outsiders = members.where("label <> main_label")
-        pairs = _pivot_pairs(members) if by_pivots else _bucket_pairs(members, outsiders, load)
+        many_open = open_pairs > _OPEN_PAIRS_PER_SIGNATURE * signatures
+        by_pivots = seed == 0 or many_open and open_pairs <= (1 - _LEAST_PROGRESS) * open_before
+        if by_pivots:
+            pairs = _pivot_pairs(members)
+        else:
+            pairs = _bucket_pairs(members, F.expr("label <> main_label"), sets, load, threshold)
         candidates = store_and_free(_within_reach(pairs, threshold))
         links = store_and_free(_verified_links(candidates, sets, threshold))
         release(buckets, candidates)
         members = members.drop("main_label", "pivots")
         if not links.isEmpty():
             united = _components(links)
-            members = _relabelled(members, united, "set_id")
             merged = united if merged is None else _followed_by(merged, united)
+            members = _with_labels(members.drop("label"), merged)
         if not by_pivots:
             break
         open_before = open_pairs
     return merged
 
 
+def _tasks_for(rows: Column) -> Column:
+    return F.ceil(rows / _ROWS_PER_TASK)
+
+
 def _open_buckets(members: DataFrame, seed: int) -> DataFrame:
     """The buckets with several classes: their largest class, the members outside it, and pivots.
 
@@ -226,13 +244,24 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
 
 
 def _bucket_pairs(
-    members: DataFrame, others: DataFrame, load: DataFrame | None = None
+    members: DataFrame, is_partner: Column, sets: DataFrame, load: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """Each member beside those of ``others`` in its bucket. A large bucket goes to many tasks."""
-    member = F.struct(*_MEMBER)
-    everyone = members.select("signature", member.alias("a"))
-    partners = others.select("signature", member.alias("b"))
-    return salted_join(everyone, partners, ["signature"], ["a.set_id"], load)
+    """Each member beside the partners in its bucket, unless their bitmaps differ too much.
+
+    Every differing bit proves a differing shingle (Sandes, Teodoro and Melo, 2020). That test is
+    part of the join, so variants of one text that are just not similar never leave their task.
+    """
+    described = members.join(sets.select("set_id", "alone", "parity"), "set_id")
+
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        summaries = (F.col(name).alias(f"{end}_{name}") for name in ("alone", "parity"))
+        return rows.select("signature", F.struct(*_MEMBER).alias(end), *summaries)
+
+    everyone, partners = side(described, "a"), side(described.where(is_partner), "b")
+    flipped = (f"bit_count(a_parity[{at}] ^ b_parity[{at}])" for at in range(_PARITY_WORDS))
+    most = F.expr(f"(a.size + b.size - a_alone - b_alone - {' - '.join(flipped)}) div 2")
+    pairs = salted_join(everyone, partners, ["signature"], ["a.set_id"], load)
+    return pairs.where(_similar(most, F.expr("a.size + b.size"), threshold))
 
 
 def _similar(overlap: Column, both_sizes: Column, threshold: Fraction) -> Column:
@@ -254,7 +283,7 @@ def _verified_links(candidates: DataFrame, sets: DataFrame, threshold: Fraction)
     pairs = candidates
     for end, other in ("ab", "ba"):
         shingles = sets.select("set_id", F.col("shared").alias(f"{end}_shared"))
-        load = candidates.groupBy(f"{end}.set_id").count()
+        load = candidates.groupBy(f"{end}.set_id").agg(_tasks_for(F.count("*")))
         keyed = pairs.withColumn("set_id", F.col(f"{end}.set_id"))
         pairs = lookup_join(keyed, shingles, ["set_id"], [f"{other}.set_id"], load)
     measured = with_columns_once(pairs, overlap=F.size(F.array_intersect("a_shared", "b_shared")))
@@ -269,6 +298,12 @@ def _components(links: DataFrame) -> DataFrame:
     return with_component(Graph(materialize(vertices), both_ways)).select("id", "label")
 
 
+def _with_labels(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """A set has no more rows here than signatures, so this join needs no salt."""
+    joined = members.join(merged, F.col("set_id") == F.col("id"), "left").drop("id")
+    return joined.withColumn("label", F.coalesce("label", "set_id"))
+
+
 def _relabelled(rows: DataFrame, merged: DataFrame, spread_by: str) -> DataFrame:
     new_labels = merged.selectExpr("id AS label", "label AS merged")
     joined = lookup_join(rows, new_labels, ["label"], [spread_by], how="left")

@@ -29,7 +29,7 @@ def classes_by_brute_force(rows, threshold=0.75, width=5) -> list[tuple]:
     sets = [shingles(text, width) for _, text in rows]
     label = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
-        common = len(sets[a] & sets[b])
+        common = label[a] != label[b] and len(sets[a] & sets[b])
         if common and common >= threshold * (len(sets[a]) + len(sets[b]) - common):
             label = [label[a] if own == label[b] else own for own in label]
 
@@ -124,7 +124,9 @@ def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark)
     assert_same_rows(jaccard_pairs(documents(spark, [*rows, rows[30], (None, "one")])), expected)
 
 
-def test_a_large_group_of_near_copies_is_not_paired_out(spark, monkeypatch):
+@pytest.mark.parametrize("edits", [(0, 1, 3), (3,)])
+def test_a_large_group_of_variants_is_not_paired_out(spark, monkeypatch, edits):
+    """Variants with three edits are near the original, if it is there, but seldom each other."""
     verified, verify = [], jaccard._verified_links
 
     def counting(candidates, *others):
@@ -134,9 +136,9 @@ def test_a_large_group_of_near_copies_is_not_paired_out(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_verified_links", counting)
     chance = random.Random(2)
     base = prose(chance, 120)
-    # Variants with three edits are near the original, but most are not near each other.
-    rows = [(at, edited(chance, base, at and chance.choice([1, 3]))) for at in range(1500)]
-    assert {row.component_id for row in jaccard_classes(documents(spark, rows)).collect()} == {0}
+    rows = [(at, edited(chance, base, chance.choice(edits))) for at in range(1500)]
+    found = jaccard_classes(documents(spark, rows)).select(RESULT)
+    assert_same_rows(found, classes_by_brute_force(rows))
     assert sum(verified) < 15 * len(rows)
 
 
