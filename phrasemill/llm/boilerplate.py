@@ -23,11 +23,19 @@ _HASH_BYTES = 8
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: ColumnOrName = "source", min_sites: int = 5, sketch_bits: int = 10
+    docs: DataFrame,
+    site: ColumnOrName = "source",
+    min_sites: int = 5,
+    sketch_bits: int = 10,
+    keep_originals: bool = False,
 ) -> DataFrame:
     """``docs`` without the lines that stand on ``min_sites`` sites or more, and with the number of
     ``removed_lines``. All other lines keep their order and bytes.
 
+    An article that many sites reprint is made of such lines, and would vanish from the corpus. With
+    ``keep_originals``, a document keeps the lines that no smaller id has too, if they fill more
+    than half of its text. A null id comes last, and of equal ids a hash of the text decides.
+
     Blank lines always stay. A text that is all boilerplate becomes empty, and a null text stays
     null. A null site adds to no line's spread, but its documents are cleaned too. Every row comes
     back, repeated ones included, with its other columns; one named ``removed_lines`` is replaced.
@@ -44,10 +52,13 @@ def remove_boilerplate(
     if spread.count() * _HASH_BYTES <= broadcast_threshold(spark):
         rows = rows.withColumn("cut", _places_of(hashes.toArrow()["line_hash"].to_numpy(), text))
     else:
-        load = spread.select("line_hash", "occurrences")
-        found = lookup_join(lines, hashes, ["line_hash"], ["row_key"], load)
-        cuts = materialize(found.groupBy("row_key").agg(F.collect_set("line_no").alias("cut")))
+        by_text = _occurrences(lines, spread).groupBy("row_key")
+        cuts = materialize(by_text.agg(F.collect_set("line_no").alias("cut")))
         rows = rows.join(cuts, "row_key", "left")
+    if keep_originals:
+        originals = only_result(spark, lambda: _originals(lines, spread))
+        rows = rows.join(originals, "row_key", "left")
+        cut = F.array_except(cut, F.nvl("spared", F.array().cast("array<int>")))
     release(lines, spread)
 
     removed = F.nvl(F.array_size(cut), F.lit(0)).cast("bigint")
@@ -57,13 +68,21 @@ def remove_boilerplate(
 
 
 def site_lines(docs: DataFrame, site: ColumnOrName) -> DataFrame:
-    """``row_key``, ``site`` (hashed), ``line_no`` and ``line_hash`` of each line with a word."""
+    """``line_no``, ``line_hash`` and ``line_bytes`` of each line with a word, after its document's
+    ``doc_id``, ``row_key``, ``site`` (hashed) and ``text_bytes``.
+    """
     site = as_column(site)
-    lines = docs.select(
-        row_key().alias("row_key"), F.when(site.isNotNull(), F.xxhash64(site)).alias("site"), "text"
-    ).select("row_key", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    texts = docs.select(
+        "doc_id",
+        row_key().alias("row_key"),
+        F.when(site.isNotNull(), F.xxhash64(site)).alias("site"),
+        F.octet_length("text").alias("text_bytes"),
+        "text",
+    )
+    lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     content = _content(F.col("line"))
-    return lines.where(content != "").withColumn("line_hash", F.xxhash64(content)).drop("line")
+    measures = {"line_hash": F.xxhash64(content), "line_bytes": F.octet_length("line") + 1}
+    return lines.where(content != "").withColumns(measures).drop("text", "line")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:
@@ -93,6 +112,27 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) ->
     return certain.unionByName(counted.where(sites >= min_sites))
 
 
+def _occurrences(lines: DataFrame, spread: DataFrame) -> DataFrame:
+    load = spread.select("line_hash", "occurrences")
+    return lookup_join(lines, spread.select("line_hash"), ["line_hash"], ["row_key"], load)
+
+
+def _originals(lines: DataFrame, spread: DataFrame) -> DataFrame:
+    """The ``row_key`` of each text that is mostly widespread lines which it was the first to have,
+    and the numbers of those ``spared`` lines.
+    """
+    holder = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    by_line = _occurrences(lines, spread).groupBy("line_hash")
+    firsts = materialize(by_line.agg(F.min(holder).row_key.alias("row_key")))
+    own = lines.join(firsts, ["line_hash", "row_key"], "left_semi")
+    texts = (
+        own.dropDuplicates(["row_key", "line_no"])
+        .groupBy("row_key", "text_bytes")
+        .agg(F.collect_list("line_no").alias("spared"), F.sum("line_bytes").alias("spared_bytes"))
+    )
+    return texts.where("2 * spared_bytes > text_bytes").select("row_key", "spared")
+
+
 def _content(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITESPACE))
 

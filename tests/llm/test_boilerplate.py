@@ -36,6 +36,30 @@ def test_only_lines_of_enough_different_sites_go(spark, setting, broadcast_bytes
     assert all(row[name] == f"my {name}" for row in found for name in others)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_a_reprinted_article_stays_once_and_a_banner_nowhere(spark, setting, broadcast_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    article = "the opening paragraph\nrefrain\n\nthe closing paragraph\nrefrain"
+    long = "\n".join(f"line {at}" for at in range(20_000))
+    cases = [
+        (1, "banner\na text of its own", "a", 1, "a text of its own"),
+        (None, article, "a", 4, ""),
+        *[(2, f"banner\n{article}", "b", 1, article)] * 2,
+        (3, f"{article}\na remark", "c", 4, "\na remark"),
+        (4, "banner", "c", 1, ""),
+        (5, long, None, 0, long),
+        *((6 + at, long, site, 20_000, "") for at, site in enumerate("abc")),
+        *((100 + at, text, "d", 0, text) for at, text in enumerate(ODD_TEXTS)),
+    ]
+    rows = [(doc_id, text, None, site) for doc_id, text, site, *_ in cases]
+    docs = with_clashing_columns(documents(spark, rows))
+    cleaned = remove_boilerplate(docs, min_sites=3, keep_originals=True)
+    assert cleaned.columns == docs.columns
+    found = cleaned.select("doc_id", "removed_lines", "text")
+    assert_same_rows(found, [(case[0], *case[3:]) for case in cases])
+    assert ("Exchange hashpartitioning" in plan_of(found)) == (broadcast_bytes < 0)
+
+
 def test_rough_sketches_still_decide_exactly(spark):
     lines = spark.range(1, 600, 3).selectExpr(
         "id AS line_hash", "explode(sequence(1, 2 * id)) AS row_key"
@@ -47,8 +71,9 @@ def test_rough_sketches_still_decide_exactly(spark):
     assert any(row.sites != row.line_hash for row in found if not row.exact)
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert remove_boilerplate(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("keep_originals", [False, True])
+def test_an_empty_table_stays_empty(spark, keep_originals):
+    assert remove_boilerplate(documents(spark, []), keep_originals=keep_originals).collect() == []
 
 
 def test_the_sample_documents(spark, sample):
