@@ -27,8 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that five sources share, and drop the documents that had no others."""
-    cleaned = remove_boilerplate(docs.select(*DOCUMENT_COLUMNS))
+    """Cut the lines that five sources share, and drop the documents that had no others.
+
+    Of a whole text that so many sources reprint, the smallest id stays.
+    """
+    cleaned = remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), keep_originals=True)
     untouched = F.col("removed_lines") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(untouched | F.col("text").rlike(WORD))
