@@ -5,7 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
+from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, keep_one_copy, run, strip_boilerplate
 from phrasemill.llm.queries import SCHEMAS, read_table
 from phrasemill.runtime.frames import write_table
 from tests.llm.documents import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -47,6 +47,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, labelled_folder, tmp
     assert {row.doc_id: row.decoded for row in kept["sentencepiece"]} == sampled
 
 
+def test_one_copy_of_a_text_stays_however_many_sources_reprint_it(spark, tmp_path):
+    chance = random.Random(1)
+    rare, common = ("\n".join(prose(chance, 30) for _ in range(3)) for _ in range(2))
+    rows = [(at, rare if at < 3 else common, "en", f"site{at}") for at in range(12)]
+    cleaned = strip_boilerplate(spark, documents(spark, rows), str(tmp_path))
+    kept = keep_one_copy(spark, write_table(cleaned, f"{tmp_path}/cleaned"), str(tmp_path))
+    assert sorted(kept.select("doc_id", "text").collect()) == [(0, rare), (3, common)]
+
+
 def test_no_documents_give_no_rows(spark, labelled_folder):
     pq.write_table(documents(spark, []).toArrow(), f"{labelled_folder}/documents.parquet")
     assert run(spark, labelled_folder).collect() == []
