@@ -2,6 +2,9 @@
 
 Candidates and queries are dealt into blocks of bounded size, and each pair of blocks is one group.
 Nothing is broadcast. A group returns k rows per query, and Spark keeps the best k of those.
+
+Each row is shuffled once per block of the other side, so blocks are as large as memory allows. A
+group reads its candidates as short sorted lists, and the scores found so far cut the next short.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from phrasemill.runtime.scratch import materialize
 
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _QUERIES_AT_ONCE = 128
+_BYTES_PER_NUMBER = 8
 
 
 def quantize(vector: ColumnOrName, scale: int = 1024) -> Column:
@@ -27,7 +31,11 @@ def quantize(vector: ColumnOrName, scale: int = 1024) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, block_rows: int = 4096
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 10,
+    block_bytes: int = 32 * 2**20,
+    list_rows: int = 4096,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
 
@@ -38,11 +46,14 @@ def top_inner_products(
     Rows with a null id, vector or component take no part. An id that is repeated counts once, with
     its smallest vector. A shorter vector is padded with zeros, other columns are ignored, and a
     returned score beyond 64 bits is an error.
+
+    ``block_bytes`` and ``list_rows`` affect cost only. A Python worker needs about ten blocks of
+    memory, and doubling their size halves the shuffle.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
+    if min(k, block_bytes, list_rows) < 1:
+        raise ValueError("k, block_bytes and list_rows must be positive")
     sides = {"query_block": _usable(queries), "block": _usable(candidates)}
-    blocks = {name: rows.count() // block_rows + 1 for name, rows in sides.items()}
+    blocks = _block_counts(sides, block_bytes, list_rows)
 
     def dealt(own: str, other: str):
         rows = sides[own].withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
@@ -50,7 +61,7 @@ def top_inner_products(
         return rows.withColumn(other, every).groupBy(*sides)
 
     groups = dealt("query_block", "block").cogroup(dealt("block", "query_block"))
-    hits = groups.applyInArrow(lambda asked, block: _search_block(asked, block, k), _HITS)
+    hits = groups.applyInArrow(lambda asked, own: _search_block(asked, own, k, list_rows), _HITS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -66,12 +77,15 @@ class SortedLists:
         self.rows = np.argsort(-np.abs(vectors), axis=0)
         self.values = np.take_along_axis(vectors, self.rows, axis=0)
 
-    def contenders(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def contenders(
+        self, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each query, which rows may be among its best ``k``, and how deep it had to read.
 
         A component not yet read is no larger than the one at its list's cursor, which bounds each
         score from both sides. A query stops once no outsider's upper bound reaches the k-th lower
-        bound. It has more than ``k`` contenders only if scores tie.
+        bound, or the query's entry in ``floors``, a score that enough rows elsewhere are known to
+        reach. It has more than ``k`` contenders only if scores tie.
         """
         size, dimensions = self.values.shape
         contending = np.ones((len(queries), size), bool)
@@ -88,6 +102,8 @@ class SortedLists:
             partial = queries[reading] @ seen[alive].T
             slack = (np.abs(queries[reading]) * cursor) @ unseen[alive].T
             kth_lower = np.partition(partial - slack, -k, axis=1)[:, [-k]]
+            if floors is not None:
+                kth_lower = np.maximum(kth_lower, floors[reading, None])
             contending[np.ix_(reading, alive)] = partial + slack >= kth_lower
             depths[reading] = depth
         return contending, depths
@@ -99,21 +115,49 @@ def _usable(rows: DataFrame) -> DataFrame:
     return materialize(by_id.agg(F.min("vector").cast("array<bigint>").alias("vector")))
 
 
-def _search_block(asked: pa.Table, block: pa.Table, k: int) -> pa.Table:
+def _block_counts(sides: dict[str, DataFrame], block_bytes: int, list_rows: int) -> dict[str, int]:
+    """The fewest blocks that fit, with the candidates split further if cores would stand idle."""
+    shapes = {
+        name: rows.agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("width")).first()
+        for name, rows in sides.items()
+    }
+    row_bytes = _BYTES_PER_NUMBER * (1 + max(shape.width or 0 for shape in shapes.values()))
+    counts = {name: shape.rows * row_bytes // block_bytes + 1 for name, shape in shapes.items()}
+    cores = sides["block"].sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(cores // counts["query_block"], shapes["block"].rows // list_rows + 1)
+    return counts | {"block": max(counts["block"], to_fill_cores)}
+
+
+def _search_block(asked: pa.Table, block: pa.Table, k: int, list_rows: int) -> pa.Table:
     query_ids, ids = asked["vec_id"].to_numpy(), block["vec_id"].to_numpy()
     queries, vectors = _exact_matrices(asked["vector"], block["vector"])
-    sorted_lists = SortedLists(vectors)
-    hits = [(query_ids[:0], ids[:0], ids[:0])]
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        # One more than k leaves room for the query's own row.
-        contending, _ = sorted_lists.contenders(queries[start : start + _QUERIES_AT_ONCE], k + 1)
-        for query, marked in enumerate(contending, start):
-            rows = np.flatnonzero(marked & (ids != query_ids[query]))
-            scores = vectors[rows] @ queries[query]
-            best = np.lexsort((ids[rows], -scores))[:k]
-            own_id = np.full(len(best), query_ids[query])
-            hits.append((own_id, ids[rows[best]], scores[best].astype(np.int64)))
-    return pa.table([np.concatenate(part) for part in zip(*hits)], ["query_id", "vec_id", "score"])
+    best_ids = np.zeros((len(queries), k), np.int64)
+    best_scores = np.full((len(queries), k), -np.inf, queries.dtype)
+
+    def resolve(query: int, rows: np.ndarray) -> None:
+        rows = rows[ids[rows] != query_ids[query]]
+        found = np.concatenate([best_ids[query], ids[rows]])
+        scores = np.concatenate([best_scores[query], vectors[rows] @ queries[query]])
+        best = np.lexsort((found, -scores))[:k]
+        best_ids[query], best_scores[query] = found[best], scores[best]
+
+    for first_row in range(0, len(vectors), list_rows):
+        sorted_lists = SortedLists(vectors[first_row : first_row + list_rows])
+        for first_query in range(0, len(queries), _QUERIES_AT_ONCE):
+            batch = slice(first_query, first_query + _QUERIES_AT_ONCE)
+            # One more than k leaves room for the query's own row.
+            contending, _ = sorted_lists.contenders(queries[batch], k + 1, best_scores[batch, -1])
+            for query, marked in enumerate(contending, first_query):
+                resolve(query, first_row + np.flatnonzero(marked))
+
+    filled = best_scores > -np.inf
+    return pa.table(
+        {
+            "query_id": np.repeat(query_ids, filled.sum(axis=1)),
+            "vec_id": best_ids[filled],
+            "score": best_scores[filled].astype(np.int64),
+        }
+    )
 
 
 def _exact_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:

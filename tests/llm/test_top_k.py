@@ -31,7 +31,8 @@ def test_ties_ragged_vectors_and_huge_scores_across_blocks(table, largest):
     unusable = [(600, None), (601, [1, None]), (None, [1] * 6)]
     queries = rows[::4] + rows[-3:-1]
     asked, candidates = (table(VECTORS, [*own, *unusable, rows[4]]) for own in (queries, rows))
-    found = top_inner_products(asked, with_clashing_columns(candidates), k=7, block_rows=64)
+    candidates = with_clashing_columns(candidates)
+    found = top_inner_products(asked, candidates, k=7, block_bytes=3584, list_rows=20)
     assert_same_rows(found, best_by_brute_force(queries, rows, 7))
 
 
@@ -44,6 +45,16 @@ def test_reading_stops_once_no_outsider_can_qualify():
     assert depths.mean() < 0.6 * len(vectors)
 
 
+def test_scores_found_elsewhere_end_the_reading_sooner_and_lose_no_better_row():
+    chance = np.random.default_rng(0)
+    queries, vectors = (np.floor(chance.normal(size=(rows, 16)) * 100) for rows in (50, 2000))
+    scores, lists = queries @ vectors.T, SortedLists(vectors)
+    floors = np.sort(scores)[:, -2]
+    contending, depths = lists.contenders(queries, 10, floors)
+    assert contending[scores >= floors[:, None]].all()
+    assert depths.mean() < 0.9 * lists.contenders(queries, 10)[1].mean()
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_fewer_candidates_than_k(table, size):
     rows = [(at, [at, -1]) for at in range(size)]
