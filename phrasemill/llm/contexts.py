@@ -1,9 +1,10 @@
 """The nodes of a probabilistic suffix tree, and the arithmetic on them that runs inside tasks.
 
 A node is a *context*: the words before a token, read backwards. Its parent is the context less its
-earliest word, and node 0 is the empty one. The nodes are few, because each must cover a fixed share
-of the corpus. The words that follow them are many, and stay in a table with one row per *slot*. A
-slot holds one word's counts after all contexts, or a part of them if the word is very common.
+earliest word, and node 0 is the empty one. The nodes here are the *trunk*: the few contexts that
+are too common for one task. All others are in ``branches``. The words that follow the trunk are
+many, and stay in a table with one row per *slot*. A slot holds one word's counts after all these
+contexts, or a part of them if the word is very common.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from phrasemill.llm import arrays
 
 # Ends every text, and so also stands before the first word of the next.
-_BOUNDARY = np.uint64(2**63 + 1)
+BOUNDARY = np.uint64(2**63 + 1)
 
 
 class Tokens:
@@ -24,7 +25,7 @@ class Tokens:
 
     def __init__(self, texts: arrays.ArrowColumn):
         words, counts = arrays.lower_word_hashes(texts)
-        self.hashes = np.insert(words, np.cumsum(counts), _BOUNDARY)
+        self.hashes = np.insert(words, np.cumsum(counts), BOUNDARY)
         self.per_text = counts + 1
         self._place = arrays.places(self.per_text)
 
@@ -32,10 +33,16 @@ class Tokens:
         """Every position, and the key of the empty context for each."""
         return np.arange(len(self.hashes)), np.zeros(len(self.hashes), np.uint64)
 
-    def have_history(self, positions: np.ndarray, depth: int) -> np.ndarray:
-        return self._place[positions] + 1 >= depth
+    def history(self, positions: np.ndarray) -> np.ndarray:
+        """The depth of the longest context at each position, which begins with the boundary."""
+        return self._place[positions] + 1
 
-    def deeper(self, positions: np.ndarray, keys: np.ndarray, depth: int) -> np.ndarray:
+    def have_history(self, positions: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
+        return self.history(positions) >= depth
+
+    def deeper(
+        self, positions: np.ndarray, keys: np.ndarray, depth: np.ndarray | int
+    ) -> np.ndarray:
         """The keys of the contexts of ``depth`` at ``positions``, from those of their parents."""
         return arrays.extend(keys, self.hashes[positions - depth])
 
@@ -78,12 +85,13 @@ class Contexts:
             states[positions], keys = found, self.keys[found]
         return states
 
-    def events(self, tokens: Tokens, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def events(self, words: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted slots in use, and per token ``its slot's place * len(self) + its state``.
 
-        A common word's slot depends on the word before it, which keeps a whole path in one slot.
+        ``words`` are mixed hashes. A common word's slot depends on the word before it, which keeps
+        a whole path in one slot.
         """
-        states, slots = self.states(tokens, usable), arrays.mix(tokens.hashes)
+        slots = words.copy()
         spread = arrays.index_in(slots, self.keys[self.spread])
         common = spread >= 0
         part = self.ancestors(1)[states[common]] % self._parts[spread[common]]
@@ -115,6 +123,11 @@ class Followers:
         return np.where(self._cells[at] == wanted, np.append(self.counts, 0)[at], 0)
 
 
+def discount_of(once: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    """The discount of contexts that so many words followed ``once`` and ``twice``."""
+    return (once + 1) / (once + 2 * twice + 2)
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """Interpolated absolute discounting (Ney, Essen and Kneser, 1994) over an add-one root.

@@ -1,43 +1,64 @@
 """Language-model scores from a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 Tokens are the words between ASCII white space with A-Z lowered, and one end token per text. Words
-are told apart by 64-bit hashes. Every count covers all training texts. Only the contexts, whose
-number the settings bound, are collected; the vocabulary and the next-word counts stay tables.
+are told apart by 64-bit hashes. Every count covers all training texts, and the tree grows with
+them. Only its trunk of very common contexts is collected; the other contexts, the vocabulary and
+the next-word counts stay tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.llm import arrays
 from phrasemill.llm.blocks import BLOCK_BYTES, TextBlocks, by_shard, shard_of, store_and_free
-from phrasemill.llm.contexts import Contexts, Followers, Smoothing, Tokens
+from phrasemill.llm.branches import (
+    BLENDS,
+    BRANCHES,
+    PATHS,
+    SHORT_CODES,
+    Routes,
+    blends,
+    count_branches,
+    in_fixed_order,
+    prune_branches,
+    stem_events,
+)
+from phrasemill.llm.contexts import Contexts, Followers, Smoothing, Tokens, discount_of
 from phrasemill.runtime.scratch import release
 
 _CONTEXTS = "key bigint, parent bigint, depth int, visits bigint, slack bigint"
 _QUESTIONS = "block int, shard int, slots array<bigint>, nodes array<int>"
 _ANSWERS = "block int, shard int, log_chances array<float>, word_counts array<bigint>"
+_LEFT_OUT = "block int, shard int, chances array<double>"
 _FOLLOWERS = "slot bigint, nodes array<int>, counts array<bigint>, spread boolean"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 # No slot takes much more than one in so many tokens, or one in the number of blocks if larger.
 _LEAST_SLOTS = 4096
+# Paths take more room than their texts, so only a part of the shards has them on disk at a time.
+_WAVES = 2
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model: its stored ``followers``, and which of its contexts are ``retained``."""
+    """A fitted model: the trunk's stored ``followers``, and which of its nodes are ``retained``.
+
+    ``branches`` stores all other retained contexts, and ``routes`` leads tokens to them.
+    """
 
     followers: DataFrame
     smoothing: Smoothing
     retained: np.ndarray
-    shards: int
+    branches: DataFrame
+    routes: Routes
 
     @property
     def train_tokens(self) -> int:
@@ -54,42 +75,63 @@ class SuffixTree:
         columns are ignored, and an empty table gives no rows.
         """
         blocks = TextBlocks.of(docs, block_bytes)
-        smoothing, retained, shards = self.smoothing, self.retained, max(self.shards, blocks.count)
+        smoothing, retained = self.smoothing, self.retained
+        shards = max(self.routes.shards, blocks.count)
+        routes = replace(self.routes, shards=shards)
+        branches = self.branches.select(_shard("branch", shards), "key", "words", "counts")
+
+        def blend(wave: range) -> DataFrame:
+            blended = _look_up(
+                blocks.each(lambda block: routes.paths(block, retained, wave), PATHS),
+                branches.where(F.col("shard").between(wave[0], wave[-1])),
+                lambda paths, rows: blends(paths, rows, routes),
+                BLENDS,
+            )
+            return store_and_free(blended)
+
         questions = blocks.each(
             lambda block: _events(block, smoothing.contexts, retained, shards).drop("counts"),
             _QUESTIONS,
         )
-        shard = F.shiftright(F.shiftrightunsigned("slot", 32) * shards, 32).cast("int")
-        stored = self.followers.drop("spread").withColumn("shard", shard)
-        both = questions.groupBy("shard").cogroup(stored.groupBy("shard"))
-        answers = both.applyInArrow(lambda asked, rows: _answers(asked, rows, smoothing), _ANSWERS)
+        answers = _look_up(
+            questions,
+            self.followers.drop("spread").withColumn("shard", _shard("slot", shards)),
+            lambda asked, rows: _answers(asked, rows, smoothing),
+            _ANSWERS,
+        )
         return blocks.each_with(
-            answers, lambda block, own: _scores(block, own, smoothing, retained), _SCORES
+            _in_waves(shards, blend).unionByName(store_and_free(answers), allowMissingColumns=True),
+            lambda block, own: _scores(block, own, smoothing, retained, routes),
+            _SCORES,
         )
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 4,
-    min_share: float = 1e-4,
+    *,
     min_visits: int = 5,
     min_divergence: float = 0.01,
+    trunk_share: float = 1e-4,
     block_bytes: int = BLOCK_BYTES,
 ) -> SuffixTree:
     """Learn the contexts of up to ``max_depth`` words that predict the next word better.
 
-    A context is tested if it precedes ``min_share`` of all tokens and ``min_visits`` of them. It is
+    Every context that precedes ``min_visits`` tokens is tested, whatever the corpus's size. It is
     retained, with all its suffixes, if its next-word distribution diverges from its parent's by
     ``min_divergence`` nats. The divergence is estimated leaving each occurrence out in turn, since
     the plain estimate is large for any context that has few visits.
 
+    ``trunk_share`` divides the work and has no bearing on the model: a context that precedes this
+    share of all tokens, or a block's worth of them, is counted by many tasks instead of one.
+
     A null text counts as empty, and repeated rows count again. Without any text, every score is 0.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be in (0, 1]")
+    if not 0 < trunk_share <= 1:
+        raise ValueError("trunk_share must be in (0, 1]")
     blocks = TextBlocks.of(docs, block_bytes)
     shards = blocks.count
-    contexts, needed = _frequent_contexts(blocks, max_depth, min_share, min_visits)
+    contexts = _trunk(blocks, max_depth, min(trunk_share, 1 / shards), min_visits)
     every = np.ones(len(contexts), bool)
     events = blocks.each(
         lambda block: _events(block, contexts, every, shards), f"{_QUESTIONS}, counts array<int>"
@@ -98,31 +140,35 @@ def fit_suffix_tree(
         events.groupBy("shard").applyInArrow(lambda own: _sum_events(own, contexts), _FOLLOWERS)
     )
     smoothing = _fit_smoothing(followers, contexts)
-    retained = (smoothing.visits >= needed) & (_divergences(followers, smoothing) >= min_divergence)
+    common_words = _common_words(followers, contexts)
+    routes = Routes(contexts, contexts.depth < max_depth, common_words, max_depth, shards)
+    branches = _fit_branches(blocks, followers, smoothing, routes, min_visits, min_divergence)
+    stems = _per_node(branches.groupBy("stem").count(), contexts, np.int64)[0] > 0
+    diverges = _divergences(followers, smoothing) >= min_divergence
+    retained = stems | ((smoothing.visits >= min_visits) & diverges)
     for _ in contexts.depths:
         retained[contexts.parent[retained]] = True
-    return SuffixTree(followers, smoothing, retained, shards)
+    return SuffixTree(followers, smoothing, retained, branches, replace(routes, stems=stems))
 
 
-def _frequent_contexts(
-    blocks: TextBlocks, max_depth: int, min_share: float, min_visits: int
-) -> tuple[Contexts, int]:
-    """All contexts with the needed number of visits and some that come close, and that number.
+def _trunk(blocks: TextBlocks, max_depth: int, share: float, min_visits: int) -> Contexts:
+    """The contexts that precede ``share`` of all tokens, and some that come close.
 
-    Each block reports its counts less a slack of half the share. So at most ``2 / min_share``
-    contexts of each depth qualify, and none that is frequent enough is missed.
+    Each block reports its counts less a slack of half the share. So at most ``2 / share`` contexts
+    of each depth qualify, and none that is too common for a branch is missed. These rough counts
+    only decide where a context is kept; the model's own counts are exact.
     """
-    local = blocks.each(lambda block: _local_contexts(block, max_depth, min_share / 2), _CONTEXTS)
+    local = blocks.each(lambda block: _local_contexts(block, max_depth, share / 2), _CONTEXTS)
     sums = (F.sum(name).alias(name) for name in ("visits", "slack"))
     totals = store_and_free(local.groupBy("key", "parent", "depth").agg(*sums))
     tokens, slack = totals.where("depth = 0").select("visits", "slack").first() or (0, 0)
-    needed = max(min_visits, ceil(min_share * tokens))
+    needed = max(min_visits, ceil(share * tokens))
     frequent = totals.where((F.col("depth") > 0) & (F.col("visits") >= needed - slack))
     rows = sorted(frequent.select("depth", "key", "parent", "visits").collect())
     release(totals)
     depth, keys, parents, visits = np.array([(0, 0, 0, tokens), *rows], np.int64).T
     parts = np.ceil(visits / max(tokens, 1) * max(_LEAST_SLOTS, blocks.count)).astype(np.int64)
-    return Contexts(keys.astype(np.uint64), parents.astype(np.uint64), depth, parts), needed
+    return Contexts(keys.astype(np.uint64), parents.astype(np.uint64), depth, parts)
 
 
 def _local_contexts(block: pa.Table, max_depth: int, slack_share: float) -> pa.Table:
@@ -156,9 +202,79 @@ def _local_contexts(block: pa.Table, max_depth: int, slack_share: float) -> pa.T
     return pa.concat_tables(found)
 
 
+def _common_words(followers: DataFrame, contexts: Contexts) -> np.ndarray:
+    """The words that get a short code in paths. All others travel as their whole hash."""
+    unspread = followers.where(~F.col("spread")).select("slot", F.col("counts")[0].alias("seen"))
+    slots = unspread.orderBy(F.desc("seen"), "slot").limit(SHORT_CODES).toArrow()["slot"]
+    return np.r_[contexts.keys[contexts.spread], slots.to_numpy().view(np.uint64)][:SHORT_CODES]
+
+
+def _fit_branches(
+    blocks: TextBlocks,
+    followers: DataFrame,
+    smoothing: Smoothing,
+    routes: Routes,
+    min_visits: int,
+    min_divergence: float,
+) -> DataFrame:
+    """The retained contexts outside the trunk, each with the counts of the words after it."""
+    trunk, shards, every = routes.trunk, routes.shards, np.ones(len(routes.trunk), bool)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        return _listed_events(rows, *stem_events(rows, trunk), trunk, shards).drop("counts")
+
+    def prune(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        _, event = np.unique(stem_events(rows, trunk)[1], return_inverse=True)
+        chances = arrays.flat(answers.sort_by("shard")["chances"])
+        return prune_branches(rows, chances[event], min_divergence)
+
+    def fit(wave: range) -> DataFrame:
+        paths = blocks.each(lambda block: routes.paths(block, every, wave), PATHS).groupBy("shard")
+        tested = store_and_free(
+            paths.applyInArrow(lambda own: count_branches(own, routes, min_visits), BRANCHES)
+        )
+        first = tested.where("level = 0").select("block", "level", "stem", "words")
+        left_out = _look_up(
+            first.groupBy("block").applyInArrow(lambda rows: ask(rows), _QUESTIONS),
+            followers.drop("spread").withColumn("shard", _shard("slot", shards)),
+            lambda asked, rows: _left_out_answers(asked, rows, smoothing),
+            _LEFT_OUT,
+        )
+        both = tested.groupBy("block").cogroup(left_out.groupBy("block"))
+        kept = store_and_free(both.applyInArrow(prune, BRANCHES).drop("block", "level", "parent"))
+        release(tested)
+        return kept
+
+    return _in_waves(shards, fit)
+
+
+def _in_waves(shards: int, work: Callable[[range], DataFrame]) -> DataFrame:
+    """The union of what ``work`` stores for consecutive ranges that cover all shards."""
+    size = ceil(shards / _WAVES)
+    waves = (range(shards)[start : start + size] for start in range(0, shards, size))
+    return reduce(DataFrame.unionByName, map(work, waves))
+
+
+def _shard(hashes: str, shards: int) -> Column:
+    return F.shiftright(F.shiftrightunsigned(hashes, 32) * shards, 32).cast("int").alias("shard")
+
+
+def _look_up(
+    asked: DataFrame, stored: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    return asked.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(work, schema)
+
+
 def _events(block: pa.Table, contexts: Contexts, usable: np.ndarray, shards: int) -> pa.Table:
     """The block's distinct pairs of a slot and a state, with their counts, by shard."""
-    slots, events = contexts.events(Tokens(block["text"]), usable)
+    tokens = Tokens(block["text"])
+    slots, events = contexts.events(arrays.mix(tokens.hashes), contexts.states(tokens, usable))
+    return _listed_events(block, slots, events, contexts, shards)
+
+
+def _listed_events(
+    block: pa.Table, slots: np.ndarray, events: np.ndarray, contexts: Contexts, shards: int
+) -> pa.Table:
     distinct, counts = np.unique(events, return_counts=True)
     slots, nodes = slots[distinct // len(contexts)], (distinct % len(contexts)).astype(np.int32)
     shard = shard_of(slots, shards)
@@ -204,7 +320,7 @@ def _fit_smoothing(followers: DataFrame, contexts: Contexts) -> Smoothing:
     )
     visits, variety, once, twice = _per_node(totals, contexts, np.int64)
     vocabulary = followers.where(~F.col("spread")).count() + len(contexts.spread)
-    return Smoothing(contexts, visits, variety, (once + 1) / (once + 2 * twice + 2), vocabulary)
+    return Smoothing(contexts, visits, variety, discount_of(once, twice), vocabulary)
 
 
 def _divergences(followers: DataFrame, smoothing: Smoothing) -> np.ndarray:
@@ -238,12 +354,25 @@ def _answers(questions: pa.Table, rows: pa.Table, smoothing: Smoothing) -> pa.Ta
     )
 
 
+def _left_out_answers(questions: pa.Table, rows: pa.Table, smoothing: Smoothing) -> pa.Table:
+    slots, states = arrays.flat(questions["slots"]).view(np.uint64), arrays.flat(questions["nodes"])
+    chances, _ = smoothing.predict(Followers(rows, smoothing.contexts), slots, states, left_out=1)
+    listed = arrays.lists(chances, arrays.list_lengths(questions["slots"]))
+    return questions.select(["block", "shard"]).append_column("chances", listed)
+
+
 def _scores(
-    block: pa.Table, answers: pa.Table, smoothing: Smoothing, retained: np.ndarray
+    block: pa.Table, answers: pa.Table, smoothing: Smoothing, retained: np.ndarray, routes: Routes
 ) -> pa.Table:
+    block, trunk = in_fixed_order(block), routes.trunk
     tokens = Tokens(block["text"])
-    _, event = np.unique(smoothing.contexts.events(tokens, retained)[1], return_inverse=True)
+    states = trunk.states(tokens, retained)
+    _, event = np.unique(trunk.events(arrays.mix(tokens.hashes), states)[1], return_inverse=True)
     word_counts = arrays.flat(answers["word_counts"])
+    log_chances = arrays.flat(answers["log_chances"]).astype(np.float64)[event]
+    at, _ = routes.entries(tokens, states)
+    from_trunk = 10 ** (log_chances[at] + arrays.flat(answers["log_spared"]))
+    log_chances[at] = np.log10(arrays.flat(answers["own"]) + from_trunk)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return arrays.run_sums(values[event], tokens.per_text)
@@ -254,6 +383,6 @@ def _scores(
             "n_tokens": tokens.per_text,
             "n_known": per_text(np.sign(word_counts)),
             "base_score": per_text(np.log10(smoothing.unigram(word_counts))),
-            "score": per_text(arrays.flat(answers["log_chances"]).astype(np.float64)),
+            "score": arrays.run_sums(log_chances, tokens.per_text),
         }
     )

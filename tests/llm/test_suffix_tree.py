@@ -3,7 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
-from math import ceil, log, log10
+from math import log, log10
 
 import pytest
 
@@ -16,14 +16,13 @@ END = None
 
 
 class PlainTree:
-    def __init__(self, texts, max_depth=4, min_share=1e-4, min_visits=5, min_divergence=0.01):
+    def __init__(self, texts, max_depth=4, min_visits=5, min_divergence=0.01):
         self.max_depth, self.after = max_depth, defaultdict(Counter)
         for history, token in (event for text in texts for event in self.events(text)):
             for start in range(len(history) + 1):
                 self.after[history[start:]][token] += 1
         self.visits = {context: own.total() for context, own in self.after.items()}
-        needed = max(min_visits, ceil(min_share * self.visits[()]))
-        tested = [context for context in self.visits if context and self.visits[context] >= needed]
+        tested = [c for c in self.visits if c and self.visits[c] >= min_visits]
         spectra = {context: Counter(self.after[context].values()) for context in tested}
         self.discount = {c: (n[1] + 1) / (n[1] + 2 * n[2] + 2) for c, n in spectra.items()}
         passed = [context for context in tested if self.divergence(context) >= min_divergence]
@@ -71,10 +70,10 @@ def test_scores_match_a_plain_tree_on_odd_texts_in_many_blocks(spark):
     chance = random.Random(4)
     train = [*ODD_TEXTS, *(patterned(chance) for _ in range(200)), prose(chance, 20_000, 900)]
     rows = [*enumerate([*train, patterned(chance), "never seen"]), (None, "one"), (5, train[5])]
-    plain = PlainTree(train, min_share=1e-3)
+    plain = PlainTree(train)
     docs = documents(spark, enumerate(train))
-    tree = fit_suffix_tree(with_clashing_columns(docs), min_share=1e-3, block_bytes=20_000)
-    assert tree.retained.sum() == len(plain.states)
+    tree = fit_suffix_tree(with_clashing_columns(docs), trunk_share=1e-3, block_bytes=20_000)
+    assert tree.retained.sum() + tree.branches.count() == len(plain.states)
     assert ("red", "old", "brick") in plain.states and ("red", "old") not in plain.states
     found = tree.score(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(found, [plain.row(*row) for row in rows], slack=1e-3)
@@ -83,6 +82,30 @@ def test_scores_match_a_plain_tree_on_odd_texts_in_many_blocks(spark):
         assert sum(plain.chance(state, token) for token in tokens) == pytest.approx(1)
 
 
+def test_a_rare_context_is_still_used_after_unrelated_text_is_added(spark):
+    chance, phrases = random.Random(5), ["red old brick house", "blue old brick road"]
+    train = [*phrases * 6, *(prose(chance, 1000, 30) for _ in range(150))]
+    # More different words than there are short codes.
+    train.append(" ".join(f"once{at} before{at % 7000}" for at in range(70_000)))
+    rows = [(1, "red old brick house"), (2, "red old brick road"), (3, train[-1][:3000])]
+    tree, plain = fit_suffix_tree(documents(spark, enumerate(train))), PlainTree(train)
+    seen, crossed, varied = sorted(tree.score(documents(spark, rows)).collect())
+    assert seen.score > crossed.score + 1
+    assert_same_rows([seen, crossed, varied], [plain.row(*row) for row in rows], slack=1e-3)
+
+
+@pytest.mark.parametrize("trunk_share, max_depth, min_visits", [(1e-6, 4, 5), (1, 4, 5), (1, 6, 2)])
+def test_the_size_of_the_trunk_has_no_bearing_on_scores(spark, trunk_share, max_depth, min_visits):
+    chance = random.Random(6)
+    train = [*ODD_TEXTS, *(patterned(chance) for _ in range(100))]
+    rows = list(enumerate([*train, patterned(chance), "never seen old brick"]))
+    plain, docs = PlainTree(train, max_depth, min_visits), documents(spark, enumerate(train))
+    tree = fit_suffix_tree(docs, max_depth, min_visits=min_visits, trunk_share=trunk_share)
+    assert tree.retained.sum() + tree.branches.count() == len(plain.states)
+    found = tree.score(documents(spark, rows), block_bytes=4_000)
+    assert_same_rows(found, [plain.row(*row) for row in rows], slack=1e-4)
+
+
 def test_without_training_text_every_score_is_zero(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert_same_rows(tree.score(documents(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])
