@@ -27,6 +27,8 @@ from phrasemill.runtime.scratch import materialize, temporary_tables
 
 THRESHOLD = 0.3
 _LEAST_TOXIC_TEXTS = 2
+# The log likelihood ratio at the 5% level.
+_LEAST_EVIDENCE = 1.92
 _SPARSE_ROW = "cues array<int>, values array<float>"
 
 
@@ -71,14 +73,14 @@ def fit_toxicity(
     identity_terms: Mapping[str, str] = IDENTITY_TERMS,
     sparsity: float = 1.5,
     max_rows: int = 20_000,
-    max_cues: int = 1_000,
+    max_cues: int | None = None,
 ) -> ToxicityModel:
     """Learn from the whole texts of ``docs`` that ``labels`` marks, by ``doc_id``, as ``toxic``.
 
     At most ``max_rows`` labelled texts are used, drawn by the hash of their id, and as many kinds
-    of swap. Spark counts all their cues and picks the ``max_cues`` most telling, so the matrix that
-    is fitted is bounded. ``pairing`` weighs the squared change of each swapped sentence's logit
-    against the log loss; 0 gives a plain classifier.
+    of swap. Spark counts all their cues, and each cue whose texts are significantly more toxic than
+    all texts is fitted, unless ``max_cues`` asks for only the most telling. ``pairing`` weighs the
+    squared change of each swapped sentence's logit against the log loss; 0 gives a plain model.
 
     Labels other than 0 and 1, and those without a document, are ignored. Repeated rows count again,
     and a null text is empty. Without toxic examples, no text reaches the default threshold.
@@ -117,8 +119,8 @@ def _by_slices(
     return sample.mapInArrow(each, schema)
 
 
-def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The cues whose texts are most clearly more toxic than all texts, by likelihood ratio."""
+def _telling_cues(sample: DataFrame, max_cues: int | None) -> np.ndarray:
+    """The cues whose texts are clearly more toxic than all texts, by falling likelihood ratio."""
     base_rate = sample.agg(F.avg("toxic")).first()[0]
     if not base_rate or base_rate == 1:
         return np.zeros(0, np.uint64)
@@ -130,8 +132,9 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
         for count, expected in ((toxic, base_rate), (texts - toxic, 1 - base_rate))
     )
     telling = totals.where((toxic >= _LEAST_TOXIC_TEXTS) & (toxic > texts * base_rate))
-    best = telling.orderBy(F.desc(evidence), "cue").limit(max_cues).collect()
-    return np.array([row.cue for row in best], np.int64).view(np.uint64)
+    best = telling.where(evidence >= _LEAST_EVIDENCE).orderBy(F.desc(evidence), "cue").select("cue")
+    chosen = best if max_cues is None else best.limit(max_cues)
+    return chosen.toArrow()["cue"].to_numpy().view(np.uint64)
 
 
 def _cue_counts(rows: pa.RecordBatch) -> pa.RecordBatch:

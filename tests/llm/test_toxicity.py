@@ -2,6 +2,7 @@
 
 import random
 from statistics import mean
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,6 +64,19 @@ def test_odd_rows_get_scores_and_one_insult_is_found_at_the_end_of_a_long_text(s
     assert_same_rows(model.drop_toxic(docs), docs.where("doc_id <> 51"))
 
 
+def test_each_of_hundreds_of_insults_is_learnt(spark, table):
+    chance = random.Random(2)
+    # Random letters, made up for the test, stand in for the insults.
+    insults = ["".join(chance.choices(ascii_lowercase, k=10)) for _ in range(400)]
+    rude = [f"{prose(chance, 5, 50)} {insult}" for insult in insults for _ in range(6)]
+    texts = [*rude, *(prose(chance, 6, 50) for _ in range(9000))]
+    labels = table(LABELS, [(at, int(at < len(rude))) for at in range(len(texts))])
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    harmless, *abuse = scores(spark, model, prose(chance, 6, 50), *insults)
+    assert harmless < 0.3
+    assert sum(score >= 0.3 for score in abuse) == len(insults)
+
+
 def test_the_bounds_on_the_sample_and_the_cues_hold(biased):
     assert 0 < len(fit_toxicity(*biased, max_rows=300, max_cues=4).cues) <= 4
 
