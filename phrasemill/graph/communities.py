@@ -6,19 +6,23 @@ a community for its total weight, so hubs keep only the words that really lean o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasemill.graph.components import follow_merges, with_component, with_summary
 from phrasemill.graph.network import Graph
 from phrasemill.operators.counts import DECADE, attach_total
-from phrasemill.operators.joins import broadcast_if_small, lookup_join
+from phrasemill.operators.joins import broadcast_if_small, repeated_lookup, tasks_for
+from phrasemill.operators.ordering import with_ordered_id
+from phrasemill.runtime.frames import cached
 from phrasemill.runtime.scratch import materialize, only_result, release, supersede
 
 _VERTEX = ["id", "graph", "degree", "strength", "n"]
+# A vertex or community with more than one in so many of a task's links is spread over many tasks.
+_HUBS_PER_TASK = 8
 
 
 def word_themes(graph: Graph, resolution: float = 1.0, min_gain: float = 0.002) -> DataFrame:
@@ -43,79 +47,133 @@ def _levels(graph: Graph, resolution: float, min_gain: float) -> Iterator[DataFr
     """The ``label`` that each level gives each ``id``. A graph that has settled drops out."""
     totals = graph.vertices.groupBy(*DECADE).agg(F.sum("strength").alias("n"))
     # Labels come from the words, so that the result does not depend on how ids were handed out.
-    named = {"graph": F.xxhash64(*DECADE), "label": F.xxhash64(*DECADE, "word")}
-    vertices = attach_total(graph.vertices, totals).withColumns(named).select(*_VERTEX, "label")
-    level = Graph(materialize(vertices), graph.links.select("src", "dst", "weight"))
+    # Only their order counts, and the rank of a hash is smaller to shuffle than the hash.
+    named = {"graph": F.xxhash64(*DECADE), "hash": F.xxhash64(*DECADE, "word")}
+    vertices = attach_total(graph.vertices, totals).withColumns(named).select(*_VERTEX, "hash")
+    vertices = with_ordered_id(vertices, ["hash", "id"], "label")
+    level = Graph(vertices, graph.links.select("src", "dst", "weight"))
     while True:
-        state = _settled(level, resolution, min_gain)
+        state, progress = _settled(level, resolution, min_gain)
         yield state.select("id", "label")
-        gaining = _gaining_graphs(state, F.element_at("fits", -1), min_gain)
+        gaining = _gaining_graphs(progress, F.element_at("fits", -1), min_gain)
         if gaining.isEmpty():
             return
         merged = _merge_communities(level, state.join(broadcast_if_small(gaining), "graph"))
-        release(level.vertices, level.links, gaining)
+        release(level.vertices, level.links, progress)
         level = merged
 
 
-def _settled(level: Graph, resolution: float, min_gain: float) -> DataFrame:
-    """Sweep each graph until a sweep in each direction has gained too little."""
-    state = level.vertices.withColumn("fits", F.array().cast("array<double>"))
-    for sweep in count():
-        moving, resting = state, state.limit(0)
-        if sweep > 2:
-            gaining = _gaining_graphs(state, F.get("fits", 2), min_gain)
-            if gaining.isEmpty():
-                return state
-            gaining = broadcast_if_small(gaining)
-            moving, resting = (state.join(gaining, "graph", how) for how in ("semi", "anti"))
-        moved = _move_vertices(level, moving, resolution, upward=sweep % 2 == 0)
-        state = supersede(state, moved.unionByName(resting))
+def _settled(level: Graph, resolution: float, min_gain: float) -> tuple[DataFrame, DataFrame]:
+    """Sweep each graph until a sweep in each direction has gained too little.
 
+    Returns the vertices with their last ``label``, and for each ``graph`` its modularity before
+    each of its sweeps, as ``fits`` with the latest first.
+    """
+    state, load = level.vertices.select(*_VERTEX, "label"), level.vertices.select("id", "degree")
+    progress = state.select("graph").distinct().withColumn("fits", F.array())
+    tasks = tasks_for(state.sparkSession, level.links.count())
+    hub_degree = None
+    if tasks > 1:
+        hub_degree = load.agg(F.sum("degree")).first()[0] // (_HUBS_PER_TASK * tasks)
+    with repeated_lookup(level.links, ["src"], ["dst"], load, tasks) as along_links:
+        for sweep in count():
+            moving, resting = state, state.limit(0)
+            if sweep > 2:
+                gaining = _gaining_graphs(progress, F.get("fits", 2), min_gain)
+                if gaining.isEmpty():
+                    return state, progress
+                gaining = broadcast_if_small(gaining)
+                moving, resting = (state.join(gaining, "graph", how) for how in ("semi", "anti"))
+            with cached(_with_volume(moving, hub_degree).repartition(tasks, "id")) as placed:
+                moved = _move_vertices(
+                    along_links, placed, tasks, hub_degree, resolution, upward=sweep % 2 == 0
+                )
+                both = moved.unionByName(resting.drop("fit"), allowMissingColumns=True)
+                state = supersede(state, both)
+            progress = supersede(progress, _with_latest_fit(progress, state))
+
+
+def _with_latest_fit(progress: DataFrame, state: DataFrame) -> DataFrame:
+    # Decimals add up alike in any order, so a sweep that moves nothing gains exactly nothing.
+    latest = state.groupBy("graph").agg(F.sum(F.col("fit").cast("decimal(38, 20)")).alias("fit"))
+    return progress.join(latest, "graph").selectExpr(
+        "graph", "if(fit IS NULL, fits, concat(array(double(fit)), fits)) AS fits"
+    )
+
+
+def _gaining_graphs(progress: DataFrame, earlier_fit: Column, min_gain: float) -> DataFrame:
+    return progress.where(F.get("fits", 0) - earlier_fit > min_gain).select("graph")
 
-def _gaining_graphs(state: DataFrame, earlier_fit: Column, min_gain: float) -> DataFrame:
-    gains = state.groupBy("graph").agg(F.sum(F.get("fits", 0) - earlier_fit).alias("gain"))
-    return materialize(gains.where(F.col("gain") > min_gain).select("graph"))
 
+def _with_volume(state: DataFrame, hub_degree: int | None) -> DataFrame:
+    """Add the ``volume`` of each vertex's community. The few large ones are not gathered for it."""
+    state, strength = state.select(*_VERTEX, "label"), F.sum("strength")
+    if hub_degree is None:
+        return state.withColumn("volume", strength.over(Window.partitionBy("label")))
+    sums = state.groupBy("label").agg(F.sum("degree").alias("load"), strength.alias("volume"))
+    large = F.broadcast(sums.where(F.col("load") > hub_degree).drop("load"))
+    small = Window.partitionBy("label", F.when(F.col("volume").isNotNull(), F.col("id")))
+    volume = F.coalesce("volume", strength.over(small))
+    return state.join(large, "label", "left").withColumn("volume", volume)
 
-def _move_vertices(graph: Graph, state: DataFrame, resolution: float, upward: bool) -> DataFrame:
+
+def _move_vertices(
+    along_links: Callable[[DataFrame], DataFrame],
+    state: DataFrame,
+    tasks: int,
+    hub_degree: int | None,
+    resolution: float,
+    upward: bool,
+) -> DataFrame:
     """One sweep, in which all vertices choose their ``label`` at once.
 
+    Each link carries one offer to the task that holds its other end, and the choice is made there.
+    A hub has too many offers for one task, so the few hubs go to their offers instead.
+    """
+    offers = along_links(state.selectExpr("id AS src", "label", "volume"))
+    offers = offers.selectExpr("dst AS id", "label", "volume", "weight")
+    own = state.withColumnsRenamed({"label": "own", "volume": "own_volume"})
+
+    def ties(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("id", "label", "volume").agg(F.sum("weight").alias("tie"))
+
+    def in_place(own: DataFrame, offers: DataFrame) -> DataFrame:
+        options = own.hint("shuffle_hash").join(ties(offers.repartition(tasks, "id")), "id", "left")
+        return _best_options(options, resolution, upward)
+
+    if hub_degree is None:
+        return in_place(own, offers)
+    is_hub = F.col("degree") > hub_degree
+    hubs = own.where(is_hub)
+    to_hubs, to_others = (offers.join(F.broadcast(hubs), "id", how) for how in ("semi", "anti"))
+    staying = hubs.selectExpr("id", "own", "own_volume", "0L")
+    options = ties(to_hubs.union(staying)).join(F.broadcast(hubs), "id")
+    moved = in_place(own.where(~is_hub), to_others)
+    return moved.unionByName(_best_options(options, resolution, upward))
+
+
+def _best_options(options: DataFrame, resolution: float, upward: bool) -> DataFrame:
+    """Each vertex's next ``label``, and its part ``fit`` of the modularity before the move.
+
     In a sweep all moves lead to heavier communities, or else all to lighter ones, so that two
-    neighbours cannot swap places. ``fits`` lists the vertex's part of the modularity before each
-    sweep, the latest first.
+    neighbours cannot swap places.
     """
-    communities = state.groupBy("label").agg(
-        F.sum("degree").alias("load"), F.sum("strength").alias("volume")
-    )
+    allowed = f"(volume, label) {'>' if upward else '<'} (own_volume AS volume, own AS label)"
+    leaving = f"tie - {resolution}D * double(strength) * volume / n"
     # A vertex's own community is always on offer, even if no neighbour is in it.
-    ties = (
-        graph.send(state.select("id", "label"))
-        .select("id", "label", "weight")
-        .union(state.selectExpr("id", "label", "0L"))
-        .groupBy("id", "label")
-        .agg(F.sum("weight").alias("tie"))
-    )
-
-    def with_volume(rows: DataFrame) -> DataFrame:
-        volumes, load = communities.select("label", "volume"), communities.select("label", "load")
-        return lookup_join(rows, volumes, ["label"], ["id"], load)
-
-    own = with_volume(state.select(*_VERTEX, "label"))
-    own = own.withColumnsRenamed({"label": "own", "volume": "own_volume"})
-    by_chance = "double(strength) * (volume - if(label = own, strength, 0)) / n"
-    choice = f"struct(tie - {resolution}D * {by_chance}, label = own, label)"
-    fit = f"(tie - {resolution}D * double(strength) * volume / n) / n"
-    chosen = (
-        graph.attach(with_volume(ties), own, "id", "label")
-        .where(f"(volume, label) {'>=' if upward else '<='} (own_volume AS volume, own AS label)")
-        .groupBy("id")
+    staying = f"own_tie - {resolution}D * double(strength) * (own_volume - strength) / n"
+    return (
+        options.groupBy(*_VERTEX, "own", "own_volume")
         .agg(
-            F.expr(f"max({choice}).label AS label"),
-            F.expr(f"max({fit}) FILTER (WHERE label = own) AS fit"),
+            F.expr(f"max(struct({leaving} AS gain, label)) FILTER (WHERE {allowed}) AS best"),
+            F.expr("sum(if(label = own, tie, 0)) AS own_tie"),
+        )
+        .selectExpr(
+            *_VERTEX,
+            f"if(best.gain > {staying}, best.label, own) AS label",
+            f"(own_tie - {resolution}D * double(strength) * own_volume / n) / n AS fit",
         )
     )
-    moved = state.drop("label").join(chosen, "id")
-    return moved.withColumn("fits", F.array_prepend("fits", F.col("fit"))).drop("fit")
 
 
 def _merge_communities(graph: Graph, state: DataFrame) -> Graph:

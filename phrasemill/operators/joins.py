@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from phrasemill.runtime.frames import estimated_bytes
-from phrasemill.runtime.scratch import materialize
+from phrasemill.runtime.frames import cached, estimated_bytes
+from phrasemill.runtime.scratch import materialize, release
 from phrasemill.runtime.session import shuffle_partitions
 
 # Sizes are those of compressed files; a hash table takes some twenty times as much.
@@ -16,6 +18,8 @@ _MAX_HASHED_BYTES_PER_TASK = 4 * 2**20
 _MAX_NAMED_PARTITIONS = 1000
 _MIN_SALT_SLOTS = 1024
 _MAX_SALT_SLOTS = 65_536
+MIN_TASK_ROWS = 10_000
+MAX_TASK_ROWS = 1_000_000
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -102,14 +106,48 @@ def salted_join(
     """
     on = list(on)
     busy = F.broadcast(_busiest_keys(rows.groupBy(*on).count() if load is None else load, on))
-    tasks = F.coalesce("_tasks", F.lit(1))
+    dealt, copied = _dealt(rows, busy, on, spread_by), _copied(other, busy, on)
+    return dealt.join(copied.hint(hint) if hint else copied, [*on, "_salt"], how).drop("_salt")
 
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        return table.join(busy, on, "left").withColumn("_salt", salt).drop("_tasks")
 
-    dealt = salted(rows, F.pmod(F.hash(*spread_by), tasks))
-    copied = salted(other, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return dealt.join(copied.hint(hint) if hint else copied, [*on, "_salt"], how).drop("_salt")
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to bound the rows of each, and to use every core if there is work for it."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(row_count / MIN_TASK_ROWS))
+    return max(ceil(row_count / MAX_TASK_ROWS), worthwhile, 1)
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], load: DataFrame, tasks: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``lookup_join`` for a loop that joins the same ``rows`` to a new lookup in every pass.
+
+    The rows are dealt to ``tasks`` once, as in ``salted_join``, and stay there. A pass shuffles
+    only its lookup, and sends nothing that grows with either table through the driver.
+    """
+    on = list(on)
+    busy = materialize(_busiest_keys(load, on)) if tasks > 1 else None
+    key = on if busy is None else [*on, "_salt"]
+
+    def joined(lookup: DataFrame) -> DataFrame:
+        copied = lookup if busy is None else _copied(lookup, F.broadcast(busy), on)
+        return kept.join(copied.repartition(tasks, *key).hint("shuffle_hash"), key).drop("_salt")
+
+    dealt = rows if busy is None else _dealt(rows, F.broadcast(busy), on, spread_by)
+    with cached(dealt.repartition(tasks, *key)) as kept:
+        yield joined
+    if busy is not None:
+        release(busy)
+
+
+def _dealt(rows: DataFrame, busy: DataFrame, on: list[str], spread_by: Sequence[str]) -> DataFrame:
+    salt = F.pmod(F.hash(*spread_by), F.coalesce("_tasks", F.lit(1)))
+    return rows.join(busy, on, "left").withColumn("_salt", salt).drop("_tasks")
+
+
+def _copied(other: DataFrame, busy: DataFrame, on: list[str]) -> DataFrame:
+    salt = F.explode(F.sequence(F.lit(0), F.coalesce("_tasks", F.lit(1)) - 1))
+    return other.join(busy, on, "left").withColumn("_salt", salt).drop("_tasks")
 
 
 def _busiest_keys(load: DataFrame, on: list[str]) -> DataFrame:

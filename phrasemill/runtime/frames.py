@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -44,6 +45,19 @@ def unsplit_if_tiny(table: DataFrame) -> DataFrame:
     return table.coalesce(1) if estimated_bytes(table) <= least_bytes else table
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of the block.
+
+    Unlike a stored table they stay partitioned as they are, so a join on that key moves none.
+    """
+    try:
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder, and return the table that is now there."""
     rows.write.parquet(path)

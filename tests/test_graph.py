@@ -13,12 +13,14 @@ from phrasemill.graph.components import word_families
 from phrasemill.graph.density import core_numbers, triangle_counts
 from phrasemill.graph.expansion import expand_from
 from phrasemill.graph.network import word_graph
+from phrasemill.operators import joins
 from phrasemill.queries.networks import collocation_communities, word_centrality, word_core_numbers
 from phrasemill.runtime.frames import literal_table
 from phrasemill.runtime.session import side_by_side
 from tests.brute_force import grouped
 from tests.comparing import assert_same_rows, select
 from tests.corpora import ODD_WORDS
+from tests.plans import moved_columns, stored_tables
 
 Neighbours = dict[str, dict[str, int]]
 
@@ -215,3 +217,18 @@ def test_themes_of_a_corpus_rival_greedy_merging_under_any_partitioning(spark, a
     setting("spark.sql.shuffle.partitions", 3)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert_same_rows(collocation_communities(spark, awkward), found)
+
+
+def test_sweeps_leave_the_links_in_place_and_spreading_hubs_changes_no_theme(
+    spark, monkeypatch, at_scale
+):
+    edges = [edge for edge in made_up_edges() if edge[1] == RING]
+    edges += [("eng", RING, "hub", word, 5) for clique in CLIQUES for word in clique]
+    graph, stored = graph_of(spark, edges), stored_tables(monkeypatch)
+    in_one_task = word_themes(graph).collect()
+    monkeypatch.setattr(joins, "MAX_TASK_ROWS", 200, raising=False)
+    assert_same_rows(word_themes(graph), in_one_task)
+    sweeps = [rows for rows in stored if "label" in rows.columns and "fit" in rows.columns[-1]]
+    assert sweeps
+    for sweep in sweeps:
+        assert not any(columns & {"dst", "tie"} for columns in moved_columns(sweep))
