@@ -3,30 +3,41 @@
 The method is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). The matrix and the
 vectors stay tables, and a product of the two is a join and a sum. Spark ML's own decomposition is
 not used, because it holds one side's vectors, a whole vocabulary, in a single process.
+
+A vector is far larger than a cell. So the cells stay in a few large *blocks*, and all that a
+product shuffles is one partial sum for each block and word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.functions.association import lift
 from phrasemill.operators.counts import PAIR, collect_per_corpus, from_both_sides
-from phrasemill.operators.joins import broadcast_threshold, lookup_join
 from phrasemill.operators.scoring import attracted_pairs
-from phrasemill.runtime.scratch import materialize, supersede
+from phrasemill.runtime.frames import cached, literal_table
+from phrasemill.runtime.scratch import materialize, release, supersede
 
 _WORD = ["word", "corpus"]
 _PRODUCTS_PER_JOB = 4
 _MAX_JOBS = 25
 # Directions this much weaker than the first are rounding noise in a Gram matrix.
 _NEGLIGIBLE = 1e-13
+# A corpus has at least so many blocks, unless they would be smaller than the least size.
+_MIN_BLOCKS = 4
+_MIN_BLOCK_CELLS = 2_000
+_MAX_BLOCK_CELLS = 3_000_000
+# A word with more than one in so many of a block's cells is dealt to several blocks.
+_HUBS_PER_BLOCK = 8
 
 
 def factorised_vectors(scores: DataFrame, size: int = 16, tolerance: float = 0.05) -> DataFrame:
@@ -36,12 +47,13 @@ def factorised_vectors(scores: DataFrame, size: int = 16, tolerance: float = 0.0
     lift if it is attracted, and 0 otherwise. Iteration stops when the share of the explained sum
     of squares that is still to be gained is estimated below ``tolerance``.
     """
-    matrix = _Matrix.of(attracted_pairs(scores).select(*PAIR, F.log(lift()).alias("value")))
-    second = _leading_directions(matrix, size, tolerance)
+    cells = attracted_pairs(scores).select(*PAIR, F.log(lift()).alias("value"))
+    with _matrix_of(cells) as matrix:
+        second = _leading_directions(matrix, size, tolerance)
+        first = materialize(_completed(matrix.times(second, size, "w2"), size))
     zeros = F.array_repeat(F.lit(0.0), size)
     return (
-        matrix.times(second, size, "w2", "w1")
-        .withColumnRenamed("vector", "first")
+        first.withColumnRenamed("vector", "first")
         .join(second, _WORD, "full")
         .select(
             "corpus",
@@ -55,12 +67,13 @@ def factorised_vectors(scores: DataFrame, size: int = 16, tolerance: float = 0.0
 def _leading_directions(matrix: _Matrix, size: int, tolerance: float) -> DataFrame:
     """The first ``size`` right singular vectors. Twice as many are iterated, to converge sooner."""
     width = 2 * size
-    basis = stretched = matrix.random_start(width)
+    first = stretched = matrix.times_random(width)
     axes = {}
     for job in range(1, _MAX_JOBS + 1):
-        for _ in range(_PRODUCTS_PER_JOB // 2):
-            basis = matrix.times(matrix.times(basis, width, "w2", "w1"), width, "w1", "w2")
-        stretched, earlier = supersede(stretched, basis), axes
+        second = matrix.times(first, width, "w1")
+        for _ in range(_PRODUCTS_PER_JOB // 2 - 1):
+            second = matrix.times(matrix.times(second, width, "w2"), width, "w1")
+        stretched, earlier = supersede(stretched, _completed(second, width)), axes
         axes = {corpus: _principal_axes(gram) for corpus, gram in _gram_matrices(stretched, width)}
         basis = _rotated(stretched, {corpus: own.whitening for corpus, own in axes.items()})
         # The random start is not orthonormal, so the first job's gain says nothing.
@@ -69,44 +82,97 @@ def _leading_directions(matrix: _Matrix, size: int, tolerance: float) -> DataFra
             # On flat spectra, the slowest case, about job / 4 times the last step is still to come.
             if max(steps, default=0) * job / 4 < tolerance:
                 return supersede(stretched, basis.withColumn("vector", F.slice("vector", 1, size)))
+        first = matrix.times(basis, width, "w2")
     raise ArithmeticError(f"the word vectors did not come within {tolerance} of the best")
 
 
 @dataclass(frozen=True)
-class _Matrix:
-    """One sparse matrix per corpus: its ``cells``, and its ``words`` with their number of cells."""
+class _Blocks:
+    """Where words belong: each of the ``corpora`` has its own blocks, and ``hubs`` lie in many."""
 
-    cells: DataFrame
-    words: DataFrame
-    word_count: int
-    key_bytes: int
+    count: int
+    corpora: DataFrame
+    hubs: DataFrame
 
     @classmethod
-    def of(cls, cells: DataFrame) -> _Matrix:
-        cells = materialize(cells)
-        words = from_both_sides(cells).groupBy(*_WORD).agg(F.count("*").alias("cells"))
-        words = materialize(words)
-        key_bytes = F.sum(F.octet_length(F.concat(*_WORD)))
-        return cls(cells, words, *words.agg(F.count("*"), F.nvl(key_bytes, F.lit(0))).first())
-
-    def random_start(self, width: int) -> DataFrame:
-        draws = f"transform(sequence(1, {width}), i -> xxhash64(word, i) / 1E19) AS vector"
-        return self.words.selectExpr(*_WORD, draws)
-
-    def times(self, vectors: DataFrame, width: int, source: str, target: str) -> DataFrame:
-        """For each ``target`` word, the weighted sum of the vectors of its ``source`` words."""
-        vectors, key = vectors.withColumnRenamed("word", source), [source, "corpus"]
-        vector_bytes = self.key_bytes + self.word_count * width * np.dtype(float).itemsize
-        if vector_bytes <= broadcast_threshold(vectors.sparkSession):
-            terms = self.cells.join(F.broadcast(vectors), key)
-        else:
-            terms = lookup_join(self.cells, vectors, key, [target], self.words)
-        sums = ", ".join(f"sum(value * vector[{i}])" for i in range(width))
-        return terms.groupBy(F.col(target).alias("word"), "corpus").agg(
-            F.expr(f"array({sums}) AS vector")
+    def of(cls, cells: DataFrame) -> _Blocks:
+        rows, count = [], 0
+        for corpus, size in collect_per_corpus(cells.groupBy("corpus").count()):
+            least = min(_MIN_BLOCKS, ceil(size / _MIN_BLOCK_CELLS))
+            blocks = max(ceil(size / _MAX_BLOCK_CELLS), least)
+            rows.append((corpus, count, blocks, size / blocks / _HUBS_PER_BLOCK))
+            count += blocks
+        schema = "corpus string, first_block int, blocks int, piece_cells double"
+        corpora = F.broadcast(literal_table(cells.sparkSession, rows, schema))
+        words = from_both_sides(cells).groupBy(*_WORD).count().join(corpora, "corpus")
+        pieces = words.selectExpr(*_WORD, "least(ceil(count / piece_cells), blocks) AS pieces")
+        return cls(max(count, 1), corpora, materialize(pieces.where("pieces > 1")))
+
+    def deal(self, rows: DataFrame, piece: Column) -> DataFrame:
+        """Move each row to the ``block`` that holds the given one of its word's ``pieces``."""
+        block = "int(first_block + pmod(hash(word) + piece, blocks)) AS block"
+        return (
+            rows.join(self.corpora, "corpus")
+            .join(F.broadcast(self.hubs), _WORD, "left")
+            .fillna(1, "pieces")
+            .withColumn("piece", piece)
+            .selectExpr(*rows.columns, block)
+            .repartitionById(self.count, "block")
         )
 
 
+@dataclass(frozen=True)
+class _Matrix:
+    """One sparse matrix per corpus. Its ``cells`` lie in the blocks of ``w1``, and of ``w2``.
+
+    A product comes in parts: a word's vector is the sum of its rows, one from each block.
+    """
+
+    blocks: _Blocks
+    cells: Mapping[str, DataFrame]
+
+    def times(self, parts: DataFrame, width: int, source: str) -> DataFrame:
+        """For each word, the weighted sum of the vectors of the ``source`` words of its cells."""
+        key = ["block", *_WORD]
+        dealt = self.blocks.deal(parts, F.expr("explode(sequence(0, pieces - 1))"))
+        vectors = dealt.groupBy(*key).agg(_sums(f"vector[{i}]" for i in range(width)))
+        return (
+            self.cells[source]
+            .join(vectors.hint("shuffle_hash"), key)
+            .groupBy("block", "other", "corpus")
+            .agg(_sums(f"value * vector[{i}]" for i in range(width)))
+            .selectExpr("other AS word", "corpus", "vector")
+        )
+
+    def times_random(self, width: int) -> DataFrame:
+        """``times`` for random vectors of ``w2``, which are hashes and so need not travel."""
+        draws = _sums(f"value * (xxhash64(other, {i + 1}) / 1E19)" for i in range(width))
+        return self.cells["w1"].groupBy("block", *_WORD).agg(draws).drop("block")
+
+
+@contextmanager
+def _matrix_of(cells: DataFrame) -> Iterator[_Matrix]:
+    cells = materialize(cells)
+    blocks, dealt = _Blocks.of(cells), {}
+    with ExitStack() as kept:
+        for word, other in (("w1", "w2"), ("w2", "w1")):
+            own = cells.selectExpr(f"{word} AS word", "corpus", f"{other} AS other", "value")
+            own = blocks.deal(own, F.expr("pmod(hash(other), pieces)"))
+            dealt[word] = kept.enter_context(cached(own))
+        yield _Matrix(blocks, dealt)
+    release(cells, blocks.hubs)
+
+
+def _sums(terms: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS vector")
+
+
+def _completed(parts: DataFrame, width: int) -> DataFrame:
+    """One vector per word. A block's parts are of different words, so they are shuffled first."""
+    vector = _sums(f"vector[{i}]" for i in range(width))
+    return parts.repartition(*_WORD).groupBy(*_WORD).agg(vector)
+
+
 @dataclass(frozen=True)
 class _Axes:
     """How far a job stretched an orthonormal basis, and what makes it orthonormal again."""
