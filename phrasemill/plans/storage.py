@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasemill.operators.counts import YEAR, corpus_names, with_decade
+from phrasemill.operators.grouping import merge_equal_keys
 from phrasemill.operators.records import (
     BIGRAM,
     QUARANTINE,
@@ -123,11 +124,9 @@ class EditionStore:
         stored = self.table.read().selectExpr(*key, f"{before} AS stored").dropna(subset="stored")
         outcome = """CASE WHEN stored IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
                           WHEN stored = new THEN 'unchanged' ELSE 'updated' END AS outcome"""
-        merged = (
-            arrived.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(F.sum("new").alias("new"), F.max("stored").alias("stored"))
-            .selectExpr("*", "nvl(new, stored) AS match_count", outcome, "stored AS earlier_count")
+        both = arrived.unionByName(stored, allowMissingColumns=True)
+        merged = merge_equal_keys(both, key, new=F.sum("new"), stored=F.max("stored")).selectExpr(
+            "*", "nvl(new, stored) AS match_count", outcome, "stored AS earlier_count"
         )
         label = f"{edition}-{uuid.uuid4().hex}"
         self.table.replace(merged, label, editions=list(dict.fromkeys([*editions, edition])))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from phrasemill.operators import joins
 from phrasemill.plans import launch
 from phrasemill.plans.refresh import ReportStore
 from phrasemill.plans.storage import EditionStore, RecordStore, export_counts
@@ -112,6 +113,22 @@ def test_a_merge_that_failed_can_be_run_again_and_a_repeat_changes_nothing(spark
         )
 
 
+def test_a_larger_edition_is_merged_by_more_tasks_and_a_hot_key_adds_up(
+    spark, table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_TASK_ROWS", 4000, raising=False)
+    words = spark.range(80_000).selectExpr(
+        "'eng' AS corpus", "string(least(id, 60000)) AS word", "1990 AS year", "2L AS match_count"
+    )
+    no_pairs = table("corpus string, w1 string, w2 string, year int, match_count bigint", [])
+    store = EditionStore(spark, str(tmp_path))
+    store.merge(words, no_pairs, "2009")
+    merged = store.table.read()
+    assert_same_rows(merged.groupBy("match_count").count(), [(2, 60_000), (40_000, 1)])
+    per_task = merged.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(row["count"] for row in per_task.collect()) <= 4000
+
+
 def test_a_delivery_rescores_only_its_decades_and_counts_once(spark, table, tiny_stop, tmp_path):
     store = ReportStore(spark, str(tmp_path), tiny_stop)
     first = [("unigram", "eng", value) for value in tiny_corpus.UNIGRAMS]
