@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from phrasemill.graph import communities
 from phrasemill.graph.centrality import page_rank
 from phrasemill.graph.communities import word_themes
 from phrasemill.graph.components import word_families
@@ -232,3 +233,33 @@ def test_sweeps_leave_the_links_in_place_and_spreading_hubs_changes_no_theme(
     assert sweeps
     for sweep in sweeps:
         assert not any(columns & {"dst", "tie"} for columns in moved_columns(sweep))
+
+
+@pytest.mark.parametrize("hub_degree, upward", [(None, True), (7, True), (7, False), (20, False)])
+def test_one_sweep_gives_every_vertex_its_best_community(table, hub_degree, upward):
+    own = GRAPHS["eng", RANDOM]
+    ids = {word: at for at, word in enumerate(own)}
+    strength = {ids[word]: sum(own[word].values()) for word in own}
+    volume = {to: sum(s for at, s in strength.items() if at % 40 == to) for to in range(40)}
+    n, expected = sum(strength.values()), []
+    for word, at in ids.items():
+        home, ties = at % 40, Counter({at % 40: 0})
+        for other, weight in own[word].items():
+            ties[ids[other] % 40] += weight
+        options = [
+            (tie - strength[at] * (volume[to] - (to == home) * strength[at]) / n, to == home, to)
+            for to, tie in ties.items()
+            if to == home or ((volume[to], to) > (volume[home], home)) == upward
+        ]
+        expected.append((at, max(options)[2], (ties[home] - strength[at] * volume[home] / n) / n))
+    links = [(ids[a], ids[b], weight) for a in own for b, weight in own[a].items()]
+    links = table("src bigint, dst bigint, weight bigint", links)
+    state = table(
+        "id bigint, graph bigint, degree bigint, strength bigint, n bigint, label bigint",
+        [(at, 0, len(own[word]), strength[at], n, at % 40) for word, at in ids.items()],
+    )
+    state = communities._with_volume(state, hub_degree)
+    moved = communities._move_vertices(
+        lambda sent: links.join(sent, "src"), state, 2, hub_degree, 1.0, upward
+    )
+    assert_same_rows(moved.select("id", "label", "fit"), expected)
