@@ -30,6 +30,8 @@ _SIGNATURE_PARTS = 4
 _WORD = ["word", "corpus"]
 _CONTEXT = ["collocate", "side", "corpus"]
 _ROUNDING_SLACK = 1e-9
+# The share of the least cosine that a candidate must already show in its rare contexts.
+_SHOWN_SHARE = 0.2
 
 
 def jaccard_neighbours(
@@ -42,7 +44,7 @@ def jaccard_neighbours(
 
     ``scores`` are all-time scores; the attracted pairs give the contexts.
     """
-    vectors = _ContextVectors.of(scores, min_contexts, chunk_contexts)
+    vectors = _ContextVectors.of(scores, min_contexts, chunk_contexts, carried="signature")
     p, q = min_jaccard.numerator, min_jaccard.denominator
 
     def reaches_threshold(overlap: str, sizes: str = "size_a + size_b") -> str:
@@ -61,8 +63,7 @@ def jaccard_neighbours(
                    AND {reaches_threshold(f"(size_a + size_b - ({differing})) div 2")}""",
     )
     return (
-        vectors.compare(candidates, per_context="1")
-        .where(reaches_threshold("overlap"))
+        vectors.compare(candidates, per_context="1", similar=F.expr(reaches_threshold("overlap")))
         .withColumn("jaccard", F.expr("overlap / (size_a + size_b - overlap)"))
         .selectExpr("corpus", "word_a", "word_b", "overlap AS shared", "jaccard")
     )
@@ -80,14 +81,18 @@ def cosine_neighbours(
     the product of the two tails. Nor can a word put more into the contexts that the other has left
     than its ``peak`` share in each. That keeps a hub, the costliest word to check, from being
     proposed to every small word that it meets.
+
+    Words go on meeting until these limits fall to a bound somewhat below ``min_cosine``. Their
+    later contexts add less than that bound, so the meetings must have shown the difference. Most
+    chance meetings do not, and their vectors never travel.
     """
-    vectors = _ContextVectors.of(scores, min_contexts, chunk_contexts)
-    bound = min_cosine - _ROUNDING_SLACK
+    vectors = _ContextVectors.of(scores, min_contexts, chunk_contexts, carried="peak")
+    bound = min_cosine * (1 - _SHOWN_SHARE) - _ROUNDING_SLACK
     squares = vectors.entries.withColumn("square", F.expr("weight * weight"))
     probes = materialize(
         with_running_sums(squares, ["id"], {"tail": "square"})
         .where(F.col("tail") >= bound**2)
-        .select("context", "id", "position", "peak", "tail")
+        .select("context", "id", "size", "position", "peak", "tail", "weight")
     )
     candidates = _candidates(
         index=probes.where(F.col("tail") >= bound),
@@ -95,14 +100,12 @@ def cosine_neighbours(
         viable=f"""id_a <> id_b AND tail_a >= tail_b
                    AND least(tail_a, peak_a * position_b)
                        * least(tail_b, peak_b * position_a) >= {bound**2}D""",
+        promising=f"sum(weight_a * weight_b) >= {min_cosine * _SHOWN_SHARE}D",
     )
     product = """element_at(weights_a, int(array_position(contexts_a, context)))
                  * element_at(weights_b, int(array_position(contexts_b, context)))"""
-    return (
-        vectors.compare(candidates, per_context=product)
-        .where(F.col("overlap") >= min_cosine)
-        .selectExpr("corpus", "word_a", "word_b", "least(overlap, 1D) AS cosine")
-    )
+    found = vectors.compare(candidates, per_context=product, similar=F.col("overlap") >= min_cosine)
+    return found.selectExpr("corpus", "word_a", "word_b", "least(overlap, 1D) AS cosine")
 
 
 @dataclass(frozen=True)
@@ -110,17 +113,20 @@ class _ContextVectors:
     """The sparse unit vectors of the ``words`` that have enough contexts, under integer ids.
 
     ``entries`` leaves out the contexts that only one word has, since they can match nothing. Its
-    ``position`` counts a word's contexts from the commonest.
+    ``position`` counts a word's contexts from the commonest. Entries are shuffled several times,
+    so they repeat only their word's ``size`` and one ``carried`` summary, its peak or signature.
     """
 
     words: DataFrame
     entries: DataFrame
+    chunk_contexts: int
 
     @classmethod
-    def of(cls, scores: DataFrame, min_contexts: int, chunk_contexts: int) -> _ContextVectors:
+    def of(
+        cls, scores: DataFrame, min_contexts: int, chunk_contexts: int, carried: str
+    ) -> _ContextVectors:
         weighted = attracted_pairs(scores).select(*PAIR, F.log(lift()).alias("weight"))
         seen = from_both_sides(materialize(weighted))
-        chunks = F.ceil(F.pow(2, F.ceil(F.log2(F.col("size") / chunk_contexts))))
         words = materialize(
             seen.withColumn("hash", F.xxhash64("collocate", "side"))
             .groupBy(*_WORD)
@@ -131,7 +137,7 @@ class _ContextVectors:
                 _signature().alias("signature"),
             )
             .where(F.col("size") >= min_contexts)
-            .withColumns({"chunks": chunks, "id": F.monotonically_increasing_id()})
+            .select(*_WORD, "size", "length", carried, F.monotonically_increasing_id().alias("id"))
         )
         held = lookup_join(seen, words, _WORD, ["collocate"], words.select(*_WORD, "size"))
         contexts = materialize(
@@ -143,52 +149,71 @@ class _ContextVectors:
         entries = (
             lookup_join(held, contexts, _CONTEXT, ["id"], contexts.drop("context"))
             .withColumn("weight", F.try_divide("weight", "length"))
-            .select("id", "size", "chunks", "peak", "signature", "context", "holders", "weight")
+            .select("id", "size", carried, "context", "holders", "weight")
         )
-        return cls(words, with_position(entries, ["id"], [F.desc("holders"), "context"]))
+        entries = with_position(entries, ["id"], [F.desc("holders"), "context"])
+        return cls(words, entries, chunk_contexts)
 
-    def compare(self, candidates: DataFrame, per_context: str) -> DataFrame:
-        """Give every candidate its words in order, and a sum ``overlap`` over shared contexts.
+    def compare(self, candidates: DataFrame, per_context: str, similar: Column) -> DataFrame:
+        """Sum an ``overlap`` over shared contexts, and name the ``similar`` candidates' words.
 
         No row holds a whole vector. A word's contexts are hashed into a power-of-two number of
         chunks, so each chunk of the larger word has exactly one chunk of the other to look in.
+        Only the chunks of the smaller word are shuffled with the candidates.
         """
+
+        def chunk_count(size: str) -> str:
+            return f"ceil(pow(2, ceil(log2({size} / {self.chunk_contexts}))))"
+
+        chunk = F.expr(f"pmod(xxhash64(context), {chunk_count('size')}) AS chunk")
         chunks = materialize(
-            self.entries.groupBy("id", F.expr("pmod(xxhash64(context), chunks) AS chunk"))
+            self.entries.groupBy("id", chunk)
             .agg(F.collect_list(F.struct("context", "weight")).alias("held"))
             .selectExpr("id", "chunk", "held.context AS contexts", "held.weight AS weights")
         )
-        words = self.words.select("id", "corpus", "word", "size", "chunks")
-        pieces = (
-            _on_both_sides(candidates, words, ["id"], load=F.col("size"))
-            .selectExpr("*", "explode(sequence(0L, greatest(chunks_a, chunks_b) - 1)) AS piece")
-            .selectExpr("*", "piece % chunks_a AS chunk_a", "piece % chunks_b AS chunk_b")
-        )
-        return (
+        pieces = candidates.selectExpr(
+            "*", f"explode(sequence(0L, {chunk_count('size_b')} - 1)) AS chunk_b"
+        ).selectExpr("*", f"chunk_b % {chunk_count('size_a')} AS chunk_a")
+        found = (
             _on_both_sides(pieces, chunks, ["id", "chunk"], load=F.size("contexts"))
             .withColumn("context", F.explode(F.array_intersect("contexts_a", "contexts_b")))
-            .groupBy(
-                F.col("corpus_a").alias("corpus"),
-                F.least("word_a", "word_b").alias("word_a"),
-                F.greatest("word_a", "word_b").alias("word_b"),
-                "size_a",
-                "size_b",
-            )
+            .groupBy(*candidates.columns)
             .agg(F.expr(f"sum({per_context}) AS overlap"))
+            .where(similar)
+        )
+        words = self.words.selectExpr("id", "corpus", "word", "size AS load")
+        return _on_both_sides(found, words, ["id"], load=F.col("load")).selectExpr(
+            "corpus_a AS corpus",
+            "least(word_a, word_b) AS word_a",
+            "greatest(word_a, word_b) AS word_b",
+            "size_a",
+            "size_b",
+            "overlap",
         )
 
 
-def _candidates(index: DataFrame, probes: DataFrame, viable: str) -> DataFrame:
-    """The different ``id_a < id_b`` that meet under a context and pass ``viable`` there.
+def _candidates(
+    index: DataFrame, probes: DataFrame, viable: str, promising: str = "true"
+) -> DataFrame:
+    """The ``id`` and ``size`` of words that meet under a context and pass ``viable`` there.
 
     In ``viable``, the columns of ``index`` end in ``_a`` and those of ``probes`` in ``_b``.
+    ``promising`` judges all meetings of two words together. In the result ``_a`` is the smaller.
     """
     index, probes = _suffixed(index, "a", keep="context"), _suffixed(probes, "b", keep="context")
+    in_order = "size_a < size_b OR size_a = size_b AND id_a < id_b"
+    pair = (
+        F.expr(f"if({in_order}, {name}_{side}, {name}_{other}) AS {name}_{side}")
+        for side, other in ("ab", "ba")
+        for name in ("id", "size")
+    )
     return materialize(
         salted_join(probes, index, ["context"], spread_by=["id_b"])
         .where(viable)
-        .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
-        .distinct()
+        .groupBy(*pair)
+        .agg(F.expr(promising).alias("promising"))
+        .where("promising")
+        .drop("promising")
         # Candidates are small rows that cost much to check, so they are not merged into few tasks.
         .repartition(shuffle_partitions(index.sparkSession), "id_a", "id_b")
     )

@@ -100,3 +100,19 @@ def test_hubs_propose_no_candidates(table, monkeypatch, neighbours):
     hub = {"hub": {context: 50 for own in small.values() for context in own}}
     neighbours(scores_of(table, with_common_context | hub))
     assert proposed[0].isEmpty()
+
+
+def test_large_words_that_share_one_rare_context_are_not_compared(table, monkeypatch):
+    proposed, propose = [], similarity._candidates
+
+    def watched(**sides):
+        proposed.append(propose(**sides))
+        return proposed[-1]
+
+    monkeypatch.setattr(similarity, "_candidates", watched)
+    words = {
+        f"w{a}": {f"c{min(a, b)}-{max(a, b)}": 50 for b in range(40) if b != a} for a in range(40)
+    }
+    found = cosine_neighbours(scores_of(table, words | {"twin": words["w0"]}))
+    assert_same_rows(found, [("eng", "twin", "w0", 1.0)])
+    assert proposed[0].count() == 1
