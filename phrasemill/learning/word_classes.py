@@ -86,7 +86,7 @@ def with_patterns(report: DataFrame, classes: DataFrame) -> DataFrame:
     classes = for_repeated_use(classes.select(*_WORD, "word_class", "exemplar"))
     for word, side in (("w1", "first"), ("w2", "second")):
         named = classes.toDF(word, "corpus", f"{side}_class", side)
-        report = report.join(named, [word, "corpus"], "left")
+        report = report.join(named.hint("merge"), [word, "corpus"], "left")
     return report.selectExpr(
         *DECADE,
         "rank",
