@@ -3,12 +3,15 @@
 This is exchange clustering for a class bigram model (Kneser and Ney, 1993), with all words moving
 at once as in Uszkoreit and Brants (2008). A word's *profile* is its weight towards each class on
 each side. Every pass moves each word to the class whose own profile explains it best.
+
+Tables with a row per word are always joined by shuffle. Their files are small enough to pass for a
+broadcast, which would send the whole vocabulary through the driver again and again.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,12 @@ from phrasemill.operators.counts import (
     pair_counts,
     word_sums,
 )
-from phrasemill.operators.joins import broadcast_if_small, for_repeated_use, lookup_join
+from phrasemill.operators.joins import (
+    broadcast_if_small,
+    for_repeated_use,
+    repeated_lookup,
+    tasks_for,
+)
 from phrasemill.operators.ordering import top_k
 from phrasemill.runtime.scratch import materialize, release, supersede
 
@@ -45,22 +53,33 @@ def word_classes(
     # Counts are damped, so that many different neighbours say more than one fixed expression.
     weighted = pair_counts(pairs, CORPUS).where("c12 > 0").withColumn("weight", F.log1p("c12"))
     weighted = materialize(weighted.drop("c12"))
-    sides = from_both_sides(weighted)
+    sides = from_both_sides(weighted).drop("w1", "w2")
     vocabulary = materialize(
         sides.groupBy(*_WORD)
         .agg(F.count("*").alias("contexts"))
-        .join(word_sums(words, CORPUS), _WORD, "left")
+        .join(word_sums(words, CORPUS).hint("merge"), _WORD, "left")
         .fillna(0, "c")
     )
     # The most frequent words start in classes of their own, and all others in class 0.
     founders = top_k(vocabulary, CORPUS, [F.desc("c"), F.desc("contexts"), "word"], classes - 1)
-    members = vocabulary.join(founders.select(*_WORD, "rank"), _WORD, "left").selectExpr(
+    founders = broadcast_if_small(founders.select(*_WORD, "rank"))
+    members = vocabulary.join(founders, _WORD, "left").selectExpr(
         *_WORD, "coalesce(rank, 0) AS class"
     )
+    load, tasks = vocabulary.drop("c"), tasks_for(pairs.sparkSession, 2 * weighted.count())
+    with repeated_lookup(sides, ["collocate", "corpus"], ["word"], load, tasks) as beside:
+        members = _exchanged(members, beside, classes, min_gain)
+    release(weighted)
+    return _numbered(members.join(vocabulary.hint("merge"), _WORD))
+
+
+def _exchanged(
+    members: DataFrame, beside: Callable[[DataFrame], DataFrame], classes: int, min_gain: float
+) -> DataFrame:
+    """Move the words between classes until every corpus has settled."""
     members, information, unsettled = materialize(members), {}, F.lit(True)
     while True:
-        own_sides, own_members = sides.where(unsettled), members.where(unsettled)
-        profiles = materialize(_profiles(own_sides, own_members, vocabulary.drop("c"), classes))
+        profiles = materialize(_profiles(beside, members.where(unsettled), classes))
         totals = _class_profiles(profiles, classes)
         moved, settled = _best_classes(profiles, totals), members.where(~unsettled)
         members = supersede(members, moved.unionByName(settled, allowMissingColumns=True))
@@ -72,10 +91,8 @@ def word_classes(
             if now > information.get(corpus, 0) * (1 + min_gain)
         }
         if not information:
-            break
+            return members
         unsettled = F.col("corpus").isin(*information)
-    release(weighted)
-    return _numbered(members.join(vocabulary, _WORD))
 
 
 def with_patterns(report: DataFrame, classes: DataFrame) -> DataFrame:
@@ -99,12 +116,14 @@ def with_patterns(report: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(sides: DataFrame, members: DataFrame, load: DataFrame, classes: int) -> DataFrame:
+def _profiles(
+    beside: Callable[[DataFrame], DataFrame], members: DataFrame, classes: int
+) -> DataFrame:
     """Each word's ``class`` and ``profile``: the weight of each class on its right, then left."""
     neighbours = members.selectExpr("word AS collocate", "corpus", "class AS near")
     slots = ", ".join(f"sum(if(slot = {slot}, weight, 0))" for slot in range(2 * classes))
     return (
-        lookup_join(sides, neighbours, ["collocate", "corpus"], ["word"], load)
+        beside(neighbours)
         .selectExpr(*_WORD, "weight", f"near + if(side = 'left', {classes}, 0) AS slot")
         .unionByName(members.select(*_WORD, "class"), allowMissingColumns=True)
         .groupBy(*_WORD)

@@ -1,7 +1,9 @@
 """Word classes never send the vocabulary through the driver."""
 
 from phrasemill.learning import word_classes
+from phrasemill.operators import joins
 from tests import plans
+from tests.comparing import assert_same_rows
 
 
 def test_patterns_are_looked_up_without_broadcasting_the_classes(table):
@@ -16,3 +18,18 @@ def test_patterns_are_looked_up_without_broadcasting_the_classes(table):
     found = word_classes.with_patterns(report, classes)
     assert plans.moved_columns(found, "BroadcastExchange") == []
     assert {row.rank: row.pattern for row in found.collect()} == {1: "old house", 2: None}
+
+
+def test_no_pass_broadcasts_the_classes_or_shuffles_the_pairs(table, monkeypatch):
+    rows = [("eng", f"a{at % 7}", f"b{at % 11}", 1990, at + 1) for at in range(50)]
+    pairs = table("corpus string, w1 string, w2 string, year int, match_count bigint", rows)
+    words = pairs.selectExpr("corpus", "explode(array(w1, w2)) AS word", "year", "match_count")
+    in_one_task = word_classes.word_classes(words, pairs, classes=3).collect()
+    monkeypatch.setattr(joins, "MAX_TASK_ROWS", 40, raising=False)
+    stored = plans.stored_tables(monkeypatch)
+    assert_same_rows(word_classes.word_classes(words, pairs, classes=3), in_one_task)
+    passes = [rows for rows in stored if "profile" in rows.columns]
+    assert passes
+    for rows in passes:
+        assert not any("near" in sent for sent in plans.moved_columns(rows, "BroadcastExchange"))
+        assert not any("weight" in sent for sent in plans.moved_columns(rows))
