@@ -45,6 +45,8 @@ _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sc
 _LEAST_SLOTS = 4096
 # Paths take more room than their texts, so only a part of the shards has them on disk at a time.
 _WAVES = 2
+# So do the questions and answers of scoring, which a part of the blocks has on disk at a time.
+_SCORING_WAVES = 3
 
 
 @dataclass(frozen=True)
@@ -75,20 +77,25 @@ class SuffixTree:
         columns are ignored, and an empty table gives no rows.
         """
         blocks = TextBlocks.of(docs, block_bytes)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+
+        def scored(wave: range) -> DataFrame:
+            own = blocks.rows.where(F.col("block").between(wave[0], wave[-1]))
+            return self._stored_scores(replace(blocks, rows=own))
+
+        return _in_waves(blocks.count, scored, min(_SCORING_WAVES, ceil(blocks.count / cores)))
+
+    def _stored_scores(self, blocks: TextBlocks) -> DataFrame:
+        """Store the scores of some blocks, and free all that their tokens asked and were told."""
         smoothing, retained = self.smoothing, self.retained
         shards = max(self.routes.shards, blocks.count)
         routes = replace(self.routes, shards=shards)
-        branches = self.branches.select(_shard("branch", shards), "key", "words", "counts")
-
-        def blend(wave: range) -> DataFrame:
-            blended = _look_up(
-                blocks.each(lambda block: routes.paths(block, retained, wave), PATHS),
-                branches.where(F.col("shard").between(wave[0], wave[-1])),
-                lambda paths, rows: blends(paths, rows, routes),
-                BLENDS,
-            )
-            return store_and_free(blended)
-
+        blended = _look_up(
+            blocks.each(lambda block: routes.paths(block, retained, range(shards)), PATHS),
+            self.branches.select(_shard("branch", shards), "key", "words", "counts"),
+            lambda paths, rows: blends(paths, rows, routes),
+            BLENDS,
+        )
         questions = blocks.each(
             lambda block: _events(block, smoothing.contexts, retained, shards).drop("counts"),
             _QUESTIONS,
@@ -99,11 +106,15 @@ class SuffixTree:
             lambda asked, rows: _answers(asked, rows, smoothing),
             _ANSWERS,
         )
-        return blocks.each_with(
-            _in_waves(shards, blend).unionByName(store_and_free(answers), allowMissingColumns=True),
+        answers, blended = store_and_free(answers), store_and_free(blended)
+        scores = blocks.each_with(
+            blended.unionByName(answers, allowMissingColumns=True),
             lambda block, own: _scores(block, own, smoothing, retained, routes),
             _SCORES,
         )
+        scores = store_and_free(scores)
+        release(answers, blended)
+        return scores
 
 
 def fit_suffix_tree(
@@ -248,11 +259,11 @@ def _fit_branches(
     return _in_waves(shards, fit)
 
 
-def _in_waves(shards: int, work: Callable[[range], DataFrame]) -> DataFrame:
-    """The union of what ``work`` stores for consecutive ranges that cover all shards."""
-    size = ceil(shards / _WAVES)
-    waves = (range(shards)[start : start + size] for start in range(0, shards, size))
-    return reduce(DataFrame.unionByName, map(work, waves))
+def _in_waves(count: int, work: Callable[[range], DataFrame], waves: int = _WAVES) -> DataFrame:
+    """The union of what ``work`` stores for consecutive ranges that cover all shards or blocks."""
+    size = ceil(count / waves)
+    ranges = (range(count)[start : start + size] for start in range(0, count, size))
+    return reduce(DataFrame.unionByName, map(work, ranges))
 
 
 def _shard(hashes: str, shards: int) -> Column:

@@ -4,9 +4,12 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from math import log, log10
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from phrasemill.llm import suffix_tree
 from phrasemill.llm.queries import read_table, suffix_tree_scores
 from phrasemill.llm.suffix_tree import fit_suffix_tree
 from tests.comparing import assert_same_rows
@@ -106,6 +109,30 @@ def test_the_size_of_the_trunk_has_no_bearing_on_scores(spark, trunk_share, max_
     assert_same_rows(found, [plain.row(*row) for row in rows], slack=1e-4)
 
 
+def test_scoring_keeps_answers_for_a_part_of_the_texts_at_a_time(spark, monkeypatch):
+    chance, store, answers, kept = random.Random(7), suffix_tree.store_and_free, [], []
+    rows = list(enumerate(patterned(chance) for _ in range(100)))
+    tree = fit_suffix_tree(docs := documents(spark, rows))
+
+    def on_disk() -> int:
+        return sum(blocks for file, blocks in answers if file.exists())
+
+    def watched(query):
+        stored = store(query)
+        if "log_chances" in stored.columns:
+            file = Path(urlparse(stored.inputFiles()[0]).path)
+            answers.append((file, stored.select("block").distinct().count()))
+            kept.append(on_disk())
+        return stored
+
+    monkeypatch.setattr(suffix_tree, "store_and_free", watched)
+    size = sum(len(text) for _, text in rows)
+    found = tree.score(docs, block_bytes=size // (2 * spark.sparkContext.defaultParallelism))
+    plain = PlainTree(text for _, text in rows)
+    assert_same_rows(found, [plain.row(*row) for row in rows], slack=1e-4)
+    assert max(kept) < sum(blocks for _, blocks in answers) / 2 and on_disk() == 0
+
+
 def test_without_training_text_every_score_is_zero(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert_same_rows(tree.score(documents(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])
