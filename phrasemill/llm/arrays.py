@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +15,18 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _SLICE_BYTES = 2 * 2**20
+# So many values and their working arrays stay in the processor's cache.
+_CACHED_VALUES = 2**14
+
+
+@cache
+def reuse_freed_memory() -> None:
+    """Spare this process most page faults for working arrays of a few megabytes.
+
+    The GNU C library keeps twice as much free memory as the largest array below 32 MB that it has
+    freed, and hands the rest back to the system. Elsewhere this has no effect.
+    """
+    np.empty(31 * 2**20, np.uint8)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -66,6 +79,97 @@ def index_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(values, value_set=pa.array(known)).fill_null(-1).to_numpy()
 
 
+class HashIndex:
+    """A faster ``index_in`` for distinct 64-bit hashes, most of which their low bits tell apart."""
+
+    _CROWDED = -2
+
+    def __init__(self, known: np.ndarray):
+        self._places = np.full(2 ** (4 * len(known)).bit_length(), -1, np.int32)
+        bucket, own = self._bucket(known), np.arange(len(known), dtype=np.int32)
+        self._places[bucket] = own
+        self._places[bucket[self._places[bucket] != own]] = self._CROWDED
+        self._crowded = np.flatnonzero(self._places[bucket] == self._CROWDED)
+        self._known = np.append(np.zeros(-self._CROWDED, np.uint64), known)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash among the known ones, or -1."""
+        place, crowded = np.empty(len(hashes), np.int64), np.empty(len(hashes), bool)
+        for start in range(0, len(hashes), _CACHED_VALUES):
+            part = slice(start, start + _CACHED_VALUES)
+            place[part] = held = self._places.take(self._bucket(hashes[part]))
+            crowded[part] = held == self._CROWDED
+            other = self._known.take(place[part] - self._CROWDED) != hashes[part]
+            place[part] |= -other.view(np.int8)
+        unsure = np.flatnonzero(crowded)
+        among_crowded = index_in(hashes[unsure], self._known[self._crowded - self._CROWDED])
+        place[unsure] = np.append(self._crowded, -1)[among_crowded]
+        return place
+
+    def _bucket(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & (len(self._places) - 1)
+
+
+def in_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit integers that are not negative, sorted, and the places that they came from.
+
+    Sorting values with their places in the low bits is several times as fast as ``argsort``. That
+    is left to put right the rare hashes which differ in those bits alone.
+    """
+    bits, spare = len(values).bit_length(), 64 - int(values.max(initial=1)).bit_length()
+    low, tagged = np.uint64(2**bits - 1), values.view(np.uint64) << np.uint64(spare)
+    tagged &= ~low
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low).view(np.int64)
+    if spare >= bits:
+        tagged >>= np.uint64(spare)
+        return tagged.view(values.dtype), order
+    values = values.take(order)
+    if (values[1:] < values[:-1]).any():
+        again = np.argsort(values, kind="stable")
+        return values[again], order[again]
+    return values, order
+
+
+def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``np.unique`` with inverse and counts, for values that ``in_order`` takes."""
+    values, order = in_order(values)
+    begins = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=begins[1:])
+    starts, inverse = np.flatnonzero(begins), np.empty_like(order)
+    begins[:1] = False
+    inverse[order] = np.cumsum(begins)
+    return values[starts], inverse, np.diff(starts, append=len(values))
+
+
+def packed(values: np.ndarray, cuts: np.ndarray | None = None) -> pa.BinaryArray:
+    """A binary column with the bytes of the runs between ``cuts``, or of all values in one row.
+
+    Spark copies such a value at once, whereas it converts a list element by element.
+    """
+    cuts = np.array([0, len(values)]) if cuts is None else cuts
+    offsets = pa.array(cuts * values.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, data])
+
+
+def unpacked(column: ArrowColumn, dtype: type | np.dtype) -> np.ndarray:
+    """The values of all rows of a ``packed`` column, end to end. A null row has none."""
+    parts = []
+    for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+        if len(chunk := chunk.drop_null()):
+            _, offsets, data = chunk.buffers()
+            start, end = np.frombuffer(offsets, np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
+            parts.append(np.frombuffer(data or b"", np.uint8)[start:end].view(dtype))
+    return parts[0] if len(parts) == 1 else np.concatenate([np.empty(0, dtype), *parts])
+
+
+def cuts_of(column: ArrowColumn, item_bytes: int) -> np.ndarray:
+    """Where each row of a ``packed`` column begins among its values, and where the last ends."""
+    return offsets_of(pc.binary_length(column).fill_null(0).to_numpy()) // item_bytes
+
+
 def lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Adjacent runs as an Arrow list column. Hashes become Spark's signed integers."""
     signed = values.view(np.int64) if values.dtype == np.uint64 else values
@@ -106,7 +210,7 @@ class WordSpans:
 
     def __init__(self, texts: ArrowColumn, word_bytes: np.ndarray):
         data, offsets = text_bytes(texts)
-        inside = word_bytes[data]
+        inside = np.frombuffer(data.tobytes().translate(word_bytes.tobytes()), bool)
         cut = np.ones(len(data) + 1, bool)
         cut[1:-1] = inside[1:] != inside[:-1]
         cut[offsets] = True

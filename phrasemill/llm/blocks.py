@@ -9,15 +9,16 @@ A block depends on its rows alone, and its lists are sorted, so a retried task a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasemill.llm.arrays import equal_runs, lists
+from phrasemill.llm.arrays import bounded_slices, equal_runs, lists
 from phrasemill.llm.columns import or_empty, row_key
 from phrasemill.runtime.scratch import materialize
 from phrasemill.runtime.session import changed_settings
@@ -54,6 +55,50 @@ class TextBlocks:
         return both.applyInArrow(lambda block, own: work(block, own.sort_by("shard")), schema)
 
 
+@dataclass(frozen=True)
+class LocalBlocks:
+    """About ``count`` blocks of ``texts``, cut from their partitions without a shuffle.
+
+    They depend on the order of rows, so they suit sums over all texts but cannot receive answers.
+    """
+
+    texts: DataFrame
+    count: int
+    block_bytes: int
+
+    def each(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """What ``work`` makes of each block."""
+        block_bytes = self.block_bytes
+
+        def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _cut_blocks(batches, block_bytes):
+                yield from work(block).to_batches()
+
+        return self.texts.mapInArrow(results, schema)
+
+
+def blocks_to_count(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> LocalBlocks | TextBlocks:
+    """Blocks for sums over all texts, which move only if a partition has twice a core's share."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    own_size = F.sum(F.octet_length(or_empty("text")) + _BYTES_PER_ROW).alias("size")
+    sizes = docs.groupBy(F.spark_partition_id()).agg(own_size)
+    size, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+    if not size or largest * cores > 2 * size:
+        return TextBlocks.of(docs, block_bytes)
+    return LocalBlocks(docs.select("text"), max(size // block_bytes + 1, cores), block_bytes)
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
+    rest = []
+    for batch in batches:
+        rows = pa.concat_tables([*rest, pa.Table.from_batches([batch])])
+        sizes = pc.binary_length(rows["text"]).fill_null(0).to_numpy() + _BYTES_PER_ROW
+        blocks = [rows[own] for own in bounded_slices(sizes, block_bytes)]
+        yield from blocks[:-1]
+        rest = blocks[-1:]
+    yield from rest
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Equal ranges of unsigned hashes, so that sorted hashes are sorted by shard too."""
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)

@@ -2,212 +2,295 @@
 
 A *branch* is a context outside the trunk whose parent, its *stem*, is inside, with all the longer
 contexts that end in it. No branch is common, so one task can count, test and apply all of it. The
-table has one row per context, with its ``level`` in the branch and the words that followed it.
+table has one row per shard, with its contexts and the words that followed them. A *cell* is one
+such word after one context.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from phrasemill.llm import arrays
-from phrasemill.llm.blocks import by_shard, shard_of
-from phrasemill.llm.contexts import BOUNDARY, Contexts, Tokens, discount_of
+from phrasemill.llm.blocks import shard_of
+from phrasemill.llm.contexts import BOUNDARY, EVENTS, Contexts, Events, Tokens, deeper, discount_of
 
-PATHS = "block int, shard int, stems array<int>, codes array<smallint>, rare array<bigint>"
-BRANCHES = (
-    "block int, branch bigint, stem int, level int, key bigint, parent bigint, "
-    "words array<bigint>, counts array<bigint>"
+PATHS = "codes binary, rare binary"
+TESTED = (
+    "block int, level int, keys binary, parents binary, variety binary, above binary, "
+    f"seen binary, {EVENTS}"
 )
-BLENDS = "block int, shard int, own array<float>, log_spared array<float>"
-# A path spells so many common words in two bytes. The next code means that the hash is in ``rare``.
+BRANCHES = f"shard int, stems array<int>, keys binary, variety binary, seen binary, {PATHS}"
+# So many common words are spelt in two bytes. The next code means that the hash is in ``rare``.
 SHORT_CODES = 2**16 - 1
-_START = arrays.mix(np.array([BOUNDARY]))
 
 
 @dataclass(frozen=True)
 class Routes:
     """How tokens reach the shard of their branch, if their state is among the trunk's ``stems``.
 
-    A token's *path* is its word and its history beyond the stem, each word as its mixed hash.
+    A token's *path* is as many words before it as the longest context has, and then its own.
     """
 
     trunk: Contexts
     stems: np.ndarray
     common_words: np.ndarray
-    max_depth: int
     shards: int
 
-    def entries(self, tokens: Tokens, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions whose history goes on into a branch, and their sorted shards."""
-        positions = np.flatnonzero(self.stems[states])
-        depth = self.trunk.depth[states[positions]] + 1
-        alive = tokens.have_history(positions, depth)
-        positions, depth = positions[alive], depth[alive]
-        stems = states[positions]
-        keys = arrays.extend(self.trunk.keys[stems], arrays.mix(tokens.hashes[positions - depth]))
-        # Equal stems next to each other compress well.
-        group = shard_of(keys, self.shards) * np.int64(len(self.trunk)) + stems
-        group, positions = np.divmod(np.sort(group * len(states) + positions), len(states))
-        return positions, (group // len(self.trunk)).astype(np.int32)
-
-    def paths(self, block: pa.Table, usable: np.ndarray, wave: range) -> pa.Table:
-        """The block's paths to the shards of ``wave``."""
-        tokens = Tokens(in_fixed_order(block)["text"])
-        states = self.trunk.states(tokens, usable)
-        positions, shard = self.entries(tokens, states)
-        chosen = slice(*np.searchsorted(shard, [wave.start, wave.stop]))
-        positions, shard = positions[chosen], shard[chosen]
-        stems, words = states[positions], arrays.mix(tokens.hashes)
-        lengths = self.lengths(stems)
-        spelt = -arrays.places(lengths, self.trunk.depth[stems] - positions)
-        spelt = np.maximum(spelt, np.repeat(positions - tokens.history(positions), lengths))
-        spelt[arrays.offsets_of(lengths)[:-1]] = positions
-        codes = arrays.index_in(words, self.common_words)[spelt]
-        per_shard = arrays.run_sums(lengths, arrays.equal_runs(shard)[1])
-        rare = arrays.run_sums((codes < 0).astype(np.int32), per_shard)
-        return (
-            by_shard(block, shard, stems=stems)
-            .append_column("codes", arrays.lists(codes.astype(np.int16), per_shard))
-            .append_column("rare", arrays.lists(words[spelt[codes < 0]], rare))
-        )
-
-    def lengths(self, stems: np.ndarray) -> np.ndarray:
-        """The number of words in each path. A short history is padded with the start of a text."""
-        return self.max_depth - self.trunk.depth[stems] + 1
-
-
-def in_fixed_order(block: pa.Table) -> pa.Table:
-    """Rows arrive in any order, but the answers to paths are matched to tokens by their place."""
-    return block.sort_by("text")
+    def paths(
+        self, tokens: Tokens, states: np.ndarray, branches: np.ndarray, wave: range
+    ) -> tuple[np.ndarray, dict[str, pa.Array]]:
+        """The positions that go to the shards of ``wave``, and a row of their paths for each."""
+        shard, width = shard_of(branches, self.shards), self.trunk.max_depth + 1
+        at = np.flatnonzero(self.stems.take(states) & (shard >= wave.start) & (shard < wave.stop))
+        shard = (shard[at] - wave.start).astype(np.min_scalar_type(len(wave)))
+        at = at[np.argsort(shard, kind="stable")]
+        cuts = arrays.offsets_of(np.bincount(shard, minlength=len(wave)))
+        words = np.append(np.full(width - 1, BOUNDARY), tokens.words)
+        windows = np.ndarray(len(states), f"V{2 * width}", self.codes(words), strides=(2,))
+        codes = windows[at].view(np.uint16)
+        rare = np.flatnonzero(codes == SHORT_CODES)
+        shifts = at - np.arange(0, len(codes), width)
+        hashes = words.take(rare + shifts.take(rare // width))
+        return at, {
+            "codes": arrays.packed(codes, cuts * width),
+            "rare": arrays.packed(hashes, np.searchsorted(rare, cuts * width)),
+        }
+
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        return self._common.find(words).astype(np.uint16)
+
+    def decode(self, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Word hashes, and the place among them of each of the ``codes`` of ``rows``."""
+        codes = arrays.unpacked(rows["codes"], np.uint16)
+        hashes = np.append(self.common_words, arrays.unpacked(rows["rare"], np.uint64))
+        places, rare = codes.astype(np.int32), np.flatnonzero(codes == SHORT_CODES)
+        places[rare] = np.arange(len(self.common_words), len(hashes), dtype=np.int32)
+        return hashes, places
+
+    @cached_property
+    def _common(self) -> arrays.HashIndex:
+        return arrays.HashIndex(self.common_words)
+
+
+class _Paths:
+    """The histories of the tokens that reached a shard."""
+
+    def __init__(self, rows: pa.Table, routes: Routes):
+        self._hashes, self._places = routes.decode(rows)
+        self._width = routes.trunk.max_depth + 1
+        self.words = self._hashes.take(self._places[self._width - 1 :: self._width])
+
+    def previous(self) -> np.ndarray:
+        return self._hashes.take(self._places[self._width - 2 :: self._width])
+
+    def before(self, at: np.ndarray, distance: np.ndarray | int) -> np.ndarray:
+        return self._hashes.take(self._places.take(at * self._width + (self._width - 1 - distance)))
 
 
 class _Walk:
     """Follows paths level by level. Those still going are ``at``, in the contexts ``keys``."""
 
-    def __init__(self, paths: pa.Table, routes: Routes):
-        codes = arrays.flat(paths["codes"]).view(np.uint16)
-        self._spelt = np.resize(routes.common_words, SHORT_CODES + 1)[codes]
-        self._spelt[codes == SHORT_CODES] = arrays.flat(paths["rare"]).view(np.uint64)
-        self.stems = arrays.flat(paths["stems"])
-        self._offsets = arrays.offsets_of(routes.lengths(self.stems))
-        self.words = self._spelt[self._offsets[:-1]]
-        self.level, self.at = 0, np.arange(len(self.stems))
-        self.parents = routes.trunk.keys[self.stems]
-        self.keys = arrays.extend(self.parents, self._spelt[self._offsets[:-1] + 1])
-
-    def descend(self, chosen: np.ndarray) -> None:
-        self.level += 1
-        at, keys = self.at[chosen], self.keys[chosen]
-        last = self._offsets[at] + self.level
-        going = (last + 1 < self._offsets[at + 1]) & (self._spelt[last] != _START)
-        self.at, self.parents = at[going], keys[going]
-        self.keys = arrays.extend(self.parents, self._spelt[last[going] + 1])
-
-
-class _Nodes:
-    """Rows of the table with their smoothing statistics. A *cell* is a word after a context."""
-
-    def __init__(self, rows: pa.Table):
-        self.keys = rows["key"].to_numpy().view(np.uint64)
-        self.words = arrays.flat(rows["words"]).view(np.uint64)
-        self.counts, self.variety = arrays.flat(rows["counts"]), arrays.list_lengths(rows["counts"])
-        self.visits, once, twice = (
-            arrays.run_sums(values.astype(np.int64), self.variety)
-            for values in (self.counts, self.counts == 1, self.counts == 2)
-        )
-        self.discount = discount_of(once, twice)
-        self.owner = arrays.owners(self.variety)
-
-    def cells(self, nodes: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The place of each word after its node in ``counts``, or -1."""
-        known = arrays.extend(self.keys[self.owner], self.words)
-        return arrays.index_in(arrays.extend(self.keys[nodes], words), known)
+    def __init__(self, rows: pa.Table, routes: Routes):
+        self._paths, self._max_depth = _Paths(rows, routes), routes.trunk.max_depth
+        self.stems, self.keys = routes.trunk.states(self._paths)
+        self.words, self.at = self._paths.words, np.arange(len(self.stems))
+        first_depth = (routes.trunk.depth + 1).astype(np.min_scalar_type(self._max_depth + 1))
+        self._depth = first_depth.take(self.stems)
+        self._earliest = self._paths.before(self.at, self._depth)
+
+    def descend(self, chosen: np.ndarray) -> np.ndarray:
+        """Go on from those ``chosen`` places that have more history, and say which of them did."""
+        more = (self._depth < self._max_depth) & (self._earliest != BOUNDARY)
+        going = np.flatnonzero(more.take(chosen))
+        chosen = chosen.take(going)
+        self.at, self._depth = self.at.take(chosen), self._depth.take(chosen) + 1
+        self._earliest = self._paths.before(self.at, self._depth)
+        self.keys = deeper(self.keys.take(chosen), self._earliest)
+        return going
+
+
+class _Level(NamedTuple):
+    """A shard's contexts at one level of their branches, each with ``variety`` cells.
+
+    ``parents`` places each context in the level before, and ``above`` each cell. For the first
+    level these are nodes and events of the trunk.
+    """
+
+    keys: np.ndarray
+    parents: np.ndarray
+    variety: np.ndarray
+    above: np.ndarray
+    seen: np.ndarray
+
+    @classmethod
+    def read(cls, row: pa.Table) -> _Level:
+        numbers = (arrays.unpacked(row[name], np.int32) for name in cls._fields[1:])
+        return cls(arrays.unpacked(row["keys"], np.uint64), *numbers)
+
+    def columns(self) -> dict[str, pa.Array]:
+        values = self.keys, *(numbers.astype(np.int32) for numbers in self[1:])
+        return dict(zip(self._fields, map(arrays.packed, values)))
+
+
+class Branches:
+    """The contexts in some rows of the table, and how often each was ``seen`` before ``words``."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch, routes: Routes):
+        self.keys = arrays.unpacked(rows["keys"], np.uint64)
+        self.variety = arrays.unpacked(rows["variety"], np.int32)
+        self.seen = arrays.unpacked(rows["seen"], np.int32)
+        self.words = np.take(*routes.decode(rows))
+
+
+class _Cells:
+    """Finds cells by the number of their context in the high bits, above the start of their word.
+
+    A context's cells are stored in the order of their words, so this needs no index to be built.
+    """
+
+    def __init__(self, variety: np.ndarray, words: np.ndarray):
+        self._words, self._bits = words, np.uint64(max(len(variety), 1).bit_length())
+        self.ranks = self._ranks(arrays.owners(variety), words)
+
+    def find(self, nodes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The place of each word after its node, or -1."""
+        wanted, asker = arrays.in_order(self._ranks(nodes, words))
+        found, at = np.full(len(words), -1), np.searchsorted(self.ranks, wanted)
+        while len(at):
+            near = (self.ranks.take(at, mode="clip") == wanted) & (at < len(self.ranks))
+            same = near & (self._words.take(at, mode="clip") == words.take(asker))
+            hits, ties = np.flatnonzero(same), np.flatnonzero(near & ~same)
+            found[asker[hits]] = at[hits]
+            wanted, asker, at = wanted[ties], asker[ties], at[ties] + 1
+        return found
+
+    def _ranks(self, nodes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return nodes.view(np.uint64) << (np.uint64(64) - self._bits) | words >> self._bits
+
+
+def _visits_and_discounts(seen: np.ndarray, variety: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = arrays.offsets_of(variety)[:-1]
+    visits, once, twice = (
+        np.add.reduceat(values, starts, dtype=np.int32) for values in (seen, seen == 1, seen == 2)
+    )
+    return visits, discount_of(once, twice)
 
 
 def count_branches(paths: pa.Table, routes: Routes, min_visits: int) -> pa.Table:
-    """All contexts of a shard with ``min_visits``. They form one ``block`` for later lookups."""
-    walk, found = _Walk(paths, routes), []
-    branches, encoded = walk.keys.view(np.int64), pc.dictionary_encode(walk.words)
-    words, vocabulary = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-    while len(walk.at):
-        context = pc.dictionary_encode(walk.keys).indices.to_numpy().astype(np.int64)
-        frequent = np.bincount(context)[context] >= min_visits
-        cells = context[frequent] * len(vocabulary) + words[walk.at[frequent]]
-        cells, counts = np.unique(cells, return_counts=True)
-        owner, word = np.divmod(cells, len(vocabulary))
-        starts, variety = arrays.equal_runs(owner)
-        visitor = np.zeros_like(context)
-        visitor[context[frequent]] = np.flatnonzero(frequent)
-        visitor = visitor[owner[starts]]
-        columns = {
-            "block": np.full(len(starts), paths["shard"][0].as_py(), np.int32),
-            "branch": branches[walk.at[visitor]],
-            "stem": walk.stems[walk.at[visitor]],
-            "level": np.full(len(starts), walk.level, np.int32),
-            "key": walk.keys[visitor].view(np.int64),
-            "parent": walk.parents[visitor].view(np.int64),
-            "words": arrays.lists(vocabulary[word], variety),
-            "counts": arrays.lists(counts, variety),
+    """All contexts of a shard with ``min_visits``, as one ``block`` with a row for each level.
+
+    Its level -1 has the trunk's events for the words after the first contexts, in their stems.
+    """
+    walk, trunk = _Walk(paths, routes), routes.trunk
+    keys, at, context = _frequent(walk.keys, min_visits)
+    parent = walk.stems.take(at)
+    slots, pairs = trunk.events(walk.words.take(at), parent)
+    cells, cell, _ = arrays.grouped(pairs)
+    rows = [Events.of(slots, cells, len(trunk)).columns()]
+    while len(at):
+        parents, width = np.empty(len(keys), np.int64), len(cells)
+        parents[context] = parent
+        cells, cell, seen = arrays.grouped(context * width + cell)
+        owner = cells // width
+        level = _Level(keys, parents, np.bincount(owner), cells - owner * width, seen)
+        rows.append(level.columns())
+        going, parent = walk.descend(at), context
+        keys, at, context = _frequent(walk.keys, min_visits)
+        going = going.take(at)
+        parent, cell = parent.take(going), cell.take(going)
+    absent, names = pa.nulls(1, pa.binary()), [*_Level._fields, *rows[0]]
+    return pa.table(
+        {
+            "block": np.full(len(rows), paths["shard"][0].as_py(), np.int32),
+            "level": np.arange(-1, len(rows) - 1, dtype=np.int32),
+            **{name: pa.chunked_array([row.get(name, absent) for row in rows]) for name in names},
         }
-        found.append(pa.table(columns))
-        walk.descend(frequent)
-    return pa.concat_tables(found)
+    )
 
 
-def stem_events(rows: pa.Table, trunk: Contexts) -> tuple[np.ndarray, np.ndarray]:
-    """The trunk's events for the words after the first context of each branch, in its stem."""
-    first = rows.filter(pc.equal(rows["level"], 0))
-    stems = np.repeat(first["stem"].to_numpy(), arrays.list_lengths(first["words"]))
-    return trunk.events(arrays.flat(first["words"]).view(np.uint64), stems)
+def _frequent(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys that occur ``least`` times, the places that hold one, and which one each holds."""
+    ordered = np.sort(keys)
+    ahead = ordered[max(least, 1) - 1 :]
+    repeated = ahead[ahead == ordered[: len(ahead)]]
+    frequent = repeated[arrays.equal_runs(repeated)[0]]
+    found = arrays.HashIndex(frequent).find(keys)
+    at = np.flatnonzero(found >= 0)
+    return frequent, at, found.take(at)
 
 
-def prune_branches(rows: pa.Table, stem_chances: np.ndarray, min_divergence: float) -> pa.Table:
-    """The contexts that diverge enough from their parents, and their suffixes.
+def prune_branches(
+    tested: pa.Table, stem_chances: np.ndarray, routes: Routes, min_divergence: float
+) -> pa.Table:
+    """A shard's row of the contexts that diverge enough from their parents, and their suffixes.
 
-    ``stem_chances`` has the leave-one-out probability of each of the ``stem_events``.
+    ``stem_chances`` has the leave-one-out probability of each of the events in ``tested``.
     """
-    nodes, level = _Nodes(rows), rows["level"].to_numpy()
-    parent = arrays.index_in(rows["parent"].to_numpy().view(np.uint64), nodes.keys)
-    cell_level = level[nodes.owner]
-    deeper = cell_level > 0
-    above = np.zeros(len(deeper), np.int64)
-    above[deeper] = nodes.cells(parent[nodes.owner[deeper]], nodes.words[deeper])
-    chance, gain = np.zeros(len(deeper)), np.zeros(len(rows))
-    for step in range(level.max() + 1):
-        at = np.flatnonzero(cell_level == step)
-        node, seen = nodes.owner[at], nodes.counts[at] - 1
-        shorter = chance[above[at]] if step else stem_chances
-        discount, others = nodes.discount[node], nodes.visits[node] - 1
-        variety = nodes.variety[node] - (seen == 0)
-        mass = np.maximum(seen - discount, 0) + discount * variety * shorter
-        chance[at] = np.where(others > 0, mass / np.maximum(others, 1), shorter)
-        gain += np.bincount(node, nodes.counts[at] * np.log(chance[at] / shorter), len(gain))
-    retained = gain / nodes.visits >= min_divergence
-    for _ in range(level.max()):
-        retained[parent[retained & (level > 0)]] = True
-    return rows.filter(retained)
-
-
-def blends(paths: pa.Table, rows: pa.Table, routes: Routes) -> pa.Table:
+    first, *rows = (tested.slice(row, 1) for row in np.argsort(tested["level"].to_numpy()).tolist())
+    # Without any context, the row of events reads as one empty level.
+    events, levels = Events.read(first), [_Level.read(row) for row in rows or [first]]
+    chance, retained = stem_chances, []
+    for level in levels:
+        shorter = chance.take(level.above)
+        chance, divergence = _left_out(level, shorter)
+        retained.append(divergence >= min_divergence)
+    for step in range(len(levels) - 1, 0, -1):
+        retained[step - 1][levels[step].parents[retained[step]]] = True
+    words, kept = np.repeat(routes.trunk.words_of(events.slots), events.per_slot), []
+    for level, own in zip(levels, retained):
+        words, cells = words.take(level.above), np.flatnonzero(np.repeat(own, level.variety))
+        kept.append((level.keys[own], level.variety[own], level.seen[cells], words[cells]))
+    keys, variety, seen, words = map(np.concatenate, zip(*kept))
+    _, by_word = arrays.in_order(_Cells(variety, words).ranks)
+    seen, words = seen.take(by_word), words.take(by_word)
+    stems, codes = np.unique(levels[0].parents[retained[0]]), routes.codes(words)
+    return pa.table(
+        {
+            "shard": tested["block"][:1],
+            "stems": arrays.lists(stems, [len(stems)]),
+            "keys": arrays.packed(keys),
+            "variety": arrays.packed(variety),
+            "seen": arrays.packed(seen),
+            "codes": arrays.packed(codes),
+            "rare": arrays.packed(words[codes == SHORT_CODES]),
+        }
+    )
+
+
+def _left_out(level: _Level, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's leave-one-out probability, and each context's mean log ratio to ``shorter``."""
+    visits, discount = _visits_and_discounts(level.seen, level.variety)
+    node, seen = arrays.owners(level.variety), level.seen - 1
+    discount, others = discount[node], (visits - 1)[node]
+    variety = level.variety[node] - (seen == 0)
+    mass = np.maximum(seen - discount, 0) + discount * variety * shorter
+    chance = np.where(others > 0, mass / np.maximum(others, 1), shorter)
+    return chance, np.bincount(node, level.seen * np.log(chance / shorter)) / visits
+
+
+def blends(paths: pa.Table, row: pa.Table, routes: Routes) -> dict[str, pa.Array]:
     """Per token, its branch's ``own`` probability, and the log10 weight spared for the trunk's."""
-    nodes, walk = _Nodes(rows), _Walk(paths, routes)
-    words, counts = walk.words, np.append(nodes.counts, 0)
-    own, log_spared = np.zeros(len(words)), np.zeros(len(words))
+    nodes, walk = Branches(row, routes), _Walk(paths, routes)
+    visits, discount = _visits_and_discounts(nodes.seen, nodes.variety)
+    spared, counts = discount * nodes.variety / visits, np.append(nodes.seen, np.int32(0))
+    contexts, logs = arrays.HashIndex(nodes.keys), np.log10(spared)
+    cells = _Cells(nodes.variety, nodes.words)
+    own, log_spared = np.zeros(len(walk.words)), np.zeros(len(walk.words))
     while len(walk.at):
-        found = arrays.index_in(walk.keys, nodes.keys)
-        at, node = walk.at[found >= 0], found[found >= 0]
-        seen, discount = counts[nodes.cells(node, words[at])], nodes.discount[node]
-        spared = discount * nodes.variety[node] / nodes.visits[node]
-        own[at] = np.maximum(seen - discount, 0) / nodes.visits[node] + spared * own[at]
-        log_spared[at] += np.log10(spared)
-        walk.descend(found >= 0)
-    lengths = arrays.list_lengths(paths["stems"])
-    return (
-        paths.select(["block", "shard"])
-        .append_column("own", arrays.lists(own.astype(np.float32), lengths))
-        .append_column("log_spared", arrays.lists(log_spared.astype(np.float32), lengths))
-    )
+        found = contexts.find(walk.keys)
+        inside = np.flatnonzero(found >= 0)
+        at, node = walk.at[inside], found[inside]
+        seen = counts[cells.find(node, walk.words[at])]
+        own[at] = np.maximum(seen - discount[node], 0) / visits[node] + spared[node] * own[at]
+        log_spared[at] += logs[node]
+        walk.descend(inside)
+    cuts = arrays.cuts_of(paths["codes"], 2 * (routes.trunk.max_depth + 1))
+    return {
+        "own": arrays.packed(own.astype(np.float32), cuts),
+        "log_spared": arrays.packed(log_spared.astype(np.float32), cuts),
+    }

@@ -15,57 +15,97 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasemill.llm import arrays
-from phrasemill.llm.blocks import BLOCK_BYTES, TextBlocks, by_shard, shard_of, store_and_free
+from phrasemill.llm.blocks import (
+    BLOCK_BYTES,
+    LocalBlocks,
+    TextBlocks,
+    blocks_to_count,
+    store_and_free,
+)
 from phrasemill.llm.branches import (
-    BLENDS,
     BRANCHES,
     PATHS,
     SHORT_CODES,
+    TESTED,
+    Branches,
     Routes,
     blends,
     count_branches,
-    in_fixed_order,
     prune_branches,
-    stem_events,
 )
-from phrasemill.llm.contexts import Contexts, Followers, Smoothing, Tokens, discount_of
+from phrasemill.llm.contexts import (
+    BOUNDARY,
+    EVENTS,
+    Contexts,
+    Events,
+    Followers,
+    Smoothing,
+    Tokens,
+    deeper,
+    discount_of,
+)
 from phrasemill.runtime.scratch import release
+from phrasemill.runtime.session import changed_settings
 
 _CONTEXTS = "key bigint, parent bigint, depth int, visits bigint, slack bigint"
-_QUESTIONS = "block int, shard int, slots array<bigint>, nodes array<int>"
-_ANSWERS = "block int, shard int, log_chances array<float>, word_counts array<bigint>"
-_LEFT_OUT = "block int, shard int, chances array<double>"
-_FOLLOWERS = "slot bigint, nodes array<int>, counts array<bigint>, spread boolean"
+_COUNTED = f"shard int, {EVENTS}, counts binary"
+_FOLLOWERS = f"{_COUNTED}, n_words bigint, common array<struct<word bigint, seen bigint>>"
+_SENDER = "block int, shard int, doc_ids array<bigint>, tokens binary"
+_QUESTIONS = f"{_SENDER}, {EVENTS}, {PATHS}"
+_ANSWERS = f"{_SENDER}, log_chances binary, word_counts binary, own binary, log_spared binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 # No slot takes much more than one in so many tokens, or one in the number of blocks if larger.
 _LEAST_SLOTS = 4096
 # Paths take more room than their texts, so only a part of the shards has them on disk at a time.
 _WAVES = 2
 # So do the questions and answers of scoring, which a part of the blocks has on disk at a time.
-_SCORING_WAVES = 3
+_SCORING_WAVES = 5
+# Rows of megabytes never repeat, and Parquet would buffer a hundred before it looks at their size.
+_LARGE_ROWS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    "parquet.block.size": 16 * 2**20,
+}
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted model: the trunk's stored ``followers``, and which of its nodes are ``retained``.
 
-    ``branches`` stores all other retained contexts, and ``routes`` leads tokens to them.
+    ``branch_shards`` stores all other retained contexts, and ``routes`` leads tokens to them.
     """
 
     followers: DataFrame
     smoothing: Smoothing
     retained: np.ndarray
-    branches: DataFrame
+    branch_shards: DataFrame
     routes: Routes
 
     @property
     def train_tokens(self) -> int:
         return int(self.smoothing.visits[0])
 
+    @property
+    def branches(self) -> DataFrame:
+        """Each retained context outside the trunk: its ``key``, next ``words`` and ``counts``."""
+        routes = self.routes
+
+        def listed(row: pa.RecordBatch) -> dict:
+            own = Branches(row, routes)
+            return {
+                "key": own.keys.view(np.int64),
+                "words": arrays.lists(own.words, own.variety),
+                "counts": arrays.lists(own.seen.astype(np.int64), own.variety),
+            }
+
+        schema = "key bigint, words array<bigint>, counts array<bigint>"
+        return _each_row(self.branch_shards, listed, schema)
+
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -81,39 +121,32 @@ class SuffixTree:
 
         def scored(wave: range) -> DataFrame:
             own = blocks.rows.where(F.col("block").between(wave[0], wave[-1]))
-            return self._stored_scores(replace(blocks, rows=own))
+            return self._stored_scores(replace(blocks, rows=own), len(wave))
 
         return _in_waves(blocks.count, scored, min(_SCORING_WAVES, ceil(blocks.count / cores)))
 
-    def _stored_scores(self, blocks: TextBlocks) -> DataFrame:
-        """Store the scores of some blocks, and free all that their tokens asked and were told."""
-        smoothing, retained = self.smoothing, self.retained
-        shards = max(self.routes.shards, blocks.count)
-        routes = replace(self.routes, shards=shards)
-        blended = _look_up(
-            blocks.each(lambda block: routes.paths(block, retained, range(shards)), PATHS),
-            self.branches.select(_shard("branch", shards), "key", "words", "counts"),
-            lambda paths, rows: blends(paths, rows, routes),
-            BLENDS,
-        )
-        questions = blocks.each(
-            lambda block: _events(block, smoothing.contexts, retained, shards).drop("counts"),
-            _QUESTIONS,
+    def _stored_scores(self, blocks: TextBlocks, count: int) -> DataFrame:
+        """Store the scores of ``count`` blocks, and free all that they asked and were told.
+
+        If the blocks outnumber the model's shards, copies of each shard share its questions.
+        """
+        smoothing, retained, routes = self.smoothing, self.retained, self.routes
+        copies = ceil(count / routes.shards)
+        questions = blocks.each(lambda block: _questions(block, routes, retained), _QUESTIONS)
+        asked = questions.withColumn("copy", F.col("block") % copies).groupBy("shard", "copy")
+        model = (
+            self.followers.drop("n_words", "common")
+            .unionByName(self.branch_shards.drop("stems"), allowMissingColumns=True)
+            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         )
-        answers = _look_up(
-            questions,
-            self.followers.drop("spread").withColumn("shard", _shard("slot", shards)),
-            lambda asked, rows: _answers(asked, rows, smoothing),
-            _ANSWERS,
+        both = asked.cogroup(model.groupBy("shard", "copy"))
+        answers = _store(
+            both.applyInArrow(lambda own, rows: _answers(own, rows, smoothing, routes), _ANSWERS)
         )
-        answers, blended = store_and_free(answers), store_and_free(blended)
-        scores = blocks.each_with(
-            blended.unionByName(answers, allowMissingColumns=True),
-            lambda block, own: _scores(block, own, smoothing, retained, routes),
-            _SCORES,
+        scores = store_and_free(
+            answers.groupBy("block").applyInArrow(lambda own: _scores(own, smoothing), _SCORES)
         )
-        scores = store_and_free(scores)
-        release(answers, blended)
+        release(answers)
         return scores
 
 
@@ -140,21 +173,18 @@ def fit_suffix_tree(
     """
     if not 0 < trunk_share <= 1:
         raise ValueError("trunk_share must be in (0, 1]")
-    blocks = TextBlocks.of(docs, block_bytes)
+    blocks = blocks_to_count(docs, block_bytes)
     shards = blocks.count
     contexts = _trunk(blocks, max_depth, min(trunk_share, 1 / shards), min_visits)
-    every = np.ones(len(contexts), bool)
-    events = blocks.each(
-        lambda block: _events(block, contexts, every, shards), f"{_QUESTIONS}, counts array<int>"
-    )
-    followers = store_and_free(
-        events.groupBy("shard").applyInArrow(lambda own: _sum_events(own, contexts), _FOLLOWERS)
+    events = blocks.each(lambda block: _events(block, contexts, shards), _COUNTED).groupBy("shard")
+    followers = _store(
+        events.applyInArrow(lambda own: _sum_events(own, contexts, shards), _FOLLOWERS)
     )
     smoothing = _fit_smoothing(followers, contexts)
-    common_words = _common_words(followers, contexts)
-    routes = Routes(contexts, contexts.depth < max_depth, common_words, max_depth, shards)
+    routes = Routes(contexts, contexts.extendable, _common_words(followers, contexts), shards)
     branches = _fit_branches(blocks, followers, smoothing, routes, min_visits, min_divergence)
-    stems = _per_node(branches.groupBy("stem").count(), contexts, np.int64)[0] > 0
+    per_stem = branches.select(F.explode("stems").alias("node"), F.lit(1).alias("shards"))
+    stems = _per_node(per_stem, contexts, np.int64)[0] > 0
     diverges = _divergences(followers, smoothing) >= min_divergence
     retained = stems | ((smoothing.visits >= min_visits) & diverges)
     for _ in contexts.depths:
@@ -162,7 +192,9 @@ def fit_suffix_tree(
     return SuffixTree(followers, smoothing, retained, branches, replace(routes, stems=stems))
 
 
-def _trunk(blocks: TextBlocks, max_depth: int, share: float, min_visits: int) -> Contexts:
+def _trunk(
+    blocks: LocalBlocks | TextBlocks, max_depth: int, share: float, min_visits: int
+) -> Contexts:
     """The contexts that precede ``share`` of all tokens, and some that come close.
 
     Each block reports its counts less a slack of half the share. So at most ``2 / share`` contexts
@@ -179,7 +211,7 @@ def _trunk(blocks: TextBlocks, max_depth: int, share: float, min_visits: int) ->
     release(totals)
     depth, keys, parents, visits = np.array([(0, 0, 0, tokens), *rows], np.int64).T
     parts = np.ceil(visits / max(tokens, 1) * max(_LEAST_SLOTS, blocks.count)).astype(np.int64)
-    return Contexts(keys.astype(np.uint64), parents.astype(np.uint64), depth, parts)
+    return Contexts(keys.astype(np.uint64), parents.astype(np.uint64), depth, parts, max_depth)
 
 
 def _local_contexts(block: pa.Table, max_depth: int, slack_share: float) -> pa.Table:
@@ -195,33 +227,32 @@ def _local_contexts(block: pa.Table, max_depth: int, slack_share: float) -> pa.T
         )
 
     tokens = Tokens(block["text"])
-    positions, keys = tokens.empty_contexts()
-    slack = int(slack_share * len(positions))
-    found = [rows(keys[:1], keys[:1], 0, [len(positions)], slack)]
+    at, parents = np.arange(len(tokens.words)), np.zeros_like(tokens.words)
+    slack = int(slack_share * len(at))
+    found = [rows(parents[:1], parents[:1], 0, [len(at)], slack)]
     for depth in range(1, max_depth + 1):
-        alive = tokens.have_history(positions, depth)
-        positions, parents = positions[alive], keys[alive]
-        keys = tokens.deeper(positions, parents, depth)
+        earliest = tokens.before(at, depth)
+        keys = deeper(parents, earliest)
         distinct, visits = np.unique(keys, return_counts=True)
         distinct, visits = distinct[visits > slack], visits[visits > slack]
-        context = arrays.index_in(keys, distinct)
-        frequent = context >= 0
-        parent_of = np.zeros_like(distinct)
-        parent_of[context[frequent]] = parents[frequent]
-        found.append(rows(distinct, parent_of, depth, visits - slack))
-        positions, keys = positions[frequent], keys[frequent]
+        context = arrays.HashIndex(distinct).find(keys)
+        parent_of = np.zeros(len(distinct) + 1, np.uint64)
+        parent_of[context] = parents
+        found.append(rows(distinct, parent_of[:-1], depth, visits - slack))
+        going = np.flatnonzero((context >= 0) & (earliest != BOUNDARY))
+        at, parents = at[going], keys[going]
     return pa.concat_tables(found)
 
 
 def _common_words(followers: DataFrame, contexts: Contexts) -> np.ndarray:
     """The words that get a short code in paths. All others travel as their whole hash."""
-    unspread = followers.where(~F.col("spread")).select("slot", F.col("counts")[0].alias("seen"))
-    slots = unspread.orderBy(F.desc("seen"), "slot").limit(SHORT_CODES).toArrow()["slot"]
-    return np.r_[contexts.keys[contexts.spread], slots.to_numpy().view(np.uint64)][:SHORT_CODES]
+    offered = followers.select(F.inline("common"))
+    words = offered.orderBy(F.desc("seen"), "word").limit(SHORT_CODES).toArrow()["word"]
+    return np.r_[contexts.keys[contexts.spread], words.to_numpy().view(np.uint64)][:SHORT_CODES]
 
 
 def _fit_branches(
-    blocks: TextBlocks,
+    blocks: LocalBlocks | TextBlocks,
     followers: DataFrame,
     smoothing: Smoothing,
     routes: Routes,
@@ -229,30 +260,37 @@ def _fit_branches(
     min_divergence: float,
 ) -> DataFrame:
     """The retained contexts outside the trunk, each with the counts of the words after it."""
-    trunk, shards, every = routes.trunk, routes.shards, np.ones(len(routes.trunk), bool)
+    trunk, shards = routes.trunk, routes.shards
 
-    def ask(rows: pa.Table) -> pa.Table:
-        return _listed_events(rows, *stem_events(rows, trunk), trunk, shards).drop("counts")
+    def send(block: pa.Table, wave: range) -> pa.Table:
+        tokens = Tokens(block["text"])
+        _, paths = routes.paths(tokens, *trunk.states(tokens), wave)
+        return pa.table({"shard": np.array(wave, np.int32), **paths})
 
-    def prune(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        _, event = np.unique(stem_events(rows, trunk)[1], return_inverse=True)
-        chances = arrays.flat(answers.sort_by("shard")["chances"])
-        return prune_branches(rows, chances[event], min_divergence)
+    def ask(row: pa.RecordBatch) -> dict:
+        return _to_all_shards(row, shards) | Events.read(row).columns(shards)
+
+    def answer(questions: pa.Table, row: pa.Table) -> pa.Table:
+        events = Events.read(questions)
+        chances, _ = smoothing.predict(Followers(row, trunk), events, left_out=1)
+        listed = arrays.packed(chances, arrays.cuts_of(questions["nodes"], events.nodes.itemsize))
+        return questions.select(["block", "shard"]).append_column("chances", listed)
+
+    def prune(tested: pa.Table, answers: pa.Table) -> pa.Table:
+        chances = arrays.unpacked(answers.sort_by("shard")["chances"], np.float64)
+        return prune_branches(tested, chances, routes, min_divergence)
 
     def fit(wave: range) -> DataFrame:
-        paths = blocks.each(lambda block: routes.paths(block, every, wave), PATHS).groupBy("shard")
-        tested = store_and_free(
-            paths.applyInArrow(lambda own: count_branches(own, routes, min_visits), BRANCHES)
-        )
-        first = tested.where("level = 0").select("block", "level", "stem", "words")
-        left_out = _look_up(
-            first.groupBy("block").applyInArrow(lambda rows: ask(rows), _QUESTIONS),
-            followers.drop("spread").withColumn("shard", _shard("slot", shards)),
-            lambda asked, rows: _left_out_answers(asked, rows, smoothing),
-            _LEFT_OUT,
+        paths = blocks.each(lambda block: send(block, wave), f"shard int, {PATHS}").groupBy("shard")
+        tested = _store(
+            paths.applyInArrow(lambda own: count_branches(own, routes, min_visits), TESTED)
         )
+        events = tested.where("level < 0").select("block", "slots", "per_slot", "nodes")
+        asked = _each_row(events, ask, f"block int, shard int, {EVENTS}").groupBy("shard")
+        known = followers.drop("n_words", "common").groupBy("shard")
+        left_out = asked.cogroup(known).applyInArrow(answer, "block int, shard int, chances binary")
         both = tested.groupBy("block").cogroup(left_out.groupBy("block"))
-        kept = store_and_free(both.applyInArrow(prune, BRANCHES).drop("block", "level", "parent"))
+        kept = _store(both.applyInArrow(prune, BRANCHES))
         release(tested)
         return kept
 
@@ -266,71 +304,89 @@ def _in_waves(count: int, work: Callable[[range], DataFrame], waves: int = _WAVE
     return reduce(DataFrame.unionByName, map(work, ranges))
 
 
-def _shard(hashes: str, shards: int) -> Column:
-    return F.shiftright(F.shiftrightunsigned(hashes, 32) * shards, 32).cast("int").alias("shard")
+def _store(rows: DataFrame) -> DataFrame:
+    with changed_settings(rows.sparkSession, _LARGE_ROWS):
+        return store_and_free(rows)
 
 
-def _look_up(
-    asked: DataFrame, stored: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    return asked.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(work, schema)
+def _each_row(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+    """The columns that ``work`` makes of each row of a table whose rows are whole shards."""
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield pa.record_batch(work(batch.slice(row, 1)))
+
+    return rows.mapInArrow(results, schema)
+
+
+def _to_all_shards(block: pa.Table | pa.RecordBatch, shards: int) -> dict[str, np.ndarray]:
+    sender = np.full(shards, block["block"][0].as_py(), np.int32)
+    return {"block": sender, "shard": np.arange(shards, dtype=np.int32)}
 
 
-def _events(block: pa.Table, contexts: Contexts, usable: np.ndarray, shards: int) -> pa.Table:
+def _events(block: pa.Table, contexts: Contexts, shards: int) -> pa.Table:
     """The block's distinct pairs of a slot and a state, with their counts, by shard."""
     tokens = Tokens(block["text"])
-    slots, events = contexts.events(arrays.mix(tokens.hashes), contexts.states(tokens, usable))
-    return _listed_events(block, slots, events, contexts, shards)
-
-
-def _listed_events(
-    block: pa.Table, slots: np.ndarray, events: np.ndarray, contexts: Contexts, shards: int
-) -> pa.Table:
-    distinct, counts = np.unique(events, return_counts=True)
-    slots, nodes = slots[distinct // len(contexts)], (distinct % len(contexts)).astype(np.int32)
-    shard = shard_of(slots, shards)
-    return by_shard(block, shard, slots=slots, nodes=nodes, counts=counts.astype(np.int32))
-
-
-def _sum_events(events: pa.Table, contexts: Contexts) -> pa.Table:
-    """A shard's rows of followers: each event counts for its state and all the state's suffixes."""
-    slots, rows = np.unique(arrays.flat(events["slots"]), return_inverse=True)
-    nodes, counts = arrays.flat(events["nodes"]), arrays.flat(events["counts"]).astype(np.int64)
-    levels = [(rows * len(contexts) + nodes, counts)]
-    while (deeper := nodes > 0).any():
-        rows, nodes, counts = rows[deeper], contexts.parent[nodes[deeper]], counts[deeper]
+    slots, pairs = contexts.events(tokens.words, contexts.states(tokens)[0])
+    pairs, counts = np.unique(pairs, return_counts=True)
+    events = Events.of(slots, pairs, len(contexts)).columns(shards, counts=counts.astype(np.int32))
+    return pa.table({"shard": np.arange(shards, dtype=np.int32), **events})
+
+
+def _sum_events(sent: pa.Table, contexts: Contexts, shards: int) -> pa.Table:
+    """A shard's row of followers: each event counts for its state and all the state's suffixes.
+
+    Of its ``n_words`` words with a single slot, it offers the most ``common`` for short codes.
+    """
+    events, counts = Events.read(sent), arrays.unpacked(sent["counts"], np.int32)
+    slots, rows, _ = arrays.grouped(events.slots)
+    rows, nodes = np.repeat(rows, events.per_slot), events.nodes
+    totals = np.bincount(rows, counts).astype(np.int64)
+    levels = [(np.arange(len(slots)) * len(contexts), totals)]
+    while len(at := np.flatnonzero(nodes > 0)):
+        rows, nodes, counts = rows[at], nodes[at], counts[at]
         levels.append((rows * len(contexts) + nodes, counts))
-    cells, counts = map(np.concatenate, zip(*levels))
-    order = np.argsort(cells)
-    starts, lengths = arrays.equal_runs(cells[order])
-    rows, nodes = np.divmod(cells[order[starts]], len(contexts))
-    per_slot = np.bincount(rows)
+        nodes = contexts.parent.take(nodes)
+    pairs, counts = map(np.concatenate, zip(*levels))
+    pairs, pair, _ = arrays.grouped(pairs)
+    counts = np.bincount(pair, counts).astype(np.int64)
+    whole = np.flatnonzero(contexts.spread_node(slots) == 0)
+    best = whole[np.argsort(-totals[whole], kind="stable")[: ceil(2 * SHORT_CODES / shards)]]
+    common = pa.StructArray.from_arrays(
+        [slots[best].view(np.int64), totals[best]], ["word", "seen"]
+    )
     return pa.table(
         {
-            "slot": slots,
-            "nodes": arrays.lists(nodes.astype(np.int32), per_slot),
-            "counts": arrays.lists(arrays.run_sums(counts[order], lengths), per_slot),
-            "spread": contexts.spread_node(slots.view(np.uint64)) > 0,
+            "shard": sent["shard"][:1],
+            **Events.of(slots, pairs, len(contexts)).columns(counts=counts),
+            "n_words": [len(whole)],
+            "common": pa.ListArray.from_arrays([0, len(best)], common),
         }
     )
 
 
-def _per_node(totals: DataFrame, contexts: Contexts, dtype: type) -> np.ndarray:
-    """One array over all nodes for each column of ``totals`` after the first, ``node``."""
-    values = np.zeros((len(contexts), len(totals.columns) - 1), dtype)
-    for node, *sums in totals.collect():
+def _per_node(parts: DataFrame, contexts: Contexts, dtype: type) -> np.ndarray:
+    """The sums over all nodes of each column of ``parts`` after the first, ``node``."""
+    values = np.zeros((len(contexts), len(parts.columns) - 1), dtype)
+    for node, *sums in parts.groupBy("node").sum(*parts.columns[1:]).collect():
         values[node] = sums
     return values.T
 
 
 def _fit_smoothing(followers: DataFrame, contexts: Contexts) -> Smoothing:
-    cells = followers.select(F.inline(F.arrays_zip("nodes", "counts"))).toDF("node", "seen")
-    seen = F.col("seen")
-    totals = cells.groupBy("node").agg(
-        F.sum(seen), F.count("*"), F.count_if(seen == 1), F.count_if(seen == 2)
-    )
-    visits, variety, once, twice = _per_node(totals, contexts, np.int64)
-    vocabulary = followers.where(~F.col("spread")).count() + len(contexts.spread)
+    def totals(row: pa.RecordBatch) -> dict:
+        nodes = arrays.unpacked(row["nodes"], np.int32)
+        seen, variety = arrays.unpacked(row["counts"], np.int64), np.bincount(nodes)
+        at = np.flatnonzero(variety)
+        summed = {"visits": seen, "once": seen == 1, "twice": seen == 2}
+        sums = {name: np.bincount(nodes, own)[at].astype(np.int64) for name, own in summed.items()}
+        return {"node": at, "variety": variety[at], **sums}
+
+    schema = "node bigint, variety bigint, visits bigint, once bigint, twice bigint"
+    parts = _each_row(followers.select("nodes", "counts"), totals, schema)
+    variety, visits, once, twice = _per_node(parts, contexts, np.int64)
+    vocabulary = (followers.agg(F.sum("n_words")).first()[0] or 0) + len(contexts.spread)
     return Smoothing(contexts, visits, variety, discount_of(once, twice), vocabulary)
 
 
@@ -338,62 +394,85 @@ def _divergences(followers: DataFrame, smoothing: Smoothing) -> np.ndarray:
     """Per node, the mean log ratio of its leave-one-out predictions to those of its parent."""
     contexts = smoothing.contexts
 
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(contexts))
-        for batch in batches:
-            for rows in arrays.bounded_slices(arrays.list_lengths(batch["nodes"]), 2**19):
-                part = Followers(batch[rows], contexts)
-                slots = part.slots[part.rows]
-                own, _ = smoothing.predict(part, slots, part.nodes, left_out=1)
-                shorter, _ = smoothing.predict(part, slots, contexts.parent[part.nodes], left_out=1)
-                total += np.bincount(part.nodes, part.counts * np.log(own / shorter), len(total))
+    def gains(row: pa.RecordBatch) -> dict:
+        part = Followers(row, contexts)
+        own, _ = smoothing.predict(part, part.events, left_out=1)
+        shorter = own[part.place(part.rows, contexts.parent.take(part.events.nodes))]
+        total = np.bincount(part.events.nodes, part.counts * np.log(own / shorter))
         nodes = np.flatnonzero(total)
-        yield pa.record_batch({"node": nodes, "gain": total[nodes]})
+        return {"node": nodes, "gain": total[nodes].astype(np.float64)}
 
-    totals = followers.mapInArrow(gains, "node bigint, gain double").groupBy("node").sum("gain")
-    return _per_node(totals, contexts, np.float64)[0] / np.maximum(smoothing.visits, 1)
+    parts = _each_row(followers.drop("n_words", "common"), gains, "node bigint, gain double")
+    return _per_node(parts, contexts, np.float64)[0] / np.maximum(smoothing.visits, 1)
 
 
-def _answers(questions: pa.Table, rows: pa.Table, smoothing: Smoothing) -> pa.Table:
-    slots, states = arrays.flat(questions["slots"]).view(np.uint64), arrays.flat(questions["nodes"])
-    chances, word_counts = smoothing.predict(Followers(rows, smoothing.contexts), slots, states)
-    lengths = arrays.list_lengths(questions["slots"])
-    return (
-        questions.select(["block", "shard"])
-        .append_column("log_chances", arrays.lists(np.log10(chances).astype(np.float32), lengths))
-        .append_column("word_counts", arrays.lists(word_counts, lengths))
-    )
+def _questions(block: pa.Table, routes: Routes, retained: np.ndarray) -> pa.Table:
+    """A block's events and paths by shard, and all that is needed to sum up their answers.
 
+    That is its ``doc_ids`` and its ``tokens``, each ``its event * len(block) + its text``, those
+    with a path first. Both travel in equal parts and come back unchanged, so no text is read twice.
+    """
+    # Rows arrive in any order, but a retried task has to ask the same.
+    block = block.sort_by([(name, "ascending") for name in ("row_key", "doc_id", "text")])
+    tokens, trunk, shards = Tokens(block["text"]), routes.trunk, routes.shards
+    states, branches = trunk.states(tokens)
+    sent, paths = routes.paths(tokens, states, branches, range(shards))
+    slots, pairs = trunk.events(tokens.words, trunk.nearest(retained).take(states))
+    pairs, event, _ = arrays.grouped(pairs)
+    dtype = np.min_scalar_type(len(pairs) * len(block))
+    texts = np.repeat(np.arange(len(block), dtype=dtype), tokens.per_text)
+    labels = event.astype(dtype) * len(block) + texts
+    labels = np.append(labels.take(sent), labels[~routes.stems.take(states)])
+    ids, steps = block["doc_id"].combine_chunks(), np.arange(shards + 1)
+    return pa.table(
+        {
+            **_to_all_shards(block, shards),
+            "doc_ids": pa.ListArray.from_arrays(steps * len(ids) // shards, ids),
+            "tokens": arrays.packed(labels, steps * len(labels) // shards),
+            **Events.of(slots, pairs, len(trunk)).columns(shards),
+            **paths,
+        }
+    )
 
-def _left_out_answers(questions: pa.Table, rows: pa.Table, smoothing: Smoothing) -> pa.Table:
-    slots, states = arrays.flat(questions["slots"]).view(np.uint64), arrays.flat(questions["nodes"])
-    chances, _ = smoothing.predict(Followers(rows, smoothing.contexts), slots, states, left_out=1)
-    listed = arrays.lists(chances, arrays.list_lengths(questions["slots"]))
-    return questions.select(["block", "shard"]).append_column("chances", listed)
 
+def _answers(questions: pa.Table, rows: pa.Table, smoothing: Smoothing, routes: Routes) -> pa.Table:
+    def row_with(name: str) -> pa.Table:
+        at = np.flatnonzero(rows[name].is_valid().to_numpy())
+        return rows.slice(at.max(initial=0), len(at))
 
-def _scores(
-    block: pa.Table, answers: pa.Table, smoothing: Smoothing, retained: np.ndarray, routes: Routes
-) -> pa.Table:
-    block, trunk = in_fixed_order(block), routes.trunk
-    tokens = Tokens(block["text"])
-    states = trunk.states(tokens, retained)
-    _, event = np.unique(trunk.events(arrays.mix(tokens.hashes), states)[1], return_inverse=True)
-    word_counts = arrays.flat(answers["word_counts"])
-    log_chances = arrays.flat(answers["log_chances"]).astype(np.float64)[event]
-    at, _ = routes.entries(tokens, states)
-    from_trunk = 10 ** (log_chances[at] + arrays.flat(answers["log_spared"]))
-    log_chances[at] = np.log10(arrays.flat(answers["own"]) + from_trunk)
+    events = Events.read(questions)
+    chances, word_counts = smoothing.predict(Followers(row_with("slots"), routes.trunk), events)
+    cuts = arrays.cuts_of(questions["nodes"], events.nodes.itemsize)
+    return pa.table(
+        {
+            **{name: questions[name] for name in ("block", "shard", "doc_ids", "tokens")},
+            "log_chances": arrays.packed(np.log10(chances).astype(np.float32), cuts),
+            "word_counts": arrays.packed(word_counts, cuts),
+            **blends(questions, row_with("keys"), routes),
+        }
+    )
 
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return arrays.run_sums(values[event], tokens.per_text)
 
+def _scores(answers: pa.Table, smoothing: Smoothing) -> pa.Table:
+    answers = answers.sort_by("shard")
+    ids = answers["doc_ids"].combine_chunks().flatten()
+    word_counts = arrays.unpacked(answers["word_counts"], np.int64)
+    labels = arrays.unpacked(answers["tokens"], np.min_scalar_type(len(word_counts) * len(ids)))
+    event = (labels // len(ids)).astype(np.int64)
+    text = labels.astype(np.int64) - event * len(ids)
+    from_trunk, own, log_spared = (
+        arrays.unpacked(answers[name], np.float32) for name in ("log_chances", "own", "log_spared")
+    )
+    log_chances, at = from_trunk.take(event).astype(np.float64), np.flatnonzero(log_spared != 0)
+    spared = np.exp((log_chances[at] + log_spared[at]) * np.log(10))
+    log_chances[at] = np.log10(own[at] + spared)
+    base = np.log10(smoothing.unigram(word_counts))
     return pa.table(
         {
-            "doc_id": block["doc_id"],
-            "n_tokens": tokens.per_text,
-            "n_known": per_text(np.sign(word_counts)),
-            "base_score": per_text(np.log10(smoothing.unigram(word_counts))),
-            "score": arrays.run_sums(log_chances, tokens.per_text),
+            "doc_id": ids,
+            "n_tokens": np.bincount(text),
+            "n_known": np.bincount(text[(word_counts > 0).take(event)], minlength=len(ids)),
+            "base_score": np.bincount(text, base.take(event)),
+            "score": np.bincount(text, log_chances),
         }
     )

@@ -7,9 +7,10 @@ from math import log, log10
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
-from phrasemill.llm import suffix_tree
+from phrasemill.llm import branches, suffix_tree
 from phrasemill.llm.queries import read_table, suffix_tree_scores
 from phrasemill.llm.suffix_tree import fit_suffix_tree
 from tests.comparing import assert_same_rows
@@ -133,6 +134,46 @@ def test_scoring_keeps_answers_for_a_part_of_the_texts_at_a_time(spark, monkeypa
     assert max(kept) < sum(blocks for _, blocks in answers) / 2 and on_disk() == 0
 
 
+def test_texts_stay_in_place_for_fitting_and_are_shuffled_once_for_scoring(
+    spark, monkeypatch, tmp_path
+):
+    chance, store, plans = random.Random(8), suffix_tree.store_and_free, []
+    cores = spark.sparkContext.defaultParallelism
+    rows = list(enumerate([None, "", *(patterned(chance) for _ in range(20 * cores))]))
+    documents(spark, rows).repartition(cores).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+
+    def watched(query):
+        plans.append(query._jdf.queryExecution().optimizedPlan().toString())
+        return store(query)
+
+    def text_shuffles() -> int:
+        lines = (line for plan in plans for line in plan.splitlines())
+        return sum("GroupsInArrow" in line and "text#" in line for line in lines)
+
+    monkeypatch.setattr(suffix_tree, "store_and_free", watched)
+    tree, plain = fit_suffix_tree(docs, block_bytes=3_000), PlainTree(text for _, text in rows)
+    assert text_shuffles() == 0
+    assert tree.retained.sum() + tree.branches.count() == len(plain.states)
+    assert_same_rows(tree.score(docs), [plain.row(*row) for row in rows], slack=1e-4)
+    assert text_shuffles() == 1
+
+
+def test_a_small_tree_scores_many_more_blocks_than_it_has_shards(spark):
+    chance, cores = random.Random(9), spark.sparkContext.defaultParallelism
+    rows = list(enumerate(patterned(chance) for _ in range(20 + 10 * cores)))
+    tree, plain = fit_suffix_tree(documents(spark, rows[:20])), PlainTree(dict(rows[:20]).values())
+    size = sum(len(text) for _, text in rows)
+    found = tree.score(documents(spark, rows), block_bytes=size // (6 * cores))
+    assert_same_rows(found, [plain.row(*row) for row in rows], slack=1e-4)
+
+
+def test_words_after_a_context_are_told_apart_by_their_last_bit():
+    cells = branches._Cells(np.array([3, 1]), np.array([9, 8, 2**63, 9], np.uint64))
+    nodes, words = np.array([0, 0, 0, 0, 1, 1, 1]), [8, 9, 10, 2**63, 9, 8, 2**63]
+    assert cells.find(nodes, np.array(words, np.uint64)).tolist() == [1, 0, -1, 2, 3, -1, -1]
+
+
 def test_without_training_text_every_score_is_zero(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert_same_rows(tree.score(documents(spark, [(1, "a b")])), [(1, 3, 0, 0.0, 0.0)])
